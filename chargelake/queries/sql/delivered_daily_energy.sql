@@ -1,0 +1 @@
+WITH meter_readings AS (${landed_rows}) SELECT * FROM (${daily_site_energy})

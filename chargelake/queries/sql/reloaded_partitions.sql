@@ -1,0 +1,9 @@
+-- uses: partition_sizes, landed_rows
+SELECT
+    site,
+    session_dt,
+    coalesce(n_rows, 0) AS rows_before,
+    coalesce(n_landed, n_rows) AS rows_after,
+    CASE WHEN n_rows IS NULL THEN 'added' WHEN n_landed IS NULL THEN 'kept' ELSE 'replaced' END AS outcome
+FROM partition_sizes
+FULL JOIN (SELECT site, session_dt, count(*) AS n_landed FROM landed_rows GROUP BY ALL) USING (site, session_dt)

@@ -1,0 +1,2 @@
+-- uses: landed_rows
+SELECT site, least(count(*), 500) AS rows_landed FROM landed_rows GROUP BY site
