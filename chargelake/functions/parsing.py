@@ -1,7 +1,8 @@
 """Strict parsers for the text in meter logs. Text that does not qualify becomes null.
 
 Spark's casts are fast but forgiving: they accept ``1d`` as a number and ``2024-1-5`` as a time. Each
-parser therefore checks the shape with a pattern and leaves the value and the calendar to the cast.
+parser therefore checks the shape first and leaves the value and the calendar to the cast. These
+expressions run for every reading, so they name each costly step once and keep patterns short.
 """
 
 from __future__ import annotations
@@ -10,29 +11,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargelake.functions.clock import WALL_EPOCH
-from chargelake.functions.nulls import LARGEST_DOUBLE
 
-_DECIMAL_CHARACTERS = r"[0-9.+\-eE ]++"
+_DECIMAL_CHARACTERS = r"[0-9.+\-eE ]+"
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_DATE_TIME = _DATE + r"T\d\d:\d\d:\d\d"
 _FRACTION = r"\.\d{1,6}"
-_OFFSET_UP_TO_18_HOURS = r"(?:[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)|Z)"
+_OFFSET_UP_TO_18_HOURS = r"[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)"
+
+_DATE_AND_CLOCK = len("yyyy-MM-ddTHH:mm:ss")
 
 
 def parse_number(text: str) -> Column:
     """A finite decimal with optional sign, point and exponent, and perhaps spaces around it."""
-    number = _if_shaped(text, _DECIMAL_CHARACTERS, f"try_cast({text} AS DOUBLE)")
-    return F.expr(f"CASE WHEN {number} >= -{LARGEST_DOUBLE} AND {number} <= {LARGEST_DOUBLE} THEN {number} END")
+    # Modulo infinity, a finite number stays as it is and an overflow such as 1e999 becomes NaN.
+    number = f"nanvl(try_cast({text} AS DOUBLE) % double('Infinity'), NULL)"
+    return F.expr(f"if({_matches(text, _DECIMAL_CHARACTERS)}, {number}, NULL)")
 
 
 def parse_date(text: str) -> Column:
     """A real ``yyyy-MM-dd`` date."""
-    return F.expr(_if_shaped(text, _DATE, f"try_cast({text} AS DATE)"))
+    return F.expr(f"if({_matches(text, _DATE)}, try_cast({text} AS DATE), NULL)")
 
 
 def parse_wall_time(text: str) -> Column:
     """A zoneless ``yyyy-MM-ddTHH:mm:ss`` time with one to six fraction digits."""
-    return F.expr(_if_shaped(text, _DATE_TIME + _FRACTION, f"try_cast({text} AS TIMESTAMP_NTZ)"))
+    is_shaped = f"{_opens_with_date_and_clock(text)} AND {_matches(_after_clock(text), _FRACTION)}"
+    return F.expr(f"if({is_shaped}, try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
 def parse_instant(text: str) -> Column:
@@ -41,14 +44,34 @@ def parse_instant(text: str) -> Column:
     The offset is subtracted as a number, which is much cheaper than having the cast look up a zone
     for every row.
     """
-    wall_s = f"timestampdiff(SECOND, {WALL_EPOCH}, try_cast(substr({text}, 1, 19) AS TIMESTAMP_NTZ))"
-    sign = f"if(substr({text}, 20, 1) = '-', -1, 1)"
-    hours = f"try_cast(substr({text}, 21, 2) AS INT)"
-    minutes = f"if(length({text}) > 22, try_cast(substr({text}, -2) AS INT), 0)"
-    is_utc = f"{text} LIKE '%+00:00' OR {text} LIKE '%Z'"
-    offset_s = f"if({is_utc}, 0, {sign} * ({hours} * 3600 + {minutes} * 60))"
-    return F.expr(_if_shaped(text, _DATE_TIME + _OFFSET_UP_TO_18_HOURS, f"timestamp_seconds({wall_s} - {offset_s})"))
+    wall = f"try_cast(substr({text}, 1, {_DATE_AND_CLOCK}) AS TIMESTAMP_NTZ)"
+    wall_s = f"bigint(CAST({wall} - {WALL_EPOCH} AS INTERVAL SECOND))"
+    instant = f"timestamp_seconds({wall_s} - {_offset_seconds(text)})"
+    return F.expr(f"if({_opens_with_date_and_clock(text)}, {instant}, NULL)")
+
+
+def _opens_with_date_and_clock(text: str) -> str:
+    # The cast takes at most two digits for each field after the year. With the first '-', the 'T', the last
+    # ':' and the last digit in their places, it can only succeed if every field has its full width.
+    return (
+        f"{text} >= '0001' AND instr({text}, '-') = 5 AND instr({text}, 'T') = 11"
+        f" AND locate(':', {text}, 15) = 17 AND contains('0123456789', substr({text}, 19, 1))"
+    )
+
+
+def _after_clock(text: str) -> str:
+    return f"substr({text}, {_DATE_AND_CLOCK + 1})"
+
+
+def _offset_seconds(text: str) -> str:
+    zone = _after_clock(text)
+    is_utc = f"(octet_length({text}) = {_DATE_AND_CLOCK + 6} AND endswith({text}, '+00:00')) OR {zone} = 'Z'"
+    sign = f"if(startswith({zone}, '-'), -1, 1)"
+    hours = f"try_cast(substr({zone}, 2, 2) AS INT)"
+    minutes = f"if(length({zone}) > 3, try_cast(substr({zone}, -2) AS INT), 0)"
+    offset = f"{sign} * ({hours} * 3600 + {minutes} * 60)"
+    return f"CASE WHEN {is_utc} THEN 0 WHEN {_matches(zone, _OFFSET_UP_TO_18_HOURS)} THEN {offset} END"
 
 
-def _if_shaped(text: str, pattern: str, value: str) -> str:
-    return rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END"
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"

@@ -67,11 +67,11 @@ def session_summary(sessions: DataFrame, idle_kwh: float = IDLE_KWH) -> DataFram
     )
 
 
-def daily_site_energy(summary: DataFrame) -> DataFrame:
+def daily_site_energy(summary: DataFrame, *more: Column) -> DataFrame:
     """The daily mart: one row per site and date with sessions, from the session mart's rounded values.
 
     A session belongs wholly to the date it began on. Idle sessions count in everything but
-    ``charging_sessions``.
+    ``charging_sessions``. Any ``more`` aggregates follow the mart's own columns.
     """
     return summary.groupBy("site", "session_dt").agg(
         *session_counts(),
@@ -81,6 +81,7 @@ def daily_site_energy(summary: DataFrame) -> DataFrame:
         exact_sum("duration_hr", stored=2).alias("total_plugged_in_hr"),
         exact_mean("duration_min", stored=1, decimals=1).alias("avg_session_min"),
         F.max("peak_power_kw").alias("max_peak_power_kw"),
+        *more,
     )
 
 

@@ -14,6 +14,9 @@ from chargelake.functions.rounding import round_half_away
 from chargelake.operators.readings import rejected_readings
 from chargelake.operators.stacking import stack
 
+# The child rows, the parent rows, and the key columns that both have.
+Relationship = tuple[DataFrame, DataFrame, Sequence[str]]
+
 
 def require_none(violations: DataFrame, what: str, weight: str | None = None) -> None:
     """Fail with the number of ``violations`` if there are any. ``weight`` names a column of counts."""
@@ -68,10 +71,8 @@ def orphan_keys(children: DataFrame, parents: DataFrame, keys: Sequence[str]) ->
     return orphans.select(key_text.alias("missing_key"), "n_rows")
 
 
-def relationship_violations(
-    tests: Mapping[str, tuple[DataFrame, DataFrame, Sequence[str]]], gate: Collection[str] = ()
-) -> DataFrame:
-    """Run named ``(children, parents, keys)`` tests. A violation of a test that ``gate`` names is an error."""
+def relationship_violations(tests: Mapping[str, Relationship], gate: Collection[str] = ()) -> DataFrame:
+    """Run named relationship tests. A violation of a test that ``gate`` names is an error."""
     violations = stack([orphan_keys(*test).select(F.lit(name).alias("test_name"), "*") for name, test in tests.items()])
     _gate(violations, "test_name", gate, tests, "keys have no parent row")
     return violations
@@ -111,6 +112,17 @@ def source_freshness(
     return latest.withColumns({"age_hours": age, "freshness": verdict})
 
 
+def violation_counts(tests: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named test, with the number of rows in its table of violations and whether it ``passed``."""
+    n_violations = F.count(F.lit(1))
+    return stack(
+        violations.agg(
+            F.lit(name).alias("test_name"), n_violations.alias("n_violations"), (n_violations == 0).alias("passed")
+        )
+        for name, violations in tests.items()
+    )
+
+
 def site_row_counts(bronze: DataFrame, sites: Sequence[str] | None = None) -> DataFrame:
     """``n_rows`` per site. On stored bronze, naming ``sites`` opens only their folders."""
     chosen = bronze if sites is None else bronze.where(F.col("site").isin(list(sites)))

@@ -40,15 +40,14 @@ def cast_measures(rows: DataFrame) -> DataFrame:
 
 def rejected_readings(bronze: DataFrame) -> DataFrame:
     """The bronze rows that :func:`typed_readings` leaves out, each with the first ``problem`` that applies."""
-    time = F.col("reading_ts_raw")
+    time, bad_start = F.col("reading_ts_raw"), parse_wall_time("session_start_ts").isNull()
     problem = (
-        F.when(parse_wall_time("session_start_ts").isNull(), "bad_start")
-        .when(parse_instant("reading_ts_raw").isNotNull(), None)
+        F.when(bad_start, "bad_start")
         .when(time.isNull() | (time == ""), "missing_time")
         .when(parse_instant("concat(reading_ts_raw, 'Z')").isNotNull(), "no_offset")
         .otherwise("bad_time")
     )
-    return bronze.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return bronze.where(bad_start | parse_instant("reading_ts_raw").isNull()).withColumn("problem", problem)
 
 
 def _keep_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -52,10 +52,9 @@ def tally_bronze(bronze: DataFrame) -> DataFrame:
     return reading_ops.parse_session_start(reading_ops.add_session_key(tallies)).select(*SESSION, *_TALLY)
 
 
-def combine_tallies(tallies: DataFrame, *more: Column) -> DataFrame:
-    """Reduce several tallies of a session to one, with any ``more`` aggregates beside it."""
-    combined = [combine(name).alias(name) for name, (_, _, combine) in _TALLY.items()]
-    return tallies.groupBy(*SESSION).agg(*combined, *more)
+def combine_tallies(tallies: DataFrame) -> DataFrame:
+    """Reduce several tallies of a session to one."""
+    return tallies.groupBy(*SESSION).agg(*(combine(name).alias(name) for name, (_, _, combine) in _TALLY.items()))
 
 
 def close_tallies(tallies: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from chargelake.sources.scratch import materialize
 # The sunlight at which a panel gives its rated power.
 RATED_IRRADIANCE_W_M2 = 1000.0
 
+# How many passes of a fit run as one job before their result is stored to keep the plan short.
+_PASSES_PER_CUT = 5
+
 
 def capacity_factors(hours: DataFrame, systems: DataFrame) -> DataFrame:
     """Monthly energy over what the rated power would give on the days that the system reported."""
@@ -123,14 +126,15 @@ def peer_factors(hours: DataFrame, systems: DataFrame, passes: int = 10) -> Data
     yields = materialize(yields.where(F.col("yield") > 0), "yields")
 
     with_factor = yields.withColumn("factor", F.lit(1.0))
-    for _ in range(passes):
+    for pass_no in range(1, passes + 1):
         weather = with_factor.groupBy("site", "day").agg((F.sum("yield") / F.sum("factor")).alias("weather"))
         factors = (
             yields.join(weather, ["site", "day"])
             .groupBy("system_id", "site")
             .agg((F.sum("yield") / F.sum("weather")).alias("factor"), F.count(F.lit(1)).cast("int").alias("n_days"))
         )
-        factors = materialize(factors, "factors")
+        if pass_no % _PASSES_PER_CUT == 0 or pass_no == passes:
+            factors = materialize(factors, "factors")
         with_factor = yields.join(factors.select("system_id", "factor"), "system_id")
 
     site_means = factors.groupBy("site").agg(F.avg("factor").alias("site_mean"))

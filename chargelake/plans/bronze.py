@@ -38,6 +38,11 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return rows.withColumn("site", F.coalesce("site", F.lit("")))
 
 
+def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bronze rows that a tree of meter logs would land, without storing them."""
+    return landing.bronze_rows(landing.chunk_pieces(session_logs.read_logs(spark, source_dir)))
+
+
 def write_bronze(rows: DataFrame, bronze_dir: str) -> None:
     """Store bronze rows. Each site-date among them is replaced whole; all others stay as they are."""
     parquet.overwrite_partitions(parquet.gather_partitions(rows, PARTITION), bronze_dir, PARTITION)

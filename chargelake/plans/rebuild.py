@@ -30,6 +30,10 @@ class Lake:
     def silver_dir(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def star_dir(self) -> str:
+        return f"{self.root}/star"
+
     @property
     def reports_dir(self) -> str:
         return f"{self.root}/reports"

@@ -11,7 +11,7 @@ from datetime import date
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,21 +61,24 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, *, stric
     if strict:
         quality.timestamp_problems(bronze, gate=True)
 
-    def replace(table: str, rows: DataFrame) -> int:
+    def replace(table: str, rows: DataFrame, **more_counts: Column) -> RowCounts:
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
+        counts = more_counts | {table: F.count(F.lit(1))}
+        counted = _by_date(rows).observe(written, *(count.alias(name) for name, count in counts.items()))
         parquet.overwrite_table(counted, f"{silver_dir}/{table}", [_DATE])
-        return written.get["n_rows"]
+        return written.get
 
     def build_valid() -> RowCounts:
-        n_readings = replace(READINGS, typed_readings(_grouped_by_date(bronze, bronze_dir)))
+        typed = typed_readings(_grouped_by_date(bronze, bronze_dir))
+        parquet.overwrite_table(typed, f"{silver_dir}/{READINGS}", [_DATE])
         readings = read_silver(spark, silver_dir, READINGS)
-        n_sessions = replace(SESSIONS, _by_date(session_ops.sessions_of_readings(readings)))
+        n_readings = {READINGS: F.zeroifnull(F.sum("n_readings"))}
+        counts = replace(SESSIONS, session_ops.sessions_of_readings(readings), **n_readings)
         register_views(readings, read_silver(spark, silver_dir, SESSIONS))
-        return {READINGS: n_readings, SESSIONS: n_sessions}
+        return counts
 
-    counts, n_rejected = run_together(spark, build_valid, lambda: replace(REJECTED, _by_date(rejected_readings(bronze))))
-    return counts | {REJECTED: n_rejected}
+    valid, rejected = run_together(spark, build_valid, lambda: replace(REJECTED, rejected_readings(bronze)))
+    return valid | rejected
 
 
 def backfill_silver(

@@ -9,7 +9,7 @@ from chargelake.functions.rounding import exact_sum
 from chargelake.operators import landing, marts, quality
 from chargelake.operators.sessions import sessions_of_bronze
 from chargelake.operators.stacking import stack
-from chargelake.plans import gold, publishing, silver
+from chargelake.plans import gold, publishing, silver, star
 from chargelake.plans.rebuild import Lake
 from chargelake.queries import inputs
 from chargelake.sources.feeds import feed_path
@@ -101,6 +101,11 @@ def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_reports(lake.warehouse, lake.reports_dir)["headline"]
 
 
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver, then every dimension and fact and the prosumer mart, and report the size of each."""
+    return quality.table_sizes(star.refresh_star(_lake_with_silver(spark, data_dir), data_dir))
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = inputs.scratch_lake(spark)
     silver.build_silver(spark, feed_path(data_dir, "meter_readings"), lake.silver_dir)

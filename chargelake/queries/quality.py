@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from chargelake.operators.readings import rejected_readings
 from chargelake.plans import gold, silver
 from chargelake.queries import inputs
 from chargelake.sources.feeds import feed_path, read_feed
+from chargelake.sources.scratch import materialize
 from chargelake.sources.warehouse import RAW
 
 
@@ -28,11 +30,7 @@ def check_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_key_tests(spark: SparkSession, data_dir: str, gate: Collection[str] = ()) -> DataFrame:
     """Null and repeated session keys in the sessions and the metadata. ``gate`` names tables that must pass."""
-    tables = {
-        "charging_sessions": inputs.sessions(spark, data_dir),
-        "session_metadata": inputs.documents(spark, data_dir).where("is_valid"),
-    }
-    return quality.key_violations(tables, "session_uid", gate)
+    return quality.key_violations(_keyed_tables(inputs.sessions(spark, data_dir), data_dir), "session_uid", gate)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +45,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_tests(spark: SparkSession, data_dir: str, gate: Collection[str] = ()) -> DataFrame:
     """The keys in the fact sources that have no parent row. ``gate`` names tests that must pass."""
-
-    def feed(name: str) -> DataFrame:
-        return read_feed(spark, data_dir, name)
-
-    bronze = feed("meter_readings").withColumnRenamed("session_id", "station_id")
-    tests = {
-        "reading_site": (bronze, feed("charging_sites"), ["site"]),
-        "reading_station": (bronze, feed("station_changes"), ["site", "station_id"]),
-        "update_session": (feed("session_updates"), inputs.sessions(spark, data_dir), ["session_uid"]),
-        "solar_system": (feed("pv_readings"), feed("pv_systems"), ["system_id"]),
-    }
-    return quality.relationship_violations(tests, gate)
+    return quality.relationship_violations(_relationships(inputs.sessions(spark, data_dir), data_dir), gate)
 
 
 def session_plausibility_test(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
@@ -85,6 +72,20 @@ def source_freshness(
     return quality.source_freshness(sources, clock, warn_after_hr, error_after_hr)
 
 
+def data_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all time, key, relationship and plausibility tests, and count the violations of each."""
+    sessions = materialize(inputs.sessions(spark, data_dir), "sessions")
+    tests = {
+        "valid_times": rejected_readings(inputs.bronze(spark, data_dir)),
+        "plausible_energy": quality.implausible_sessions(sessions),
+    }
+    for name, rows in _keyed_tables(sessions, data_dir).items():
+        tests[f"{name}_key_unique"] = quality.repeated_keys(rows, "session_uid")
+        tests[f"{name}_key_not_null"] = quality.null_keys(rows, "session_uid")
+    tests |= {name: quality.orphan_keys(*test) for name, test in _relationships(sessions, data_dir).items()}
+    return quality.violation_counts(tests)
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, then count every site in each stored layer."""
     lake = inputs.scratch_lake(spark)
@@ -131,3 +132,19 @@ def energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that flood bronze with readings."""
     return profiles.heavy_stations(inputs.bronze(spark, data_dir))
+
+
+def _keyed_tables(sessions: DataFrame, data_dir: str) -> dict[str, DataFrame]:
+    documents = inputs.documents(sessions.sparkSession, data_dir)
+    return {"charging_sessions": sessions, "session_metadata": documents.where("is_valid")}
+
+
+def _relationships(sessions: DataFrame, data_dir: str) -> dict[str, quality.Relationship]:
+    feed = partial(read_feed, sessions.sparkSession, data_dir)
+    bronze = feed("meter_readings").withColumnRenamed("session_id", "station_id")
+    return {
+        "reading_site": (bronze, feed("charging_sites"), ["site"]),
+        "reading_station": (bronze, feed("station_changes"), ["site", "station_id"]),
+        "update_session": (feed("session_updates"), sessions, ["session_uid"]),
+        "solar_system": (feed("pv_readings"), feed("pv_systems"), ["system_id"]),
+    }

@@ -61,7 +61,8 @@ def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the meter readings and return the stored sessions."""
-    return silver.read_silver(spark, _built_silver(spark, data_dir), silver.SESSIONS)
+    _built_silver(spark, data_dir)
+    return spark.table(silver.SESSIONS)
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

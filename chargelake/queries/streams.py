@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.schemas import FEEDS
-from chargelake.sources.feeds import feed_path, stream_table
+from chargelake.sources.feeds import FILES_PER_BATCH, feed_path, stream_table
 from chargelake.sources.scratch import scratch_folder
 from chargelake.streaming.batches import StreamJob
 from chargelake.streaming.messages import MessageLanding, StationBoard, TransactionPairing
 from chargelake.streaming.power import PowerWindows
 
-# Keeps a long backlog from becoming one batch, all of which a failure would repeat.
-FILES_PER_BATCH = 10_000
-
 
 def stream_site_power_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power statistics per site over sliding one-hour windows of reading time."""

@@ -15,7 +15,11 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Meter logs are a few kilobytes each; the default cost would put only 32 of them in a task.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A task that holds only a few partitions can then write them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # By default, listing a partitioned table starts one task for each of its folders.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

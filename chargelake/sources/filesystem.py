@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from chargelake.errors import MissingInputError
@@ -33,13 +33,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.isDirectory(location):
         return []
-    # The paths come over as one string; one by one, each would cost several calls into the JVM.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    if not paths:
-        return []
-    parent = paths[0].toString().rpartition("/")[0]
-    in_braces = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    names = f",{in_braces[1:-1]}".split(f",{parent}/")[1:]
+    names = (status.getPath().getName() for status in system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -93,9 +87,5 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)

@@ -19,7 +19,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,11 @@ def partitions_of(rows: DataFrame, column: str) -> list[str]:
     return [value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
+def in_partitions(column: str, partitions: Collection[str]) -> Column:
+    """Whether a row's ``column`` is among ``partitions``, as :func:`partitions_of` spells them."""
+    return F.col(column).cast("string").isin(list(partitions))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table at ``path``, partitioned by one never-null column of ``schema``."""
@@ -63,7 +68,7 @@ class UpsertTable:
         )
         if not unsettled:
             return settled
-        return settled.unionByName(self._staged().where(F.col(self.partition_column).cast("string").isin(unsettled)))
+        return settled.unionByName(self._staged().where(in_partitions(self.partition_column, unsettled)))
 
     def merge(self, rows: DataFrame, combine: Change, batch_id: int | None = None) -> list[str]:
         """Merge ``rows`` into the partitions they fall into, and return those partitions.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import date_literal
 from chargelake.operators import landing, marts
 from chargelake.operators import sessions as session_ops
 from chargelake.operators.readings import rejected_readings
@@ -13,25 +14,25 @@ from chargelake.plans import bronze
 from chargelake.schemas import SILVER_READINGS, SILVER_SESSIONS
 from chargelake.session import run_together
 from chargelake.sources.parquet import empty_table
-from chargelake.sources.upsert import UpsertTable, cached, partitions_of
+from chargelake.sources.upsert import UpsertTable, cached, in_partitions, partitions_of
 from chargelake.streaming import batches
 
 
 class LiveSessions:
     """The session table under ``output_dir``, kept as tallies so that later readings can be added to it.
 
-    It is partitioned by the day in the session's start, which no reading can change. ``session_dt`` can
-    move to an earlier date, and ``other_dt`` then remembers the date that the session left.
+    It is partitioned by the day in the session's start. That is nearly always its ``session_dt``, but unlike
+    that date no later reading can change it.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.output_dir = output_dir
-        layout = self._with_days(session_ops.tally_readings(empty_table(spark, SILVER_READINGS)))
+        layout = self._with_start_day(session_ops.tally_readings(empty_table(spark, SILVER_READINGS)))
         self.table = UpsertTable(spark, f"{output_dir}/sessions", layout.schema, "start_dt")
 
     def add(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Count a batch of bronze rows once, set aside those with an invalid time, and return the days touched."""
-        tallies = self._with_days(session_ops.tally_bronze(rows))
+        tallies = self._with_start_day(session_ops.tally_bronze(rows))
         days, _ = run_together(
             rows.sparkSession,
             lambda: self.table.merge(tallies, self._combine, batch_id),
@@ -39,18 +40,17 @@ class LiveSessions:
         )
         return days
 
-    def read(self) -> DataFrame:
-        """The sessions so far, as silver has them."""
-        return session_ops.close_tallies(self.table.read())
+    def read(self, start_days: Collection[str] | None = None) -> DataFrame:
+        """The sessions so far, or those of some ``start_days``, as silver has them."""
+        return session_ops.close_tallies(self.table.read(start_days))
 
     @staticmethod
-    def _with_days(tallies: DataFrame) -> DataFrame:
-        return tallies.withColumns({"other_dt": F.col("session_dt"), "start_dt": F.to_date("session_start_ts")})
+    def _with_start_day(tallies: DataFrame) -> DataFrame:
+        return tallies.withColumn("start_dt", F.to_date("session_start_ts"))
 
-    @staticmethod
-    def _combine(tallies: DataFrame) -> DataFrame:
-        days = F.max("session_dt").alias("other_dt"), F.max("start_dt").alias("start_dt")
-        return session_ops.combine_tallies(tallies, *days)
+    @classmethod
+    def _combine(cls, tallies: DataFrame) -> DataFrame:
+        return cls._with_start_day(session_ops.combine_tallies(tallies))
 
 
 class LogIngest(batches.StreamJob):
@@ -83,7 +83,11 @@ class LogIngest(batches.StreamJob):
 
 
 class LiveDailyMart(batches.StreamJob):
-    """Keeps the daily mart equal to a full build while bronze rows stream in, in any order."""
+    """Keeps the daily mart equal to a full build while bronze rows stream in, in any order.
+
+    Each stored row remembers the ``start_days`` of its sessions, so a batch reads only the partitions of
+    the session table that bear on the dates it changes.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
@@ -92,22 +96,27 @@ class LiveDailyMart(batches.StreamJob):
         self.table = UpsertTable(spark, f"{output_dir}/daily_site_energy", layout.schema, "month")
 
     def handle_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch to the sessions, then work out the dates they count towards again.
+        """Add a batch to the sessions, then work out again each date that they count or counted towards.
 
         A day cannot simply be added to: it holds rounded session figures and a distinct count.
         """
-        touched = self.sessions.table.read(self.sessions.add(rows, batch_id))
-        dates = partitions_of(touched.select(F.explode(F.array("session_dt", "other_dt")).alias("day")), "day")
-        is_affected = F.col("session_dt").isin([date_literal(day) for day in dates])
-        fresh = self._daily_rows(self.sessions.read().where(is_affected))
+        touched = self.sessions.add(rows, batch_id)
+        fed_by = self.table.read().select("session_dt", F.explode("start_days").alias("start_dt"))
+        before = fed_by.where(in_partitions("start_dt", touched)).select("session_dt")
+        dates = partitions_of(before.union(rows.select("session_dt")), "session_dt")
+
+        is_affected = in_partitions("session_dt", dates)
+        start_days = {*touched, *partitions_of(fed_by.where(is_affected), "start_dt")}
+        fresh = self._daily_rows(self.sessions.read(start_days).where(is_affected))
         months = {f"{day[:-2]}01" for day in dates}
         self.table.rewrite(months, lambda stored: stored.where(~is_affected).unionByName(fresh), batch_id)
 
     def read(self) -> DataFrame:
         """The daily mart as of the last batch."""
-        return self.table.read().drop("month")
+        return self.table.read().select(*marts.DAILY_COLUMNS)
 
     @staticmethod
     def _daily_rows(sessions: DataFrame) -> DataFrame:
-        daily = marts.daily_site_energy(marts.session_summary(sessions))
+        start_days = F.collect_set(F.to_date("session_start_ts")).alias("start_days")
+        daily = marts.daily_site_energy(marts.session_summary(sessions), start_days)
         return daily.withColumn("month", F.trunc("session_dt", "month"))
