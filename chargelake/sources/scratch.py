@@ -16,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
     return folder
 
@@ -32,7 +32,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
