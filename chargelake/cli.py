@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.errors import ChargelakeError, DataQualityError
-from chargelake.plans import bronze, gold, publishing, silver, star
+from chargelake.plans import bronze, gold, pages, publishing, silver, star
 from chargelake.plans.rebuild import STAGES, Lake, rebuild, row_counts
 from chargelake.queries.quality import data_test_summary
 from chargelake.queries.registry import all_queries
@@ -39,6 +40,8 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         counts = args.run(args)
     except ChargelakeError as error:
@@ -84,7 +87,7 @@ def _refresh(args: Namespace) -> dict:
 def _load(args: Namespace) -> dict:
     """Load silver into the warehouse's raw namespace."""
     lake = _lake(args)
-    return row_counts(gold.load_silver(lake.warehouse, lake.silver_dir))
+    return row_counts(gold.load_silver(lake.warehouse, lake.silver_dir, args.table or gold.RAW_TABLES))
 
 
 def _gold(args: Namespace) -> dict:
@@ -92,6 +95,11 @@ def _gold(args: Namespace) -> dict:
     return row_counts(gold.build_marts(_lake(args).warehouse, args.target))
 
 
+def _compare(args: Namespace) -> dict:
+    """Count the site-days on which the last trial build differs from the published marts."""
+    return dict(gold.compare_trial(_lake(args).warehouse).groupBy("outcome").count().collect())
+
+
 def _publish(args: Namespace) -> dict:
     """Publish the dashboard's extracts and reports."""
     lake = _lake(args)
@@ -108,6 +116,11 @@ def _star(args: Namespace) -> dict:
     return row_counts(star.refresh_star(_lake(args), args.feeds))
 
 
+def _pages(args: Namespace) -> dict:
+    """Publish the data of the home, fleet, solar and prosumer pages."""
+    return row_counts(pages.publish_pages(_lake(args)))
+
+
 def _check(args: Namespace) -> dict:
     """Run the data tests on a folder of feeds."""
     violations = dict(data_test_summary(_spark(args), args.feeds).select("test_name", "n_violations").collect())
@@ -156,6 +169,7 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="chargelake", description="Charging, solar and price data on Spark.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--verbose", action="store_true", help="log each stage and each merged batch")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Namespace], dict | None], *, on_lake: bool = True) -> Callable[..., object]:
@@ -167,7 +181,7 @@ def _parser() -> ArgumentParser:
         return subparser.add_argument
 
     logs_help = "the folder with one subfolder of meter logs per site"
-    feeds_help = "the folder with each feed as <name>.parquet"
+    feeds_help = "the folder with each feed as <name>.parquet; it may be the folder of a lake"
     resume_help = "starting again under the same id skips what had finished"
 
     option = command(_land)
@@ -184,8 +198,9 @@ def _parser() -> ArgumentParser:
     option("--run-id", help=resume_help)
 
     command(_refresh)("source", help=logs_help)
-    command(_load)
+    command(_load)("--table", action="append", choices=gold.RAW_TABLES, help="load only this table; may be repeated")
     command(_gold)("--target", choices=gold.TARGETS, default="dev", help="ci builds in a namespace of its own")
+    command(_compare)
     command(_publish)
 
     option = command(_rebuild)
@@ -196,6 +211,7 @@ def _parser() -> ArgumentParser:
     option("--run-id", help=resume_help)
 
     command(_star)("feeds", help=feeds_help)
+    command(_pages)
 
     option = command(_check, on_lake=False)
     option("feeds", help=feeds_help)

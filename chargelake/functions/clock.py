@@ -34,6 +34,11 @@ def utc_month(instant: str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday on or before ``day``."""
+    return F.trunc(day, "week")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return F.unix_seconds(end) - F.unix_seconds(start)
@@ -46,7 +51,8 @@ def fractional_seconds_between(start: Column | str, end: Column | str) -> Column
 
 def local_time(instant: str, zone: Column) -> Column:
     """What a wall clock in ``zone`` shows at ``instant``, as a zoneless time."""
-    return F.convert_timezone(F.lit("UTC"), zone, F.expr(f"timestampadd(SECOND, unix_seconds({instant}), {WALL_EPOCH})"))
+    utc_time = F.expr(f"timestampadd(SECOND, unix_seconds({instant}), {WALL_EPOCH})")
+    return F.convert_timezone(F.lit("UTC"), zone, utc_time)
 
 
 def iso_weekday(day: Column | str) -> Column:

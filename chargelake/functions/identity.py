@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargelake.functions.nulls import empty_to_null
+from chargelake.functions.clock import week_start
 from chargelake.functions.parsing import parse_date
 
 # A meter log is named STATION-yyyy-MM-ddTHH-mm-ss-FRACTION.csv.gz. The groups are the station,
@@ -36,9 +36,10 @@ def session_uid(site: Column | str, station_id: Column | str, start_text: Column
     return F.concat_ws(":", site, station_id, start_text)
 
 
-def start_day_of(uid: Column | str) -> Column:
-    """The ``yyyy-MM-dd`` text inside a session key, or ``undated`` for a key of another shape.
+def start_week_of(uid: Column | str) -> Column:
+    """The Monday of the date inside a session key, as text, or ``undated`` for a key of another shape.
 
     No update can change it, which makes it a safe partition for tables keyed by session.
     """
-    return F.coalesce(empty_to_null(F.regexp_extract(uid, r":(\d{4}-\d\d-\d\d)T", 1)), F.lit("undated"))
+    day = F.regexp_extract(uid, r":(\d{4}-\d\d-\d\d)T", 1).try_cast("date")
+    return F.coalesce(week_start(day).cast("string"), F.lit("undated"))

@@ -65,8 +65,8 @@ def rank_sessions(curves: DataFrame, shapes: int = 12, min_share: float = 0.02)
     """
     # Fast flicker averages out within a part of the curve, so the recoveries are one more coordinate.
     features = F.col("features")
-    points = curves.select(*_SESSION, "n_recoveries", F.array_append("curve", F.log1p("n_recoveries")).alias("features"))
-    points = materialize(points, "curves")
+    coordinates = F.array_append("curve", F.log1p("n_recoveries"))
+    points = materialize(curves.select(*_SESSION, "n_recoveries", coordinates.alias("features")), "curves")
 
     nearest = F.col("nearest")
     scored = points.withColumn("nearest", nearest_centre(features, _usual_shapes(points, shapes, min_share))).select(
@@ -80,7 +80,8 @@ def rank_sessions(curves: DataFrame, shapes: int = 12, min_share: float = 0.02)
     block = F.struct((-score).alias("descending"), F.pmod(F.xxhash64("session_uid"), F.lit(_TIE_BUCKETS)).alias("tie"))
     ranked = with_preceding(scored, "n_above", F.sum, F.lit(1).cast("long"), [], ["session_uid"], block)
     limit = scored.agg(F.avg(score) + 3 * F.stddev_pop(score)).scalar()
-    return ranked.withColumns({"anomaly_rank": F.zeroifnull("n_above") + 1, "is_anomaly": score > limit}).drop("n_above")
+    rank = F.zeroifnull("n_above") + 1
+    return ranked.withColumns({"anomaly_rank": rank, "is_anomaly": score > limit}).drop("n_above")
 
 
 def suspect_stations(ranked: DataFrame) -> DataFrame:

@@ -53,8 +53,8 @@ def within_lookback(newest_stored_us: Column, lookback: timedelta) -> Column:
     return cutoff.isNull() | (F.unix_micros("updated_at") >= cutoff)
 
 
-def merged_facts(updates: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """The fact table that merging every load in turn would leave, worked out without running the merges.
+def accepted_updates(updates: DataFrame, lookback: timedelta, newest_stored_us: Column) -> DataFrame:
+    """The updates that merging every load in turn would accept, given the newest one stored beforehand.
 
     A load's newest update is always accepted unless something newer is stored. So the newest stored
     update before a load is simply the newest of all earlier loads, and one row per load date decides it.
@@ -62,9 +62,14 @@ def merged_facts(updates: DataFrame, lookback: timedelta = LOOKBACK) -> DataFram
     keyed = updates.where(F.col("session_uid").isNotNull())
     loads = keyed.groupBy("load_dt").agg(F.max(F.unix_micros("updated_at")).alias("newest_us"))
     earlier_loads = Window.orderBy("load_dt").rowsBetween(Window.unboundedPreceding, -1)
-    marks = loads.select("load_dt", F.max("newest_us").over(earlier_loads).alias("newest_stored_us"))
-    accepted = keyed.join(marks, "load_dt").where(within_lookback(F.col("newest_stored_us"), lookback))
-    return newest_versions(accepted.select(*FACT_COLUMNS))
+    mark = F.greatest(newest_stored_us, F.max("newest_us").over(earlier_loads))
+    marks = loads.select("load_dt", mark.alias("mark_us"))
+    return keyed.join(marks, "load_dt").where(within_lookback(F.col("mark_us"), lookback)).drop("mark_us")
+
+
+def merged_facts(updates: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """What merging every load in turn would leave in an empty fact table, without running the merges."""
+    return newest_versions(accepted_updates(updates, lookback, F.lit(None).cast("long")).select(*FACT_COLUMNS))
 
 
 def missed_updates(updates: DataFrame, facts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import HOUR, slot_start, utc_date
+from chargelake.functions.clock import HOUR, slot_start, utc_date, utc_month
 from chargelake.functions.nulls import finite
 from chargelake.operators.marts import IDLE_KWH
 from chargelake.operators.ordered import latest_rows
@@ -48,6 +48,22 @@ def prosumer_offset(
     return with_price(flows, sites, prices).withColumn("offset_value_usd", _usd(F.col("offset_kwh")))
 
 
+def self_sufficiency(offset: DataFrame) -> DataFrame:
+    """Per site and UTC month, how well solar production and charging coincide, hour by hour.
+
+    ``self_sufficiency`` is the share of charging that solar covered, and ``self_consumption`` the share of solar
+    energy that went into vehicles. Each is null where there is nothing to take a share of.
+    """
+    totals = [F.sum(name).alias(name) for name in ("ev_kwh", "solar_kwh", "offset_kwh", "offset_value_usd")]
+    months = offset.groupBy("site", utc_month("hour_start").alias("month_start")).agg(*totals)
+    return months.withColumns(
+        {
+            "self_sufficiency": F.try_divide("offset_kwh", "ev_kwh"),
+            "self_consumption": F.try_divide("offset_kwh", "solar_kwh"),
+        }
+    )
+
+
 def session_costs(gains: DataFrame, sites: DataFrame, prices: DataFrame) -> DataFrame:
     """Price each session's hourly gains. Hours without a price are left out of the cost, not guessed."""
     gain = F.col("gain_kwh")

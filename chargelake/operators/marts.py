@@ -85,6 +85,21 @@ def daily_site_energy(summary: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The site-days that were ``added``, ``removed`` or ``restated`` between two builds of the daily mart."""
+    key, figures = list(DAILY_COLUMNS[:2]), F.struct(*DAILY_COLUMNS[2:])
+    old, new = F.col("before"), F.col("after")
+    both = before.select(*key, figures.alias("before")).join(after.select(*key, figures.alias("after")), key, "full")
+    return both.where(~old.eqNullSafe(new)).select(
+        *key,
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("restated").alias("outcome"),
+        old["sessions"].alias("sessions_before"),
+        new["sessions"].alias("sessions_after"),
+        old["total_energy_kwh"].alias("energy_before_kwh"),
+        new["total_energy_kwh"].alias("energy_after_kwh"),
+    )
+
+
 def session_extract(summary: DataFrame) -> DataFrame:
     """The columns of the session mart that the dashboard shows."""
     return _select_required(summary, SESSION_EXTRACT_COLUMNS, "session mart")

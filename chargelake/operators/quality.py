@@ -92,7 +92,10 @@ def implausible_sessions(
 
 
 def source_freshness(
-    sources: Mapping[str, tuple[DataFrame, str]], clock: datetime, warn_after_hr: float = 24, error_after_hr: float = 168
+    sources: Mapping[str, tuple[DataFrame, str]],
+    clock: datetime,
+    warn_after_hr: float = 24,
+    error_after_hr: float = 168,
 ) -> DataFrame:
     """Rate the age of the newest time in each named ``(table, column)`` against ``clock``.
 
@@ -140,7 +143,12 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def layer_row_counts(
-    bronze: DataFrame, rejected: DataFrame, readings: DataFrame, sessions: DataFrame, summary: DataFrame, daily: DataFrame
+    bronze: DataFrame,
+    rejected: DataFrame,
+    readings: DataFrame,
+    sessions: DataFrame,
+    summary: DataFrame,
+    daily: DataFrame,
 ) -> DataFrame:
     """Count each site in every layer, to show that nothing is lost or doubled on the way.
 

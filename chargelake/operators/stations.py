@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import DAY, HOUR, slot_number
+from chargelake.functions.clock import DAY, HOUR, slot_number, slot_start
 from chargelake.operators.chains import follow_links
 from chargelake.operators.intervals import daily_occupancy
 from chargelake.operators.ordered import latest_rows, with_next, with_preceding
@@ -15,6 +15,9 @@ from chargelake.sources.scratch import materialize
 STATION = ["site", "station_id"]
 ATTRIBUTES = ("change_id", "max_current_a", "firmware", "station_status")
 
+# The connector status of a station that cannot charge.
+FAULTED = "Faulted"
+
 # Added to the clipping distance, so that rounding noise cannot discard values that are all equal.
 _CLIP_SLACK_V = 1e-6
 
@@ -80,6 +83,29 @@ def daily_utilization(sessions: DataFrame) -> DataFrame:
     return days.withColumn("utilization", F.col("occupied_s") / DAY)
 
 
+def is_status_message() -> Column:
+    """Whether a charger message tells the status of its station at a known time."""
+    is_complete = F.col("event_ts").isNotNull() & F.col("connector_status").isNotNull()
+    return (F.col("message_type") == "StatusNotification") & is_complete
+
+
+def daily_downtime(messages: DataFrame) -> DataFrame:
+    """The seconds of each UTC date that a station spent in a fault, and its ``uptime``; only dates with a fault.
+
+    A status holds until the station's next one, and its last until the newest message of the whole feed was
+    received. Of several statuses within one second the last counts.
+    """
+    statuses = messages.where(is_status_message()).select(
+        *STATION, slot_start("event_ts", 1).alias("since"), "event_ts", "message_id", "connector_status"
+    )
+    spells = with_next(latest_rows(statuses, [*STATION, "since"], ["event_ts", "message_id"]), STATION, "since")
+    until = F.coalesce("next_since", messages.agg(F.max("received_at")).scalar())
+    faults = spells.where(F.col("connector_status") == FAULTED).withColumn("until", until)
+    steps = daily_occupancy(faults, STATION, "since", "until").where(F.col("n_open") > 0)
+    days = steps.groupBy(*STATION, F.col("usage_dt").alias("fault_dt")).agg(F.sum("step_s").alias("faulted_s"))
+    return days.withColumn("uptime", 1 - F.col("faulted_s") / DAY)
+
+
 def replacement_lineage(changes: DataFrame, sessions: DataFrame) -> DataFrame:
     """Trace each station back through hardware swaps to the first in its bay, and total the bay's energy.
 

@@ -8,19 +8,21 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.errors import DataQualityError
 from chargelake.operators import landing, quality
 from chargelake.operators.stacking import stack
 from chargelake.schemas import BRONZE_READINGS
-from chargelake.session import run_together
 from chargelake.sources import parquet, session_logs
 from chargelake.sources.scratch import materialize
 
 PARTITION = ["site", "session_dt"]
 
+# Refused files are noted by this number, not by name, so the note stays small however many there are.
+_FILE_BUCKET = "pmod(hash(file_path), 65536)"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -31,11 +33,16 @@ class Landing:
     refused: DataFrame
 
 
+def is_partitioned(spark: SparkSession, bronze_dir: str) -> bool:
+    """Whether ``bronze_dir`` is a store that this module wrote, rather than a flat table of bronze rows."""
+    return bool(parquet.stored_partitions(spark, bronze_dir, "site"))
+
+
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """All stored bronze rows."""
     rows = parquet.read_table(spark, bronze_dir, BRONZE_READINGS)
     # A folder name cannot tell an empty site from a null one, and a site is never null.
-    return rows.withColumn("site", F.coalesce("site", F.lit("")))
+    return rows.withColumn("site", F.coalesce("site", F.lit(""))) if is_partitioned(spark, bronze_dir) else rows
 
 
 def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,19 +70,19 @@ def land_logs(
     it fails the run before any row is written. ``max_rows`` makes the run a smoke test: it lands at most
     that many rows per site, in ``<bronze_dir>_sample``, where they cannot displace a full partition.
     """
-    chunks = landing.chunk_pieces(session_logs.read_logs(spark, source_dir, sites))
+    pieces = session_logs.read_logs(spark, source_dir, sites)
     sites = session_logs.list_sites(spark, source_dir) if sites is None else list(dict.fromkeys(sites))
     if strict:
-        _require_all_accepted(landing.refused_files(chunks))
+        _require_all_accepted(_refused(pieces))
 
     if max_rows is None:
         path = bronze_dir
-        catalog = _land(chunks, path)
+        refused = _land(pieces, path)
     else:
         path = f"{bronze_dir.rstrip('/')}_sample"
-        parquet.replace_table(_sample(spark, source_dir, sites, max_rows), path, PARTITION)
-        catalog = landing.file_catalog(chunks)
-    return Landing(path, stored_rows(spark, path, sites), catalog.where(F.col("file_status") != "ok"))
+        parquet.replace_table(_sample(pieces, sites, max_rows), path, PARTITION)
+        refused = _refused(pieces)
+    return Landing(path, stored_rows(spark, path, sites), refused)
 
 
 def stored_rows(spark: SparkSession, bronze_dir: str, sites: Sequence[str]) -> dict[str, int]:
@@ -92,17 +99,18 @@ def reload_partitions(spark: SparkSession, source_dir: str, bronze_dir: str) ->
     taken to be everything there is for a site and date.
     """
 
-    def partition_sizes(name: str) -> DataFrame:
-        return read_bronze(spark, bronze_dir).groupBy(*PARTITION).agg(F.count(F.lit(1)).alias(name))
+    # Every write gives its files new names, so a partition is untouched exactly if it keeps its names.
+    def partitions(when: str) -> DataFrame:
+        stamp = F.max(F.xxhash64("_metadata.file_name")).alias(f"stamp_{when}")
+        return read_bronze(spark, bronze_dir).groupBy(*PARTITION).agg(F.count(F.lit(1)).alias(f"rows_{when}"), stamp)
 
-    before = materialize(partition_sizes("rows_before"), "partitions")
-    catalog = _land(landing.chunk_pieces(session_logs.read_logs(spark, source_dir)), bronze_dir)
-    delivered = catalog.where(F.col("file_status") == "ok").groupBy(*PARTITION).agg(F.sum("n_lines").alias("n_lines"))
-    outcome = F.when(F.col("rows_before").isNull(), "added").when(F.col("n_lines") > 0, "replaced").otherwise("kept")
+    before = materialize(partitions("before"), "partitions")
+    _land(session_logs.read_logs(spark, source_dir), bronze_dir)
+    is_untouched = F.col("stamp_before") == F.col("stamp_after")
+    outcome = F.when(F.col("rows_before").isNull(), "added").when(is_untouched, "kept").otherwise("replaced")
     return (
-        partition_sizes("rows_after")
+        partitions("after")
         .join(before, PARTITION, "left")
-        .join(delivered, PARTITION, "left")
         .select(*PARTITION, F.zeroifnull("rows_before").alias("rows_before"), "rows_after", outcome.alias("outcome"))
     )
 
@@ -113,26 +121,34 @@ def recover_drifted_logs(spark: SparkSession, source_dir: str, recovered_dir: st
     return parquet.replace_table(landing.recover_drifted(chunks), recovered_dir)
 
 
-def _land(chunks: DataFrame, bronze_dir: str) -> DataFrame:
-    """Write the accepted rows, and keep the delivery's file catalog beside them as its record."""
-    record = f"{bronze_dir}/_deliveries/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    _, catalog = run_together(
-        chunks.sparkSession,
-        lambda: write_bronze(landing.bronze_rows(chunks), bronze_dir),
-        lambda: parquet.replace_table(landing.file_catalog(chunks).hint("rebalance"), record),
-    )
-    return catalog
+def _land(pieces: DataFrame, bronze_dir: str) -> DataFrame:
+    """Write the accepted rows, and return the refused files, which are recorded under ``_refused``.
+
+    Logs cross the shuffle as text, which is much smaller than the rows made from it. The write notes where it
+    met refused files, so listing them opens those few again and not the whole delivery.
+    """
+    refusals = Observation()
+    buckets = F.collect_set(F.when(F.col("file_status") != "ok", F.expr(_FILE_BUCKET))).alias("buckets")
+    chunks = parquet.gather_partitions(landing.chunk_pieces(pieces), PARTITION).observe(refusals, buckets)
+    parquet.overwrite_partitions(landing.bronze_rows(chunks), bronze_dir, PARTITION)
+
+    noted = ", ".join(map(str, refusals.get["buckets"]))
+    suspects = pieces.where(f"{_FILE_BUCKET} IN ({noted})" if noted else "false")
+    record = f"{bronze_dir}/_refused/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return parquet.replace_table(_refused(suspects).hint("rebalance"), record)
+
+
+def _refused(pieces: DataFrame) -> DataFrame:
+    return landing.refused_files(landing.chunk_pieces(pieces))
 
 
-def _sample(spark: SparkSession, source_dir: str, sites: Sequence[str], max_rows: int) -> DataFrame:
+def _sample(pieces: DataFrame, sites: Sequence[str], max_rows: int) -> DataFrame:
     if max_rows < 0:
         raise ValueError("max_rows cannot be negative")
     # With one limit per site, a task stops opening files as soon as it has enough rows.
-    samples = [
-        landing.bronze_rows(landing.chunk_pieces(session_logs.read_logs(spark, source_dir, [site]))).limit(max_rows)
-        for site in sites
-    ]
-    return stack([parquet.empty_table(spark, BRONZE_READINGS), *samples])
+    by_site = (pieces.where(F.col("file_path").startswith(f"{site}/")) for site in sites)
+    samples = [landing.bronze_rows(landing.chunk_pieces(of_site)).limit(max_rows) for of_site in by_site]
+    return stack([parquet.empty_table(pieces.sparkSession, BRONZE_READINGS), *samples])
 
 
 def _require_all_accepted(refused: DataFrame) -> None:

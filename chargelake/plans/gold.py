@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,18 +16,21 @@ from chargelake.sources.warehouse import CI, GOLD, RAW, Warehouse
 SESSION_MART = "mart_session_summary"
 DAILY_MART = "mart_daily_site_energy"
 
+RAW_TABLES = (silver.READINGS, silver.SESSIONS)
+
 # The namespace that each build target writes to. A trial build never touches the published marts.
 TARGETS = {"dev": GOLD, "ci": CI}
 
 
-def load_silver(warehouse: Warehouse, silver_dir: str) -> dict[str, DataFrame]:
-    """Replace the two raw tables with the silver ones, and return them as loaded.
+def load_silver(warehouse: Warehouse, silver_dir: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """Replace the raw ``tables`` with the silver ones, and return them as loaded.
 
     Column types come from the files. Each table is replaced whole, so a retry adds nothing, and a rerun
-    completes a load that stopped after one table. If either silver table is missing, nothing is loaded.
+    completes a load that stopped after one table. If a silver table is missing, nothing is loaded. The
+    marts need only the sessions, so a frequent run can leave out the far larger readings.
     """
     spark = warehouse.spark
-    tables = [silver.READINGS, silver.SESSIONS]
+    tables = list(dict.fromkeys(tables))
     for table in tables:
         filesystem.require(spark, f"{silver_dir}/{table}/{parquet.COMPLETE_MARKER}", f"silver table {table}")
 
@@ -39,15 +43,20 @@ def load_silver(warehouse: Warehouse, silver_dir: str) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, *(partial(load, table) for table in tables))))
 
 
-def build_marts(warehouse: Warehouse, target: str = "dev") -> dict[str, DataFrame]:
-    """Rebuild both marts from the raw sessions, and return them as stored.
+def build_marts(warehouse: Warehouse, target: str = "dev", source: str = RAW) -> dict[str, DataFrame]:
+    """Rebuild both marts from the sessions in namespace ``source``, and return them as stored.
 
     A null or repeated ``session_uid`` stops the build while the previous marts are still in place.
     """
     if target not in TARGETS:
         raise ValueError(f"unknown target {target!r}; choose from {', '.join(TARGETS)}")
-    sessions = warehouse.read(RAW, silver.SESSIONS)
+    sessions = warehouse.read(source, silver.SESSIONS)
     quality.key_violations({silver.SESSIONS: sessions}, "session_uid", gate=[silver.SESSIONS])
     summary = warehouse.replace(TARGETS[target], SESSION_MART, marts.session_summary(sessions))
     daily = warehouse.replace(TARGETS[target], DAILY_MART, marts.daily_site_energy(summary))
     return {SESSION_MART: summary, DAILY_MART: daily}
+
+
+def compare_trial(warehouse: Warehouse) -> DataFrame:
+    """The site-days on which the last trial build differs from the published daily mart."""
+    return marts.restatements(warehouse.read(GOLD, DAILY_MART), warehouse.read(CI, DAILY_MART))

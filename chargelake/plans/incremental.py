@@ -7,28 +7,29 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import schemas
 from chargelake.functions.clock import date_literal, utc_month
-from chargelake.functions.identity import start_day_of
+from chargelake.functions.identity import start_week_of
 from chargelake.operators import back_office, costs, stations
 from chargelake.sources.parquet import empty_table
+from chargelake.sources.scratch import materialize
 from chargelake.sources.upsert import UpsertTable, cached, partitions_of
 
 # Part of the stored layout of the station history: changing it needs a rebuild of that table.
 STATION_BUCKETS = 16
 
 
-def fact_rows(updates: DataFrame) -> DataFrame:
-    """Session updates in the layout of the fact table, which is partitioned by the day in the session key."""
-    return updates.select(*back_office.FACT_COLUMNS, start_day_of("session_uid").alias("start_day"))
+def fact_rows(updates: DataFrame, *more: str) -> DataFrame:
+    """Session updates in the layout of the fact table, which is partitioned by the week in the session key."""
+    return updates.select(*back_office.FACT_COLUMNS, start_week_of("session_uid").alias("start_week"), *more)
 
 
 def fact_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table at ``path`` that holds the newest known version of each session."""
-    return UpsertTable(spark, path, fact_rows(empty_table(spark, schemas.SESSION_UPDATES)).schema, "start_day")
+    return UpsertTable(spark, path, fact_rows(empty_table(spark, schemas.SESSION_UPDATES)).schema, "start_week")
 
 
 def read_session_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -43,15 +44,23 @@ def merge_session_facts(batch: DataFrame, path: str, lookback: timedelta = back_
     :func:`chargelake.operators.back_office.missed_updates` finds the sessions that this leaves behind.
     """
     table = fact_table(batch.sparkSession, path)
-    (newest_us,) = table.read().agg(F.unix_micros(F.max("updated_at"))).first()
-    accepted = batch.where(back_office.within_lookback(F.lit(newest_us).cast("long"), lookback))
+    accepted = batch.where(back_office.within_lookback(_newest_stored_us(table), lookback))
     table.merge(fact_rows(accepted), back_office.newest_versions)
 
 
 def merge_session_loads(updates: DataFrame, path: str, lookback: timedelta = back_office.LOOKBACK) -> DataFrame:
-    """Merge each export in ``updates`` in order of its ``load_dt``, and return the fact table."""
-    for load_dt in sorted(partitions_of(updates, "load_dt")):
-        merge_session_facts(updates.where(F.col("load_dt") == date_literal(load_dt)), path, lookback)
+    """Merge each export in ``updates`` in order of its ``load_dt``, and return the fact table.
+
+    The table is stored after each export, as if :func:`merge_session_facts` had been called for it. What each
+    one may change is worked out for all of them at once, so the stored table is scanned only once.
+    """
+    table = fact_table(updates.sparkSession, path)
+    accepted = back_office.accepted_updates(updates, lookback, _newest_stored_us(table))
+    loads = materialize(fact_rows(accepted, "load_dt"), "accepted-updates", partition_by=["load_dt"])
+    weeks_by_load = loads.groupBy(F.col("load_dt").cast("string")).agg(F.collect_set("start_week"))
+    for load_dt, weeks in sorted(weeks_by_load.collect()):
+        batch = loads.where(F.col("load_dt") == date_literal(load_dt)).drop("load_dt")
+        table.merge_into(weeks, batch, back_office.newest_versions)
     return read_session_facts(updates.sparkSession, path)
 
 
@@ -75,3 +84,8 @@ def apply_price_revisions(published: DataFrame, path: str) -> DataFrame:
     table = UpsertTable(published.sparkSession, path, prices.schema, "price_month")
     table.merge(prices, costs.latest_prices)
     return table.read().drop("price_month")
+
+
+def _newest_stored_us(facts: UpsertTable) -> Column:
+    (newest_us,) = facts.read().agg(F.unix_micros(F.max("updated_at"))).first()
+    return F.lit(newest_us).cast("long")

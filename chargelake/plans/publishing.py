@@ -6,7 +6,8 @@ Readers follow the highest published number, so they see all six files of one ru
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +50,25 @@ def export_extracts(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
 
 def publish_reports(warehouse: Warehouse, reports_dir: str) -> dict[str, DataFrame]:
     """Publish a new release and return its extracts and reports. After any error the last one stays current."""
-    spark = warehouse.spark
-    release = f"{max(map(int, filesystem.children(spark, f'{reports_dir}/releases')), default=0) + 1:08d}"
-    folder = f"{reports_dir}/releases/{release}"
-    extracts = export_extracts(warehouse, folder)
-    writes = [
-        partial(parquet.replace_table, report(extracts[extract]), f"{folder}/{name}")
-        for name, (extract, report) in REPORTS.items()
-    ]
-    written = dict(zip(REPORTS, run_together(spark, *writes)))
+    with new_release(warehouse.spark, reports_dir) as folder:
+        extracts = export_extracts(warehouse, folder)
+        answers = {name: report(extracts[extract]) for name, (extract, report) in REPORTS.items()}
+        return extracts | store_all(warehouse.spark, answers, folder)
+
+
+@contextmanager
+def new_release(spark: SparkSession, reports_dir: str) -> Iterator[str]:
+    """The folder of the next release, which becomes the current one if the block ends without an error."""
+    last = max(map(int, filesystem.children(spark, f"{reports_dir}/releases")), default=0)
+    release = f"{last + 1:08d}"
+    yield f"{reports_dir}/releases/{release}"
     filesystem.write_text(spark, f"{reports_dir}/published/{release}")
-    return extracts | written
+
+
+def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write ``tables`` side by side into ``folder``, each under its name, and return them as stored."""
+    writes = [partial(parquet.replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, run_together(spark, *writes)))
 
 
 def read_published(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:

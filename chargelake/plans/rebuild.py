@@ -38,6 +38,10 @@ class Lake:
     def reports_dir(self) -> str:
         return f"{self.root}/reports"
 
+    @property
+    def pages_dir(self) -> str:
+        return f"{self.root}/pages"
+
     @property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.root}/warehouse", self.prefix)

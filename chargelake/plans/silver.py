@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chargelake.functions.clock import date_literal
+from chargelake.functions.identity import session_uid
 from chargelake.operators import quality
 from chargelake.operators import sessions as session_ops
 from chargelake.operators.readings import rejected_readings, typed_readings
-from chargelake.plans.bronze import read_bronze
+from chargelake.plans.bronze import is_partitioned, read_bronze
 from chargelake.schemas import BRONZE_READINGS, SILVER_READINGS, SILVER_SESSIONS
 from chargelake.session import run_together
 from chargelake.sources import filesystem, parquet
@@ -40,6 +41,11 @@ SCHEMAS = {
 _DATE = "session_dt"
 
 
+def has_silver(spark: SparkSession, silver_dir: str, table: str) -> bool:
+    """Whether a build of a silver table has finished."""
+    return filesystem.exists(spark, f"{silver_dir}/{table}/{parquet.COMPLETE_MARKER}")
+
+
 def read_silver(spark: SparkSession, silver_dir: str, table: str) -> DataFrame:
     """Read a silver table. One that is missing, or whose build did not finish, is an error."""
     filesystem.require(spark, f"{silver_dir}/{table}/{parquet.COMPLETE_MARKER}", f"silver table {table}")
@@ -144,12 +150,13 @@ def refresh_silver(delivery: DataFrame, silver_dir: str) -> DataFrame:
     """Merge a delivery of bronze rows into silver, rewriting only the dates that it touches.
 
     A session with a valid reading in the delivery is replaced whole by what was delivered. Returns the
-    ``outcome`` of each such session, ``inserted`` or ``replaced``. After a failure, apply the delivery again.
+    ``outcome`` of each such session, ``inserted`` or ``replaced``. Rows with an invalid time are set aside, as in
+    a full build. After a failure, apply the delivery again.
     """
     spark = delivery.sparkSession
     readings_table, sessions_table = _table(spark, silver_dir, READINGS), _table(spark, silver_dir, SESSIONS)
-    readings = materialize(typed_readings(delivery), "delivered-readings")
-    sessions = materialize(session_ops.sessions_of_readings(readings), "delivered-sessions")
+    delivery = materialize(delivery, "delivered-rows")
+    sessions = materialize(session_ops.sessions_of_bronze(delivery), "delivered-sessions")
     keys = sessions.select("session_uid")
     superseded = sessions_table.read().join(keys, "session_uid", "left_semi").select("session_uid", _DATE, "n_readings")
     superseded = materialize(superseded, "superseded-sessions")
@@ -158,13 +165,29 @@ def refresh_silver(delivery: DataFrame, silver_dir: str) -> DataFrame:
         dates = {*old_dates, *partitions_of(rows, _DATE)}
         table.rewrite(dates, lambda stored: stored.join(keys, "session_uid", "left_anti").unionByName(rows))
 
+    reading_dates = _dates_holding(superseded, readings_table)
+    run_together(
+        spark,
+        lambda: swap_in(readings_table, typed_readings(delivery), reading_dates),
+        lambda: _set_aside(delivery, _table(spark, silver_dir, REJECTED), reading_dates),
+    )
     # The sessions go last: until they are replaced, they tell a retry where the old readings are.
-    swap_in(readings_table, readings, _dates_holding(superseded, readings_table))
     swap_in(sessions_table, sessions, partitions_of(superseded, _DATE))
     outcome = F.when(F.col("n_readings").isNull(), "inserted").otherwise("replaced")
     return keys.join(superseded, "session_uid", "left").select("session_uid", outcome.alias("outcome"))
 
 
+def _set_aside(delivery: DataFrame, rejected_table: UpsertTable, old_dates: Collection[str]) -> None:
+    """Store a delivery's invalid rows in place of those that its sessions had on the same or ``old_dates``."""
+    key = session_uid("site", "session_id", "session_start_ts")
+    delivered = delivery.select(key.alias("delivered_uid")).distinct()
+    rejected = rejected_readings(delivery)
+    rejected_table.rewrite(
+        {*old_dates, *partitions_of(rejected, _DATE)},
+        lambda stored: stored.join(delivered, key == F.col("delivered_uid"), "left_anti").unionByName(rejected),
+    )
+
+
 def _dates_holding(sessions: DataFrame, readings_table: UpsertTable) -> list[str]:
     """The dates with readings of stored ``sessions``: their own dates, unless the counts say otherwise."""
     expected = dict(sessions.groupBy(F.col(_DATE).cast("string")).agg(F.sum("n_readings")).collect())
@@ -183,4 +206,4 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
 def _grouped_by_date(bronze: DataFrame, bronze_dir: str) -> DataFrame:
     """Each file of a partitioned store holds one date already, so only a flat table needs a shuffle."""
-    return bronze if parquet.stored_partitions(bronze.sparkSession, bronze_dir, "site") else _by_date(bronze)
+    return bronze if is_partitioned(bronze.sparkSession, bronze_dir) else _by_date(bronze)

@@ -33,7 +33,7 @@ def build_solar_silver(spark: SparkSession, telemetry_path: str, path: str) -> S
     readings = parquet.gather_partitions(solar.clean_readings(telemetry), ["measured_dt"])
     written = Observation()
     parquet.overwrite_table(readings.observe(written, F.count(F.lit(1)).alias("n_rows")), path, ["measured_dt"])
-    return SolarBuild(parquet.read_table(spark, path, readings.schema), telemetry.count(), written.get["n_rows"])
+    return SolarBuild(parquet.read_table(spark, path, schemas.SOLAR_READINGS), telemetry.count(), written.get["n_rows"])
 
 
 def build_solar_production(readings: DataFrame, path: str) -> DataFrame:

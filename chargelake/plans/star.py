@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame
 from chargelake.operators import demand
 from chargelake.plans import incremental, silver, snapshots
 from chargelake.plans.rebuild import Lake
+from chargelake.schemas import SOLAR_READINGS
 from chargelake.session import run_together
+from chargelake.sources import filesystem, parquet
 from chargelake.sources.feeds import feed_path, read_feed
 
+STATION_DIMENSION = "dim_station"
+SYSTEM_DIMENSION = "dim_solar_system"
+DATE_DIMENSION = "dim_date"
+SESSION_FACT = "fact_session"
+SOLAR_FACT = "fact_solar_hour"
+PRICE_FACT = "fact_grid_price"
+PROSUMER_MART = "mart_prosumer_offset"
+
 
 def refresh_star(lake: Lake, feeds_dir: str) -> dict[str, DataFrame]:
     """Bring the tables under ``lake.star_dir`` up to date from silver and the feeds, and return them as stored.
@@ -23,26 +33,49 @@ def refresh_star(lake: Lake, feeds_dir: str) -> dict[str, DataFrame]:
     feed = partial(read_feed, spark, feeds_dir)
     readings = silver.read_silver(spark, lake.silver_dir, silver.READINGS)
     telemetry_path, sheet_path = feed_path(feeds_dir, "pv_readings"), feed_path(feeds_dir, "pv_systems")
-    solar = snapshots.build_solar_silver(spark, telemetry_path, f"{lake.silver_dir}/solar_readings").readings
+    solar = snapshots.build_solar_silver(spark, telemetry_path, _solar_readings_path(lake)).readings
 
     # Each job takes the path of its table as its last argument.
     jobs = {
-        "dim_station": partial(incremental.apply_station_changes, feed("station_changes")),
-        "dim_solar_system": partial(snapshots.build_system_dimension, spark, sheet_path, solar),
-        "dim_date": partial(snapshots.build_date_dimension, readings, solar),
-        "fact_session": partial(incremental.merge_session_loads, feed("session_updates")),
-        "fact_solar_hour": partial(snapshots.build_solar_production, solar),
-        "fact_grid_price": partial(incremental.apply_price_revisions, feed("grid_prices")),
+        STATION_DIMENSION: partial(incremental.apply_station_changes, feed("station_changes")),
+        SYSTEM_DIMENSION: partial(snapshots.build_system_dimension, spark, sheet_path, solar),
+        DATE_DIMENSION: partial(snapshots.build_date_dimension, readings, solar),
+        SESSION_FACT: partial(incremental.merge_session_loads, feed("session_updates")),
+        SOLAR_FACT: partial(snapshots.build_solar_production, solar),
+        PRICE_FACT: partial(incremental.apply_price_revisions, feed("grid_prices")),
     }
     stored = run_together(spark, *(partial(job, f"{lake.star_dir}/{table}") for table, job in jobs.items()))
     tables = dict(zip(jobs, stored))
 
-    tables["mart_prosumer_offset"] = snapshots.build_prosumer_mart(
+    tables[PROSUMER_MART] = snapshots.build_prosumer_mart(
         demand.hourly_demand(demand.hourly_gains(readings)),
-        tables["fact_solar_hour"],
-        tables["dim_solar_system"],
+        tables[SOLAR_FACT],
+        tables[SYSTEM_DIMENSION],
         feed("charging_sites"),
-        tables["fact_grid_price"],
-        f"{lake.star_dir}/mart_prosumer_offset",
+        tables[PRICE_FACT],
+        f"{lake.star_dir}/{PROSUMER_MART}",
     )
     return tables
+
+
+def read_snapshot(lake: Lake, table: str) -> DataFrame:
+    """One of the tables that are rebuilt whole. One that is missing, or whose build did not finish, is an error."""
+    path = f"{lake.star_dir}/{table}"
+    filesystem.require(lake.spark, f"{path}/{parquet.COMPLETE_MARKER}", f"table {table}")
+    return lake.spark.read.parquet(path)
+
+
+def read_session_facts(lake: Lake) -> DataFrame:
+    """The stored session facts, cancelled sessions included."""
+    return incremental.read_session_facts(lake.spark, f"{lake.star_dir}/{SESSION_FACT}")
+
+
+def read_solar_readings(lake: Lake) -> DataFrame:
+    """The stored clean solar readings."""
+    path = _solar_readings_path(lake)
+    filesystem.require(lake.spark, f"{path}/{parquet.COMPLETE_MARKER}", "solar readings")
+    return parquet.read_table(lake.spark, path, SOLAR_READINGS)
+
+
+def _solar_readings_path(lake: Lake) -> str:
+    return f"{lake.silver_dir}/solar_readings"

@@ -1,5 +1,7 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, a folder with the feeds as ``<name>.parquet``.
 
-They put the operators and jobs together with their usual parameters. A query that stores tables does so
+The folder may also hold a lake, whose stored tables are then used; see :mod:`chargelake.queries.inputs`.
+
+Queries put the operators and jobs together with their usual parameters. One that stores tables does so
 in a new scratch folder and returns what it stored; to keep the tables, call the job with paths of your own.
 """

@@ -21,6 +21,11 @@ def prosumer_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.build_prosumer_mart(*_prosumer_inputs(spark, data_dir), scratch_folder(spark, "prosumer"))
 
 
+def site_self_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly share of each site's charging that its solar covered, and of its solar that vehicles used."""
+    return costs.self_sufficiency(costs.prosumer_offset(*_prosumer_inputs(spark, data_dir)))
+
+
 def solar_peak_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What charging at the solar peak's price would have saved, per site and day."""
     return costs.solar_peak_savings(costs.prosumer_offset(*_prosumer_inputs(spark, data_dir)))

@@ -12,8 +12,8 @@ from chargelake.operators.stacking import stack
 from chargelake.plans import gold, publishing, silver, star
 from chargelake.plans.rebuild import Lake
 from chargelake.queries import inputs
-from chargelake.sources.feeds import feed_path
-from chargelake.sources.warehouse import GOLD, RAW
+from chargelake.sources.scratch import materialize
+from chargelake.sources.warehouse import CI, GOLD, RAW
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_session_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's unrounded energy, and whether that makes it an idle plug-in."""
     energy = F.col("energy_delivered_kwh")
-    return inputs.sessions(spark, data_dir).select("session_uid", energy, marts.is_idle(energy).alias("is_idle_session"))
+    is_idle = marts.is_idle(energy).alias("is_idle_session")
+    return inputs.sessions(spark, data_dir).select("session_uid", energy, is_idle)
 
 
 def daily_site_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_ci_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, then make a trial build from the delivered files; report both targets' tables."""
     warehouse = _lake_with_marts(spark, data_dir).warehouse
-    warehouse.replace(RAW, silver.SESSIONS, sessions_of_bronze(landing.bronze_rows(inputs.delivery(spark, data_dir))))
-    gold.build_marts(warehouse, "ci")
+    warehouse.replace(CI, silver.SESSIONS, _delivered_sessions(spark, data_dir))
+    gold.build_marts(warehouse, "ci", source=CI)
     totals = [
         warehouse.read(namespace, table).agg(
             F.lit(target).alias("target"),
@@ -78,6 +79,14 @@ def gold_ci_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(totals)
 
 
+def delivery_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site-days of the daily mart that merging the delivered files would add, remove or restate."""
+    stored = materialize(inputs.session_mart(spark, data_dir), "stored-sessions")
+    delivered = materialize(marts.session_summary(_delivered_sessions(spark, data_dir)), "delivered-sessions")
+    merged = stored.join(delivered, "session_uid", "left_anti").unionByName(delivered)
+    return marts.restatements(marts.daily_site_energy(stored), marts.daily_site_energy(merged))
+
+
 def session_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dashboard's columns of the session mart as static files and read them back."""
     lake = _lake_with_marts(spark, data_dir)
@@ -106,9 +115,13 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_sizes(star.refresh_star(_lake_with_silver(spark, data_dir), data_dir))
 
 
+def _delivered_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions_of_bronze(landing.bronze_rows(inputs.delivery(spark, data_dir)))
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = inputs.scratch_lake(spark)
-    silver.build_silver(spark, feed_path(data_dir, "meter_readings"), lake.silver_dir)
+    silver.build_silver(spark, inputs.bronze_path(spark, data_dir), lake.silver_dir)
     return lake
 
 

@@ -1,14 +1,23 @@
-"""The derived tables that many queries start from. They are lazy, so each query computes only what it uses."""
+"""The derived tables that many queries start from. They are lazy, so each query computes only what it uses.
+
+A data folder may also be the root of a lake. Its bronze store then stands in for the ``meter_readings`` feed,
+and its silver tables are read as they are stored, so that a report on sessions never touches a reading.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.operators import back_office, costs, demand, landing, marts, metadata, solar
 from chargelake.operators.readings import typed_readings
 from chargelake.operators.sessions import sessions_of_bronze
+from chargelake.plans import silver
+from chargelake.plans.bronze import read_bronze
 from chargelake.plans.rebuild import Lake
-from chargelake.sources.feeds import read_feed
+from chargelake.sources import filesystem
+from chargelake.sources.feeds import feed_path, read_feed
 from chargelake.sources.scratch import scratch_folder
 
 
@@ -18,9 +27,15 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, root, prefix=f"lake_{root[-12:]}")
 
 
+def bronze_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the landed meter readings lie."""
+    store = Lake(spark, data_dir).bronze_dir
+    return store if filesystem.exists(spark, store) else feed_path(data_dir, "meter_readings")
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed meter readings, as text."""
-    return read_feed(spark, data_dir, "meter_readings")
+    return read_bronze(spark, bronze_path(spark, data_dir))
 
 
 def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +45,12 @@ def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver readings."""
-    return typed_readings(bronze(spark, data_dir))
+    return _silver_table(spark, data_dir, silver.READINGS, typed_readings)
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sessions."""
-    return sessions_of_bronze(bronze(spark, data_dir))
+    return _silver_table(spark, data_dir, silver.SESSIONS, sessions_of_bronze)
 
 
 def session_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +101,12 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of each node and hour."""
     return costs.latest_prices(read_feed(spark, data_dir, "grid_prices"))
+
+
+def _silver_table(
+    spark: SparkSession, data_dir: str, table: str, from_bronze: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    silver_dir = Lake(spark, data_dir).silver_dir
+    if silver.has_silver(spark, silver_dir, table):
+        return silver.read_silver(spark, silver_dir, table)
+    return from_bronze(bronze(spark, data_dir))

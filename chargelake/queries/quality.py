@@ -13,7 +13,7 @@ from chargelake.operators import audits, profiles, quality
 from chargelake.operators.readings import rejected_readings
 from chargelake.plans import gold, silver
 from chargelake.queries import inputs
-from chargelake.sources.feeds import feed_path, read_feed
+from chargelake.sources.feeds import read_feed
 from chargelake.sources.scratch import materialize
 from chargelake.sources.warehouse import RAW
 
@@ -89,14 +89,13 @@ def data_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, then count every site in each stored layer."""
     lake = inputs.scratch_lake(spark)
-    silver.build_silver(spark, feed_path(data_dir, "meter_readings"), lake.silver_dir)
-    rejected, readings, sessions = (
-        silver.read_silver(spark, lake.silver_dir, table) for table in (silver.REJECTED, silver.READINGS, silver.SESSIONS)
-    )
+    silver.build_silver(spark, inputs.bronze_path(spark, data_dir), lake.silver_dir)
+    stored = partial(silver.read_silver, spark, lake.silver_dir)
+    rejected, readings, sessions = stored(silver.REJECTED), stored(silver.READINGS), stored(silver.SESSIONS)
     lake.warehouse.replace(RAW, silver.SESSIONS, sessions)
     marts = gold.build_marts(lake.warehouse)
-    bronze = inputs.bronze(spark, data_dir)
-    return quality.layer_row_counts(bronze, rejected, readings, sessions, marts[gold.SESSION_MART], marts[gold.DAILY_MART])
+    summary, daily = marts[gold.SESSION_MART], marts[gold.DAILY_MART]
+    return quality.layer_row_counts(inputs.bronze(spark, data_dir), rejected, readings, sessions, summary, daily)
 
 
 def measure_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from chargelake.plans import silver, snapshots
 from chargelake.queries import inputs
 from chargelake.schemas import MEASURES
 from chargelake.sources import parquet
-from chargelake.sources.feeds import feed_path, read_feed
+from chargelake.sources.feeds import read_feed
 from chargelake.sources.scratch import scratch_folder
 
 
@@ -56,7 +56,9 @@ def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the readings, and the sessions on top of them, as views, and total each site with SQL."""
     typed = inputs.readings(spark, data_dir)
     silver.register_views(typed, sessions_of_readings(typed))
-    return spark.sql(f"SELECT site, count(*) AS sessions, sum(n_readings) AS readings FROM {silver.SESSIONS} GROUP BY site")
+    return spark.sql(
+        f"SELECT site, count(*) AS sessions, sum(n_readings) AS readings FROM {silver.SESSIONS} GROUP BY site"
+    )
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +76,15 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill empty silver month by month, reprocess the first month, and total what is stored for each date."""
-    bronze_dir, silver_dir = feed_path(data_dir, "meter_readings"), scratch_folder(spark, "silver")
+    bronze_dir, silver_dir = inputs.bronze_path(spark, data_dir), scratch_folder(spark, "silver")
     months = silver.backfill_silver(spark, bronze_dir, silver_dir, date.min, date.max)
     if months:
         silver.backfill_silver(spark, bronze_dir, silver_dir, *min(months))
 
-    stored_readings = silver.read_silver(spark, silver_dir, silver.READINGS).select("session_dt", F.lit(1).alias("reading"))
+    typed = silver.read_silver(spark, silver_dir, silver.READINGS).select("session_dt", F.lit(1).alias("reading"))
     sessions = silver.read_silver(spark, silver_dir, silver.SESSIONS).select("session_dt", "energy_delivered_kwh")
     return (
-        stored_readings.unionByName(sessions, allowMissingColumns=True)
+        typed.unionByName(sessions, allowMissingColumns=True)
         .groupBy("session_dt")
         .agg(
             F.count("reading").alias("n_readings"),
@@ -101,5 +103,5 @@ def session_metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built_silver(spark: SparkSession, data_dir: str) -> str:
     silver_dir = scratch_folder(spark, "silver")
-    silver.build_silver(spark, feed_path(data_dir, "meter_readings"), silver_dir)
+    silver.build_silver(spark, inputs.bronze_path(spark, data_dir), silver_dir)
     return silver_dir

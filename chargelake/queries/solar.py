@@ -25,7 +25,8 @@ def solar_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solar_hourly_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each system's energy per hour."""
-    return snapshots.build_solar_production(inputs.solar_readings(spark, data_dir), scratch_folder(spark, "solar-hours"))
+    path = scratch_folder(spark, "solar-hours")
+    return snapshots.build_solar_production(inputs.solar_readings(spark, data_dir), path)
 
 
 def solar_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.daily_utilization(inputs.sessions(spark, data_dir))
 
 
+def station_fault_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station was out of order on each day, by its own status messages."""
+    return stations.daily_downtime(read_feed(spark, data_dir, "charger_messages"))
+
+
 def station_replacement_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's first predecessor through hardware swaps, with the energy of their parking bay."""
     return stations.replacement_lineage(read_feed(spark, data_dir, "station_changes"), inputs.sessions(spark, data_dir))

@@ -122,6 +122,15 @@ PV_READINGS = _table(
     loaded_at=INSTANT,
 )
 
+SOLAR_READINGS = _table(
+    system_id=LONG,
+    measured_at=INSTANT,
+    measured_dt=DATE,
+    ac_power_kw=DOUBLE,
+    irradiance_w_m2=DOUBLE,
+    module_temp_c=DOUBLE,
+)
+
 PV_SYSTEMS = _table(
     system_id=LONG,
     system_name=STRING,

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where the step after the join then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Meter logs are a few kilobytes each; the default cost would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A task that holds only a few partitions can then write them without sorting its rows first.

@@ -12,8 +12,8 @@ from chargelake.sources import filesystem
 
 COMPLETE_MARKER = "_SUCCESS"
 
-# One task can write this much, so below it no partition needs to be split.
-_SMALL_WRITE_BYTES = 128 * 1024 * 1024
+# One task can write this much even if it unpacks tenfold, so below it no partition needs to be split.
+_SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +14,8 @@ from chargelake.sources import filesystem
 
 RowCounts = dict[str, int]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -24,11 +28,20 @@ class Progress:
     def once(self, step: str, work: Callable[[], RowCounts]) -> RowCounts:
         """Do ``work`` unless this run has finished it before; either way, return the counts it reported."""
         if self.run_id is None:
-            return work()
+            return _logged(step, work)
         record = f"{self.folder}/_progress/{self.run_id}/{step}"
         if filesystem.exists(self.spark, f"{record}.done"):
+            _log.info("skipping %s, which run %s has finished", step, self.run_id)
             return json.loads(filesystem.read_text(self.spark, f"{record}.json"))
-        counts = work()
+        counts = _logged(step, work)
         filesystem.write_text(self.spark, f"{record}.json", json.dumps(counts))
         filesystem.write_text(self.spark, f"{record}.done")
         return counts
+
+
+def _logged(step: str, work: Callable[[], RowCounts]) -> RowCounts:
+    _log.info("starting %s", step)
+    started = time.monotonic()
+    counts = work()
+    _log.info("finished %s in %.0f s: %s", step, time.monotonic() - started, counts)
+    return counts

@@ -61,12 +61,13 @@ def stream_logs(
 
 
 def _pieces(scan: Callable[..., DataFrame], root_uri: str, whole_file_bytes: int) -> DataFrame:
-    # Spark applies a filter on the file size to the listing, so each file is opened by one scan only.
+    # Spark applies filters on a file's size or path to the listing, so it opens only the files that pass.
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     columns = _relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"), F.col("value").alias("text")
     files = scan(wholetext="true").where(is_small).select(*columns, F.lit(True).alias("is_whole"))
     lines = scan(lineSep="\n").where(~is_small).select(*columns, F.lit(False).alias("is_whole"))
-    return files.unionByName(lines)
+    # Large logs are rare. Without their scan, the optimizer drops every later step that only they need.
+    return files if not lines.isStreaming and lines.isEmpty() else files.unionByName(lines)
 
 
 def _relative_path(uri: Column, root_uri: str) -> Column:

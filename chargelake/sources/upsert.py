@@ -14,6 +14,7 @@ A table has one writer at a time. Between writes it is ordinary Parquet that any
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from chargelake.sources import filesystem, parquet
 
 Change = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -77,9 +80,15 @@ class UpsertTable:
         """
         with cached(rows):
             partitions = partitions_of(rows, self.partition_column)
-            self.rewrite(partitions, lambda stored: combine(stored.unionByName(rows)), batch_id)
+            self.merge_into(partitions, rows, combine, batch_id)
         return partitions
 
+    def merge_into(
+        self, partitions: Collection[str], rows: DataFrame, combine: Change, batch_id: int | None = None
+    ) -> None:
+        """Like :meth:`merge`, for a caller who knows all the ``partitions`` that ``rows`` fall into."""
+        self.rewrite(partitions, lambda stored: combine(stored.unionByName(rows)), batch_id)
+
     def rewrite(self, partitions: Collection[str], change: Change, batch_id: int | None = None) -> None:
         """Replace ``partitions`` by what ``change`` makes of their rows.
 
@@ -87,28 +96,29 @@ class UpsertTable:
         """
         self.settle()
         batch = uuid.uuid4().hex if batch_id is None else str(batch_id)
-        if not partitions or filesystem.exists(self.spark, self._log("applied", batch)):
+        if not partitions or filesystem.exists(self.spark, self._journal("applied", batch)):
             return
         rows = change(self.read(partitions)).select(*self.schema.names)
-        rows.write.mode("overwrite").parquet(self._log("staged"))
-        filesystem.write_text(self.spark, self._log("partitions.json"), json.dumps(sorted(partitions)))
-        filesystem.write_text(self.spark, self._log("pending", batch))
+        rows.write.mode("overwrite").parquet(self._journal("staged"))
+        filesystem.write_text(self.spark, self._journal("partitions.json"), json.dumps(sorted(partitions)))
+        filesystem.write_text(self.spark, self._journal("pending", batch))
         self.settle()
 
     def settle(self) -> None:
         """Finish a write that stopped after its rows were staged."""
-        for batch in filesystem.children(self.spark, self._log("pending")):
+        for batch in filesystem.children(self.spark, self._journal("pending")):
             rows = parquet.gather_partitions(self._staged(), [self.partition_column])
-            parquet.set_partitions(rows, self.path, self.partition_column, self._unsettled())
-            filesystem.rename(self.spark, self._log("pending", batch), self._log("applied", batch))
+            n_rows = parquet.set_partitions(rows, self.path, self.partition_column, self._unsettled())
+            filesystem.rename(self.spark, self._journal("pending", batch), self._journal("applied", batch))
+            _log.info("batch %s rewrote %d rows of %s", batch, n_rows, self.path)
 
     def _unsettled(self) -> list[str]:
-        if not filesystem.children(self.spark, self._log("pending")):
+        if not filesystem.children(self.spark, self._journal("pending")):
             return []
-        return json.loads(filesystem.read_text(self.spark, self._log("partitions.json")))
+        return json.loads(filesystem.read_text(self.spark, self._journal("partitions.json")))
 
     def _staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._log("staged"))
+        return self.spark.read.schema(self.schema).parquet(self._journal("staged"))
 
-    def _log(self, *names: str) -> str:
+    def _journal(self, *names: str) -> str:
         return "/".join([self.path, "_upsert", *names])

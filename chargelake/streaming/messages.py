@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from chargelake.functions.clock import HOUR, fractional_seconds_between, slot_start, utc_date
+from chargelake.functions.clock import HOUR, fractional_seconds_between, slot_start, utc_date, utc_month
+from chargelake.operators.stations import FAULTED, is_status_message
 from chargelake.schemas import CHARGER_MESSAGES
 from chargelake.session import run_together
 from chargelake.sources import parquet
@@ -23,33 +26,36 @@ BOARD_BUCKETS = 16
 class MessageLog:
     """An append-only table of messages that holds each ``message_id`` once.
 
-    Copies share their ``received_at`` and so their partition. However far apart they arrive, a batch
-    needs to be checked only against the ids of the dates in it.
+    It is partitioned by the ``period`` of ``received_at``, which copies share. However far apart they arrive, a
+    batch needs to be checked only against the ids of the periods in it.
     """
 
     _SCHEMA = StructType(
-        [*CHARGER_MESSAGES, StructField("received_dt", DateType()), StructField(batches.BATCH_COLUMN, LongType())]
+        [*CHARGER_MESSAGES, StructField("period", DateType()), StructField(batches.BATCH_COLUMN, LongType())]
     )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, period: Callable[[str], Column]) -> None:
         self.spark = spark
         self.path = path
+        self.period = period
 
     def add(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the messages that no earlier batch had. A replay stores and returns the same."""
-        dated = messages.withColumn("received_dt", utc_date("received_at"))
-        dates = partitions_of(dated, "received_dt")
-        stored = parquet.read_partitions(self.spark, self.path, self._SCHEMA, "received_dt", dates)
-        earlier = stored.where(F.col(batches.BATCH_COLUMN) < batch_id)
-        fresh = dated.distinct().join(earlier, "message_id", "left_anti")
-        batches.append_batch(fresh, self.path, batch_id, ["received_dt"])
+        dated = messages.withColumn("period", self.period("received_at"))
+        earlier = self._read_periods(partitions_of(dated, "period")).where(F.col(batches.BATCH_COLUMN) < batch_id)
+        # Looking for the batch in the log, not the reverse, lets Spark leave the log unshuffled if the batch is small.
+        known = earlier.join(messages.select("message_id"), "message_id", "left_semi")
+        fresh = dated.distinct().join(known, "message_id", "left_anti")
+        batches.append_batch(fresh, self.path, batch_id, ["period"])
         return fresh
 
     def read(self) -> DataFrame:
         """All stored messages."""
-        dates = parquet.stored_partitions(self.spark, self.path, "received_dt")
-        stored = parquet.read_partitions(self.spark, self.path, self._SCHEMA, "received_dt", dates)
-        return stored.select(*CHARGER_MESSAGES.names)
+        periods = parquet.stored_partitions(self.spark, self.path, "period")
+        return self._read_periods(periods).select(*CHARGER_MESSAGES.names)
+
+    def _read_periods(self, periods: list[str]) -> DataFrame:
+        return parquet.read_partitions(self.spark, self.path, self._SCHEMA, "period", periods)
 
 
 class MessageLanding(batches.StreamJob):
@@ -57,8 +63,8 @@ class MessageLanding(batches.StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.timed = MessageLog(spark, f"{output_dir}/messages")
-        self.untimed = MessageLog(spark, f"{output_dir}/untimed_messages")
+        self.timed = MessageLog(spark, f"{output_dir}/messages", utc_date)
+        self.untimed = MessageLog(spark, f"{output_dir}/untimed_messages", utc_month)
 
     def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Store the new messages of a batch."""
@@ -131,14 +137,14 @@ class StationBoard(batches.StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.faults = MessageLog(spark, f"{output_dir}/fault_messages")
+        self.faults = MessageLog(spark, f"{output_dir}/fault_messages", utc_month)
         nothing = parquet.empty_table(spark, CHARGER_MESSAGES)
         self.table = UpsertTable(spark, f"{output_dir}/board", self._news(nothing, nothing).schema, "bucket")
 
     def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Update the stations in a batch. Faults pass through a log of their own so that copies count once."""
         with cached(messages):
-            is_fault = _is_status() & (F.col("connector_status") == "Faulted")
+            is_fault = is_status_message() & (F.col("connector_status") == FAULTED)
             new_faults = self.faults.add(messages.where(is_fault), batch_id)
             self.table.merge(self._news(messages, new_faults), self._combine, batch_id)
 
@@ -161,7 +167,7 @@ class StationBoard(batches.StreamJob):
         sightings = messages.select(
             "site",
             "station_id",
-            F.when(_is_status(), F.struct("event_ts", "message_id", "connector_status")).alias("status"),
+            F.when(is_status_message(), F.struct("event_ts", "message_id", "connector_status")).alias("status"),
             F.col("received_at").alias("last_seen_at"),
         )
         faults = new_faults.select("site", "station_id", F.lit(1).alias("n_faults"))
@@ -175,8 +181,3 @@ class StationBoard(batches.StreamJob):
             F.zeroifnull(F.sum("n_faults")).alias("n_faults"),
         )
         return stations.withColumn("bucket", F.pmod(F.xxhash64("site", "station_id"), F.lit(BOARD_BUCKETS)))
-
-
-def _is_status() -> Column:
-    is_complete = F.col("event_ts").isNotNull() & F.col("connector_status").isNotNull()
-    return (F.col("message_type") == "StatusNotification") & is_complete

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import HOUR, QUARTER_HOUR, slot_start, utc_date
+from chargelake.functions.clock import HOUR, QUARTER_HOUR, slot_start, utc_date, week_start
 from chargelake.operators.readings import typed_readings
 from chargelake.operators.timelines import DRAWING_KW
 from chargelake.schemas import SILVER_READINGS
@@ -20,7 +20,7 @@ class PowerWindows(batches.StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         layout = _window_totals(empty_table(spark, SILVER_READINGS))
-        self.table = UpsertTable(spark, f"{output_dir}/power_windows", layout.schema, "window_dt")
+        self.table = UpsertTable(spark, f"{output_dir}/power_windows", layout.schema, "week")
 
     def handle_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to the windows that it falls into."""
@@ -57,4 +57,4 @@ def _add_up(totals: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("n_readings", "n_drawing", "power_sum", "power_count")),
         F.max("max_power_kw").alias("max_power_kw"),
     )
-    return windows.withColumn("window_dt", utc_date("window_start"))
+    return windows.withColumn("week", week_start(utc_date("window_start")))

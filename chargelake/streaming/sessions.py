@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.functions.clock import week_start
 from chargelake.operators import landing, marts
 from chargelake.operators import sessions as session_ops
 from chargelake.operators.readings import rejected_readings
@@ -21,36 +22,35 @@ from chargelake.streaming import batches
 class LiveSessions:
     """The session table under ``output_dir``, kept as tallies so that later readings can be added to it.
 
-    It is partitioned by the day in the session's start. That is nearly always its ``session_dt``, but unlike
-    that date no later reading can change it.
+    It is partitioned by the week of the session's start. Unlike ``session_dt``, no later reading can change that.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.output_dir = output_dir
-        layout = self._with_start_day(session_ops.tally_readings(empty_table(spark, SILVER_READINGS)))
-        self.table = UpsertTable(spark, f"{output_dir}/sessions", layout.schema, "start_dt")
+        layout = self._with_week(session_ops.tally_readings(empty_table(spark, SILVER_READINGS)))
+        self.table = UpsertTable(spark, f"{output_dir}/sessions", layout.schema, "start_week")
 
     def add(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Count a batch of bronze rows once, set aside those with an invalid time, and return the days touched."""
-        tallies = self._with_start_day(session_ops.tally_bronze(rows))
-        days, _ = run_together(
+        """Count a batch of bronze rows once, set aside those with an invalid time, and return the weeks touched."""
+        tallies = self._with_week(session_ops.tally_bronze(rows))
+        weeks, _ = run_together(
             rows.sparkSession,
             lambda: self.table.merge(tallies, self._combine, batch_id),
             lambda: batches.append_batch(rejected_readings(rows), f"{self.output_dir}/rejected_readings", batch_id),
         )
-        return days
+        return weeks
 
-    def read(self, start_days: Collection[str] | None = None) -> DataFrame:
-        """The sessions so far, or those of some ``start_days``, as silver has them."""
-        return session_ops.close_tallies(self.table.read(start_days))
+    def read(self, start_weeks: Collection[str] | None = None) -> DataFrame:
+        """The sessions so far, or those of some ``start_weeks``, as silver has them."""
+        return session_ops.close_tallies(self.table.read(start_weeks))
 
     @staticmethod
-    def _with_start_day(tallies: DataFrame) -> DataFrame:
-        return tallies.withColumn("start_dt", F.to_date("session_start_ts"))
+    def _with_week(tallies: DataFrame) -> DataFrame:
+        return tallies.withColumn("start_week", _start_week())
 
     @classmethod
     def _combine(cls, tallies: DataFrame) -> DataFrame:
-        return cls._with_start_day(session_ops.combine_tallies(tallies))
+        return cls._with_week(session_ops.combine_tallies(tallies))
 
 
 class LogIngest(batches.StreamJob):
@@ -67,13 +67,12 @@ class LogIngest(batches.StreamJob):
 
     def handle_batch(self, pieces: DataFrame, batch_id: int) -> None:
         """Land the files of one batch and add their readings to the sessions."""
-        with cached(pieces):
-            chunks = landing.chunk_pieces(pieces)
-            rows = landing.bronze_rows(chunks)
+        with cached(landing.chunk_pieces(pieces)) as chunks:
+            rows, refused = landing.bronze_rows(chunks), landing.refused_files(chunks)
             run_together(
                 pieces.sparkSession,
                 lambda: batches.append_batch(rows, f"{self.output_dir}/bronze", batch_id, bronze.PARTITION),
-                lambda: batches.append_batch(landing.refused_files(chunks), f"{self.output_dir}/refused_files", batch_id),
+                lambda: batches.append_batch(refused, f"{self.output_dir}/refused_files", batch_id),
                 lambda: self.sessions.add(rows, batch_id),
             )
 
@@ -85,7 +84,7 @@ class LogIngest(batches.StreamJob):
 class LiveDailyMart(batches.StreamJob):
     """Keeps the daily mart equal to a full build while bronze rows stream in, in any order.
 
-    Each stored row remembers the ``start_days`` of its sessions, so a batch reads only the partitions of
+    Each stored row remembers the ``start_weeks`` of its sessions, so a batch reads only the partitions of
     the session table that bear on the dates it changes.
     """
 
@@ -101,13 +100,13 @@ class LiveDailyMart(batches.StreamJob):
         A day cannot simply be added to: it holds rounded session figures and a distinct count.
         """
         touched = self.sessions.add(rows, batch_id)
-        fed_by = self.table.read().select("session_dt", F.explode("start_days").alias("start_dt"))
-        before = fed_by.where(in_partitions("start_dt", touched)).select("session_dt")
+        fed_by = self.table.read().select("session_dt", F.explode("start_weeks").alias("start_week"))
+        before = fed_by.where(in_partitions("start_week", touched)).select("session_dt")
         dates = partitions_of(before.union(rows.select("session_dt")), "session_dt")
 
         is_affected = in_partitions("session_dt", dates)
-        start_days = {*touched, *partitions_of(fed_by.where(is_affected), "start_dt")}
-        fresh = self._daily_rows(self.sessions.read(start_days).where(is_affected))
+        start_weeks = {*touched, *partitions_of(fed_by.where(is_affected), "start_week")}
+        fresh = self._daily_rows(self.sessions.read(start_weeks).where(is_affected))
         months = {f"{day[:-2]}01" for day in dates}
         self.table.rewrite(months, lambda stored: stored.where(~is_affected).unionByName(fresh), batch_id)
 
@@ -117,6 +116,10 @@ class LiveDailyMart(batches.StreamJob):
 
     @staticmethod
     def _daily_rows(sessions: DataFrame) -> DataFrame:
-        start_days = F.collect_set(F.to_date("session_start_ts")).alias("start_days")
-        daily = marts.daily_site_energy(marts.session_summary(sessions), start_days)
+        start_weeks = F.collect_set(_start_week()).alias("start_weeks")
+        daily = marts.daily_site_energy(marts.session_summary(sessions), start_weeks)
         return daily.withColumn("month", F.trunc("session_dt", "month"))
+
+
+def _start_week() -> Column:
+    return week_start(F.to_date("session_start_ts"))

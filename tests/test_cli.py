@@ -36,10 +36,14 @@ def test_the_layers_can_be_built_one_command_at_a_time(run, lake, log_tree, tmp_
     delivery = write_tree(tmp_path / "new", {"yard/1-2019-04-01T00-00-00-0.csv.gz": log("2019-04-01T00:00:00Z,,,,,1,")})
     assert counts("refresh", delivery) == {"inserted": 1}
     assert counts("load")["charging_sessions"] == 6
+    assert counts("load", "--table", "charging_sessions") == {"charging_sessions": 6}
     assert counts("gold")["mart_daily_site_energy"] == 4
+    assert counts("gold", "--target", "ci")["mart_session_summary"] == 6
+    assert counts("compare") == {}
     assert counts("publish")["recent_sessions"] == 6
     assert list(counts("rebuild", log_tree, "--first", "reports")) == ["reports"]
     assert counts("star", write_empty_feeds(tmp_path / "feeds"))["dim_date"] == 8
+    assert counts("pages")["fleet_trend"] == 4
 
 
 def test_a_job_that_has_to_stop_says_why(run, lake):

@@ -120,7 +120,8 @@ def test_sums_and_means_of_rounded_values_are_exact(spark):
 
 
 def test_slots_and_dates_follow_the_utc_clock(spark):
-    instants = table(spark, "ts timestamp", [(datetime(2024, 2, 29, 23, 59, 59, 999_999),), (datetime(1969, 12, 31, 1),)])
+    times = datetime(2024, 2, 29, 23, 59, 59, 999_999), datetime(1969, 12, 31, 1)
+    instants = table(spark, "ts timestamp", zip(times))
     found = instants.select(clock.slot_start("ts", clock.HOUR), clock.utc_date("ts"), clock.utc_month("ts"))
     assert rows_of(found) == [
         (datetime(2024, 2, 29, 23), date(2024, 2, 29), date(2024, 2, 1)),

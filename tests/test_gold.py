@@ -121,6 +121,23 @@ def test_a_trial_build_leaves_gold_alone(warehouse, sessions):
         gold.build_marts(warehouse, "prod")
 
 
+def test_a_trial_on_other_sessions_shows_what_it_would_change(warehouse, sessions):
+    trial = sessions.where("station_id != '7-1-11'").replace("campus", "annex", "site")
+    warehouse.replace(CI, silver.SESSIONS, trial)
+    gold.build_marts(warehouse, "ci", source=CI)
+
+    day = date(2019, 3, 25)
+    assert_same_rows(
+        gold.compare_trial(warehouse),
+        [
+            ("annex", day, "added", None, 1, None, None),
+            ("campus", day, "removed", 1, None, None, None),
+            ("office", day, "restated", 3, 2, 6.21, 6.21),
+        ],
+    )
+    assert warehouse.read(RAW, silver.SESSIONS).count() == 5
+
+
 def test_a_failed_publication_leaves_the_last_release_current(lake, warehouse, sessions):
     publishing.publish_reports(warehouse, lake.reports_dir)
     warehouse.replace(RAW, silver.SESSIONS, sessions.limit(0))

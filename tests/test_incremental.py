@@ -52,6 +52,17 @@ def test_merged_facts_equal_a_row_by_row_merge(spark, tmp_path, lookback):
     assert missed and set(missed) == set(slow_merge(rows, timedelta(days=99))) - set(expected)
 
 
+def test_later_loads_look_back_from_what_is_already_stored(spark, tmp_path):
+    def update(update_id, key, day, load_day):
+        times = {"updated_at": at(days=day), "load_dt": at(days=load_day).date()}
+        return {"update_id": update_id, "session_uid": key, **times}
+
+    incremental.merge_session_facts(table(spark, schemas.SESSION_UPDATES, [update(1, "a", 10, 10)]), str(tmp_path))
+    later = [update(2, "too late", 6, 11), update(3, "b", 7, 11), update(4, "c", 20, 20), update(5, "a", 16, 21)]
+    stored = incremental.merge_session_loads(table(spark, schemas.SESSION_UPDATES, later), str(tmp_path))
+    assert_same_rows(stored.select("session_uid", "update_id"), [("a", 1), ("b", 3), ("c", 4)])
+
+
 def test_a_merge_can_be_repeated_after_a_crash(spark, tmp_path):
     rows = random_updates()[:30]
     first, second = (table(spark, schemas.SESSION_UPDATES, part) for part in (rows[:15], rows[15:]))

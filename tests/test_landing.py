@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from chargelake.errors import DataQualityError, MissingInputError
 from chargelake.operators import landing
 from chargelake.plans import bronze
 from chargelake.schemas import LOG_HEADER
-from chargelake.sources import session_logs
+from chargelake.sources import parquet, session_logs
 from tests.builders import data_files, table
 from tests.compare import assert_same_rows, rows_of
 from tests.sample_logs import FILES, log, write_tree
@@ -91,6 +92,22 @@ def test_refused_files_land_nothing_and_are_listed(spark, damaged_tree, lake):
     assert rows_of(quoted) == [(" x", '"1', '2"', " ", None, "é\r", "5")]
 
 
+def test_listing_refused_files_does_not_open_the_accepted_ones_again(spark, damaged_tree, lake, monkeypatch):
+    write = parquet.overwrite_partitions
+
+    def write_then_spoil_an_accepted_log(*arguments):
+        write(*arguments)
+        Path(damaged_tree, path_of("crlf")).write_text("no longer gzip, so opening it would fail the job")
+
+    monkeypatch.setattr(parquet, "overwrite_partitions", write_then_spoil_an_accepted_log)
+    assert bronze.land_logs(spark, damaged_tree, lake.bronze_dir).refused.count() == 8
+
+
+def test_a_tree_without_logs_lands_nothing(spark, lake, tmp_path):
+    landed = bronze.land_logs(spark, write_tree(tmp_path / "quiet", {"yard/notes.txt": "none"}), lake.bronze_dir)
+    assert (landed.stored_rows, landed.refused.count()) == ({"yard": 0}, 0)
+
+
 def test_strict_landing_stops_before_it_writes(spark, damaged_tree, lake):
     with pytest.raises(DataQualityError, match="8 files cannot land"):
         bronze.land_logs(spark, damaged_tree, lake.bronze_dir, strict=True)

@@ -83,12 +83,14 @@ def test_usage_types_are_tight_and_repeatable(spark, sample_dir):
     assert points.mean(axis=0) == pytest.approx(0, abs=1e-9) and points.std(axis=0) == pytest.approx(1)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert distances[np.arange(len(labels)), labels].sum() <= 0.6 * (points**2).sum()
-    assert_same_rows(run.report, [(label, int((labels == label).sum()), *map(float, means[label])) for label in range(4)])
+    report = [(label, int((labels == label).sum()), *map(float, means[label])) for label in range(4)]
+    assert_same_rows(run.report, report)
     assert_same_rows(usage_types.cluster_sessions(sessions.repartition(5)).rows, run.rows)
 
 
 def test_equal_sessions_share_a_usage_type_and_idle_ones_have_none(spark):
-    rows = [(f"s{number}", 60.0, 7.0, 3.3) for number in range(5)] + [("idle", 9.0, 0.01, 1.0), ("blank", 9.0, 5.0, None)]
+    rows = [(f"s{number}", 60.0, 7.0, 3.3) for number in range(5)]
+    rows += [("idle", 9.0, 0.01, 1.0), ("blank", 9.0, 5.0, None)]
     clustered = usage_types.cluster_sessions(table(spark, SESSION_SCHEMA, rows)).rows
     assert_same_rows(clustered, [(f"s{number}", 0.0, 0.0, 0.0, 0) for number in range(5)])
 

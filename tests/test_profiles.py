@@ -65,7 +65,9 @@ def test_operating_ranges(spark):
 
 def test_active_users(spark):
     generator = random.Random(10)
-    visits = [("hot", generator.choice([1, generator.randrange(50_000)]), generator.randrange(40)) for _ in range(90_000)]
+    visits = [
+        ("hot", generator.choice([1, generator.randrange(50_000)]), generator.randrange(40)) for _ in range(90_000)
+    ]
     visits += [("quiet", 1, 0), ("quiet", 1, 27), ("quiet", 2, 28), ("quiet", 2, 90)]
     rows = [(site, user, at(days=day, hours=23)) for site, user, day in visits]
     rows += [(None, 1, at()), ("quiet", None, at()), ("quiet", 3, None)]

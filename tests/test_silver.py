@@ -141,6 +141,8 @@ def test_a_delivery_replaces_its_sessions_and_rewrites_only_their_dates(spark, l
     assert {key.split(":")[1]: outcome for key, outcome in rows_of(outcomes)} == {"1": "replaced", "6": "inserted"}
     assert april <= data_files(landed.silver_dir).items()
     assert_silver_of(landed, REFRESHED)
+    set_aside = [INVALID["bad_start"], INVALID["bad_time"], DELIVERY[-1]]
+    assert_same_rows(stored(landed, silver.REJECTED).drop("problem"), bronze_table(spark, set_aside))
 
 
 @pytest.mark.parametrize("table", [silver.READINGS, silver.SESSIONS])
