@@ -21,7 +21,6 @@ CURVE_POINTS = 12
 RECOVERY_SHARE = 0.2
 
 _SESSION = ("session_uid", "site", "station_id")
-_TIE_BUCKETS = 64
 
 
 def power_curves(readings: DataFrame) -> DataFrame:
@@ -75,10 +74,8 @@ def rank_sessions(curves: DataFrame, shapes: int = 12, min_share: float = 0.02)
         nearest["number"].alias("shape_no"),
         F.round(F.sqrt(nearest["distance"] / F.size(features)), 3).alias("anomaly_score"),
     )
-    # Many sessions share a score, so ties are spread by a hash before they are ordered by key.
     score = F.col("anomaly_score")
-    block = F.struct((-score).alias("descending"), F.pmod(F.xxhash64("session_uid"), F.lit(_TIE_BUCKETS)).alias("tie"))
-    ranked = with_preceding(scored, "n_above", F.sum, F.lit(1).cast("long"), [], ["session_uid"], block)
+    ranked = with_preceding(scored, "n_above", F.sum, F.lit(1).cast("long"), [], [score.desc(), "session_uid"])
     limit = scored.agg(F.avg(score) + 3 * F.stddev_pop(score)).scalar()
     rank = F.zeroifnull("n_above") + 1
     return ranked.withColumns({"anomaly_rank": rank, "is_anomaly": score > limit}).drop("n_above")

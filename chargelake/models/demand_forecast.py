@@ -32,7 +32,8 @@ def forecast(daily: DataFrame, first: date, last: date, horizon_days: int = 14)
     ``baseline_kwh`` is the site's plain mean over them.
     """
     day, last_day = F.col("session_dt"), date_literal(last)
-    all_dates = dates_between(date_literal(first), F.date_add(last_day, horizon_days))
+    end = F.date_add(last_day, horizon_days)
+    all_dates = dates_between(date_literal(first), end)
     calendar = daily.select("site").distinct().withColumn("session_dt", F.explode(all_dates))
     history = daily.where(day <= last_day).select("site", day, "total_energy_kwh")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import HOUR, seconds_between, slot_number
+from chargelake.functions.clock import seconds_between
 from chargelake.functions.nulls import finite
 from chargelake.functions.parsing import parse_number
 from chargelake.functions.rounding import NOISE
@@ -92,13 +92,7 @@ def overlapping_sessions(sessions: DataFrame) -> DataFrame:
     start, end = F.col("first_reading_ts"), F.col("session_end_ts")
     spans = with_first_reading(sessions).select("session_uid", "site", "station_id", start, end)
     busy = with_preceding(
-        spans,
-        "busy_until",
-        F.max,
-        end,
-        keys=["site", "station_id"],
-        order=["first_reading_ts", "session_uid"],
-        block=slot_number("first_reading_ts", HOUR),
+        spans, "busy_until", F.max, end, keys=["site", "station_id"], order=["first_reading_ts", "session_uid"]
     )
     overlap = seconds_between(start, F.least("busy_until", end))
     return busy.where(start < F.col("busy_until")).withColumn("overlap_s", overlap).drop("session_end_ts")

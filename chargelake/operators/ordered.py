@@ -2,7 +2,7 @@
 
 A plain window puts all rows of a key into one task. These operators cut each key's rows into blocks,
 run the window inside each block, and pass only one or two summary rows per block through a window over
-the whole key. With blocks of time, that second window is bounded by the calendar, not by the data.
+the whole key. That second window is bounded by the calendar or the number of tasks, not by the data.
 """
 
 from __future__ import annotations
@@ -60,15 +60,16 @@ def with_preceding(
     value: Column,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    block: Column,
 ) -> DataFrame:
     """Add column ``name``: ``aggregate`` of ``value`` over the key's earlier rows; null if there are none.
 
-    ``aggregate`` must be able to combine its own results, as ``sum``, ``min`` and ``max`` can.
-    ``block`` must never decrease along ``order``.
+    ``aggregate`` must be able to combine its own results, as ``sum``, ``min`` and ``max`` can. The blocks
+    are equally large ranges of ``keys`` and ``order``, which together should be unique.
     """
     before = Window.unboundedPreceding, -1
-    blocks = materialize(rows.withColumns({_BLOCK: block, name: value}), "blocks")
+    # The ranges come from a sample, so they are stored for both uses below to see the same ones.
+    ranges = rows.repartitionByRange(*keys, *order)
+    blocks = materialize(ranges.withColumns({_BLOCK: F.spark_partition_id(), name: value}), "blocks")
 
     totals = blocks.groupBy(*keys, _BLOCK).agg(aggregate(name).alias(name))
     earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(*before)

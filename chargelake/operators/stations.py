@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import DAY, HOUR, slot_number, slot_start
+from chargelake.functions.clock import DAY, slot_start
 from chargelake.operators.chains import follow_links
 from chargelake.operators.intervals import daily_occupancy
 from chargelake.operators.ordered import latest_rows, with_next, with_preceding
@@ -45,7 +45,7 @@ def attach_versions(sessions: DataFrame, history: DataFrame) -> DataFrame:
     """Give each session the version of its station that was in force at its first reading.
 
     A range join would pair all sessions of a busy station with all its versions. Instead both are put on
-    one timeline, where each session takes the latest version before it.
+    one timeline, where each session takes the latest version at or before it.
     """
     versions = history.select(
         *STATION, F.col("valid_from").alias("at"), F.struct("valid_from", *ATTRIBUTES).alias("version")
@@ -53,17 +53,15 @@ def attach_versions(sessions: DataFrame, history: DataFrame) -> DataFrame:
     starts = with_first_reading(sessions).select(
         *STATION, F.col("first_reading_ts").alias("at"), "session_uid", "peak_current_a"
     )
-    is_session = F.col("session_uid").isNotNull()
     timeline = with_preceding(
         starts.unionByName(versions, allowMissingColumns=True),
         "version",
         F.max,
         F.col("version"),
         keys=STATION,
-        order=["at", is_session],
-        block=slot_number("at", HOUR),
+        order=["at", F.asc_nulls_first("session_uid")],
     )
-    return timeline.where(is_session).select(
+    return timeline.where(F.col("session_uid").isNotNull()).select(
         "session_uid",
         *STATION,
         F.col("at").alias("first_reading_ts"),

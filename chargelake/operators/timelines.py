@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import DAY, QUARTER_HOUR, seconds_between, slot_number
+from chargelake.functions.clock import QUARTER_HOUR, seconds_between, slot_number
 from chargelake.operators.ordered import held_seconds, runs, with_next, with_preceding
 
 # At or below this power a vehicle is plugged in but not charging.
@@ -57,9 +57,7 @@ def state_spells(readings: DataFrame) -> DataFrame:
         .agg(F.min(F.upper(F.trim("charging_state"))).alias("charging_state"))
     )
     spells = runs(instants, session, "reading_ts", "charging_state")
-    spells = with_preceding(
-        spells, "n_earlier", F.sum, F.lit(1).cast("long"), session, ["started_at"], slot_number("started_at", DAY)
-    )
+    spells = with_preceding(spells, "n_earlier", F.sum, F.lit(1).cast("long"), session, ["started_at"])
     return with_next(spells, session, "started_at").select(
         "session_uid",
         (F.zeroifnull("n_earlier") + 1).cast("int").alias("spell_no"),
