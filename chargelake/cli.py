@@ -8,12 +8,13 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.errors import ChargelakeError, DataQualityError
-from chargelake.plans import bronze, gold, pages, publishing, silver, star
+from chargelake.operators.back_office import LOOKBACK
+from chargelake.plans import bronze, gold, incremental, pages, publishing, silver, star
 from chargelake.plans.rebuild import STAGES, Lake, rebuild, row_counts
 from chargelake.queries.quality import data_test_summary
 from chargelake.queries.registry import all_queries
@@ -116,6 +117,14 @@ def _star(args: Namespace) -> dict:
     return row_counts(star.refresh_star(_lake(args), args.feeds))
 
 
+def _merge(args: Namespace) -> dict:
+    """Merge exports of session updates into the session facts, passing over those that are too late."""
+    lake = _lake(args)
+    updates = parquet.read_table(lake.spark, args.updates, FEEDS["session_updates"])
+    facts = incremental.merge_session_loads(updates, star.table_path(lake, star.SESSION_FACT), args.lookback)
+    return row_counts({star.SESSION_FACT: facts})
+
+
 def _pages(args: Namespace) -> dict:
     """Publish the data of the home, fleet, solar and prosumer pages."""
     return row_counts(pages.publish_pages(_lake(args)))
@@ -162,6 +171,10 @@ def _lake(args: Namespace) -> Lake:
     return Lake(_spark(args), args.lake.rstrip("/"), args.prefix)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(25, truncate=60)
 
@@ -211,6 +224,11 @@ def _parser() -> ArgumentParser:
     option("--run-id", help=resume_help)
 
     command(_star)("feeds", help=feeds_help)
+
+    option = command(_merge)
+    option("updates", help="a Parquet file or folder with one or more exports")
+    option("--lookback", type=_hours, default=LOOKBACK, metavar="HOURS", help="how late an update may be")
+
     command(_pages)
 
     option = command(_check, on_lake=False)

@@ -41,7 +41,8 @@ def merge_session_facts(batch: DataFrame, path: str, lookback: timedelta = back_
     """Merge one batch of session updates into the fact table.
 
     Updates from more than ``lookback`` before the newest stored one are passed over;
-    :func:`chargelake.operators.back_office.missed_updates` finds the sessions that this leaves behind.
+    :func:`chargelake.operators.back_office.missed_updates` finds the sessions that this leaves behind, and
+    :func:`merge_all_updates` repairs them.
     """
     table = fact_table(batch.sparkSession, path)
     accepted = batch.where(back_office.within_lookback(_newest_stored_us(table), lookback))
@@ -64,6 +65,17 @@ def merge_session_loads(updates: DataFrame, path: str, lookback: timedelta = bac
     return read_session_facts(updates.sparkSession, path)
 
 
+def merge_all_updates(updates: DataFrame, path: str) -> DataFrame:
+    """Merge updates however late they are, and return the fact table.
+
+    Only the weeks with an update that the table lacks are rewritten, so ``updates`` may be the whole feed.
+    """
+    table = fact_table(updates.sparkSession, path)
+    news = back_office.newest_versions(fact_rows(updates)).join(table.read(), ["session_uid", "update_id"], "left_anti")
+    table.merge(materialize(news, "new-updates"), back_office.newest_versions)
+    return read_session_facts(updates.sparkSession, path)
+
+
 def apply_station_changes(changes: DataFrame, path: str) -> DataFrame:
     """Add registry changes to the stored station history, closing or splitting versions, and return it."""
     bucket = F.pmod(F.xxhash64(*stations.STATION), F.lit(STATION_BUCKETS))

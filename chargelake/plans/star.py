@@ -26,8 +26,8 @@ PROSUMER_MART = "mart_prosumer_offset"
 def refresh_star(lake: Lake, feeds_dir: str) -> dict[str, DataFrame]:
     """Bring the tables under ``lake.star_dir`` up to date from silver and the feeds, and return them as stored.
 
-    Stations, session facts and prices take their feed as changes, so it may hold only what is new. The other
-    tables are rebuilt whole. Running again on the same feeds changes nothing.
+    Stations, session facts and prices take their feed as changes, so it may hold only what is new, and none is
+    too late. The other tables are rebuilt whole. Running again on the same feeds changes nothing.
     """
     spark = lake.spark
     feed = partial(read_feed, spark, feeds_dir)
@@ -40,11 +40,11 @@ def refresh_star(lake: Lake, feeds_dir: str) -> dict[str, DataFrame]:
         STATION_DIMENSION: partial(incremental.apply_station_changes, feed("station_changes")),
         SYSTEM_DIMENSION: partial(snapshots.build_system_dimension, spark, sheet_path, solar),
         DATE_DIMENSION: partial(snapshots.build_date_dimension, readings, solar),
-        SESSION_FACT: partial(incremental.merge_session_loads, feed("session_updates")),
+        SESSION_FACT: partial(incremental.merge_all_updates, feed("session_updates")),
         SOLAR_FACT: partial(snapshots.build_solar_production, solar),
         PRICE_FACT: partial(incremental.apply_price_revisions, feed("grid_prices")),
     }
-    stored = run_together(spark, *(partial(job, f"{lake.star_dir}/{table}") for table, job in jobs.items()))
+    stored = run_together(spark, *(partial(job, table_path(lake, table)) for table, job in jobs.items()))
     tables = dict(zip(jobs, stored))
 
     tables[PROSUMER_MART] = snapshots.build_prosumer_mart(
@@ -53,21 +53,26 @@ def refresh_star(lake: Lake, feeds_dir: str) -> dict[str, DataFrame]:
         tables[SYSTEM_DIMENSION],
         feed("charging_sites"),
         tables[PRICE_FACT],
-        f"{lake.star_dir}/{PROSUMER_MART}",
+        table_path(lake, PROSUMER_MART),
     )
     return tables
 
 
+def table_path(lake: Lake, table: str) -> str:
+    """Where a table of the dimensional model lies."""
+    return f"{lake.star_dir}/{table}"
+
+
 def read_snapshot(lake: Lake, table: str) -> DataFrame:
     """One of the tables that are rebuilt whole. One that is missing, or whose build did not finish, is an error."""
-    path = f"{lake.star_dir}/{table}"
+    path = table_path(lake, table)
     filesystem.require(lake.spark, f"{path}/{parquet.COMPLETE_MARKER}", f"table {table}")
     return lake.spark.read.parquet(path)
 
 
 def read_session_facts(lake: Lake) -> DataFrame:
     """The stored session facts, cancelled sessions included."""
-    return incremental.read_session_facts(lake.spark, f"{lake.star_dir}/{SESSION_FACT}")
+    return incremental.read_session_facts(lake.spark, table_path(lake, SESSION_FACT))
 
 
 def read_solar_readings(lake: Lake) -> DataFrame:

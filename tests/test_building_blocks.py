@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from chargelake.functions.clock import HOUR, slot_number
+from chargelake.functions.clock import HOUR
 from chargelake.operators import ordered
 from chargelake.operators.chains import follow_links
 from chargelake.operators.intervals import daily_occupancy
@@ -49,6 +49,15 @@ def test_neighbours(series, shuffled):
     assert_same_rows(ordered.with_next(shuffled, ["key"], "ts", ["value"]), following)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging the partitions of so little data into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.usefixtures("many_tasks")
 def test_totals_of_preceding_rows(series, shuffled):
     def add(total, row):
         return total if row[2] is None else (total or 0) + row[2]
@@ -58,8 +67,10 @@ def test_totals_of_preceding_rows(series, shuffled):
         totals = [None, *accumulate(rows, add, initial=0)]
         has_value = [False, *accumulate((row[2] is not None for row in rows), max)]
         expected += [(*row, total if known else None) for row, total, known in zip(rows, totals[1:], has_value)]
-    found = ordered.with_preceding(shuffled, "before", F.sum, F.col("value"), ["key"], ["ts"], slot_number("ts", HOUR))
+    found = ordered.with_preceding(shuffled, "before", F.sum, F.col("value"), ["key"], ["ts"])
     assert_same_rows(found, expected)
+    rows_per_task = Counter(task for task, _ in rows_of(found.select(F.spark_partition_id(), "before")))
+    assert max(rows_per_task.values()) < len(series["hot"])
 
 
 @pytest.mark.parametrize("max_gap_s", [None, 600, 86_400])

@@ -6,7 +6,7 @@ import pytest
 
 from chargelake import cli
 from tests.awkward_feeds import write_empty_feeds
-from tests.builders import write_feed
+from tests.builders import at, write_feed
 from tests.sample_logs import log, write_tree
 
 
@@ -46,6 +46,17 @@ def test_the_layers_can_be_built_one_command_at_a_time(run, lake, log_tree, tmp_
     assert counts("pages")["fleet_trend"] == 4
 
 
+def test_a_merge_takes_its_lookback_in_hours(run, lake, tmp_path):
+    exports = [
+        {"update_id": 1, "session_uid": "on time", "updated_at": at(hours=5), "load_dt": at().date()},
+        {"update_id": 2, "session_uid": "five hours late", "updated_at": at(), "load_dt": at(days=1).date()},
+    ]
+    write_feed(tmp_path / "updates.parquet", "session_updates", exports)
+    for hours, n_facts in ((4.5, 1), (5, 2)):
+        _, printed = run("merge", tmp_path / "updates.parquet", "--lake", lake.root, "--lookback", hours)
+        assert json.loads(printed) == {"fact_session": n_facts}
+
+
 def test_a_job_that_has_to_stop_says_why(run, lake):
     status, message = run("silver", "--lake", lake.root)
     assert status == 1 and "not found" in message

@@ -90,6 +90,13 @@ class TestParsers:
         texts = corruptions(*map("".join, zip(times * 2, zones)), "2024-01-05T01:02:3Z+00:00", "+2024-1-05T01:02:03Z")
         assert_parses_like(spark, F.unix_seconds(parsing.parse_instant("text")), slow_epoch_seconds, texts)
 
+    def test_instants_with_short_fields_padded_to_full_length(self, spark):
+        # Made-up times that Spark's own cast would accept, or nearly.
+        starts = ["2024-1-5T1:2:3", "2024-01-05T01:02", "02024-1-05T01:02:03", "2024-01-05T01:02:3", "2024-1-5 1:2:3"]
+        endings = ["Z", " ", ".", ":", ".1", ":1", " 1", "+1", "+01", " UTC", "UT", "GMT+1", "\t"]
+        texts = [(start + ending).ljust(19, pad)[:19] + "Z" for start, ending, pad in product(starts, endings, "0 ")]
+        assert_parses_like(spark, F.unix_seconds(parsing.parse_instant("text")), slow_epoch_seconds, texts)
+
     def test_dates(self, spark):
         def slow_date(text):
             match = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", text)

@@ -9,7 +9,7 @@ from chargelake import schemas
 from chargelake.operators import back_office
 from chargelake.plans import incremental
 from chargelake.sources import parquet
-from tests.builders import at, table
+from tests.builders import at, data_files, table
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import crash_at
 
@@ -51,6 +51,12 @@ def test_merged_facts_equal_a_row_by_row_merge(spark, tmp_path, lookback):
     missed = rows_of(back_office.missed_updates(updates, stored).select("session_uid", "latest_update_id"))
     assert missed and set(missed) == set(slow_merge(rows, timedelta(days=99))) - set(expected)
 
+    repaired = incremental.merge_all_updates(updates, str(tmp_path))
+    assert_same_rows(repaired.select("session_uid", "update_id"), slow_merge(rows, timedelta(days=99)))
+    files = data_files(tmp_path)
+    incremental.merge_all_updates(updates, str(tmp_path))
+    assert data_files(tmp_path) == files
+
 
 def test_later_loads_look_back_from_what_is_already_stored(spark, tmp_path):
     def update(update_id, key, day, load_day):
