@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargelake.sources.scratch import materialize
@@ -28,8 +28,9 @@ def follow_links(links: DataFrame, scope: str, node: str, link: str) -> DataFram
     )
     n_open = None
     while True:
-        pointers = materialize(pointers, "chains")
-        n_open, n_open_before = pointers.where("is_open").count(), n_open
+        progress = Observation()
+        pointers = materialize(pointers.observe(progress, F.count_if("is_open").alias("n_open")), "chains")
+        n_open, n_open_before = progress.get["n_open"], n_open
         if n_open in (0, n_open_before):
             break
         pointers = _double_reach(pointers, scope, node)

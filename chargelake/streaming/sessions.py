@@ -15,9 +15,12 @@ from chargelake.plans import bronze
 from chargelake.schemas import SILVER_READINGS, SILVER_SESSIONS
 from chargelake.session import run_together
 from chargelake.sources.parquet import empty_table
-from chargelake.sources.upsert import UpsertTable, cached, in_partitions, partitions_of
+from chargelake.sources.upsert import UpsertTable, cached, in_partitions
 from chargelake.streaming import batches
 
+# Which dates sessions count towards, and which partitions they lie in: pairs of ``session_dt`` and ``start_week``.
+Filing = set[tuple[str, str]]
+
 
 class LiveSessions:
     """The session table under ``output_dir``, kept as tallies so that later readings can be added to it.
@@ -30,20 +33,25 @@ class LiveSessions:
         layout = self._with_week(session_ops.tally_readings(empty_table(spark, SILVER_READINGS)))
         self.table = UpsertTable(spark, f"{output_dir}/sessions", layout.schema, "start_week")
 
-    def add(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Count a batch of bronze rows once, set aside those with an invalid time, and return the weeks touched."""
-        tallies = self._with_week(session_ops.tally_bronze(rows))
-        weeks, _ = run_together(
+    def add(self, rows: DataFrame, batch_id: int) -> Filing:
+        """Count a batch of bronze rows once, set aside those with an invalid time, and say where the rest went."""
+        filing, _ = run_together(
             rows.sparkSession,
-            lambda: self.table.merge(tallies, self._combine, batch_id),
+            lambda: self._merge(self._with_week(session_ops.tally_bronze(rows)), batch_id),
             lambda: batches.append_batch(rejected_readings(rows), f"{self.output_dir}/rejected_readings", batch_id),
         )
-        return weeks
+        return filing
 
     def read(self, start_weeks: Collection[str] | None = None) -> DataFrame:
         """The sessions so far, or those of some ``start_weeks``, as silver has them."""
         return session_ops.close_tallies(self.table.read(start_weeks))
 
+    def _merge(self, tallies: DataFrame, batch_id: int) -> Filing:
+        with cached(tallies):
+            filing = _filing_of(tallies)
+            self.table.merge_into({week for _, week in filing}, tallies, self._combine, batch_id)
+        return filing
+
     @staticmethod
     def _with_week(tallies: DataFrame) -> DataFrame:
         return tallies.withColumn("start_week", _start_week())
@@ -99,13 +107,13 @@ class LiveDailyMart(batches.StreamJob):
 
         A day cannot simply be added to: it holds rounded session figures and a distinct count.
         """
-        touched = self.sessions.add(rows, batch_id)
-        fed_by = self.table.read().select("session_dt", F.explode("start_weeks").alias("start_week"))
-        before = fed_by.where(in_partitions("start_week", touched)).select("session_dt")
-        dates = partitions_of(before.union(rows.select("session_dt")), "session_dt")
+        added = self.sessions.add(rows, batch_id)
+        filing = added | _filing_of(self.table.read().withColumn("start_week", F.explode("start_weeks")))
+        touched = {week for _, week in added}
+        dates = {day for day, week in filing if week in touched}
+        start_weeks = {week for day, week in filing if day in dates}
 
         is_affected = in_partitions("session_dt", dates)
-        start_weeks = {*touched, *partitions_of(fed_by.where(is_affected), "start_week")}
         fresh = self._daily_rows(self.sessions.read(start_weeks).where(is_affected))
         months = {f"{day[:-2]}01" for day in dates}
         self.table.rewrite(months, lambda stored: stored.where(~is_affected).unionByName(fresh), batch_id)
@@ -121,5 +129,10 @@ class LiveDailyMart(batches.StreamJob):
         return daily.withColumn("month", F.trunc("session_dt", "month"))
 
 
+def _filing_of(rows: DataFrame) -> Filing:
+    pairs = rows.select("session_dt", "start_week").distinct()
+    return set(map(tuple, pairs.select(*(F.col(name).cast("string") for name in pairs.columns)).collect()))
+
+
 def _start_week() -> Column:
     return week_start(F.to_date("session_start_ts"))
