@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.errors import ChargelakeError, DataQualityError
 from chargelake.operators.back_office import LOOKBACK
-from chargelake.plans import bronze, gold, incremental, pages, publishing, silver, star
+from chargelake.plans import bronze, gold, incremental, pages, publishing, silver, snapshots, star
 from chargelake.plans.rebuild import STAGES, Lake, rebuild, row_counts
 from chargelake.queries.quality import data_test_summary
 from chargelake.queries.registry import all_queries
@@ -63,6 +63,19 @@ def _land(args: Namespace) -> dict:
     return {"path": landed.path, "stored_rows": landed.stored_rows, "refused_files": refused}
 
 
+def _recover(args: Namespace) -> dict:
+    """Read the logs that were refused for a changed header, matching their columns by name."""
+    return row_counts({"recovered_rows": bronze.recover_drifted_logs(_spark(args), args.source, args.output)})
+
+
+def _metadata(args: Namespace) -> dict:
+    """Land the session metadata documents and build their typed table."""
+    lake = _lake(args)
+    payloads = feeds.read_feed(lake.spark, args.feeds, "session_metadata")
+    typed = snapshots.ingest_session_metadata(payloads, lake.documents_dir, f"{lake.silver_dir}/session_metadata")
+    return row_counts({"valid": typed.where("is_valid"), "broken": typed.where("NOT is_valid")})
+
+
 def _silver(args: Namespace) -> dict:
     """Rebuild typed readings and sessions from bronze."""
     lake = _lake(args)
@@ -203,6 +216,11 @@ def _parser() -> ArgumentParser:
     option("--sample", type=int, metavar="ROWS", help="land at most this many rows per site, apart from the store")
     option("--strict", action="store_true", help="fail if any file is refused")
 
+    option = command(_recover, on_lake=False)
+    option("source", help=logs_help)
+    option("output", help="where to store the recovered rows")
+
+    command(_metadata)("feeds", help=feeds_help)
     command(_silver)("--strict", action="store_true", help="fail if any row has an invalid time")
 
     option = command(_backfill)

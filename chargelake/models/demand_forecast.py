@@ -65,14 +65,27 @@ def forecast(daily: DataFrame, first: date, last: date, horizon_days: int = 14)
     )
 
 
+def outlook(daily: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Forecast the ``horizon_days`` after the mart's last date from all of its dates."""
+    return _forecast_after(_stored_energy(daily), 0, horizon_days)
+
+
 def backtest(daily: DataFrame, held_out_days: int = 14) -> ModelRun:
     """Forecast the mart's last ``held_out_days`` from the dates before them, beside the actual energy."""
-    daily = materialize(daily.select("site", "session_dt", "total_energy_kwh"), "daily-energy")
-    first, last = daily.agg(F.min("session_dt"), F.max("session_dt")).first()
-    if first is None or (last - first).days < held_out_days:
-        forecasts = daily.limit(0).select("site", "session_dt", *(F.lit(0.0).alias(name) for name in _ESTIMATES))
-    else:
-        forecasts = forecast(daily, first, last - timedelta(days=held_out_days), held_out_days)
+    daily = _stored_energy(daily)
+    forecasts = _forecast_after(daily, held_out_days, held_out_days)
     actual = F.zeroifnull("total_energy_kwh").alias("actual_kwh")
     scored = forecasts.join(daily, ["site", "session_dt"], "left").select("site", "session_dt", actual, *_ESTIMATES)
     return with_held_out_error(scored, "forecast_kwh")
+
+
+def _stored_energy(daily: DataFrame) -> DataFrame:
+    return materialize(daily.select("site", "session_dt", "total_energy_kwh"), "daily-energy")
+
+
+def _forecast_after(daily: DataFrame, held_out_days: int, horizon_days: int) -> DataFrame:
+    """Forecast from all but the last ``held_out_days``. There are no rows if that leaves nothing to learn from."""
+    first, last = daily.agg(F.min("session_dt"), F.max("session_dt")).first()
+    if first is None or (last - first).days < held_out_days:
+        return daily.limit(0).select("site", "session_dt", *(F.lit(0.0).alias(name) for name in _ESTIMATES))
+    return forecast(daily, first, last - timedelta(days=held_out_days), horizon_days)

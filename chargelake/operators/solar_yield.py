@@ -14,6 +14,9 @@ from chargelake.sources.scratch import materialize
 # The sunlight at which a panel gives its rated power.
 RATED_IRRADIANCE_W_M2 = 1000.0
 
+# A fit that leaves less than this share of the variance unexplained is exact, and the rest is rounding noise.
+_EXACT_FIT = 1e-13
+
 # How many passes of a fit run as one job before their result is stored to keep the plan short.
 _PASSES_PER_CUT = 5
 
@@ -98,6 +101,7 @@ def expected_power_lines(readings: DataFrame, min_w_m2: float = 50.0, min_readin
     suns = sunlight / RATED_IRRADIANCE_W_M2
     slope = F.try_divide(F.covar_pop(power, suns), F.var_pop(suns))
     unexplained = F.var_pop(power) - slope * F.covar_pop(power, suns)
+    rmse = F.when(unexplained > _EXACT_FIT * F.var_pop(power), F.sqrt(unexplained)).otherwise(0.0)
     lines = (
         readings.where((power > 0) & (sunlight >= min_w_m2))
         .groupBy("system_id")
@@ -105,7 +109,7 @@ def expected_power_lines(readings: DataFrame, min_w_m2: float = 50.0, min_readin
             F.count(F.lit(1)).alias("n_readings"),
             slope.alias("slope_kw"),
             (F.avg(power) - slope * F.avg(suns)).alias("intercept_kw"),
-            F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse_kw"),
+            rmse.alias("rmse_kw"),
             (F.min(sunlight) < F.max(sunlight)).alias("light_varies"),
         )
     )

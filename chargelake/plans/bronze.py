@@ -59,17 +59,18 @@ def land_logs(
     spark: SparkSession,
     source_dir: str,
     bronze_dir: str,
-    sites: Sequence[str] | None = None,
+    sites: str | Sequence[str] | None = None,
     *,
     strict: bool = False,
     max_rows: int | None = None,
 ) -> Landing:
-    """Land every ``*.csv.gz`` at any depth under the folders of ``sites``, or of all sites.
+    """Land every ``*.csv.gz`` at any depth under the folder of one or several ``sites``, or of all.
 
     A file with a bad name, header or line lands nothing and is listed with its reason; with ``strict``
     it fails the run before any row is written. ``max_rows`` makes the run a smoke test: it lands at most
     that many rows per site, in ``<bronze_dir>_sample``, where they cannot displace a full partition.
     """
+    sites = [sites] if isinstance(sites, str) else sites
     pieces = session_logs.read_logs(spark, source_dir, sites)
     sites = session_logs.list_sites(spark, source_dir) if sites is None else list(dict.fromkeys(sites))
     if strict:

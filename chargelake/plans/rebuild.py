@@ -26,6 +26,10 @@ class Lake:
     def bronze_dir(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def documents_dir(self) -> str:
+        return f"{self.root}/bronze_documents"
+
     @property
     def silver_dir(self) -> str:
         return f"{self.root}/silver"

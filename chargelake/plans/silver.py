@@ -66,6 +66,7 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, *, stric
     bronze = read_bronze(spark, bronze_dir)
     if strict:
         quality.timestamp_problems(bronze, gate=True)
+    invalid = parquet.empty_table(spark, SCHEMAS[REJECTED]) if strict else rejected_readings(bronze)
 
     def replace(table: str, rows: DataFrame, **more_counts: Column) -> RowCounts:
         written = Observation()
@@ -83,7 +84,7 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, *, stric
         register_views(readings, read_silver(spark, silver_dir, SESSIONS))
         return counts
 
-    valid, rejected = run_together(spark, build_valid, lambda: replace(REJECTED, rejected_readings(bronze)))
+    valid, rejected = run_together(spark, build_valid, lambda: replace(REJECTED, invalid))
     return valid | rejected
 
 

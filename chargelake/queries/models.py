@@ -16,6 +16,11 @@ def site_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_forecast.backtest(inputs.daily_mart(spark, data_dir)).rows
 
 
+def site_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's expected daily energy for the two weeks after the data ends."""
+    return demand_forecast.outlook(inputs.daily_mart(spark, data_dir))
+
+
 def session_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy of the last two weeks' sessions, predicted at plug-in from the sessions before them."""
     return session_energy.backtest(inputs.billed_sessions(spark, data_dir), scratch_folder(spark, "energy-model")).rows
@@ -37,6 +42,11 @@ def session_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_types.cluster_sessions(inputs.sessions(spark, data_dir)).rows
 
 
+def usage_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the centre of each of the four usage types."""
+    return usage_types.cluster_sessions(inputs.sessions(spark, data_dir)).report
+
+
 def charging_curve_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charging session ranked by how far its power curve departs from the usual shapes."""
     return curve_anomalies.rank_sessions(curve_anomalies.power_curves(inputs.readings(spark, data_dir)))

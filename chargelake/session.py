@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These settings only affect speed and display: results are the same in any session.
@@ -22,15 +22,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # By default, listing a partitioned table starts one task for each of its folders.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
+# These cannot be changed once Spark has started.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 
 def get_spark(app_name: str = "chargelake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings; ``settings`` override them."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Return a session with ``settings``, and the recommended ones wherever neither they nor the cluster choose."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -57,6 +57,17 @@ def test_a_merge_takes_its_lookback_in_hours(run, lake, tmp_path):
         assert json.loads(printed) == {"fact_session": n_facts}
 
 
+def test_drifted_logs_and_metadata_have_commands_of_their_own(run, lake, tmp_path):
+    drifted = {"yard/1-2019-04-01T00-00-00-0.csv.gz": log("t1,7", "t2,8", header=",Power (kW)")}
+    _, printed = run("recover", write_tree(tmp_path / "logs", drifted), tmp_path / "recovered")
+    assert json.loads(printed) == {"recovered_rows": 2}
+
+    documents = [{"doc_id": number, "payload": payload} for number, payload in enumerate(["{}", "{}", "{"])]
+    write_feed(tmp_path / "session_metadata.parquet", "session_metadata", documents)
+    _, printed = run("metadata", tmp_path, "--lake", lake.root)
+    assert json.loads(printed) == {"valid": 2, "broken": 1}
+
+
 def test_a_job_that_has_to_stop_says_why(run, lake):
     status, message = run("silver", "--lake", lake.root)
     assert status == 1 and "not found" in message

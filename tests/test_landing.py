@@ -69,7 +69,7 @@ def test_each_row_knows_its_file(spark, log_tree):
 
 
 def test_landing_again_adds_nothing_and_leaves_other_sites_alone(spark, log_tree, lake):
-    bronze.land_logs(spark, log_tree, lake.bronze_dir, ["campus"])
+    bronze.land_logs(spark, log_tree, lake.bronze_dir, "campus")
     campus_files = data_files(lake.bronze_dir)
     for _ in range(2):
         assert bronze.land_logs(spark, log_tree, lake.bronze_dir, ["office"]).stored_rows == {"office": 10}

@@ -47,6 +47,16 @@ def test_the_forecast_learns_the_week_and_never_sees_held_out_days(spark):
     assert {forecast for site, *_, forecast in rows if site != "office"} == {0.0}
 
 
+def test_the_outlook_carries_the_week_on_past_the_last_date(spark):
+    def energy(day):
+        return 100.0 if day.isoweekday() <= 5 else 10.0
+
+    days = [at(days=number).date() for number in range(70)]
+    history = table(spark, DAILY_SCHEMA, [("office", day, energy(day)) for day in days[:56]])
+    forecasts = dict(rows_of(demand_forecast.outlook(history).select("session_dt", "forecast_kwh")))
+    assert forecasts == pytest.approx({day: energy(day) for day in days[56:]}, abs=0.01)
+
+
 def test_there_is_no_forecast_without_history(spark):
     daily = table(spark, DAILY_SCHEMA, [("office", at(days=day).date(), 1.0) for day in range(14)])
     assert demand_forecast.backtest(daily).rows.count() == 0

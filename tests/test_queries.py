@@ -1,5 +1,6 @@
 """Every ready-made query against its plain SQL, on sample, awkward and empty feeds."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,7 +20,9 @@ ESTIMATES = {
     "session_behaviour_clusters",
     "session_energy_model",
     "site_demand_forecast",
+    "site_demand_outlook",
     "suspect_chargers",
+    "usage_type_report",
 }
 
 # The statement of each query that is not named like it.
@@ -82,6 +85,8 @@ STATEMENTS = {
 
 def check(spark, name, data_dir):
     result = all_queries()[name](spark.newSession(), data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), "the plan will not scale"
     if name in ESTIMATES:
         assert not any(value != value for row in result.collect() for value in row), "an estimate is NaN"
     else:
