@@ -52,7 +52,8 @@ def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_bronze(rows: DataFrame, bronze_dir: str) -> None:
     """Store bronze rows. Each site-date among them is replaced whole; all others stay as they are."""
-    parquet.overwrite_partitions(parquet.gather_partitions(rows, PARTITION), bronze_dir, PARTITION)
+    gathered = parquet.gather_and_slice(rows, PARTITION, salt=F.xxhash64(*BRONZE_READINGS.names))
+    parquet.overwrite_partitions(gathered, bronze_dir, PARTITION)
 
 
 def land_logs(

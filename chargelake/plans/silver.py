@@ -207,4 +207,7 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
 def _grouped_by_date(bronze: DataFrame, bronze_dir: str) -> DataFrame:
     """Each file of a partitioned store holds one date already, so only a flat table needs a shuffle."""
-    return bronze if is_partitioned(bronze.sparkSession, bronze_dir) else _by_date(bronze)
+    if is_partitioned(bronze.sparkSession, bronze_dir):
+        return bronze
+    # A scan gives its rows in the same order every time, so their position is a safe salt, and it splits copies too.
+    return parquet.gather_and_slice(bronze, [_DATE], salt=F.monotonically_increasing_id())

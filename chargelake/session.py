@@ -9,9 +9,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Unless this is on, a cached result keeps one task for every shuffle partition, however few rows it has.
+SHRINK_CACHED_RESULTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # These settings only affect speed and display: results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    SHRINK_CACHED_RESULTS: "true",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
@@ -20,7 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A task that holds only a few partitions can then write them without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # By default, listing a partitioned table starts one task for each of its folders.
+    # By default, a listing starts one task for each folder of a table, or each file of a streaming batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
@@ -31,10 +35,15 @@ _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "sp
 def get_spark(app_name: str = "chargelake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``, and the recommended ones wherever neither they nor the cluster choose."""
     spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    use_recommended_settings(spark)
+    return spark
+
+
+def use_recommended_settings(spark: SparkSession) -> None:
+    """Give a running session, such as a notebook's, each recommended setting that nobody has chosen a value for."""
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

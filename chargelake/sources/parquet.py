@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,11 @@ from chargelake.sources import filesystem
 COMPLETE_MARKER = "_SUCCESS"
 
 # One task can write this much even if it unpacks tenfold, so below it no partition needs to be split.
-_SMALL_WRITE_BYTES = 16 * 1024 * 1024
+SMALL_WRITE_BYTES = 16 * 1024 * 1024
+
+# A partition with more than this share of a large write is cut into this many slices.
+_HOT_SHARE = 0.05
+_HOT_SLICES = 64
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,11 +48,26 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     Large input is rebalanced, which splits a hot partition over many tasks. Small input is spread over
     all cores instead: its time goes into creating files, and rebalancing would leave that to one task.
     """
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _SMALL_WRITE_BYTES:
+    if _is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 
+def gather_and_slice(rows: DataFrame, partition_by: Sequence[str], salt: Column) -> DataFrame:
+    """Like :func:`gather_partitions`, but first count the rows and cut the hot partitions into slices by ``salt``.
+
+    Rebalancing goes by compressed size, so it sees a flood of similar rows late. Counting sees it at once, and
+    is cheap when ``rows`` come straight from a table. A row must get the same ``salt`` if its task runs again.
+    """
+    if _is_small(rows):
+        return gather_partitions(rows, partition_by)
+    partition = F.xxhash64(*partition_by)
+    is_hot = F.col("count") > _HOT_SHARE * rows.agg(F.count(F.lit(1))).scalar()
+    hot = [key for key, _ in rows.groupBy(partition).count().where(is_hot).collect()]
+    sliced = rows.withColumn("_slice", F.when(partition.isin(hot), F.pmod(salt, F.lit(_HOT_SLICES))))
+    return sliced.hint("rebalance", *partition_by, "_slice").drop("_slice")
+
+
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has rows for, and leave the files of all others alone."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
@@ -85,3 +104,8 @@ def read_partitions(
         return empty_table(spark, schema)
     folders = [f"{path}/{column}={value}" for value in present]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Judged by the size estimate that ``explain("cost")`` prints, which PySpark has no method to return."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_WRITE_BYTES

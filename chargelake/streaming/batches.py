@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chargelake.session import SHRINK_CACHED_RESULTS
 from chargelake.sources import parquet
 
 BATCH_COLUMN = "batch_id"
@@ -37,13 +38,18 @@ class StreamJob(ABC):
         """Take a batch from ``stream`` each ``interval``; without one, stop once all waiting input is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = stream.writeStream.option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        return writer.foreachBatch(self.handle_batch).trigger(**trigger).start()
+        return writer.foreachBatch(self._run_batch).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that is waiting in ``stream`` and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
 
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        rows.sparkSession.conf.set(SHRINK_CACHED_RESULTS, "true")
+        self.handle_batch(rows, batch_id)
+
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Add a batch's rows to a table. They get folders of their own, which a replay overwrites."""

@@ -49,14 +49,6 @@ def test_neighbours(series, shuffled):
     assert_same_rows(ordered.with_next(shuffled, ["key"], "ts", ["value"]), following)
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Keep Spark from merging the partitions of so little data into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.usefixtures("many_tasks")
 def test_totals_of_preceding_rows(series, shuffled):
     def add(total, row):

@@ -1,5 +1,6 @@
 """Upserts that survive a crash, and working space that survives the loss of an executor."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,6 +68,17 @@ def test_a_change_can_empty_a_partition(totals):
     assert rows_of(totals.read()) == [(2, 20)]
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_large_write_slices_a_hot_partition_and_keeps_the_others_whole(spark, monkeypatch):
+    monkeypatch.setattr(parquet, "SMALL_WRITE_BYTES", 0)
+    rows = spark.range(9000).withColumn("part", F.when(F.col("id") >= 3000, F.col("id") % 40))
+    gathered = parquet.gather_and_slice(rows, ["part"], salt=F.col("id"))
+
+    assert_same_rows(gathered, rows)
+    tasks = Counter(part for part, _ in set(rows_of(gathered.select("part", F.spark_partition_id()))))
+    assert tasks == {None: 8, **dict.fromkeys(range(40), 1)}
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     # A stand-in for a session on a cluster, whose setting cannot be changed from inside.
     def cluster_session(settings):
