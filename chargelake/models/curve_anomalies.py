@@ -1,7 +1,8 @@
 """Finding failing chargers by the shape of their sessions' power curves.
 
-A healthy charge holds a plateau and tapers off, perhaps with a pause. The usual shapes are learnt by
-clustering, and a session scores by its distance from the nearest. Flicker, derating and dropouts stand out.
+A healthy charge holds a plateau and tapers off. The usual shapes are learnt by clustering, and a session
+scores by its distance from the nearest. Flicker, derating and dropouts stand out. A pause that the station
+ordered is load management, not a failure, so it is cut out of the curve.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ CURVE_POINTS = 12
 # A rise by this share of the session's peak counts as a recovery from a dip.
 RECOVERY_SHARE = 0.2
 
+# However alike the other curves are, a smaller departure than this, as a share of the peak, is no anomaly.
+MIN_ANOMALY_SCORE = 0.15
+
 _SESSION = ("session_uid", "site", "station_id")
 
 
@@ -28,12 +32,15 @@ def power_curves(readings: DataFrame) -> DataFrame:
 
     The curve is the power in :data:`CURVE_POINTS` equal parts of the time from the first to the last such
     minute, as a share of the peak. Neither the size of the charger nor the wait afterwards affects it.
+    ``n_minutes`` counts the minutes behind it, and ``reported_fault`` says whether the log ever shows a fault.
     """
-    minute, power = F.col("minute"), F.col("power_kw")
+    minute, power, state = F.col("minute"), F.col("power_kw"), F.upper(F.trim("charging_state"))
+    in_fault = state.eqNullSafe("FAULT")
+    is_ordered_pause = (power <= DRAWING_KW) & ~in_fault & ((state == "PAUSED") | (F.col("actual_pilot_a") == 0))
     minutes = (
         readings.groupBy(*_SESSION, slot_number("reading_ts", 60).alias("minute"))
-        .agg(F.max(power).alias("power_kw"))
-        .where(power.isNotNull())
+        .agg(F.max(F.when(is_ordered_pause, None).otherwise(power)).alias("power_kw"), F.max(in_fault).alias("fault"))
+        .where(power.isNotNull() | F.col("fault"))
     )
     in_order = Window.partitionBy(*_SESSION).orderBy(minute)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -45,6 +52,7 @@ def power_curves(readings: DataFrame) -> DataFrame:
         F.try_divide(minute - first, last - first).alias("progress"),
         F.try_divide(F.greatest(power, F.lit(0.0)), peak).alias("share"),
         (power - F.lag(power).over(in_order) > RECOVERY_SHARE * peak).alias("rises"),
+        F.max("fault").over(whole).alias("reported_fault"),
     ).where(F.col("progress").between(0, 1))
 
     part = F.least(F.floor(F.col("progress") * CURVE_POINTS), F.lit(CURVE_POINTS - 1))
@@ -52,27 +60,32 @@ def power_curves(readings: DataFrame) -> DataFrame:
     # A part without a reading keeps the level of the part before it.
     curve = F.array(*(F.coalesce(*means[number::-1]) for number in range(CURVE_POINTS)))
     recoveries = F.count_if(F.col("rises") & (F.col("progress") > 0))
-    return scaled.groupBy(*_SESSION).agg(curve.alias("curve"), recoveries.alias("n_recoveries"))
+    return scaled.groupBy(*_SESSION, "reported_fault").agg(
+        curve.alias("curve"), F.count(F.lit(1)).alias("n_minutes"), recoveries.alias("n_recoveries")
+    )
 
 
 def rank_sessions(curves: DataFrame, shapes: int = 12, min_share: float = 0.02) -> DataFrame:
     """Score and rank all curves, the most unusual first.
 
-    ``anomaly_score`` is the root-mean-square distance to the nearest usual shape, ``shape_no``. A shape
-    that fewer than ``min_share`` of the sessions have is not usual, or a common fault would vouch for
-    itself. ``is_anomaly`` marks scores more than three standard deviations above the mean.
+    ``anomaly_score`` is the root-mean-square distance to the nearest usual shape, ``shape_no``, scaled down
+    for a curve with fewer minutes than points. A shape that fewer than ``min_share`` of the sessions have is not
+    usual, or a common fault would vouch for itself. ``is_anomaly`` marks the scores above
+    :data:`MIN_ANOMALY_SCORE` that also lie more than three standard deviations above the mean.
     """
     # Fast flicker averages out within a part of the curve, so the recoveries are one more coordinate.
     features = F.col("features")
     coordinates = F.array_append("curve", F.log1p("n_recoveries"))
-    points = materialize(curves.select(*_SESSION, "n_recoveries", coordinates.alias("features")), "curves")
+    points = materialize(curves.withColumn("features", coordinates).drop("curve"), "curves")
 
-    nearest = F.col("nearest")
+    nearest, coverage = F.col("nearest"), F.least(F.col("n_minutes") / CURVE_POINTS, F.lit(1.0))
     scored = points.withColumn("nearest", nearest_centre(features, _usual_shapes(points, shapes, min_share))).select(
         *_SESSION,
+        "n_minutes",
         "n_recoveries",
+        "reported_fault",
         nearest["number"].alias("shape_no"),
-        F.round(F.sqrt(nearest["distance"] / F.size(features)), 3).alias("anomaly_score"),
+        F.round(F.sqrt(coverage * nearest["distance"] / F.size(features)), 3).alias("anomaly_score"),
     )
     score = F.col("anomaly_score")
     ranked = with_preceding(scored, "n_above", F.sum, F.lit(1).cast("long"), [], [score.desc(), "session_uid"])
@@ -82,22 +95,23 @@ def rank_sessions(curves: DataFrame, shapes: int = 12, min_share: float = 0.02)
 
 
 def suspect_stations(ranked: DataFrame) -> DataFrame:
-    """Stations ordered by how surely they produce odd curves.
+    """Stations ordered by how surely their sessions go wrong, by an odd curve or a reported fault.
 
-    ``suspicion`` is the lower end of the 95 percent Wilson interval for the share of anomalous sessions,
+    ``suspicion`` is the lower end of the 95 percent Wilson interval for the share of such sessions,
     so one odd session out of one counts for less than ten out of twenty.
     """
-    sessions, anomalies, z = F.col("sessions"), F.col("anomalies"), 1.96
-    spread = z * F.sqrt(anomalies * (1 - anomalies / sessions) + z**2 / 4)
-    lower_bound = (anomalies + z**2 / 2 - spread) / (sessions + z**2)
+    sessions, troubled, z = F.count(F.lit(1)), F.count_if(F.col("is_anomaly") | F.col("reported_fault")), 1.96
+    spread = z * F.sqrt(troubled * (1 - troubled / sessions) + z**2 / 4)
+    lower_bound = (troubled + z**2 / 2 - spread) / (sessions + z**2)
     return (
         ranked.groupBy("site", "station_id")
         .agg(
-            F.count(F.lit(1)).alias("sessions"),
+            sessions.alias("sessions"),
             F.count_if("is_anomaly").alias("anomalies"),
+            F.count_if("reported_fault").alias("reported_faults"),
             F.max("anomaly_score").alias("worst_score"),
+            F.round(lower_bound, 6).alias("suspicion"),
         )
-        .withColumn("suspicion", F.round(lower_bound, 6))
         .orderBy(F.desc("suspicion"), "site", "station_id")
     )
 

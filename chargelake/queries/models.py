@@ -53,5 +53,5 @@ def charging_curve_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A maintenance list: stations ordered by how surely they produce odd power curves."""
+    """A maintenance list: stations ordered by how surely they produce odd power curves or report faults."""
     return curve_anomalies.suspect_stations(charging_curve_anomalies(spark, data_dir))

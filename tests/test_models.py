@@ -105,6 +105,25 @@ def test_equal_sessions_share_a_usage_type_and_idle_ones_have_none(spark):
     assert_same_rows(clustered, [(f"s{number}", 0.0, 0.0, 0.0, 0) for number in range(5)])
 
 
+def test_an_ordered_pause_is_cut_out_of_a_curve_and_a_dropout_is_not(spark):
+    dips = {
+        "paused": {"charging_state": " paused "},
+        "throttled": {"actual_pilot_a": 0},
+        "dropout": {"actual_pilot_a": 32},
+        "faulted": {"actual_pilot_a": 0, "charging_state": "FAULT"},
+    }
+    rows = [
+        reading(station, at(), at(minutes=minute), **({"power_kw": 0, **dip} if 20 <= minute < 40 else {"power_kw": 7}))
+        for station, dip in dips.items()
+        for minute in range(60)
+    ]
+    curves = curve_anomalies.power_curves(typed_readings(bronze_table(spark, rows)))
+    assert_same_rows(
+        curves.select("station_id", F.array_min("curve"), "n_recoveries", "reported_fault"),
+        [("paused", 1, 0, False), ("throttled", 1, 0, False), ("dropout", 0, 1, False), ("faulted", 0, 1, True)],
+    )
+
+
 def test_planted_faults_rank_first_and_point_to_their_charger(spark):
     generator = random.Random(11)
 
