@@ -2,7 +2,8 @@
 WITH cells AS (
     SELECT
         site,
-        unnest(['charging_current_a', 'actual_pilot_a', 'voltage_v', 'energy_delivered_kwh', 'power_kw']) AS measure_name,
+        unnest(['charging_current_a', 'actual_pilot_a', 'voltage_v', 'energy_delivered_kwh', 'power_kw'])
+            AS measure_name,
         coalesce(trim(unnest(texts), ' '), '') AS text,
         unnest(numbers) AS number
     FROM parsed_rows

@@ -10,8 +10,8 @@ WITH stays AS (
 ), hours AS (
     SELECT
         *,
-        rate_kw * epoch(least(session_end_ts, hour_start + INTERVAL 1 HOUR) - greatest(first_reading_ts, hour_start)) / 3600
-            AS room,
+        rate_kw * epoch(least(session_end_ts, hour_start + INTERVAL 1 HOUR) - greatest(first_reading_ts, hour_start))
+            / 3600 AS room,
         sum(room) OVER (PARTITION BY session_uid ORDER BY hour_start) AS by_time,
         sum(room) OVER (PARTITION BY session_uid ORDER BY usd_per_mwh, hour_start) AS by_price
     FROM stays LEFT JOIN site_prices USING (site, hour_start)

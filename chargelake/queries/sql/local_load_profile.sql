@@ -1,7 +1,8 @@
 -- DuckDB also knows abbreviations such as PST, which are not IANA names.
 -- uses: hourly_ev_demand
 WITH zones AS (
-    SELECT site, time_zone FROM charging_sites WHERE time_zone IN (SELECT name FROM pg_timezone_names() WHERE len(name) > 3)
+    SELECT site, time_zone FROM charging_sites
+    WHERE time_zone IN (SELECT name FROM pg_timezone_names() WHERE len(name) > 3)
 ), hours AS (
     SELECT site, ev_kwh, timezone(coalesce(time_zone, 'UTC'), timezone('UTC', hour_start)) AS local_ts
     FROM hourly_ev_demand LEFT JOIN zones USING (site)

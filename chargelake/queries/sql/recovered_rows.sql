@@ -4,14 +4,16 @@ WITH refused AS (
     FROM file_lines JOIN session_file_catalog USING (file_path)
     WHERE file_status = 'bad_header'
 ), lines AS (
-    SELECT file_path, names, generate_subscripts(data_lines, 1) AS line_no, string_split(unnest(data_lines), ',') AS fields
+    SELECT
+        file_path, names, generate_subscripts(data_lines, 1) AS line_no, string_split(unnest(data_lines), ',') AS fields
     FROM refused
     WHERE names[1] = ''
         AND len(list_distinct(names)) = len(names)
         AND len(list_filter(data_lines, lambda line: len(string_split(line, ',')) <> len(names))) = 0
 ), known AS (
     SELECT *, [
-        'Charging Current (A)', 'Actual Pilot (A)', 'Voltage (V)', 'Charging State', 'Energy Delivered (kWh)', 'Power (kW)'
+        'Charging Current (A)', 'Actual Pilot (A)', 'Voltage (V)', 'Charging State',
+        'Energy Delivered (kWh)', 'Power (kW)'
     ] AS standard
     FROM lines
 )

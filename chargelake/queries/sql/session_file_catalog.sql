@@ -16,7 +16,8 @@ SELECT
     site,
     CASE WHEN session_dt IS NOT NULL THEN name['station'] END AS session_id,
     CASE
-        WHEN session_dt IS NOT NULL THEN name['day'] || 'T' || replace(name['clock'], '-', ':') || '.' || name['fraction']
+        WHEN session_dt IS NOT NULL
+        THEN name['day'] || 'T' || replace(name['clock'], '-', ':') || '.' || name['fraction']
     END AS session_start_ts,
     session_dt,
     len(data_lines) AS n_lines,

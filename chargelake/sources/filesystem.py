@@ -28,12 +28,16 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found: {path}")
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside ``folder``, without those that Spark treats as hidden."""
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted names directly inside ``folder`` that match ``pattern``, without those that Spark treats as hidden."""
     system, location = _resolve(spark, folder)
     if not system.isDirectory(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
+    # The paths leave the JVM as one text, since fetching each would take several calls.
+    listing = hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -91,8 +91,7 @@ def set_partitions(rows: DataFrame, path: str, column: str, partitions: Collecti
 
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a table's first partition column, as its folder names spell them."""
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in filesystem.children(spark, path) if name.startswith(prefix)]
+    return [name.removeprefix(f"{column}=") for name in filesystem.children(spark, path, f"{column}=*")]
 
 
 def read_partitions(

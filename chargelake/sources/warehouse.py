@@ -53,7 +53,12 @@ class Warehouse:
         if not self.spark.catalog.tableExists(name):
             self.create_namespace(namespace)
             self.spark.catalog.createTable(name, path, "parquet")
-        return self.spark.table(name)
+        # A warehouse with the same prefix and another root may have taken the name since.
+        return self.spark.table(name) if self._lies_at(name, path) else self.spark.read.parquet(path)
+
+    def _lies_at(self, name: str, path: str) -> bool:
+        details = {key: value for key, value, _ in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        return filesystem.uri(self.spark, details["Location"]) == filesystem.uri(self.spark, path)
 
     def _path(self, namespace: str, table: str) -> str:
         return f"{self.root}/{namespace}/{table}"

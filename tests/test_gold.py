@@ -110,6 +110,13 @@ def test_a_repeated_or_null_key_stops_the_build(warehouse, sessions, target, key
     assert data_files(f"{warehouse.root}/{GOLD}") == before
 
 
+def test_warehouses_that_share_a_prefix_each_read_their_own_table(lake, tmp_path):
+    first, second = lake.warehouse, Warehouse(lake.spark, str(tmp_path / "second lake"), lake.prefix)
+    first.replace(RAW, "numbers", lake.spark.range(1))
+    second.replace(RAW, "numbers", lake.spark.range(2))
+    assert [warehouse.read(RAW, "numbers").count() for warehouse in (first, second)] == [1, 2]
+
+
 def test_a_trial_build_leaves_gold_alone(warehouse, sessions):
     before = data_files(f"{warehouse.root}/{GOLD}")
     warehouse.replace(RAW, silver.SESSIONS, sessions.where("site = 'campus'"))

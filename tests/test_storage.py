@@ -79,6 +79,15 @@ def test_a_large_write_slices_a_hot_partition_and_keeps_the_others_whole(spark,
     assert tasks == {None: 8, **dict.fromkeys(range(40), 1)}
 
 
+def test_a_listing_keeps_odd_names_and_skips_hidden_ones(spark, tmp_path):
+    names = ["day=1", "day=a%2Fb", "row 2", "two\nlines"]
+    for name in [*names, "_SUCCESS", ".staging"]:
+        (tmp_path / name).mkdir()
+    assert filesystem.children(spark, str(tmp_path)) == names
+    assert parquet.stored_partitions(spark, str(tmp_path), "day") == ["1", "a%2Fb"]
+    assert filesystem.children(spark, str(tmp_path / "day=1")) == []
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     # A stand-in for a session on a cluster, whose setting cannot be changed from inside.
     def cluster_session(settings):
