@@ -33,11 +33,8 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.isDirectory(location):
         return []
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
-    # The paths leave the JVM as one text, since fetching each would take several calls.
-    listing = hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
-    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+    matches = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    names = (status.getPath().getName() for status in matches)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
