@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -87,6 +90,19 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,15 +5,25 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.errors import MissingInputError
+from chargelake.session import using_settings
 from chargelake.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a step's result is a table, nothing needs the step's shuffle files any more.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -34,6 +44,22 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a job of many steps a function that stores a step as a table and returns that table.
+
+    The tables are removed when the block ends, so :func:`materialize` whatever is to outlive it.
+    """
+    with filesystem.working_folder(spark, shared_folder(spark), label) as folder, using_settings(spark, _STEP_SETTINGS):
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext
