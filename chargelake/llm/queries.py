@@ -5,13 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.llm import language, licenses, packing, repetition, secret_scan
+from chargelake.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    line_dedup,
+    packing,
+    repetition,
+    secret_scan,
+    urls,
+)
 from chargelake.llm.tables import read_corpus_table
 from chargelake.llm.tokenizing import Vocabulary, token_pieces
 
 # The exact names of the three commonest licenses, which are counted apart from all other notices.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 
+# A sample policy, as verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
@@ -71,5 +90,41 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "byte_share")
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one anywhere in the corpus, even roughly."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_lines(docs, line_dedup.duplicate_lines(docs), report_as="removed").select(
+        "doc_id",
+        "text",
+        F.size("removed").cast("long").alias("n_removed_lines"),
+        F.array_join("removed", ",").alias("removed_lines"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents link if they share 90 percent of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard.similar_documents(docs, shingle_words=3, min_similarity=0.9)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, which ones, how much of one, and whether with changed values."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    leaking = leaks.groupBy("doc_id").agg(
+        F.lit(True).alias("contaminated"),
+        F.array_join(F.sort_array(F.collect_set("item_id")), ",").alias("item_ids"),
+        F.max("coverage").alias("coverage"),
+        (F.max("n_changed_slots") > 0).alias("reparameterised"),
+    )
+    clean = {"contaminated": False, "item_ids": "", "coverage": 0.0, "reparameterised": False}
+    return docs.select("doc_id").join(leaking, "doc_id", "left").fillna(clean)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed or blocked under :data:`URL_RULES`, by its own address or by an alias."""
+    return urls.judge_pages(read_corpus_table(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
+
+
 def _listed(spans: Column, name: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
