@@ -89,7 +89,7 @@ def rank_sessions(curves: DataFrame, shapes: int = 12, min_share: float = 0.02)
     )
     score = F.col("anomaly_score")
     ranked = with_preceding(scored, "n_above", F.sum, F.lit(1).cast("long"), [], [score.desc(), "session_uid"])
-    limit = scored.agg(F.avg(score) + 3 * F.stddev_pop(score)).scalar()
+    limit = scored.agg(F.greatest(F.avg(score) + 3 * F.stddev_pop(score), F.lit(MIN_ANOMALY_SCORE))).scalar()
     rank = F.zeroifnull("n_above") + 1
     return ranked.withColumns({"anomaly_rank": rank, "is_anomaly": score > limit}).drop("n_above")
 

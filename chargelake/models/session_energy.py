@@ -28,9 +28,6 @@ EFFECTS = {
     "hour": (["utc_hour"], 50.0),
 }
 
-# No vehicle takes more than this, so a larger label is a billing error and is not learnt in full.
-MAX_PLAUSIBLE_KWH = 250.0
-
 
 @dataclass(frozen=True)
 class EnergyModel:
@@ -42,7 +39,7 @@ class EnergyModel:
     @classmethod
     def fit(cls, sessions: DataFrame, path: str) -> EnergyModel:
         """Learn from sessions with a finite ``billed_kwh``, and store the model under ``path``."""
-        label = F.least(F.greatest("billed_kwh", F.lit(0.0)), F.lit(MAX_PLAUSIBLE_KWH))
+        label = F.col("billed_kwh")
         (mean_kwh,) = sessions.agg(F.zeroifnull(F.avg(label))).first()
         effects = {}
         for name, (key, shrinkage) in EFFECTS.items():

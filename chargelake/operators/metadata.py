@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from chargelake.functions.parsing import parse_instant, parse_number
 from chargelake.operators.ordered import latest_rows
 
-# A field is VARIANT where its JSON type matters, since STRING takes any value as its text.
+# Spark reads any JSON value into a STRING as its text. To tell "7" from 7, every string in a payload, field names
+# included, gets a $ in front before it is parsed. No other value begins with that.
+_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 DOCUMENT_FIELDS = """
-    sessionUid: VARIANT, spaceId: VARIANT,
-    connectionTime: STRING, disconnectTime: STRING, doneChargingTime: STRING,
-    userInputs: VARIANT
+    `$sessionUid`: STRING, `$spaceId`: STRING,
+    `$connectionTime`: STRING, `$disconnectTime`: STRING, `$doneChargingTime`: STRING,
+    `$userInputs`: STRING
 """
+INPUT_FIELDS = "`$kwhRequested` STRING, `$minutesAvailable` STRING"
 _ENVELOPE = f"items ARRAY<STRUCT<{DOCUMENT_FIELDS}, seal: STRING>>, damage STRING"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -26,30 +29,35 @@ def parse_documents(payloads: DataFrame) -> DataFrame:
     """
     # Spark's parser stops after the first value and overlooks what follows. So the payload is put in an
     # array ahead of a seal, its own hash: only after one well-formed value does the seal come second.
-    seal = F.md5("payload")
-    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    seal, marked = F.md5("payload"), F.regexp_replace("payload", _STRING_LITERAL, r'"\$$1')
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = payloads.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     items = F.col("parsed.items")
     is_intact = F.col("parsed.damage").isNull() & (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
     documents = parsed.select("doc_id", F.when(is_intact, F.get(items, 0)).alias("doc"))
 
-    doc = F.col("doc")
-    documents = documents.withColumn("inputs", F.try_variant_get(doc["userInputs"], "$", "array<variant>"))
+    doc, last_input = F.col("doc"), F.try_element_at("inputs", F.lit(-1))
+    inputs = F.from_json(F.when(doc["$userInputs"].startswith("["), doc["$userInputs"]), "array<string>")
+    request = F.from_json(F.when(last_input.startswith("{"), last_input), INPUT_FIELDS)
+    documents = documents.withColumn("inputs", inputs).withColumn("request", request)
+
+    def text(field: str) -> str:
+        return f"if(startswith({field}, '$'), substr({field}, 2), NULL)"
 
     def requested(field: str) -> Column:
-        return parse_number(f"try_variant_get(try_element_at(inputs, -1), '$.{field}', 'string')")
+        return parse_number(f"coalesce({text(field)}, {field})")
 
     return documents.select(
         "doc_id",
         doc.isNotNull().alias("is_valid"),
-        _json_string(doc["sessionUid"]).alias("session_uid"),
-        _json_string(doc["spaceId"]).alias("space_id"),
-        parse_instant("doc.connectionTime").alias("connected_at"),
-        parse_instant("doc.disconnectTime").alias("disconnected_at"),
-        parse_instant("doc.doneChargingTime").alias("done_charging_at"),
+        F.expr(text("doc.`$sessionUid`")).alias("session_uid"),
+        F.expr(text("doc.`$spaceId`")).alias("space_id"),
+        parse_instant(text("doc.`$connectionTime`")).alias("connected_at"),
+        parse_instant(text("doc.`$disconnectTime`")).alias("disconnected_at"),
+        parse_instant(text("doc.`$doneChargingTime`")).alias("done_charging_at"),
         F.when(doc.isNotNull(), F.zeroifnull(F.array_size("inputs"))).alias("n_inputs"),
-        requested("kwhRequested").alias("kwh_requested"),
-        requested("minutesAvailable").alias("minutes_available"),
+        requested("request.`$kwhRequested`").alias("kwh_requested"),
+        requested("request.`$minutesAvailable`").alias("minutes_available"),
     )
 
 
@@ -68,7 +76,3 @@ def request_fulfilment(sessions: DataFrame, documents: DataFrame) -> DataFrame:
             F.sum(F.greatest(requested - delivered, F.lit(0.0))).alias("shortfall_kwh"),
         )
     )
-
-
-def _json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

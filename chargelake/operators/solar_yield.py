@@ -14,9 +14,6 @@ from chargelake.sources.scratch import materialize
 # The sunlight at which a panel gives its rated power.
 RATED_IRRADIANCE_W_M2 = 1000.0
 
-# A fit that leaves less than this share of the variance unexplained is exact, and the rest is rounding noise.
-_EXACT_FIT = 1e-13
-
 # How many passes of a fit run as one job before their result is stored to keep the plan short.
 _PASSES_PER_CUT = 5
 
@@ -100,20 +97,21 @@ def expected_power_lines(readings: DataFrame, min_w_m2: float = 50.0, min_readin
     power, sunlight = F.col("ac_power_kw"), F.col("irradiance_w_m2")
     suns = sunlight / RATED_IRRADIANCE_W_M2
     slope = F.try_divide(F.covar_pop(power, suns), F.var_pop(suns))
-    unexplained = F.var_pop(power) - slope * F.covar_pop(power, suns)
-    rmse = F.when(unexplained > _EXACT_FIT * F.var_pop(power), F.sqrt(unexplained)).otherwise(0.0)
+    lit = materialize(readings.where((power > 0) & (sunlight >= min_w_m2)).select("system_id", power, sunlight), "lit")
     lines = (
-        readings.where((power > 0) & (sunlight >= min_w_m2))
-        .groupBy("system_id")
+        lit.groupBy("system_id")
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
             slope.alias("slope_kw"),
             (F.avg(power) - slope * F.avg(suns)).alias("intercept_kw"),
-            rmse.alias("rmse_kw"),
             (F.min(sunlight) < F.max(sunlight)).alias("light_varies"),
         )
+        .where(F.col("light_varies") & (F.col("n_readings") >= min_readings))
+        .drop("light_varies")
     )
-    return lines.where(F.col("light_varies") & (F.col("n_readings") >= min_readings)).drop("light_varies")
+    # Taken from the variances, the error of a close fit would be lost in their rounding.
+    residual = power - F.col("intercept_kw") - F.col("slope_kw") * suns
+    return lit.join(lines, "system_id").groupBy(*lines.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse_kw"))
 
 
 def peer_factors(hours: DataFrame, systems: DataFrame, passes: int = 10) -> DataFrame:

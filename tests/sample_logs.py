@@ -17,7 +17,7 @@ def log(*lines: str, header: str = LOG_HEADER) -> str:
 
 FILES = {
     # A counter that resets, with a junk and a blank measure.
-    "office/7-1-10-2019-03-25T16-24-42-408146.csv.gz": log(
+    "office/7-1-10-2019-03-25T16-21-07-250913.csv.gz": log(
         "2019-03-25T16:24:50+00:00,0,32,208,IDLE,0,0",
         "2019-03-25T16:54:50+00:00,30.04,32,208,CHARGING,3.1,6.25",
         "2019-03-25T17:24:50+00:00,n/a,32,208,CHARGING,6.2004,",
@@ -37,7 +37,7 @@ FILES = {
         "2019-03-26T08:10:00+00:00,1,8,208,CHARGING,0.0104,0.2",
     ),
     # The first file's name at another site, with power but no energy.
-    "campus/7-1-10-2019-03-25T16-24-42-408146.csv.gz": log(
+    "campus/7-1-10-2019-03-25T16-21-07-250913.csv.gz": log(
         "2019-03-25T16:25:00+00:00,16,16,208,CHARGING,,3.3",
         "2019-03-25T16:55:00+00:00,16,16,208,CHARGING,,3.3",
     ),
@@ -47,11 +47,11 @@ FILES = {
 
 # Key, n_readings, duration_min, duration_hr, energy_kwh, peak_power_kw, avg_power_kw, peak_current_a, is_idle_session.
 SESSION_MART = [
-    ("office:7-1-10:2019-03-25T16:24:42.408146", 4, 90.0, 1.5, 6.2, 6.25, 2.75, 30.0, False),
+    ("office:7-1-10:2019-03-25T16:21:07.250913", 4, 90.0, 1.5, 6.2, 6.25, 2.75, 30.0, False),
     ("office:7-1-10:2019-03-25T23:58:00.000001", 2, 5.1, 0.09, 0.01, 0.0, 0.0, 0.0, True),
     ("office:7-1-11:2019-03-25T18:00:00.500000", 1, 0.0, 0.0, None, None, None, None, True),
     ("office:7-1-12:2019-03-26T08:00:00.000000", 3, 10.0, 0.17, 0.01, 0.2, 0.2, 1.0, False),
-    ("campus:7-1-10:2019-03-25T16:24:42.408146", 2, 30.0, 0.5, None, 3.3, 3.3, 16.0, True),
+    ("campus:7-1-10:2019-03-25T16:21:07.250913", 2, 30.0, 0.5, None, 3.3, 3.3, 16.0, True),
 ]
 
 DAILY_MART = [

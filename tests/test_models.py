@@ -24,12 +24,15 @@ def sample_dir(data_root):
     return str(data_root / "sf0.1")
 
 
-def error_ratio(run):
-    return run.report.first()["error_ratio"]
+def error_ratio(run, prediction):
+    actual, baseline, predicted = np.array(rows_of(run.rows.select("actual_kwh", "baseline_kwh", prediction))).T
+    ratio = np.abs(predicted - actual).sum() / np.abs(baseline - actual).sum()
+    assert run.report.first()["error_ratio"] == pytest.approx(ratio)
+    return ratio
 
 
 def test_the_forecast_beats_the_mean_on_held_out_days(spark, sample_dir):
-    assert error_ratio(demand_forecast.backtest(inputs.daily_mart(spark, sample_dir))) <= 0.8
+    assert error_ratio(demand_forecast.backtest(inputs.daily_mart(spark, sample_dir)), "forecast_kwh") <= 0.8
 
 
 def test_the_forecast_learns_the_week_and_never_sees_held_out_days(spark):
@@ -63,7 +66,15 @@ def test_there_is_no_forecast_without_history(spark):
 
 
 def test_the_energy_model_beats_the_mean_on_held_out_sessions(spark, sample_dir, tmp_path):
-    assert error_ratio(session_energy.backtest(inputs.billed_sessions(spark, sample_dir), str(tmp_path))) <= 0.9
+    run = session_energy.backtest(inputs.billed_sessions(spark, sample_dir), str(tmp_path))
+    assert error_ratio(run, "predicted_kwh") <= 0.9
+
+
+def test_a_bus_is_learnt_in_full(spark, tmp_path):
+    rows = [{"user_id": user, "connected_at": at(), "billed_kwh": kwh} for user, kwh in ((1, 400.0), (2, 10.0))] * 200
+    sessions = table(spark, SESSION_UPDATES, rows)
+    predicted = session_energy.EnergyModel.fit(sessions, str(tmp_path)).predict(sessions)
+    assert dict(rows_of(predicted.select("user_id", "predicted_kwh"))) == pytest.approx({1: 400, 2: 10}, abs=1)
 
 
 def test_a_stored_energy_model_scores_known_and_unknown_users(spark, tmp_path):
@@ -124,6 +135,17 @@ def test_an_ordered_pause_is_cut_out_of_a_curve_and_a_dropout_is_not(spark):
     )
 
 
+def test_a_fleet_without_faults_has_no_anomaly(spark):
+    generator = random.Random(12)
+    rows = [
+        reading(str(number), at(), at(minutes=5 * step), power_kw=7 * generator.uniform(0.97 if number else 0.9, 1))
+        for number in range(300)
+        for step in range(24)
+    ]
+    ranked = curve_anomalies.rank_sessions(curve_anomalies.power_curves(typed_readings(bronze_table(spark, rows))))
+    assert set(rows_of(curve_anomalies.suspect_stations(ranked).select("anomalies", "suspicion"))) == {(0, 0)}
+
+
 def test_planted_faults_rank_first_and_point_to_their_charger(spark):
     generator = random.Random(11)
 

@@ -95,6 +95,9 @@ def test_a_bad_field_leaves_the_others_alone(spark):
         '{"sessionUid": "", "userInputs": [{"kwhRequested": 1}, null]}': ("", None, 2, None),
         '{"userInputs": [7, {"kwhRequested": true}]}': (None, None, 2, None),
         '{"userInputs": [{"kwhRequested": 1e1, "note": [[]]}], "damage": 1}': (None, None, 1, 10.0),
+        '{"sessionUid": "a", "userInputs": [{"kwhRequested": 1, "note": 1, "note": 2}]}': ("a", None, 1, 1.0),
+        '{"sessionUid": {"a": 1, "a": 2}, "userInputs": "[1]"}': (None, None, 0, None),
+        r'{"session\u0055id": "$\"7\\", "userInputs": ["{\"kwhRequested\": 1}"]}': ('$"7\\', None, 1, None),
     }
     typed = parse_documents(table(spark, SESSION_METADATA, enumerate(expected))).where("is_valid")
     assert rows_of(typed.select("session_uid", "connected_at", "n_inputs", "kwh_requested")) == list(expected.values())
