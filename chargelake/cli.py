@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.errors import ChargelakeError, DataQualityError
 from chargelake.operators.back_office import LOOKBACK
-from chargelake.plans import bronze, gold, incremental, pages, publishing, silver, snapshots, star
+from chargelake.plans import bronze, compaction, delivery, gold, incremental, pages, publishing, silver, snapshots, star
 from chargelake.plans.rebuild import STAGES, Lake, rebuild, row_counts
 from chargelake.queries.quality import data_test_summary
 from chargelake.queries.registry import all_queries
 from chargelake.schemas import FEEDS
 from chargelake.session import get_spark
-from chargelake.sources import feeds, parquet, session_logs
+from chargelake.sources import feeds, parquet
 from chargelake.streaming.messages import MessageLanding, StationBoard, TransactionPairing
 from chargelake.streaming.power import PowerWindows
 from chargelake.streaming.sessions import LiveDailyMart, LogIngest
+from chargelake.streaming.solar_lake import SolarLakeIngest
 from chargelake.streaming.updates import CurrentSessions
 
 # Streaming job: (its class, the feed whose schema its source has, or None for a tree of meter logs).
@@ -56,9 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _land(args: Namespace) -> dict:
     """Land meter logs as bronze."""
     lake = _lake(args)
-    landed = bronze.land_logs(
-        lake.spark, args.source, lake.bronze_dir, args.site, strict=args.strict, max_rows=args.sample
-    )
+    options = {"strict": args.strict, "allow_drift": args.allow_drift, "max_rows": args.sample}
+    landed = bronze.land_logs(lake.spark, args.source, lake.bronze_dir, args.site, **options)
     refused = dict(landed.refused.groupBy("file_status").count().collect())
     return {"path": landed.path, "stored_rows": landed.stored_rows, "refused_files": refused}
 
@@ -92,10 +92,27 @@ def _backfill(args: Namespace) -> dict:
 
 
 def _refresh(args: Namespace) -> dict:
-    """Merge new, late and re-sent meter logs into silver."""
+    """Merge new, late and re-sent meter logs into bronze and silver."""
+    return delivery.take_delivery(_lake(args), args.source, allow_drift=args.allow_drift)
+
+
+def _deliver(args: Namespace) -> dict:
+    """Take new, late and re-sent meter logs through every layer to the published reports."""
+    return delivery.publish_delivery(_lake(args), args.source, allow_drift=args.allow_drift)
+
+
+def _compact(args: Namespace) -> dict:
+    """Rewrite the small files of bronze as few large ones."""
     lake = _lake(args)
-    outcomes = silver.refresh_silver(bronze.read_delivery(lake.spark, args.source), lake.silver_dir)
-    return dict(outcomes.groupBy("outcome").count().collect())
+    partitions = compaction.compact_bronze(lake.spark, lake.bronze_dir, args.target_mb << 20)
+    return partitions.selectExpr("sum(files_before) files_before", "sum(files_after) files_after").first().asDict()
+
+
+def _solar(args: Namespace) -> dict:
+    """Land the new files of the solar lake, and update its readings and hourly production."""
+    job = SolarLakeIngest(_spark(args), args.output)
+    job.ingest(args.source)
+    return row_counts({"readings": job.readings.read(), "hourly_production": job.hours.read()})
 
 
 def _load(args: Namespace) -> dict:
@@ -122,7 +139,8 @@ def _publish(args: Namespace) -> dict:
 
 def _rebuild(args: Namespace) -> dict:
     """Run the chain from meter logs to published reports."""
-    return rebuild(_lake(args), args.source, first=args.first, last=args.last, strict=args.strict, run_id=args.run_id)
+    options = {name: getattr(args, name) for name in ("first", "last", "strict", "allow_drift", "run_id")}
+    return rebuild(_lake(args), args.source, **options)
 
 
 def _star(args: Namespace) -> dict:
@@ -156,12 +174,11 @@ def _stream(args: Namespace) -> None:
     """Keep a table current from a watched folder."""
     spark = _spark(args)
     job_type, feed = STREAMS[args.job]
+    job = job_type(spark, args.output)
     if feed is None:
-        stream = session_logs.stream_logs(spark, args.source, args.max_files)
+        job.watch(args.source, args.interval, args.max_files)
     else:
-        stream = feeds.stream_table(spark, args.source, FEEDS[feed], args.max_files)
-    job = job_type(spark, args.output)
-    job.start(stream, args.interval).awaitTermination()
+        job.start(feeds.stream_table(spark, args.source, FEEDS[feed], args.max_files), args.interval).awaitTermination()
     _show(job.read())
 
 
@@ -208,6 +225,7 @@ def _parser() -> ArgumentParser:
 
     logs_help = "the folder with one subfolder of meter logs per site"
     feeds_help = "the folder with each feed as <name>.parquet; it may be the folder of a lake"
+    drift_help = "also land logs with added, reordered or missing columns"
     resume_help = "starting again under the same id skips what had finished"
 
     option = command(_land)
@@ -215,6 +233,7 @@ def _parser() -> ArgumentParser:
     option("--site", action="append", help="land only this site; may be repeated")
     option("--sample", type=int, metavar="ROWS", help="land at most this many rows per site, apart from the store")
     option("--strict", action="store_true", help="fail if any file is refused")
+    option("--allow-drift", action="store_true", help=drift_help)
 
     option = command(_recover, on_lake=False)
     option("source", help=logs_help)
@@ -228,7 +247,16 @@ def _parser() -> ArgumentParser:
     option("last", type=date.fromisoformat)
     option("--run-id", help=resume_help)
 
-    command(_refresh)("source", help=logs_help)
+    for option in (command(_refresh), command(_deliver)):
+        option("source", help=logs_help)
+        option("--allow-drift", action="store_true", help=drift_help)
+
+    command(_compact)("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20, help="the size to aim a file at")
+
+    option = command(_solar, on_lake=False)
+    option("source", help="the solar lake, in folders system_id=/year=/month=/day=")
+    option("output", help="the folder for the job's tables and checkpoint")
+
     command(_load)("--table", action="append", choices=gold.RAW_TABLES, help="load only this table; may be repeated")
     command(_gold)("--target", choices=gold.TARGETS, default="dev", help="ci builds in a namespace of its own")
     command(_compare)
@@ -239,6 +267,7 @@ def _parser() -> ArgumentParser:
     option("--first", choices=STAGES, default=STAGES[0])
     option("--last", choices=STAGES, default=STAGES[-1])
     option("--strict", action="store_true", help="fail on a refused file or an invalid time")
+    option("--allow-drift", action="store_true", help=drift_help)
     option("--run-id", help=resume_help)
 
     command(_star)("feeds", help=feeds_help)

@@ -9,7 +9,7 @@ it. Every comma separates fields, and nothing is trimmed or unquoted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.functions.identity import LOG_SUFFIX, log_identity
@@ -19,19 +19,34 @@ from chargelake.schemas import LOG_COLUMNS, LOG_HEADER
 IDENTITY = ("site", "session_id", "session_start_ts", "session_dt")
 RAW_FIELDS = ("reading_ts_raw", *LOG_COLUMNS.values())
 
-_LOG2_LINES_PER_CHUNK = 13
-
 
 def chunk_texts(files: DataFrame, text: str = "file_text") -> DataFrame:
     """One chunk for each row of ``file_path`` and a whole file's ``text``."""
-    return _judge(_whole_file_chunks(files, text))
+    all_lines = F.split(F.replace(F.col(text), F.lit("\r\n"), F.lit("\n")), "\n")
+    chunks = files.select("file_path", all_lines.alias("all_lines")).select(
+        "file_path",
+        F.col("all_lines")[0].alias("header"),
+        F.array_remove(F.slice("all_lines", 2, F.size("all_lines")), "").alias("lines"),
+    )
+    comma_counts = F.array_append(F.transform("lines", _comma_count), _comma_count(F.col("header")))
+    about_file = {
+        "is_first": F.lit(True),
+        "lines_before": F.lit(0).cast("long"),
+        "n_lines": F.size("lines").cast("long"),
+        "is_rectangular": F.size(F.array_distinct(comma_counts)) == 1,
+    }
+    return _judge(chunks.withColumns(about_file))
 
 
 def chunk_pieces(pieces: DataFrame) -> DataFrame:
-    """The chunks of the pieces that :mod:`chargelake.sources.session_logs` reads."""
-    small = _whole_file_chunks(pieces.where("is_whole"), "text")
-    large = _line_chunks(pieces.where(~F.col("is_whole")))
-    return _judge(small.unionByName(large))
+    """One chunk for each of the pieces that :mod:`chargelake.sources.session_logs` reads."""
+    return _judge(pieces.withColumn("lines", F.array_remove(F.split("text", "\n"), "")).drop("text"))
+
+
+def can_land(allow_drift: bool = False) -> Column:
+    """Whether a chunk's file is accepted. With ``allow_drift``, so are those that :func:`recover_drifted` reads."""
+    is_ok = F.col("file_status") == "ok"
+    return is_ok | _is_recoverable() if allow_drift else is_ok
 
 
 def file_catalog(chunks: DataFrame) -> DataFrame:
@@ -43,22 +58,27 @@ def file_catalog(chunks: DataFrame) -> DataFrame:
     return chunks.where("is_first").select("file_path", *IDENTITY, "n_lines", "file_status")
 
 
-def refused_files(chunks: DataFrame) -> DataFrame:
+def refused_files(chunks: DataFrame, allow_drift: bool = False) -> DataFrame:
     """The catalog rows of the files that cannot land."""
-    return file_catalog(chunks).where(F.col("file_status") != "ok")
+    return file_catalog(chunks.where(~can_land(allow_drift)))
 
 
 def raw_rows(chunks: DataFrame) -> DataFrame:
     """One row per data line of each accepted file: its path, its identity and the fields as written."""
-    accepted_lines = F.when(F.col("file_status") == "ok", F.col("lines"))
-    lines = chunks.select("file_path", *IDENTITY, F.explode(accepted_lines).alias("line"))
+    lines = chunks.select("file_path", *IDENTITY, F.explode(F.when(can_land(), F.col("lines"))).alias("line"))
     fields = [_field(F.lit(position)).alias(name) for position, name in enumerate(RAW_FIELDS)]
     return lines.withColumn("fields", F.split("line", ",")).select("file_path", *IDENTITY, *fields)
 
 
-def bronze_rows(chunks: DataFrame) -> DataFrame:
-    """The bronze rows of the accepted files. Values are untouched text, and repeats stay."""
-    return raw_rows(chunks).drop("file_path")
+def bronze_rows(chunks: DataFrame, allow_drift: bool = False) -> DataFrame:
+    """The bronze rows of the accepted files. Values are untouched text, and repeats stay.
+
+    ``allow_drift`` adds the rows of files with a changed header, and the column ``extra_fields``: the names and values
+    of a recovered row's unknown columns. It is null exactly for the rows of files with the standard header.
+    """
+    if not allow_drift:
+        return raw_rows(chunks).drop("file_path")
+    return _fields_by_name(chunks, can_land(allow_drift)).select(*IDENTITY, *RAW_FIELDS, "extra_fields")
 
 
 def recover_drifted(chunks: DataFrame) -> DataFrame:
@@ -68,31 +88,39 @@ def recover_drifted(chunks: DataFrame) -> DataFrame:
     line fits the header. Absent columns are null, and unknown ones are kept in ``extra_fields`` as
     ``name=value`` pairs. ``line_no`` counts a file's data lines from 1.
     """
+    pairs = F.transform(F.map_entries("extra_fields"), lambda pair: F.concat_ws("=", pair["key"], pair["value"]))
+    listed = empty_to_null(F.array_join(pairs, ";")).alias("extra_fields")
+    return _fields_by_name(chunks, _is_recoverable()).select("file_path", "line_no", *RAW_FIELDS, listed)
+
+
+def _is_recoverable() -> Column:
     names = F.split("header", ",")
-    recoverable = (
-        (F.col("file_status") == "bad_header")
-        & F.col("is_rectangular")
-        & (names[0] == "")
-        & (F.size(F.array_distinct(names)) == F.size(names))
-    )
+    has_usable_header = (names[0] == "") & (F.size(F.array_distinct(names)) == F.size(names))
+    return (F.col("file_status") == "bad_header") & F.col("is_rectangular") & has_usable_header
+
+
+def _fields_by_name(chunks: DataFrame, wanted: Column) -> DataFrame:
+    names, known = F.split("header", ","), F.lit(["", *LOG_COLUMNS])
+
+    def positions(some: Column) -> Column:
+        return F.transform(some, lambda name: F.array_position(names, name).cast("int") - 1)
+
+    unknown = F.array_except(names, known)
     lines = chunks.select(
         "file_path",
+        *IDENTITY,
         "lines_before",
-        names.alias("names"),
-        F.array_except(names, F.lit(["", *LOG_COLUMNS])).alias("unknown_names"),
-        F.when(recoverable, F.col("lines")).alias("lines"),
+        positions(known).alias("known_at"),
+        positions(unknown).alias("unknown_at"),
+        F.when(F.col("header") != LOG_HEADER, unknown).alias("unknown"),
+        F.when(wanted, F.col("lines")).alias("lines"),
     ).select("*", F.posexplode("lines").alias("position", "line"))
-
-    def position_of(name: Column | str) -> Column:
-        return F.array_position("names", name).cast("int") - 1
-
-    pairs = F.transform("unknown_names", lambda name: F.concat_ws("=", name, F.get("fields", position_of(name))))
     return lines.withColumn("fields", F.split("line", ",")).select(
         "file_path",
+        *IDENTITY,
         (F.col("lines_before") + F.col("position") + 1).alias("line_no"),
-        _field(F.lit(0)).alias("reading_ts_raw"),
-        *(_field(position_of(header)).alias(name) for header, name in LOG_COLUMNS.items()),
-        F.when(F.size("unknown_names") > 0, F.array_join(pairs, ";")).alias("extra_fields"),
+        *(_field(F.col("known_at")[number]).alias(name) for number, name in enumerate(RAW_FIELDS)),
+        F.map_from_arrays("unknown", F.transform("unknown_at", lambda at: F.get("fields", at))).alias("extra_fields"),
     )
 
 
@@ -104,70 +132,6 @@ def _comma_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
 
 
-def _data_lines(all_lines: Column, is_first: Column) -> Column:
-    return F.array_remove(F.slice(all_lines, is_first.cast("int") + 1, F.size(all_lines)), "")
-
-
-def _whole_file_chunks(files: DataFrame, text: str) -> DataFrame:
-    all_lines = F.split(F.replace(F.col(text), F.lit("\r\n"), F.lit("\n")), "\n")
-    chunks = files.select("file_path", all_lines.alias("all_lines")).select(
-        "file_path",
-        F.col("all_lines")[0].alias("header"),
-        _data_lines(F.col("all_lines"), F.lit(True)).alias("lines"),
-    )
-    comma_counts = F.array_append(F.transform("lines", _comma_count), _comma_count(F.col("header")))
-    return chunks.withColumns(
-        {
-            "is_first": F.lit(True),
-            "lines_before": F.lit(0).cast("long"),
-            "n_lines": F.size("lines").cast("long"),
-            "is_rectangular": F.size(F.array_distinct(comma_counts)) == 1,
-        }
-    )
-
-
-def _line_chunks(lines: DataFrame) -> DataFrame:
-    # A gzip file is never split, so its lines get consecutive ids in the order they were written.
-    numbered = lines.select(
-        "file_path",
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("text", r"\r\z", "").alias("line"),
-    )
-    chunks = numbered.groupBy("file_path", F.shiftright("position", _LOG2_LINES_PER_CHUNK).alias("chunk_no")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "line")))["line"].alias("all_lines")
-    )
-
-    filled = F.array_remove("all_lines", "")
-    summaries = chunks.select(
-        "file_path",
-        "chunk_no",
-        F.col("all_lines")[0].alias("first_line"),
-        F.size(filled).alias("n_filled"),
-        F.array_distinct(F.transform(filled, _comma_count)).alias("comma_counts"),
-    )
-    in_order = Window.partitionBy("file_path").orderBy("chunk_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    header = F.first("first_line").over(whole_file)
-    header_lines = (header != "").cast("int")
-    fewest = F.least(_comma_count(header), F.min(F.array_min("comma_counts")).over(whole_file))
-    most = F.greatest(_comma_count(header), F.max(F.array_max("comma_counts")).over(whole_file))
-    about_file = summaries.select(
-        "file_path",
-        "chunk_no",
-        header.alias("header"),
-        (F.row_number().over(in_order) == 1).alias("is_first"),
-        F.coalesce(F.sum("n_filled").over(earlier) - header_lines, F.lit(0)).alias("lines_before"),
-        (F.sum("n_filled").over(whole_file) - header_lines).alias("n_lines"),
-        (fewest == most).alias("is_rectangular"),
-    )
-    return (
-        chunks.join(about_file, ["file_path", "chunk_no"])
-        .withColumn("lines", _data_lines(F.col("all_lines"), F.col("is_first")))
-        .drop("chunk_no", "all_lines")
-    )
-
-
 def _judge(chunks: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("site").isNull() | ~F.col("file_path").endswith(LOG_SUFFIX), "ignored")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.identity import session_uid
 from chargelake.functions.parsing import parse_instant, parse_number, parse_wall_time
-from chargelake.schemas import MEASURES, SILVER_READINGS
+from chargelake.schemas import BRONZE_READINGS, MEASURES, SILVER_READINGS
 
 
 def typed_readings(bronze: DataFrame) -> DataFrame:
@@ -38,6 +38,37 @@ def cast_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: parse_number(name) for name in MEASURES})
 
 
+def has_valid_times() -> Column:
+    """Whether a bronze row gives a typed reading."""
+    return parse_wall_time("session_start_ts").isNotNull() & parse_instant("reading_ts_raw").isNotNull()
+
+
+def typed_or_wrapped(bronze: DataFrame) -> DataFrame:
+    """The rows of :func:`typed_readings`, and among them the rows that it leaves out, for one write to store both.
+
+    An invalid row has a null ``session_dt``, which no reading has, and is wrapped as JSON in its ``session_uid``.
+    """
+    timed = bronze
+    for name, time in (("start", parse_wall_time("session_start_ts")), ("reading_ts", parse_instant("reading_ts_raw"))):
+        timed = timed.withColumn(name, F.explode(F.array(time)))
+    is_valid = F.col("start").isNotNull() & F.col("reading_ts").isNotNull()
+    wrapped = F.to_json(F.array(*(F.col(name).cast("string") for name in BRONZE_READINGS.names)))
+    columns = {
+        "session_uid": F.when(is_valid, session_uid("site", "session_id", "session_start_ts")).otherwise(wrapped),
+        "station_id": F.col("session_id"),
+        "session_start_ts": F.when(is_valid, F.col("start")),
+        "reading_ts": F.when(is_valid, F.col("reading_ts")),
+        "session_dt": F.when(is_valid, F.col("session_dt")),
+    }
+    return cast_measures(timed.withColumns(columns)).select(*SILVER_READINGS.names)
+
+
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """The bronze rows that :func:`typed_or_wrapped` has wrapped."""
+    texts = rows.select(F.from_json("session_uid", "array<string>").alias("texts"))
+    return texts.select(*(F.col("texts")[n].cast(c.dataType).alias(c.name) for n, c in enumerate(BRONZE_READINGS)))
+
+
 def rejected_readings(bronze: DataFrame) -> DataFrame:
     """The bronze rows that :func:`typed_readings` leaves out, each with the first ``problem`` that applies."""
     time, bad_start = F.col("reading_ts_raw"), parse_wall_time("session_start_ts").isNull()

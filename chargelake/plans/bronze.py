@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chargelake.errors import DataQualityError
+from chargelake.errors import DataQualityError, MissingInputError
 from chargelake.operators import landing, quality
-from chargelake.operators.stacking import stack
+from chargelake.operators.readings import has_valid_times
 from chargelake.schemas import BRONZE_READINGS
-from chargelake.sources import parquet, session_logs
+from chargelake.sources import filesystem, parquet, session_logs
+from chargelake.sources.filing import Filing
 from chargelake.sources.scratch import materialize
+from chargelake.sources.swap import PartitionSwap
+from chargelake.sources.upsert import in_partitions
 
 PARTITION = ["site", "session_dt"]
+SESSION = ["site", "session_id", "session_start_ts"]
 
 # Refused files are noted by this number, not by name, so the note stays small however many there are.
 _FILE_BUCKET = "pmod(hash(file_path), 65536)"
@@ -33,25 +38,71 @@ class Landing:
     refused: DataFrame
 
 
+@dataclass(frozen=True)
+class Merge:
+    """What became of a delivery: the rows now in bronze, those that were set aside, and the refused files."""
+
+    accepted: DataFrame
+    set_aside: DataFrame
+    refused: DataFrame
+
+
 def is_partitioned(spark: SparkSession, bronze_dir: str) -> bool:
     """Whether ``bronze_dir`` is a store that this module wrote, rather than a flat table of bronze rows."""
     return bool(parquet.stored_partitions(spark, bronze_dir, "site"))
 
 
-def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def open_store(spark: SparkSession, bronze_dir: str) -> PartitionSwap:
+    """Finish any merge or compaction that stopped half-way, and return the means to make another."""
+    swap = PartitionSwap(spark, bronze_dir, PARTITION)
+    swap.settle()
+    return swap
+
+
+def read_bronze(spark: SparkSession, bronze_dir: str, schema: StructType = BRONZE_READINGS) -> DataFrame:
     """All stored bronze rows."""
-    rows = parquet.read_table(spark, bronze_dir, BRONZE_READINGS)
-    # A folder name cannot tell an empty site from a null one, and a site is never null.
-    return rows.withColumn("site", F.coalesce("site", F.lit(""))) if is_partitioned(spark, bronze_dir) else rows
+    if PartitionSwap(spark, bronze_dir, PARTITION).pending():
+        raise MissingInputError(f"a write to {bronze_dir} stopped half-way; run its job again")
+    rows = parquet.read_table(spark, bronze_dir, schema)
+    return rows.withColumn("site", stored_site()) if is_partitioned(spark, bronze_dir) else rows
+
+
+def read_folders(spark: SparkSession, bronze_dir: str, folders: Collection[str]) -> DataFrame:
+    """The rows of some partition folders, with whichever columns their files have."""
+    paths = [filesystem.escape_glob(f"{bronze_dir}/{name}") for name in filesystem.existing(spark, bronze_dir, folders)]
+    if not paths:
+        return parquet.empty_table(spark, BRONZE_READINGS)
+    in_files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+    reader = spark.read.schema(StructType([*in_files, *(BRONZE_READINGS[name] for name in PARTITION)]))
+    return reader.option("basePath", bronze_dir).parquet(*paths).withColumn("site", stored_site())
+
+
+def stored_site() -> Column:
+    """The site in a folder name, which cannot tell an empty one from a null one. A site is never null."""
+    return F.coalesce("site", F.lit(""))
+
+
+def filing_of(spark: SparkSession, bronze_dir: str, index_dir: str) -> Filing:
+    """Which dates of bronze hold the sessions of each start day. The index of a store is kept in ``index_dir``."""
+    rows = read_bronze(spark, bronze_dir)
+    if not is_partitioned(spark, bronze_dir):
+        return Filing.scan(rows)
+    return Filing.of_table(rows, bronze_dir, f"{index_dir}/_bronze_filing.json")
+
+
+def read_chunks(listing: DataFrame) -> DataFrame:
+    """The judged chunks of the listed logs."""
+    return landing.chunk_pieces(session_logs.read_logs(listing))
 
 
 def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bronze rows that a tree of meter logs would land, without storing them."""
-    return landing.bronze_rows(landing.chunk_pieces(session_logs.read_logs(spark, source_dir)))
+    return landing.bronze_rows(read_chunks(session_logs.list_logs(spark, source_dir)))
 
 
 def write_bronze(rows: DataFrame, bronze_dir: str) -> None:
     """Store bronze rows. Each site-date among them is replaced whole; all others stay as they are."""
+    open_store(rows.sparkSession, bronze_dir)
     gathered = parquet.gather_and_slice(rows, PARTITION, salt=F.xxhash64(*BRONZE_READINGS.names))
     parquet.overwrite_partitions(gathered, bronze_dir, PARTITION)
 
@@ -63,30 +114,47 @@ def land_logs(
     sites: str | Sequence[str] | None = None,
     *,
     strict: bool = False,
+    allow_drift: bool = False,
     max_rows: int | None = None,
 ) -> Landing:
     """Land every ``*.csv.gz`` at any depth under the folder of one or several ``sites``, or of all.
 
     A file with a bad name, header or line lands nothing and is listed with its reason; with ``strict``
-    it fails the run before any row is written. ``max_rows`` makes the run a smoke test: it lands at most
-    that many rows per site, in ``<bronze_dir>_sample``, where they cannot displace a full partition.
+    it fails the run before any row is written. ``allow_drift`` also lands the files with added, reordered or missing
+    columns. ``max_rows`` makes the run a smoke test: it lands at most that many rows per site, in
+    ``<bronze_dir>_sample``, where they cannot displace a full partition.
     """
     sites = [sites] if isinstance(sites, str) else sites
-    pieces = session_logs.read_logs(spark, source_dir, sites)
+    listing = session_logs.list_logs(spark, source_dir, sites)
     sites = session_logs.list_sites(spark, source_dir) if sites is None else list(dict.fromkeys(sites))
     if strict:
-        _require_all_accepted(_refused(pieces))
+        _require_all_accepted(landing.refused_files(read_chunks(listing), allow_drift))
 
     if max_rows is None:
         path = bronze_dir
-        refused = _land(pieces, path)
+        refused = _land(listing, path, allow_drift)
     else:
-        path = f"{bronze_dir.rstrip('/')}_sample"
-        parquet.replace_table(_sample(pieces, sites, max_rows), path, PARTITION)
-        refused = _refused(pieces)
+        path, chunks = f"{bronze_dir.rstrip('/')}_sample", read_chunks(listing)
+        parquet.replace_table(sample_rows(chunks, max_rows, allow_drift), path, PARTITION)
+        refused = landing.refused_files(chunks, allow_drift)
     return Landing(path, stored_rows(spark, path, sites), refused)
 
 
+def sample_rows(chunks: DataFrame, max_rows: int, allow_drift: bool = False) -> DataFrame:
+    """At most ``max_rows`` bronze rows of each site, in one scan however many sites there are.
+
+    No site needs more chunks than rows, nor more lines of a chunk, and tasks drop the rest before the shuffle.
+    """
+    if max_rows < 0:
+        raise ValueError("max_rows cannot be negative")
+    in_order = Window.partitionBy("site").orderBy("file_path", "lines_before")
+    usable = chunks.where(landing.can_land(allow_drift) & (F.size("lines") > 0) & (F.col("lines_before") < max_rows))
+    ranked = usable.withColumn("lines", F.slice("lines", 1, max_rows)).withColumn("rank", F.row_number().over(in_order))
+    room = max_rows - F.sum(F.size("lines")).over(in_order) + F.size("lines")
+    fitting = ranked.where(F.col("rank") <= max_rows).withColumn("room", room).where("room > 0")
+    return landing.bronze_rows(fitting.withColumn("lines", F.slice("lines", 1, F.col("room").cast("int"))), allow_drift)
+
+
 def stored_rows(spark: SparkSession, bronze_dir: str, sites: Sequence[str]) -> dict[str, int]:
     """How many rows each of ``sites`` has on disk, including those of earlier runs."""
     folders = [name for name in parquet.stored_partitions(spark, bronze_dir, "site") if unquote(name) in sites]
@@ -107,7 +175,7 @@ def reload_partitions(spark: SparkSession, source_dir: str, bronze_dir: str) ->
         return read_bronze(spark, bronze_dir).groupBy(*PARTITION).agg(F.count(F.lit(1)).alias(f"rows_{when}"), stamp)
 
     before = materialize(partitions("before"), "partitions")
-    _land(session_logs.read_logs(spark, source_dir), bronze_dir)
+    _land(session_logs.list_logs(spark, source_dir), bronze_dir, allow_drift=False)
     is_untouched = F.col("stamp_before") == F.col("stamp_after")
     outcome = F.when(F.col("rows_before").isNull(), "added").when(is_untouched, "kept").otherwise("replaced")
     return (
@@ -117,40 +185,71 @@ def reload_partitions(spark: SparkSession, source_dir: str, bronze_dir: str) ->
     )
 
 
+def merge_logs(spark: SparkSession, source_dir: str, bronze_dir: str, *, allow_drift: bool = False) -> Merge:
+    """Take new, late and re-sent logs into an existing store, session by session.
+
+    A delivered session replaces all its stored rows, on whichever dates they lie. But if only the stored rows hold a
+    reading with valid times, they stay, and the delivered ones are recorded under ``_set_aside``. Other sessions stay,
+    and so do the files of untouched partitions. Merging the same delivery again changes no row.
+    """
+    swap = open_store(spark, bronze_dir)
+    filing = filing_of(spark, bronze_dir, bronze_dir)
+    chunks = materialize(read_chunks(session_logs.list_logs(spark, source_dir)), "delivered-logs")
+    delivery = landing.bronze_rows(chunks, allow_drift)
+    delivered = materialize(_sessions_by_date(delivery), "delivered-sessions")
+
+    nearby = in_partitions("session_dt", filing.dates_with(Filing.scan(delivered).days_in()))
+    held = _sessions_by_date(read_bronze(spark, bronze_dir).where(nearby).join(delivered, SESSION, "left_semi"))
+    held = materialize(held, "held-sessions")
+    defended = held.where("is_valid").join(delivered.where("is_valid"), SESSION, "left_anti")
+    replacing, accepted = (rows.join(defended, SESSION, "left_anti") for rows in (delivered, delivery))
+
+    touched = replacing.unionByName(held.join(defended, SESSION, "left_anti"))
+    if folders := parquet.partition_folders(touched, PARTITION):
+        others = read_folders(spark, bronze_dir, folders).join(replacing, SESSION, "left_anti")
+        merged = accepted.unionByName(others, allowMissingColumns=True)
+        swap.commit(swap.stage(parquet.gather_partitions(merged, PARTITION)), cleared=folders)
+    set_aside = _record(delivery.join(defended, SESSION, "left_semi"), f"{bronze_dir}/_set_aside")
+    return Merge(accepted, set_aside, _record(landing.refused_files(chunks, allow_drift), f"{bronze_dir}/_refused"))
+
+
 def recover_drifted_logs(spark: SparkSession, source_dir: str, recovered_dir: str) -> DataFrame:
     """Store the rows of the files that were refused for a changed header, matched to columns by name."""
-    chunks = landing.chunk_pieces(session_logs.read_logs(spark, source_dir))
+    chunks = read_chunks(session_logs.list_logs(spark, source_dir))
     return parquet.replace_table(landing.recover_drifted(chunks), recovered_dir)
 
 
-def _land(pieces: DataFrame, bronze_dir: str) -> DataFrame:
+def drift_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Per site and date, the rows that came from logs with a changed header, and their values in unknown columns."""
+    schema = StructType([*BRONZE_READINGS, *StructType.fromDDL("extra_fields map<string, string>")])
+    n_values = F.array_size(F.array_remove(F.map_values("extra_fields"), ""))
+    counts = F.count("extra_fields").alias("recovered_rows"), F.zeroifnull(F.sum(n_values)).alias("extra_values")
+    return read_bronze(spark, bronze_dir, schema).groupBy(*PARTITION).agg(*counts)
+
+
+def _land(listing: DataFrame, bronze_dir: str, allow_drift: bool) -> DataFrame:
     """Write the accepted rows, and return the refused files, which are recorded under ``_refused``.
 
-    Logs cross the shuffle as text, which is much smaller than the rows made from it. The write notes where it
-    met refused files, so listing them opens those few again and not the whole delivery.
+    The write notes where it met refused files, so listing them opens those few again and not the whole delivery.
     """
+    open_store(listing.sparkSession, bronze_dir)
     refusals = Observation()
-    buckets = F.collect_set(F.when(F.col("file_status") != "ok", F.expr(_FILE_BUCKET))).alias("buckets")
-    chunks = parquet.gather_partitions(landing.chunk_pieces(pieces), PARTITION).observe(refusals, buckets)
-    parquet.overwrite_partitions(landing.bronze_rows(chunks), bronze_dir, PARTITION)
+    buckets = F.collect_set(F.when(~landing.can_land(allow_drift), F.expr(_FILE_BUCKET))).alias("buckets")
+    chunks = read_chunks(listing).observe(refusals, buckets)
+    parquet.overwrite_partitions(landing.bronze_rows(chunks, allow_drift), bronze_dir, PARTITION)
 
     noted = ", ".join(map(str, refusals.get["buckets"]))
-    suspects = pieces.where(f"{_FILE_BUCKET} IN ({noted})" if noted else "false")
-    record = f"{bronze_dir}/_refused/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return parquet.replace_table(_refused(suspects).hint("rebalance"), record)
+    suspects = listing.where(f"{_FILE_BUCKET} IN ({noted})" if noted else "false")
+    return _record(landing.refused_files(read_chunks(suspects), allow_drift), f"{bronze_dir}/_refused")
 
 
-def _refused(pieces: DataFrame) -> DataFrame:
-    return landing.refused_files(landing.chunk_pieces(pieces))
+def _record(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return parquet.replace_table(rows.hint("rebalance"), path)
 
 
-def _sample(pieces: DataFrame, sites: Sequence[str], max_rows: int) -> DataFrame:
-    if max_rows < 0:
-        raise ValueError("max_rows cannot be negative")
-    # With one limit per site, a task stops opening files as soon as it has enough rows.
-    by_site = (pieces.where(F.col("file_path").startswith(f"{site}/")) for site in sites)
-    samples = [landing.bronze_rows(landing.chunk_pieces(of_site)).limit(max_rows) for of_site in by_site]
-    return stack([parquet.empty_table(pieces.sparkSession, BRONZE_READINGS), *samples])
+def _sessions_by_date(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SESSION, "session_dt").agg(F.max(has_valid_times()).alias("is_valid"))
 
 
 def _require_all_accepted(refused: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,6 +12,8 @@ from chargelake.operators import marts, quality
 from chargelake.plans import silver
 from chargelake.session import run_together
 from chargelake.sources import filesystem, parquet
+from chargelake.sources.filing import date_stamps, recall
+from chargelake.sources.upsert import in_partitions
 from chargelake.sources.warehouse import CI, GOLD, RAW, Warehouse
 
 SESSION_MART = "mart_session_summary"
@@ -21,13 +24,18 @@ RAW_TABLES = (silver.READINGS, silver.SESSIONS)
 # The namespace that each build target writes to. A trial build never touches the published marts.
 TARGETS = {"dev": GOLD, "ci": CI}
 
+_DATE = "session_dt"
 
-def load_silver(warehouse: Warehouse, silver_dir: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
+
+def load_silver(
+    warehouse: Warehouse, silver_dir: str, tables: Sequence[str] = RAW_TABLES, *, only_changes: bool = False
+) -> dict[str, DataFrame]:
     """Replace the raw ``tables`` with the silver ones, and return them as loaded.
 
     Column types come from the files. Each table is replaced whole, so a retry adds nothing, and a rerun
     completes a load that stopped after one table. If a silver table is missing, nothing is loaded. The
-    marts need only the sessions, so a frequent run can leave out the far larger readings.
+    marts need only the sessions, so a frequent run can leave out the far larger readings. Or it can load
+    ``only_changes``: the dates of the readings whose files are not those of the last such load.
     """
     spark = warehouse.spark
     tables = list(dict.fromkeys(tables))
@@ -37,12 +45,27 @@ def load_silver(warehouse: Warehouse, silver_dir: str, tables: Sequence[str] = R
     def load(table: str) -> DataFrame:
         path, declared = f"{silver_dir}/{table}", silver.SCHEMAS[table]
         rows = spark.read.parquet(path) if filesystem.children(spark, path) else parquet.empty_table(spark, declared)
+        if only_changes and table == silver.READINGS:
+            return _load_changed_dates(warehouse, table, rows.select(*declared.names), path)
         return warehouse.replace(RAW, table, rows.select(*declared.names))
 
     warehouse.create_namespace(RAW)
     return dict(zip(tables, run_together(spark, *(partial(load, table) for table in tables))))
 
 
+def _load_changed_dates(warehouse: Warehouse, table: str, rows: DataFrame, source_path: str) -> DataFrame:
+    """The note of what is loaded lies inside the raw table, so a full load takes it away with the old files."""
+    spark, note = warehouse.spark, f"{warehouse.path(RAW, table)}/_loaded.json"
+    stamps, loaded = date_stamps(spark, source_path), recall(spark, note)
+    if loaded:
+        dates = {day for day, _ in stamps.items() ^ loaded.items()}
+        stored = warehouse.replace_partitions(RAW, table, rows.where(in_partitions(_DATE, dates)), _DATE, dates)
+    else:
+        stored = warehouse.replace(RAW, table, rows, partition_by=_DATE)
+    filesystem.write_text(spark, note, json.dumps(stamps))
+    return stored
+
+
 def build_marts(warehouse: Warehouse, target: str = "dev", source: str = RAW) -> dict[str, DataFrame]:
     """Rebuild both marts from the sessions in namespace ``source``, and return them as stored.
 

@@ -1,6 +1,6 @@
 """Tables that follow a change feed batch by batch: session facts, station history and grid prices.
 
-Each job rewrites only the partitions that a batch falls into, and a batch applied twice changes nothing.
+Each job writes only what a batch touches, and a batch applied twice changes nothing.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from chargelake import schemas
 from chargelake.functions.clock import date_literal, utc_month
 from chargelake.functions.identity import start_week_of
 from chargelake.operators import back_office, costs, stations
+from chargelake.operators.ordered import latest_rows
+from chargelake.sources.layered import LAYER, LayeredTable
 from chargelake.sources.parquet import empty_table
 from chargelake.sources.scratch import materialize
-from chargelake.sources.upsert import UpsertTable, cached, partitions_of
-
-# Part of the stored layout of the station history: changing it needs a rebuild of that table.
-STATION_BUCKETS = 16
+from chargelake.sources.upsert import UpsertTable
 
 
 def fact_rows(updates: DataFrame, *more: str) -> DataFrame:
@@ -77,17 +76,16 @@ def merge_all_updates(updates: DataFrame, path: str) -> DataFrame:
 
 
 def apply_station_changes(changes: DataFrame, path: str) -> DataFrame:
-    """Add registry changes to the stored station history, closing or splitting versions, and return it."""
-    bucket = F.pmod(F.xxhash64(*stations.STATION), F.lit(STATION_BUCKETS))
-
-    def history(starts: DataFrame) -> DataFrame:
-        return stations.station_history(starts).withColumn("bucket", bucket)
+    """Add registry changes to the stored station history, closing or splitting versions, and return it.
 
-    with cached(stations.version_starts(changes)) as starts:
-        table = UpsertTable(changes.sparkSession, path, history(starts).schema, "bucket")
-        buckets = partitions_of(starts.select(bucket.alias("bucket")), "bucket")
-        table.rewrite(buckets, lambda stored: history(stored.select(*starts.columns).unionByName(starts)))
-    return table.read().drop("bucket")
+    Only the versions of the changed stations are written. Each replaces the stored version with the same start.
+    """
+    starts = stations.version_starts(changes)
+    layout, key = stations.station_history(starts).schema, [*stations.STATION, "valid_from"]
+    table = LayeredTable(changes.sparkSession, path, layout, lambda rows: latest_rows(rows, key, [LAYER]))
+    known = table.read().join(starts.select(*stations.STATION).distinct(), stations.STATION, "left_semi")
+    table.add(stations.station_history(known.select(*starts.columns).unionByName(starts)))
+    return table.read()
 
 
 def apply_price_revisions(published: DataFrame, path: str) -> DataFrame:

@@ -58,19 +58,20 @@ def rebuild(
     first: str = STAGES[0],
     last: str = STAGES[-1],
     strict: bool = False,
+    allow_drift: bool = False,
     run_id: str | None = None,
 ) -> dict[str, RowCounts]:
     """Run the stages from ``first`` to ``last``, and return the row counts that each one stored.
 
     A stage reads only what the one before it stored and replaces its own output, so any of them can be
     repeated. A failure stops the later stages. Starting again under the same ``run_id`` skips the stages
-    that had finished.
+    that had finished. ``allow_drift`` lets logs with a changed header reach the reports.
     """
     if first not in STAGES or last not in STAGES[STAGES.index(first) :]:
         raise ValueError(f"cannot run from {first!r} to {last!r}; the stages are {', '.join(STAGES)}")
-    spark = lake.spark
+    spark, landing = lake.spark, {"strict": strict, "allow_drift": allow_drift}
     work = {
-        "bronze": lambda: bronze.land_logs(spark, source_dir, lake.bronze_dir, strict=strict).stored_rows,
+        "bronze": lambda: bronze.land_logs(spark, source_dir, lake.bronze_dir, **landing).stored_rows,
         "silver": lambda: silver.build_silver(spark, lake.bronze_dir, lake.silver_dir, strict=strict),
         "warehouse": lambda: row_counts(gold.load_silver(lake.warehouse, lake.silver_dir)),
         "gold": lambda: row_counts(gold.build_marts(lake.warehouse)),

@@ -19,14 +19,15 @@ from chargelake.functions.clock import date_literal
 from chargelake.functions.identity import session_uid
 from chargelake.operators import quality
 from chargelake.operators import sessions as session_ops
-from chargelake.operators.readings import rejected_readings, typed_readings
-from chargelake.plans.bronze import is_partitioned, read_bronze
+from chargelake.operators.readings import rejected_readings, typed_or_wrapped, typed_readings, unwrapped
+from chargelake.plans.bronze import filing_of, is_partitioned, open_store, read_bronze
 from chargelake.schemas import BRONZE_READINGS, SILVER_READINGS, SILVER_SESSIONS
 from chargelake.session import run_together
 from chargelake.sources import filesystem, parquet
+from chargelake.sources.filing import Filing
 from chargelake.sources.progress import Progress, RowCounts
 from chargelake.sources.scratch import materialize
-from chargelake.sources.upsert import UpsertTable, partitions_of
+from chargelake.sources.upsert import UpsertTable, in_partitions, partitions_of
 
 READINGS = "charging_meter_readings"
 SESSIONS = "charging_sessions"
@@ -61,33 +62,41 @@ def register_views(readings: DataFrame, sessions: DataFrame) -> None:
 def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, *, strict: bool = False) -> RowCounts:
     """Rebuild all of silver, expose it to SQL, and return the row count of each table.
 
-    With ``strict``, any invalid time fails the run before earlier output is touched.
+    Bronze is read once. With ``strict``, any invalid time fails the run before earlier output is touched.
     """
-    bronze = read_bronze(spark, bronze_dir)
+    open_store(spark, bronze_dir)
+    bronze, readings_path = read_bronze(spark, bronze_dir), f"{silver_dir}/{READINGS}"
     if strict:
         quality.timestamp_problems(bronze, gate=True)
-    invalid = parquet.empty_table(spark, SCHEMAS[REJECTED]) if strict else rejected_readings(bronze)
 
-    def replace(table: str, rows: DataFrame, **more_counts: Column) -> RowCounts:
-        written = Observation()
-        counts = more_counts | {table: F.count(F.lit(1))}
-        counted = _by_date(rows).observe(written, *(count.alias(name) for name, count in counts.items()))
-        parquet.overwrite_table(counted, f"{silver_dir}/{table}", [_DATE])
-        return written.get
+    # The invalid rows are written along, as one more partition, which leaves before the table counts as complete.
+    parquet.overwrite_table(typed_or_wrapped(_grouped_by_date(bronze, bronze_dir)), readings_path, [_DATE], mark=False)
+    with filesystem.working_folder(spark, silver_dir, "invalid-rows") as folder:
+        for name in filesystem.existing(spark, readings_path, [f"{_DATE}={parquet.NULL_PARTITION}"]):
+            filesystem.rename(spark, f"{readings_path}/{name}", f"{folder}/{name}")
+        filesystem.write_text(spark, f"{readings_path}/{parquet.COMPLETE_MARKER}")
 
-    def build_valid() -> RowCounts:
-        typed = typed_readings(_grouped_by_date(bronze, bronze_dir))
-        parquet.overwrite_table(typed, f"{silver_dir}/{READINGS}", [_DATE])
         readings = read_silver(spark, silver_dir, READINGS)
+        invalid = rejected_readings(unwrapped(parquet.read_table(spark, folder, SILVER_READINGS)))
         n_readings = {READINGS: F.zeroifnull(F.sum("n_readings"))}
-        counts = replace(SESSIONS, session_ops.sessions_of_readings(readings), **n_readings)
-        register_views(readings, read_silver(spark, silver_dir, SESSIONS))
-        return counts
-
-    valid, rejected = run_together(spark, build_valid, lambda: replace(REJECTED, invalid))
+        valid, rejected = run_together(
+            spark,
+            lambda: _store_table(session_ops.sessions_of_readings(readings), silver_dir, SESSIONS, **n_readings),
+            lambda: _store_table(invalid, silver_dir, REJECTED),
+        )
+    register_views(readings, read_silver(spark, silver_dir, SESSIONS))
     return valid | rejected
 
 
+def _store_table(rows: DataFrame, silver_dir: str, table: str, **more_counts: Column) -> RowCounts:
+    """Replace one silver table, and return its row count with ``more_counts``, all taken during the write."""
+    written = Observation()
+    counts = more_counts | {table: F.count(F.lit(1))}
+    counted = _by_date(rows).observe(written, *(count.alias(name) for name, count in counts.items()))
+    parquet.overwrite_table(counted, f"{silver_dir}/{table}", [_DATE])
+    return written.get
+
+
 def backfill_silver(
     spark: SparkSession, bronze_dir: str, silver_dir: str, first: date, last: date, *, run_id: str | None = None
 ) -> dict[tuple[date, date], RowCounts]:
@@ -99,26 +108,28 @@ def backfill_silver(
     """
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
-    bronze = read_bronze(spark, bronze_dir)
-    days = set(partitions_of(bronze.where(F.col(_DATE).between(date_literal(first), date_literal(last))), _DATE))
+    open_store(spark, bronze_dir)
+    bronze, filing = read_bronze(spark, bronze_dir), filing_of(spark, bronze_dir, silver_dir)
+    days = set(filing.start_days)
     for table in SCHEMAS:
         _table(spark, silver_dir, table).settle()
         if not filesystem.exists(spark, f"{silver_dir}/{table}"):
             filesystem.write_text(spark, f"{silver_dir}/{table}/{parquet.COMPLETE_MARKER}")
-        stored = parquet.stored_partitions(spark, f"{silver_dir}/{table}", _DATE)
-        days.update(day for day in stored if first.isoformat() <= day <= last.isoformat())
+        days.update(parquet.stored_partitions(spark, f"{silver_dir}/{table}", _DATE))
+    days = {day for day in days if first.isoformat() <= day <= last.isoformat()}
 
     progress = Progress(spark, silver_dir, run_id)
     counts = {}
     for _, group in groupby(sorted(days), key=lambda day: day[: len("yyyy-MM")]):
         dates = list(group)
-        rebuild = partial(_rebuild_dates, bronze, bronze_dir, silver_dir, dates)
+        rebuild = partial(_rebuild_dates, bronze, filing, bronze_dir, silver_dir, dates)
         span = date.fromisoformat(dates[0]), date.fromisoformat(dates[-1])
         counts[span] = progress.once(f"{dates[0]}_{dates[-1]}", rebuild)
+    _register_stored_views(spark, silver_dir)
     return counts
 
 
-def _rebuild_dates(bronze: DataFrame, bronze_dir: str, silver_dir: str, dates: Collection[str]) -> RowCounts:
+def _rebuild_dates(bronze: DataFrame, filing: Filing, bronze_dir: str, silver_dir: str, dates: list[str]) -> RowCounts:
     spark = bronze.sparkSession
     in_range = F.col(_DATE).between(date_literal(min(dates)), date_literal(max(dates)))
 
@@ -126,18 +137,10 @@ def _rebuild_dates(bronze: DataFrame, bronze_dir: str, silver_dir: str, dates: C
         return parquet.set_partitions(rows, f"{silver_dir}/{table}", _DATE, dates)
 
     def build_valid() -> RowCounts:
-        starts = Observation()
-        start_day = F.to_date("session_start_ts")
-        readings = typed_readings(_grouped_by_date(bronze.where(in_range), bronze_dir)).observe(
-            starts, F.min(start_day).cast("string").alias("first"), F.max(start_day).cast("string").alias("last")
-        )
-        n_readings = replace(READINGS, readings)
-
-        # Nothing guarantees that all rows of a session were filed under one date. They do share their
-        # start text, and a range filter on it lets Parquet skip the row groups of all other sessions.
-        first_day, last_day = (F.lit(starts.get[end]).cast("string") for end in ("first", "last"))
-        same_starts = F.col("session_start_ts").between(first_day, F.concat(last_day, F.lit("T99")))
-        strays = session_ops.tally_bronze(bronze.where(~in_range & same_starts))
+        n_readings = replace(READINGS, typed_readings(_grouped_by_date(bronze.where(in_range), bronze_dir)))
+        # A session may also have rows under a date outside the range, but only where its start day occurs.
+        elsewhere = filing.dates_with(filing.days_in(dates)).difference(dates)
+        strays = session_ops.tally_bronze(bronze.where(in_partitions(_DATE, elsewhere)))
         tallies = session_ops.tally_readings(_table(spark, silver_dir, READINGS).read(dates)).unionByName(strays)
         sessions = session_ops.close_tallies(session_ops.combine_tallies(tallies)).where(in_range)
         return {READINGS: n_readings, SESSIONS: replace(SESSIONS, _by_date(sessions))}
@@ -152,49 +155,55 @@ def refresh_silver(delivery: DataFrame, silver_dir: str) -> DataFrame:
 
     A session with a valid reading in the delivery is replaced whole by what was delivered. Returns the
     ``outcome`` of each such session, ``inserted`` or ``replaced``. Rows with an invalid time are set aside, as in
-    a full build. After a failure, apply the delivery again.
+    a full build. After a failure, apply the delivery again. Only a delivery that is in bronze as well outlasts the
+    next full build; :func:`chargelake.plans.delivery.take_delivery` sees to both.
     """
     spark = delivery.sparkSession
     readings_table, sessions_table = _table(spark, silver_dir, READINGS), _table(spark, silver_dir, SESSIONS)
-    delivery = materialize(delivery, "delivered-rows")
+    delivery = materialize(delivery.select(*BRONZE_READINGS.names), "delivered-rows")
     sessions = materialize(session_ops.sessions_of_bronze(delivery), "delivered-sessions")
     keys = sessions.select("session_uid")
-    superseded = sessions_table.read().join(keys, "session_uid", "left_semi").select("session_uid", _DATE, "n_readings")
-    superseded = materialize(superseded, "superseded-sessions")
+    superseded = materialize(sessions_table.read().join(keys, "session_uid", "left_semi"), "superseded-sessions")
 
     def swap_in(table: UpsertTable, rows: DataFrame, old_dates: Collection[str]) -> None:
         dates = {*old_dates, *partitions_of(rows, _DATE)}
         table.rewrite(dates, lambda stored: stored.join(keys, "session_uid", "left_anti").unionByName(rows))
 
-    reading_dates = _dates_holding(superseded, readings_table)
     run_together(
         spark,
-        lambda: swap_in(readings_table, typed_readings(delivery), reading_dates),
-        lambda: _set_aside(delivery, _table(spark, silver_dir, REJECTED), reading_dates),
+        lambda: swap_in(readings_table, typed_readings(delivery), _dates_holding(sessions, readings_table)),
+        lambda: _set_aside(delivery, _table(spark, silver_dir, REJECTED)),
     )
-    # The sessions go last: until they are replaced, they tell a retry where the old readings are.
     swap_in(sessions_table, sessions, partitions_of(superseded, _DATE))
+    _register_stored_views(spark, silver_dir)
     outcome = F.when(F.col("n_readings").isNull(), "inserted").otherwise("replaced")
     return keys.join(superseded, "session_uid", "left").select("session_uid", outcome.alias("outcome"))
 
 
-def _set_aside(delivery: DataFrame, rejected_table: UpsertTable, old_dates: Collection[str]) -> None:
-    """Store a delivery's invalid rows in place of those that its sessions had on the same or ``old_dates``."""
+def _set_aside(delivery: DataFrame, rejected_table: UpsertTable) -> None:
+    """Store a delivery's invalid rows in place of those that its sessions had."""
     key = session_uid("site", "session_id", "session_start_ts")
-    delivered = delivery.select(key.alias("delivered_uid")).distinct()
+    delivered, is_delivered = delivery.select(key.alias("delivered_uid")).distinct(), key == F.col("delivered_uid")
     rejected = rejected_readings(delivery)
+    earlier = rejected_table.read().join(delivered, is_delivered, "left_semi")
     rejected_table.rewrite(
-        {*old_dates, *partitions_of(rejected, _DATE)},
-        lambda stored: stored.join(delivered, key == F.col("delivered_uid"), "left_anti").unionByName(rejected),
+        partitions_of(rejected.unionByName(earlier), _DATE),
+        lambda stored: stored.join(delivered, is_delivered, "left_anti").unionByName(rejected),
     )
 
 
-def _dates_holding(sessions: DataFrame, readings_table: UpsertTable) -> list[str]:
-    """The dates with readings of stored ``sessions``: their own dates, unless the counts say otherwise."""
-    expected = dict(sessions.groupBy(F.col(_DATE).cast("string")).agg(F.sum("n_readings")).collect())
-    if readings_table.read(expected).join(sessions, "session_uid", "left_semi").count() == sum(expected.values()):
-        return list(expected)
-    return partitions_of(readings_table.read().join(sessions, "session_uid", "left_semi"), _DATE)
+def _dates_holding(sessions: DataFrame, table: UpsertTable) -> list[str]:
+    """The dates with stored readings of ``sessions``. Only dates on which their start days occur are searched."""
+    table.settle()
+    if not filesystem.exists(table.spark, table.path):
+        return []
+    filing = Filing.of_table(table.read(), table.path, f"{table.path}/_filing.json")
+    nearby = table.read(filing.dates_with(Filing.scan(sessions).days_in()))
+    return partitions_of(nearby.join(sessions, "session_uid", "left_semi"), _DATE)
+
+
+def _register_stored_views(spark: SparkSession, silver_dir: str) -> None:
+    register_views(*(_table(spark, silver_dir, table).read() for table in (READINGS, SESSIONS)))
 
 
 def _table(spark: SparkSession, silver_dir: str, table: str) -> UpsertTable:

@@ -12,6 +12,7 @@ from chargelake.operators.stacking import stack
 from chargelake.plans import gold, publishing, silver, star
 from chargelake.plans.rebuild import Lake
 from chargelake.queries import inputs
+from chargelake.sources import parquet
 from chargelake.sources.scratch import materialize
 from chargelake.sources.warehouse import CI, GOLD, RAW
 
@@ -127,7 +128,8 @@ def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
 
 def _lake_with_sessions(spark: SparkSession, data_dir: str) -> Lake:
     lake = inputs.scratch_lake(spark)
-    lake.warehouse.replace(RAW, silver.SESSIONS, inputs.sessions(spark, data_dir))
+    parquet.overwrite_table(inputs.sessions(spark, data_dir), f"{lake.silver_dir}/{silver.SESSIONS}")
+    gold.load_silver(lake.warehouse, lake.silver_dir, [silver.SESSIONS])
     return lake
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.operators import audits, profiles, quality
+from chargelake.operators import audits, profiles, quality, transactions
 from chargelake.operators.readings import rejected_readings
 from chargelake.plans import gold, silver
 from chargelake.queries import inputs
@@ -128,6 +128,14 @@ def energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_energy(inputs.sessions(spark, data_dir), inputs.billed_sessions(spark, data_dir))
 
 
+def transaction_log_matching(
+    spark: SparkSession, data_dir: str, max_gap_s: float = transactions.MAX_START_GAP_S
+) -> DataFrame:
+    """Every charge once: live transactions matched to logged sessions by their starts, and those left over."""
+    ends = transactions.earliest_ends(transactions.transaction_ends(read_feed(spark, data_dir, "charger_messages")))
+    return transactions.match_sessions(transactions.paired(ends), inputs.sessions(spark, data_dir), max_gap_s)
+
+
 def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that flood bronze with readings."""
     return profiles.heavy_stations(inputs.bronze(spark, data_dir))
@@ -140,7 +148,7 @@ def _keyed_tables(sessions: DataFrame, data_dir: str) -> dict[str, DataFrame]:
 
 def _relationships(sessions: DataFrame, data_dir: str) -> dict[str, quality.Relationship]:
     feed = partial(read_feed, sessions.sparkSession, data_dir)
-    bronze = feed("meter_readings").withColumnRenamed("session_id", "station_id")
+    bronze = inputs.bronze(sessions.sparkSession, data_dir).withColumnRenamed("session_id", "station_id")
     return {
         "reading_site": (bronze, feed("charging_sites"), ["site"]),
         "reading_station": (bronze, feed("station_changes"), ["site", "station_id"]),

@@ -1,6 +1,8 @@
 """The queries stated a second time, as plain DuckDB SQL, for the tests to compare the Spark results with.
 
-The statements in ``sql/`` favour being obviously right over being fast. They expect each feed as a view
+This folder is left out of the installed package.
+
+The statements favour being obviously right over being fast. They expect each feed as a view
 under its name and return instants as zoneless UTC timestamps. One that builds on others lists them in a
 ``-- uses:`` line, or writes ``${name}`` to embed one whole, so that it can be run on other input.
 """
@@ -12,11 +14,11 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The complete SQL of ``sql/<name>.sql``, with everything it uses as common table expressions."""
+    """The complete SQL of ``<name>.sql``, with everything it uses as common table expressions."""
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = (files(__package__) / "sql" / f"{part}.sql").read_text(encoding="utf-8")
+        text = (files(__package__) / f"{part}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 add(used)

@@ -21,12 +21,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Meter logs are a few kilobytes each; the default cost would put only 32 of them in a task.
+    # A site-date is often a small file; the default cost would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A task that holds only a few partitions can then write them without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # By default, a listing starts one task for each folder of a table, or each file of a streaming batch.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A partitioned write spends its time on creating files, so even a little data is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A listing job has one task for each folder, which costs more than listing a year of dates directly.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
 }
 
 # These cannot be changed once Spark has started.

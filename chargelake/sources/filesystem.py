@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from chargelake.errors import MissingInputError
@@ -41,6 +41,26 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of all folders directly inside ``folder``, from one listing."""
+    system, location = _resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Sorted paths, relative to ``folder``, that match a ``pattern`` of one or more levels."""
+    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of the relative paths ``names`` that exist inside ``folder``."""
+    (system, _), path = _resolve(spark, folder), _path_class(spark)
+    return [name for name in names if system.exists(path(f"{folder}/{name}"))]
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI with its scheme, as Spark reports the files that it reads."""
     system, location = _resolve(spark, path)
@@ -81,6 +101,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_all(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename paths inside ``folder``, in order. A move whose target exists was made by an earlier attempt."""
+    (system, _), path = _resolve(spark, folder), _path_class(spark)
+    parents = set()
+    for source, target in moves:
+        new, parent = path(f"{folder}/{target}"), target.rpartition("/")[0]
+        if parent not in parents:
+            parents.add(parent)
+            system.mkdirs(new.getParent())
+        if not system.exists(new) and not system.rename(path(f"{folder}/{source}"), new):
+            raise OSError(f"could not rename {source} to {target} in {folder}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that lasts until the application ends."""
     system, location = _resolve(spark, path)
@@ -103,6 +136,10 @@ def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
         system.cancelDeleteOnExit(location)
 
 
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

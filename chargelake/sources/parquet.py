@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +13,11 @@ from chargelake.sources import filesystem
 
 COMPLETE_MARKER = "_SUCCESS"
 
-# One task can write this much even if it unpacks tenfold, so below it no partition needs to be split.
-SMALL_WRITE_BYTES = 16 * 1024 * 1024
+# The folder name of a null or empty partition value, and the characters that a folder name has escaped.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-# A partition with more than this share of a large write is cut into this many slices.
+# A partition with more than this share of a write is cut into this many slices.
 _HOT_SHARE = 0.05
 _HOT_SLICES = 64
 
@@ -37,19 +39,17 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table with ``rows`` as they are distributed."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, mark: bool = True) -> None:
+    """Replace a whole table with ``rows`` as they are distributed, and ``mark`` it as complete."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": mark}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, so that a write makes few files of a good size.
 
-    Large input is rebalanced, which splits a hot partition over many tasks. Small input is spread over
-    all cores instead: its time goes into creating files, and rebalancing would leave that to one task.
+    Rebalancing splits a large partition over many tasks, and gives one task many small ones.
     """
-    if _is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 
@@ -59,8 +59,6 @@ def gather_and_slice(rows: DataFrame, partition_by: Sequence[str], salt: Column)
     Rebalancing goes by compressed size, so it sees a flood of similar rows late. Counting sees it at once, and
     is cheap when ``rows`` come straight from a table. A row must get the same ``salt`` if its task runs again.
     """
-    if _is_small(rows):
-        return gather_partitions(rows, partition_by)
     partition = F.xxhash64(*partition_by)
     is_hot = F.col("count") > _HOT_SHARE * rows.agg(F.count(F.lit(1))).scalar()
     hot = [key for key, _ in rows.groupBy(partition).count().where(is_hot).collect()]
@@ -105,6 +103,21 @@ def read_partitions(
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Judged by the size estimate that ``explain("cost")`` prints, which PySpark has no method to return."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_WRITE_BYTES
+def partition_folders(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    """The folders, relative to their table, that ``rows`` fall into."""
+
+    def folder(column: str, value: str | None) -> str:
+        return f"{column}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or NULL_PARTITION)
+
+    partitions = rows.select(*(F.col(column).cast("string") for column in partition_by)).distinct().collect()
+    return sorted("/".join(map(folder, partition_by, values)) for values in partitions)
+
+
+def data_files(spark: SparkSession, path: str, *partition_columns: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of each file of a table. No file is opened.
+
+    ``partition_columns`` declares those whose types are not to be guessed, as in ``"site string"``.
+    """
+    filesystem.require(spark, path, "table")
+    columns = ", ".join(["path string, modificationTime timestamp, length long, content binary", *partition_columns])
+    return spark.read.load(path, "binaryFile", columns).drop("content")

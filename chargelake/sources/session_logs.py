@@ -1,77 +1,101 @@
-"""Reading a tree of meter logs, ``<root>/<site>/<any folders>/<session>.csv.gz``, in batch or as a stream.
+"""Listing and reading a tree of meter logs, ``<root>/<site>/<any folders>/<session>.csv.gz``.
 
-The logs are read as text, not with the CSV reader: a file is accepted or refused as a whole, quotes are
-ordinary characters, and one odd header must neither fail the job nor shift the columns of other files.
+Spark's file sources pass over every name that begins with ``_`` or ``.``, and its text reader alters byte-order
+marks and line ends. A station may have such a name, and bronze is untouched text. So the executors list the tree
+and unpack the logs through Arrow's file systems, and neither names nor text pass through the application.
 
-Both readers return *pieces*: rows of ``file_path`` (relative to the root), ``is_whole`` and ``text``.
-An ordinary log is one piece, so it can be judged without a shuffle. A log above a size limit comes as
-one piece per line, in order, and is never held in memory at once.
+Only the listing is shuffled. Each task then holds whole site-dates, and can write what it reads as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from urllib.parse import urlsplit
+import re
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
-from chargelake.functions.identity import LOG_SUFFIX
-from chargelake.sources import filesystem
-from chargelake.sources.feeds import file_stream
+from chargelake.functions.identity import LOG_SUFFIX, log_identity
+from chargelake.operators.stacking import stack
+from chargelake.sources import filesystem, tree_tasks
+from chargelake.sources.feeds import FILES_PER_BATCH, file_stream
+from chargelake.sources.scratch import Store, materialize, workspace
 
-# Compressed size up to which a log is read in one piece; that is about 50,000 readings.
-WHOLE_FILE_BYTES = 512 * 1024
+LISTING = StructType().add("root", StringType()).add("file_path", StringType()).add("n_bytes", LongType())
 
-_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LOG_SUFFIX}"}
+# The compressed bytes of one site and date that one task takes, and what opening a file counts as.
+SLICE_BYTES = 16 * 1024 * 1024
+_OPEN_COST_BYTES = 16 * 1024
 
 
 def list_sites(spark: SparkSession, root: str) -> list[str]:
     """The site folders of a tree."""
     filesystem.require(spark, root, "source folder")
-    return [name for name in filesystem.children(spark, root) if filesystem.is_folder(spark, f"{root}/{name}")]
+    return filesystem.subfolders(spark, root)
 
 
-def read_logs(
-    spark: SparkSession, root: str, sites: Sequence[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+def list_logs(
+    spark: SparkSession, root: str, sites: Sequence[str] | None = None, store: Store | None = None
 ) -> DataFrame:
-    """The pieces of every log of ``sites``, or of the whole tree. A missing folder is an error."""
-    folders = [root] if sites is None else [f"{root}/{site}" for site in dict.fromkeys(sites)]
-    for folder in folders:
-        filesystem.require(spark, folder, "source folder")
-    patterns = [filesystem.escape_glob(folder) for folder in folders]
-
-    def scan(**options: str) -> DataFrame:
-        return spark.read.load(patterns, "text", "value string", **_ANY_DEPTH, **options)
-
-    return _pieces(scan, filesystem.uri(spark, root), whole_file_bytes)
-
-
-def stream_logs(
-    spark: SparkSession, root: str, max_files: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The pieces of each log that appears in a tree. All pieces of a file come in the same batch."""
-    filesystem.require(spark, root, "source folder")
+    """The :data:`LISTING` of every log of ``sites``, or of the whole tree. A missing folder is an error.
 
-    def scan(**options: str) -> DataFrame:
-        reader = file_stream(spark, max_files)
-        return reader.load(filesystem.escape_glob(root), "text", "value string", **_ANY_DEPTH, **options)
-
-    return _pieces(scan, filesystem.uri(spark, root), whole_file_bytes)
-
-
-def _pieces(scan: Callable[..., DataFrame], root_uri: str, whole_file_bytes: int) -> DataFrame:
-    # Spark applies filters on a file's size or path to the listing, so it opens only the files that pass.
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    columns = _relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"), F.col("value").alias("text")
-    files = scan(wholetext="true").where(is_small).select(*columns, F.lit(True).alias("is_whole"))
-    lines = scan(lineSep="\n").where(~is_small).select(*columns, F.lit(False).alias("is_whole"))
-    # Large logs are rare. Without their scan, the optimizer drops every later step that only they need.
-    return files if not lines.isStreaming and lines.isEmpty() else files.unionByName(lines)
-
-
-def _relative_path(uri: Column, root_uri: str) -> Column:
-    # Folders are counted rather than compared, since one location can be spelled as several URIs.
-    root_depth = urlsplit(root_uri).path.rstrip("/").count("/")
-    below_root = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{root_depth}}}", "")
-    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    Each folder is listed once. A task walks a bounded number of them, and the next pass spreads out the rest.
+    The listing is kept by ``store``, or else for as long as the application runs.
+    """
+    folders = [""] if sites is None else list(dict.fromkeys(sites))
+    for folder in folders:
+        filesystem.require(spark, f"{root}/{folder}", "source folder")
+    root_uri = re.sub(r"^s3[an]:", "s3:", filesystem.uri(spark, root))
+    walk = partial(tree_tasks.walk, root_uri, LOG_SUFFIX)
+    store = store or partial(materialize, label="listing")
+
+    found = []
+    unlisted = spark.range(0, 1, 1, 1).select(F.explode(F.lit(folders).cast("array<string>")).alias("file_path"))
+    is_folder = F.col("n_bytes").isNull()
+    while True:
+        left = Observation()
+        entries = unlisted.mapInArrow(walk, "file_path string, n_bytes long")
+        entries = store(entries.observe(left, F.count_if(is_folder).alias("n_folders")))
+        found.append(entries.where(~is_folder))
+        if not left.get["n_folders"]:
+            return stack(found).select(F.lit(root_uri).alias("root"), "*")
+        n_tasks = min(left.get["n_folders"], _n_tasks(spark))
+        unlisted = entries.where(is_folder).select("file_path").repartition(n_tasks)
+
+
+def read_logs(listing: DataFrame) -> DataFrame:
+    """Unpack the listed logs into *pieces* of bounded size, in the same way for a log of any size.
+
+    A piece has ``file_path``, the ``text`` of some data lines, the number of ``lines_before`` them, whether it
+    ``is_first``, and what holds for the whole log: its ``header``, ``n_lines``, and whether it ``is_rectangular``.
+    """
+    identity = log_identity("file_path")
+    grouped = listing.withColumn("site_date", F.xxhash64(identity["site"], identity["session_dt"]))
+    n_slices = F.ceil(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES) / SLICE_BYTES).alias("n_slices")
+    dealt = grouped.join(grouped.groupBy("site_date").agg(n_slices), "site_date").repartition(
+        _n_tasks(listing.sparkSession), "site_date", F.pmod(F.xxhash64("file_path"), "n_slices")
+    )
+    pieces = dealt.select("root", "file_path").mapInArrow(tree_tasks.unpack, tree_tasks.PIECE_COLUMNS)
+    return pieces.withColumns({name: F.col(name).cast("string") for name in ("header", "text")})
+
+
+def note_new_logs(spark: SparkSession, root: str, index_dir: str, max_files: int = FILES_PER_BATCH) -> None:
+    """Add the logs that it does not hold yet to the listing kept in ``index_dir``, ``max_files`` to a batch."""
+    with workspace(spark, "listing") as store:
+        listing = list_logs(spark, root, store=store)
+        if filesystem.exists(spark, index_dir):
+            listing = store(listing.join(spark.read.schema(LISTING).parquet(index_dir), "file_path", "left_anti"))
+            if listing.isEmpty():
+                return
+        listing.hint("rebalance").write.mode("append").option("maxRecordsPerFile", max_files).parquet(index_dir)
+
+
+def stream_listing(spark: SparkSession, index_dir: str) -> DataFrame:
+    """The logs that :func:`note_new_logs` finds, each once, as a stream."""
+    return file_stream(spark, max_files=1).schema(LISTING).parquet(index_dir)
+
+
+def _n_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,21 +1,10 @@
 """Upserts into a plain partitioned Parquet table that are safe to retry.
 
-Spark cannot overwrite files that it is reading, and a job that dies while it swaps partitions leaves
-some old and some new. So the new content of the affected partitions is first staged beside the table:
-
-1. The rows are written to ``_upsert/staged``. A failure here leaves the table as it was.
-2. A marker in ``_upsert/pending`` declares the staged rows complete.
-3. The staged rows overwrite their partitions. After a failure here, the next writer repeats this step.
-4. The marker moves to ``_upsert/applied``, which is how a replayed batch is recognised.
-
 A table has one writer at a time. Between writes it is ordinary Parquet that any engine can read.
 """
 
 from __future__ import annotations
 
-import json
-import logging
-import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargelake.sources import filesystem, parquet
+from chargelake.sources import parquet
+from chargelake.sources.swap import PartitionSwap
 
 Change = Callable[[DataFrame], DataFrame]
 
-_log = logging.getLogger(__name__)
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -62,16 +50,13 @@ class UpsertTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions. A write that stopped half-way is seen as completed."""
-        unsettled = set(self._unsettled())
-        if partitions is None:
-            partitions = unsettled.union(parquet.stored_partitions(self.spark, self.path, self.partition_column))
-        unsettled.intersection_update(partitions)
-        settled = parquet.read_partitions(
-            self.spark, self.path, self.schema, self.partition_column, set(partitions) - unsettled
-        )
-        if not unsettled:
-            return settled
-        return settled.unionByName(self._staged().where(in_partitions(self.partition_column, unsettled)))
+        plan = self._swap.pending()
+        if plan is None:
+            return self._read(self.path, partitions)
+        staged_path = self._swap.staged_path(plan.stage)
+        outdated = {folder.partition("=")[2] for folder in set(plan.outgoing) - set(plan.incoming)}
+        outdated.update(parquet.stored_partitions(self.spark, staged_path, self.partition_column))
+        return self._read(self.path, partitions, outdated).unionByName(self._read(staged_path, partitions))
 
     def merge(self, rows: DataFrame, combine: Change, batch_id: int | None = None) -> list[str]:
         """Merge ``rows`` into the partitions they fall into, and return those partitions.
@@ -95,30 +80,23 @@ class UpsertTable:
         A ``batch_id`` takes effect only once, which lets a change add to stored totals.
         """
         self.settle()
-        batch = uuid.uuid4().hex if batch_id is None else str(batch_id)
-        if not partitions or filesystem.exists(self.spark, self._journal("applied", batch)):
+        batch = None if batch_id is None else str(batch_id)
+        if not partitions or (batch and self._swap.is_applied(batch)):
             return
         rows = change(self.read(partitions)).select(*self.schema.names)
-        rows.write.mode("overwrite").parquet(self._journal("staged"))
-        filesystem.write_text(self.spark, self._journal("partitions.json"), json.dumps(sorted(partitions)))
-        filesystem.write_text(self.spark, self._journal("pending", batch))
-        self.settle()
+        stage = self._swap.stage(parquet.gather_partitions(rows, [self.partition_column]))
+        self._swap.commit(stage, [f"{self.partition_column}={value}" for value in partitions], batch)
 
     def settle(self) -> None:
         """Finish a write that stopped after its rows were staged."""
-        for batch in filesystem.children(self.spark, self._journal("pending")):
-            rows = parquet.gather_partitions(self._staged(), [self.partition_column])
-            n_rows = parquet.set_partitions(rows, self.path, self.partition_column, self._unsettled())
-            filesystem.rename(self.spark, self._journal("pending", batch), self._journal("applied", batch))
-            _log.info("batch %s rewrote %d rows of %s", batch, n_rows, self.path)
-
-    def _unsettled(self) -> list[str]:
-        if not filesystem.children(self.spark, self._journal("pending")):
-            return []
-        return json.loads(filesystem.read_text(self.spark, self._journal("partitions.json")))
-
-    def _staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._journal("staged"))
-
-    def _journal(self, *names: str) -> str:
-        return "/".join([self.path, "_upsert", *names])
+        self._swap.settle()
+
+    @property
+    def _swap(self) -> PartitionSwap:
+        return PartitionSwap(self.spark, self.path, [self.partition_column])
+
+    def _read(self, path: str, partitions: Collection[str] | None, without: Collection[str] = ()) -> DataFrame:
+        if partitions is None:
+            partitions = parquet.stored_partitions(self.spark, path, self.partition_column)
+        wanted = set(partitions).difference(without)
+        return parquet.read_partitions(self.spark, path, self.schema, self.partition_column, wanted)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.sources import filesystem
-from chargelake.sources.parquet import COMPLETE_MARKER
+from chargelake.sources.parquet import COMPLETE_MARKER, set_partitions
 
 RAW = "raw"
 GOLD = "gold"
@@ -40,25 +41,38 @@ class Warehouse:
         location = f"{self.root}/{namespace}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}_{namespace} LOCATION '{location}'")
 
-    def replace(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, namespace: str, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table, and its namespace if need be; return the table as stored."""
         self.create_namespace(namespace)
-        rows.write.saveAsTable(self.name(namespace, table), "parquet", "overwrite", path=self._path(namespace, table))
+        options = {"path": self.path(namespace, table), "partitionOverwriteMode": "static"}
+        rows.write.saveAsTable(self.name(namespace, table), "parquet", "overwrite", partition_by, **options)
         return self.spark.table(self.name(namespace, table))
 
+    def replace_partitions(
+        self, namespace: str, table: str, rows: DataFrame, column: str, partitions: Collection[str]
+    ) -> DataFrame:
+        """Make ``rows`` the content of some ``partitions`` of a stored table, and return the whole table."""
+        set_partitions(rows, self.path(namespace, table), column, partitions)
+        if self.spark.catalog.tableExists(self.name(namespace, table)):
+            self.spark.catalog.recoverPartitions(self.name(namespace, table))
+        return self.read(namespace, table)
+
     def read(self, namespace: str, table: str) -> DataFrame:
         """Read a table by name. One that is missing, or whose last write failed, is an error."""
-        name, path = self.name(namespace, table), self._path(namespace, table)
+        name, path = self.name(namespace, table), self.path(namespace, table)
         filesystem.require(self.spark, f"{path}/{COMPLETE_MARKER}", f"table {name}")
         if not self.spark.catalog.tableExists(name):
             self.create_namespace(namespace)
             self.spark.catalog.createTable(name, path, "parquet")
+            if filesystem.children(self.spark, path, "*=*"):
+                self.spark.catalog.recoverPartitions(name)
         # A warehouse with the same prefix and another root may have taken the name since.
         return self.spark.table(name) if self._lies_at(name, path) else self.spark.read.parquet(path)
 
+    def path(self, namespace: str, table: str) -> str:
+        """Where the files of a table lie."""
+        return f"{self.root}/{namespace}/{table}"
+
     def _lies_at(self, name: str, path: str) -> bool:
         details = {key: value for key, value, _ in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         return filesystem.uri(self.spark, details["Location"]) == filesystem.uri(self.spark, path)
-
-    def _path(self, namespace: str, table: str) -> str:
-        return f"{self.root}/{namespace}/{table}"

@@ -51,6 +51,11 @@ class StreamJob(ABC):
         self.handle_batch(rows, batch_id)
 
 
+def interval_seconds(spark: SparkSession, interval: str) -> float:
+    """The length of a trigger interval such as ``5 minutes``."""
+    return spark.range(1).select(F.expr(f"INTERVAL '{interval}'")).first()[0].total_seconds()
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Add a batch's rows to a table. They get folders of their own, which a replay overwrites."""
     gathered = parquet.gather_partitions(rows, partition_by) if partition_by else rows.hint("rebalance")

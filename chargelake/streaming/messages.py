@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from chargelake.functions.clock import HOUR, fractional_seconds_between, slot_start, utc_date, utc_month
+from chargelake.operators import transactions
 from chargelake.operators.stations import FAULTED, is_status_message
 from chargelake.schemas import CHARGER_MESSAGES
 from chargelake.session import run_together
 from chargelake.sources import parquet
+from chargelake.sources.layered import LayeredTable
 from chargelake.sources.upsert import UpsertTable, cached, partitions_of
 from chargelake.streaming import batches
 
-# The next three are part of the stored layout: changing one needs a rebuild of its table.
+# These two are part of the stored layout: changing one needs a rebuild of the transactions.
 # Transaction ids rise with time, so a batch falls into few ranges of ids.
 TRANSACTIONS_PER_RANGE = 2**20
 TRANSACTION_BUCKETS = 4096
-BOARD_BUCKETS = 16
 
 
 class MessageLog:
@@ -92,44 +93,22 @@ class TransactionPairing(batches.StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        layout = self._ends(parquet.empty_table(spark, CHARGER_MESSAGES))
+        layout = self._with_bucket(transactions.transaction_ends(parquet.empty_table(spark, CHARGER_MESSAGES)))
         self.table = UpsertTable(spark, f"{output_dir}/transactions", layout.schema, "bucket")
 
     def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Add the starts and stops of a batch to the stored transactions."""
-        self.table.merge(self._ends(messages), self._earliest, batch_id)
+        ends = self._with_bucket(transactions.transaction_ends(messages))
+        self.table.merge(ends, lambda both: self._with_bucket(transactions.earliest_ends(both)), batch_id)
 
     def read(self) -> DataFrame:
-        """One row per transaction. Its energy is null unless the register is known at both ends and did not fall."""
-        start, stop = F.col("start"), F.col("stop")
-        outcome = F.when(stop.isNull(), "no_stop").when(start.isNull(), "no_start").otherwise("complete")
-        used_wh = F.try_subtract(stop["meter_wh"], start["meter_wh"])
-        return self.table.read().select(
-            "transaction_id",
-            F.coalesce(start, stop)["site"].alias("site"),
-            F.coalesce(start, stop)["station_id"].alias("station_id"),
-            start["event_ts"].alias("started_at"),
-            stop["event_ts"].alias("stopped_at"),
-            outcome.alias("outcome"),
-            F.when(used_wh >= 0, used_wh / 1000).alias("energy_kwh"),
-        )
+        """One row per transaction, whether or not both its ends have come."""
+        return transactions.paired(self.table.read())
 
     @staticmethod
-    def _ends(messages: DataFrame) -> DataFrame:
-        kind = F.col("message_type")
-        message = F.struct("event_ts", "message_id", "site", "station_id", "meter_wh")
+    def _with_bucket(ends: DataFrame) -> DataFrame:
         id_range = F.floor(F.col("transaction_id") / TRANSACTIONS_PER_RANGE)
-        usable = messages.dropna(subset=["transaction_id", "event_ts"])
-        return usable.where(kind.isin("StartTransaction", "StopTransaction")).select(
-            "transaction_id",
-            F.when(kind == "StartTransaction", message).alias("start"),
-            F.when(kind == "StopTransaction", message).alias("stop"),
-            F.pmod(id_range, F.lit(TRANSACTION_BUCKETS)).alias("bucket"),
-        )
-
-    @staticmethod
-    def _earliest(ends: DataFrame) -> DataFrame:
-        return ends.groupBy("transaction_id", "bucket").agg(F.min("start").alias("start"), F.min("stop").alias("stop"))
+        return ends.withColumn("bucket", F.pmod(id_range, F.lit(TRANSACTION_BUCKETS)))
 
 
 class StationBoard(batches.StreamJob):
@@ -139,14 +118,14 @@ class StationBoard(batches.StreamJob):
         super().__init__(spark, output_dir)
         self.faults = MessageLog(spark, f"{output_dir}/fault_messages", utc_month)
         nothing = parquet.empty_table(spark, CHARGER_MESSAGES)
-        self.table = UpsertTable(spark, f"{output_dir}/board", self._news(nothing, nothing).schema, "bucket")
+        self.table = LayeredTable(spark, f"{output_dir}/board", self._news(nothing, nothing).schema, self._combine)
 
     def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Update the stations in a batch. Faults pass through a log of their own so that copies count once."""
         with cached(messages):
             is_fault = is_status_message() & (F.col("connector_status") == FAULTED)
             new_faults = self.faults.add(messages.where(is_fault), batch_id)
-            self.table.merge(self._news(messages, new_faults), self._combine, batch_id)
+            self.table.add(self._news(messages, new_faults), batch_id)
 
     def read(self, silent_after_hr: float = 336) -> DataFrame:
         """The board. A station is silent when the stream has moved ``silent_after_hr`` past its last message."""
@@ -175,9 +154,8 @@ class StationBoard(batches.StreamJob):
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        stations = rows.groupBy("site", "station_id").agg(
+        return rows.groupBy("site", "station_id").agg(
             F.max("status").alias("status"),
             F.max("last_seen_at").alias("last_seen_at"),
             F.zeroifnull(F.sum("n_faults")).alias("n_faults"),
         )
-        return stations.withColumn("bucket", F.pmod(F.xxhash64("site", "station_id"), F.lit(BOARD_BUCKETS)))

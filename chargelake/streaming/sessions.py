@@ -14,6 +14,8 @@ from chargelake.operators.readings import rejected_readings
 from chargelake.plans import bronze
 from chargelake.schemas import SILVER_READINGS, SILVER_SESSIONS
 from chargelake.session import run_together
+from chargelake.sources import session_logs
+from chargelake.sources.feeds import FILES_PER_BATCH
 from chargelake.sources.parquet import empty_table
 from chargelake.sources.upsert import UpsertTable, cached, in_partitions
 from chargelake.streaming import batches
@@ -64,21 +66,33 @@ class LiveSessions:
 class LogIngest(batches.StreamJob):
     """Lands each meter log once, as it appears, and keeps the sessions current.
 
-    Its stream comes from :func:`chargelake.sources.session_logs.stream_logs`. Files must appear whole, for
-    instance by being renamed into place. ``output_dir`` gets the tables ``bronze``, ``sessions``,
-    ``refused_files`` and ``rejected_readings``.
+    Files must appear whole, for instance by being renamed into place. ``output_dir`` gets the tables ``bronze``,
+    ``sessions``, ``refused_files`` and ``rejected_readings``, and ``seen_logs``, the listing that is streamed.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.sessions = LiveSessions(spark, output_dir)
 
-    def handle_batch(self, pieces: DataFrame, batch_id: int) -> None:
+    def watch(self, root: str, interval: str | None = None, max_files: int = FILES_PER_BATCH) -> DataFrame:
+        """Look for new logs under ``root`` each ``interval``. Without one, look once and return the sessions."""
+        index_dir = f"{self.output_dir}/seen_logs"
+        session_logs.note_new_logs(self.spark, root, index_dir, max_files)
+        query = self.start(session_logs.stream_listing(self.spark, index_dir), interval)
+        pause_s = None if interval is None else batches.interval_seconds(self.spark, interval)
+        try:
+            while query.awaitTermination(pause_s) is False:
+                session_logs.note_new_logs(self.spark, root, index_dir, max_files)
+        finally:
+            query.stop()
+        return self.read()
+
+    def handle_batch(self, listing: DataFrame, batch_id: int) -> None:
         """Land the files of one batch and add their readings to the sessions."""
-        with cached(landing.chunk_pieces(pieces)) as chunks:
+        with cached(bronze.read_chunks(listing)) as chunks:
             rows, refused = landing.bronze_rows(chunks), landing.refused_files(chunks)
             run_together(
-                pieces.sparkSession,
+                listing.sparkSession,
                 lambda: batches.append_batch(rows, f"{self.output_dir}/bronze", batch_id, bronze.PARTITION),
                 lambda: batches.append_batch(refused, f"{self.output_dir}/refused_files", batch_id),
                 lambda: self.sessions.add(rows, batch_id),

@@ -56,7 +56,8 @@ def bronze_table(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 def data_files(folder: str | Path) -> dict[str, int]:
     """The modification time of every Parquet file of a table, by its path inside ``folder``."""
     files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
-    return {str(path): Path(folder, path).stat().st_mtime_ns for path in files if not str(path).startswith("_")}
+    visible = (path for path in files if not any(part.startswith("_") for part in path.parts))
+    return {str(path): Path(folder, path).stat().st_mtime_ns for path in visible}
 
 
 def _to_arrow(schema: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:

@@ -34,7 +34,9 @@ def test_the_layers_can_be_built_one_command_at_a_time(run, lake, log_tree, tmp_
     assert counts("silver", "--strict")["charging_sessions"] == 5
     assert counts("backfill", "2019-03-26", "2019-03-31")["2019-03-26 to 2019-03-26"]["charging_meter_readings"] == 3
     delivery = write_tree(tmp_path / "new", {"yard/1-2019-04-01T00-00-00-0.csv.gz": log("2019-04-01T00:00:00Z,,,,,1,")})
-    assert counts("refresh", delivery) == {"inserted": 1}
+    assert counts("refresh", delivery)["silver"] == {"inserted": 1}
+    assert counts("silver")["charging_sessions"] == 6
+    assert counts("compact") == {"files_before": 4, "files_after": 4}
     assert counts("load")["charging_sessions"] == 6
     assert counts("load", "--table", "charging_sessions") == {"charging_sessions": 6}
     assert counts("gold")["mart_daily_site_energy"] == 4
@@ -42,6 +44,7 @@ def test_the_layers_can_be_built_one_command_at_a_time(run, lake, log_tree, tmp_
     assert counts("compare") == {}
     assert counts("publish")["recent_sessions"] == 6
     assert list(counts("rebuild", log_tree, "--first", "reports")) == ["reports"]
+    assert counts("deliver", delivery, "--allow-drift")["silver"] == {"replaced": 1}
     assert counts("star", write_empty_feeds(tmp_path / "feeds"))["dim_date"] == 8
     assert counts("pages")["fleet_trend"] == 4
 

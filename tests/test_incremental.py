@@ -8,7 +8,7 @@ import pytest
 from chargelake import schemas
 from chargelake.operators import back_office
 from chargelake.plans import incremental
-from chargelake.sources import parquet
+from chargelake.sources import filesystem
 from tests.builders import at, data_files, table
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import crash_at
@@ -73,7 +73,7 @@ def test_a_merge_can_be_repeated_after_a_crash(spark, tmp_path):
     rows = random_updates()[:30]
     first, second = (table(spark, schemas.SESSION_UPDATES, part) for part in (rows[:15], rows[15:]))
     incremental.merge_session_facts(first, str(tmp_path))
-    with crash_at(parquet, "set_partitions"):
+    with crash_at(filesystem, "move_all"):
         incremental.merge_session_facts(second, str(tmp_path))
     for _ in range(2):
         incremental.merge_session_facts(second, str(tmp_path))
@@ -103,6 +103,18 @@ def test_later_changes_close_and_split_stored_versions(spark, tmp_path):
         )
 
 
+def test_a_batch_of_changes_leaves_the_files_of_other_stations_alone(spark, tmp_path):
+    def apply(stations, day):
+        rows = [{"change_id": day, "site": "depot", "station_id": str(n), "updated_at": at(days=day)} for n in stations]
+        return incremental.apply_station_changes(table(spark, schemas.STATION_CHANGES, rows), str(tmp_path))
+
+    apply(range(1000), day=0)
+    before = data_files(tmp_path)
+    assert apply(range(100), day=1).count() == 1100
+    added = data_files(tmp_path).items() ^ before.items()
+    assert spark.read.parquet(*(str(tmp_path / name) for name, _ in added)).count() == 200
+
+
 def test_revisions_replace_prices_without_adding_rows(spark, tmp_path):
     def apply(*prices):
         published = table(spark, schemas.GRID_PRICES, [("hub", *price) for price in prices])

@@ -1,18 +1,20 @@
 """A lake with its feeds beside it: the pages and the queries answer from its stored tables."""
 
+import json
 import shutil
 
 import pytest
 
+from chargelake import cli
 from chargelake.errors import MissingInputError
 from chargelake.plans import bronze, gold, pages, publishing, silver, star
 from chargelake.plans.rebuild import Lake
 from chargelake.queries import charging, dashboard, quality
-from chargelake.queries.plain_sql import statement
+from chargelake.queries.sql import statement
 from chargelake.schemas import FEEDS
 from chargelake.sources.feeds import feed_path, read_feed
 from tests.awkward_feeds import write_awkward_feeds
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 
 PAGE_STATEMENTS = {
     "home_totals": "headline_energy_totals",
@@ -58,6 +60,13 @@ def test_a_query_reads_only_the_smallest_stored_table_that_answers_it(built, fee
     assert_matches_sql(rows, statement(sql), feeds)
 
 
+def test_the_data_tests_take_the_readings_from_bronze(built, feeds, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "get_spark", lambda settings: built.spark)
+    _, expected = run_sql(f"SELECT test_name, n_violations FROM ({statement('violation_counts')})", feeds)
+    assert cli.main(["check", built.root, *(f"--allow={name}" for name, _ in expected)]) == 0
+    assert json.loads(capsys.readouterr().out) == dict(expected)
+
+
 def test_the_pages_need_the_star_and_then_equal_what_the_feeds_give(built, feeds):
     gold.load_silver(built.warehouse, built.silver_dir, [silver.SESSIONS])
     gold.build_marts(built.warehouse)

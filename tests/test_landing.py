@@ -10,7 +10,7 @@ from chargelake.errors import DataQualityError, MissingInputError
 from chargelake.operators import landing
 from chargelake.plans import bronze
 from chargelake.schemas import LOG_HEADER
-from chargelake.sources import parquet, session_logs
+from chargelake.sources import parquet, session_logs, tree_tasks
 from tests.builders import data_files, table
 from tests.compare import assert_same_rows, rows_of
 from tests.sample_logs import FILES, log, write_tree
@@ -43,8 +43,8 @@ def damaged_tree(tmp_path):
     return write_tree(tmp_path / "damaged", files | {"yard/no-fraction-2024-01-05T16-02-11.csv.gz": log(LINE)})
 
 
-def chunks_of(spark, tree, whole_file_bytes=session_logs.WHOLE_FILE_BYTES):
-    return landing.chunk_pieces(session_logs.read_logs(spark, tree, whole_file_bytes=whole_file_bytes))
+def chunks_of(spark, tree):
+    return bronze.read_chunks(session_logs.list_logs(spark, tree))
 
 
 def test_lands_every_line_as_written(spark, log_tree, lake):
@@ -133,16 +133,43 @@ def test_drifted_columns_are_matched_by_name(spark, damaged_tree, tmp_path):
     )
 
 
-def test_large_logs_read_by_line_give_the_same_as_logs_read_whole(spark, tmp_path):
-    lines = [f"t{number},1,2,3,IDLE,4,5" if number % 7 else "" for number in range(20_000)]
-    files = {path_of(station): text for station, (text, _, _) in DAMAGED.items() if text}
-    files[path_of("long")] = log(*lines)
+@pytest.mark.parametrize("piece_bytes", [50, tree_tasks.PIECE_BYTES])
+def test_logs_of_any_size_are_read_as_their_text_is(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(tree_tasks, "PIECE_BYTES", piece_bytes)
+    lines = [f"t{number},1,2,3,IDLE,4,5" if number % 7 else "" for number in range(2000)]
+    files = {path_of(station): text for station, (text, _, _) in DAMAGED.items()}
+    files[path_of("long")] = log(*lines).replace("\n", "\r\n") + "t,1,2,3,IDLE,4,5\r"
     files[path_of("long-torn")] = log(*lines, "t,1")
+    files[path_of("long-marked")] = "\ufeff" + log(*lines)
     files[path_of("long-reordered")] = log(*(line[:-4] for line in lines), header=REORDERED)
-    tree = write_tree(tmp_path, files)
+    read = chunks_of(spark, write_tree(tmp_path, files))
 
+    as_text = landing.chunk_texts(table(spark, "file_path string, file_text string", files.items()))
     for view in (landing.file_catalog, landing.raw_rows, landing.recover_drifted):
-        assert_same_rows(view(chunks_of(spark, tree, whole_file_bytes=0)), view(chunks_of(spark, tree)))
+        assert_same_rows(view(read), view(as_text))
+    assert ("long-marked", "bad_header") in rows_of(landing.file_catalog(read).select("session_id", "file_status"))
+    assert rows_of(landing.raw_rows(read).where("reading_ts_raw = 't'").select("power_kw")) == [("5\r",)]
+
+
+@pytest.mark.parametrize("folders_per_walk", [1, tree_tasks.FOLDERS_PER_WALK])
+def test_names_that_look_hidden_land_like_any_other(spark, tmp_path, lake, monkeypatch, folders_per_walk):
+    monkeypatch.setattr(tree_tasks, "FOLDERS_PER_WALK", folders_per_walk)
+    starts = ["s/A", "s/_B", "s/_late/C", "_t/D", "s/.x/.y/E", ".u/a:b/.F"]
+    files = {f"{start}-2024-01-05T16-02-11-4.csv.gz": log(*[LINE] * 2**n) for n, start in enumerate(starts)}
+    landed = bronze.land_logs(spark, write_tree(tmp_path / "_logs", files), lake.bronze_dir, strict=True)
+
+    catalog = landing.file_catalog(landing.chunk_texts(table(spark, "file_path string, file_text string", files.items())))
+    promised = dict(rows_of(catalog.where("file_status = 'ok'").groupBy("site").sum("n_lines")))
+    assert landed.stored_rows == promised == {"s": 23, "_t": 8, ".u": 32}
+
+
+def test_a_sample_has_one_scan_however_many_sites_there_are(spark, tmp_path):
+    for n_sites in (2, 200):
+        files = {f"{site}/{path_of(station)}": log(LINE, LINE) for site in range(n_sites) for station in "abc"}
+        sample = bronze.sample_rows(chunks_of(spark, write_tree(tmp_path / str(n_sites), files)), 3)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == 1 and "WindowGroupLimit" in plan
+        assert sample.count() == 3 * n_sites
 
 
 @pytest.mark.parametrize(("cap", "expected"), [(3, {"campus": 2, "office": 3}), (0, {"campus": 0, "office": 0})])

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chargelake.queries.plain_sql import statement
+from chargelake.queries.sql import statement
 from chargelake.queries.registry import all_queries
 from tests.awkward_feeds import write_awkward_feeds, write_empty_feeds
 from tests.compare import assert_matches_sql
@@ -77,6 +77,7 @@ STATEMENTS = {
     "stream_station_status": "station_board",
     "stream_transaction_pairing": "paired_transactions",
     "timestamp_check": "timestamp_problems",
+    "transaction_log_matching": "matched_transactions",
     "voltage_baseline_clipping": "voltage_baselines",
     "warehouse_load": "loaded_table_sizes",
     "write_partitioned": "partition_sizes",

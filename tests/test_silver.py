@@ -1,6 +1,8 @@
 """Building silver: in full, by ranges of dates, and from a delivery."""
 
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +10,7 @@ from chargelake.errors import DataQualityError, MissingInputError
 from chargelake.operators.readings import rejected_readings, typed_readings
 from chargelake.operators.sessions import sessions_of_bronze, sessions_of_readings
 from chargelake.plans import bronze, silver
-from chargelake.sources import parquet
+from chargelake.sources import filesystem, parquet
 from tests.builders import at, bronze_table, data_files, reading
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import crash_at
@@ -57,6 +59,16 @@ def assert_silver_of(lake, rows):
     assert_same_rows(stored(lake, silver.SESSIONS), sessions_of_bronze(expected))
 
 
+def spoil(folder, part_of_path):
+    """Damage stored files on purpose, so that opening one fails the job."""
+    for name in data_files(folder):
+        if part_of_path in name:
+            path = Path(folder, name)
+            before = path.stat()
+            path.write_bytes(bytes(before.st_size))
+            os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_each_row_is_either_typed_or_rejected_with_its_cause(spark):
     rows = bronze_table(spark, ALL_ROWS)
     assert typed_readings(rows).count() == len(VALID)
@@ -74,10 +86,22 @@ def test_a_build_stores_counts_and_exposes_the_tables(spark, landed):
     for _ in range(2):
         assert build(landed) == {silver.READINGS: 6, silver.SESSIONS: 4, silver.REJECTED: 4}
     assert_silver_of(landed, ALL_ROWS)
+    assert_same_rows(stored(landed, silver.REJECTED), rejected_readings(bronze_table(spark, ALL_ROWS)))
     both = f"SELECT count(*) FROM {silver.READINGS} JOIN {silver.SESSIONS} USING (session_uid)"
     assert rows_of(spark.sql(both)) == [(6,)]
 
 
+def test_a_build_reads_bronze_once(landed, monkeypatch):
+    write = parquet.overwrite_table
+
+    def write_then_spoil_bronze(*arguments, **options):
+        write(*arguments, **options)
+        spoil(landed.bronze_dir, "site=")
+
+    monkeypatch.setattr(parquet, "overwrite_table", write_then_spoil_bronze)
+    assert build(landed) == {silver.READINGS: 6, silver.SESSIONS: 4, silver.REJECTED: 4}
+
+
 def test_a_strict_build_fails_and_keeps_earlier_output(spark, lake):
     bronze.write_bronze(bronze_table(spark, VALID), lake.bronze_dir)
     build(lake, strict=True)
@@ -107,6 +131,15 @@ def test_backfills_in_any_order_equal_a_full_build(landed):
     assert stored(landed, silver.REJECTED).count() == len(INVALID)
 
 
+def test_a_backfill_does_not_open_unrelated_dates(spark, landed):
+    backfill(landed, date(2024, 3, 1), date.max)
+    spoil(landed.bronze_dir, "2024-03-05")
+    spoil(landed.bronze_dir, "2024-04")
+    backfill(landed, date.min, date(2024, 2, 29))
+    assert_silver_of(landed, ALL_ROWS)
+    assert spark.table(silver.SESSIONS).count() == 4
+
+
 def test_a_backfill_empties_a_date_that_lost_its_valid_rows(spark, landed):
     build(landed)
     bronze.write_bronze(bronze_table(spark, [INVALID["bad_time"]]), landed.bronze_dir)
@@ -148,7 +181,7 @@ def test_a_delivery_replaces_its_sessions_and_rewrites_only_their_dates(spark, l
 @pytest.mark.parametrize("table", [silver.READINGS, silver.SESSIONS])
 def test_a_delivery_can_be_applied_again_after_a_crash(spark, landed, table):
     build(landed)
-    with crash_at(parquet, "set_partitions", lambda rows, path, *_: path.endswith(table)):
+    with crash_at(filesystem, "move_all", lambda spark, path, moves: path.endswith(table)):
         silver.refresh_silver(bronze_table(spark, DELIVERY), landed.silver_dir)
     silver.refresh_silver(bronze_table(spark, DELIVERY), landed.silver_dir)
     assert_silver_of(landed, REFRESHED)

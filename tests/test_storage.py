@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 from chargelake.errors import MissingInputError
 from chargelake.plans import snapshots
 from chargelake.schemas import PV_READINGS
-from chargelake.sources import filesystem, parquet, scratch
+from chargelake.sources import filesystem, layered, parquet, scratch
 from chargelake.sources.upsert import UpsertTable
 from tests.builders import at, data_files, table, write_feed
 from tests.compare import assert_same_rows, rows_of
-from tests.failures import crash_at
+from tests.failures import Crash, crash_at
 
 SCHEMA = "part int, total bigint"
 
@@ -47,9 +47,9 @@ def test_a_merge_rewrites_only_its_partitions_and_counts_once(totals):
 @pytest.mark.parametrize(
     ("owner", "step", "when", "is_visible"),
     [
-        (filesystem, "write_text", lambda spark, path, *_: "/pending/" in path, False),
-        (parquet, "set_partitions", lambda *_: True, True),
-        (filesystem, "rename", lambda *_: True, True),
+        (filesystem, "rename", lambda spark, source, target: target.endswith("/pending"), False),
+        (filesystem, "move_all", lambda *_: True, True),
+        (filesystem, "rename", lambda spark, source, target: "/applied/" in target, True),
     ],
     ids=["while staging", "before the swap", "after the swap"],
 )
@@ -63,14 +63,49 @@ def test_a_crash_shows_all_of_a_batch_or_none_and_a_retry_completes_it(totals, o
     assert_same_rows(totals.read(), after)
 
 
+@pytest.mark.parametrize("n_moves", [1, 2, 3])
+def test_a_swap_that_stops_between_two_folders_is_seen_whole_and_can_be_finished(totals, monkeypatch, n_moves):
+    move_all, after = filesystem.move_all, [(2, 5), (3, 6)]
+
+    def move_some(spark, folder, moves):
+        move_all(spark, folder, moves[:n_moves])
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(filesystem, "move_all", move_some)
+        totals.rewrite(["1", "2", "3"], lambda _: table(totals.spark, SCHEMA, after))
+    assert_same_rows(totals.read(), after)
+    totals.settle()
+    assert_same_rows(totals.spark.read.parquet(totals.path).select("part", "total"), after)
+
+
+def test_layers_count_once_and_are_folded_into_new_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "LAYERS_PER_GENERATION", 2)
+    totals = layered.LayeredTable(
+        spark, str(tmp_path), StructType.fromDDL(SCHEMA), lambda rows: rows.groupBy("part").agg(F.expr("sum(total) total"))
+    )
+    (tmp_path / "00000001" / "0000000002-unfinished").mkdir(parents=True)
+    for batch_id in (0, 0, 1, 2, 2, 3):
+        totals.add(table(spark, SCHEMA, [(9, 1), (batch_id, 5)]), batch_id)
+
+    assert_same_rows(totals.read(), [(9, 4), (0, 5), (1, 5), (2, 5), (3, 5)])
+    assert all("/00000001/" in path for path in totals.read().inputFiles())
+
+
+def test_a_workspace_removes_its_own_tables(spark):
+    with scratch.workspace(spark, "steps") as store:
+        files = [Path(path.removeprefix("file:")) for path in store(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_change_can_empty_a_partition(totals):
     totals.rewrite(["1", "2"], lambda stored: stored.where("part = 2"))
     assert rows_of(totals.read()) == [(2, 20)]
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_large_write_slices_a_hot_partition_and_keeps_the_others_whole(spark, monkeypatch):
-    monkeypatch.setattr(parquet, "SMALL_WRITE_BYTES", 0)
+def test_a_write_slices_a_hot_partition_and_keeps_the_others_whole(spark):
     rows = spark.range(9000).withColumn("part", F.when(F.col("id") >= 3000, F.col("id") % 40))
     gathered = parquet.gather_and_slice(rows, ["part"], salt=F.col("id"))
 

@@ -9,11 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from chargelake.operators.sessions import sessions_of_bronze
 from chargelake.plans import bronze
-from chargelake.queries.plain_sql import statement
+from chargelake.queries.sql import statement
 from chargelake.schemas import FEEDS
 from chargelake.sources import filesystem
 from chargelake.sources.feeds import stream_table
-from chargelake.sources.session_logs import stream_logs
 from chargelake.streaming.messages import MessageLanding, StationBoard, TransactionPairing
 from chargelake.streaming.power import PowerWindows
 from chargelake.streaming.sessions import LiveDailyMart, LogIngest
@@ -81,20 +80,21 @@ def test_each_log_lands_once_across_deliveries_and_a_crash(spark, tmp_path):
     tree, output = tmp_path / "logs", tmp_path / "job"
 
     def run():
-        return LogIngest(spark, str(output)).catch_up(stream_logs(spark, str(tree)))
+        return LogIngest(spark, str(output)).watch(str(tree))
 
     write_tree(tree, FILES)
     with crash_at(filesystem, "rename"):
         run()
     # Made-up late arrivals: more readings of a known session, one of them without a time, and a torn file.
     late = {
-        "office/resent/7-1-11-2019-03-25T18-00-00-500000.csv.gz": log("2019-03-25T19:00:05Z,,,,,4,", ",,,,,,"),
+        "office/_resent/7-1-11-2019-03-25T18-00-00-500000.csv.gz": log("2019-03-25T19:00:05Z,,,,,4,", ",,,,,,"),
         "office/7-1-14-2019-03-25T18-00-00-5.csv.gz": log("2019-03-25T19:00:05Z,1"),
     }
     write_tree(tree, late)
     sessions = run()
 
     delivered = bronze.read_delivery(spark, str(tree))
+    assert delivered.count() == 14
     assert_same_rows(sessions, sessions_of_bronze(delivered))
     assert_same_rows(bronze.read_bronze(spark, str(output / "bronze")), delivered)
     assert rows_of(spark.read.parquet(str(output / "refused_files")).select("file_status")) == [("bad_rows",)]
@@ -103,3 +103,20 @@ def test_each_log_lands_once_across_deliveries_and_a_crash(spark, tmp_path):
     before = data_files(output)
     run()
     assert data_files(output) == before
+
+
+def test_a_running_watch_finds_logs_that_appear_later(spark, tmp_path):
+    tree = write_tree(tmp_path / "logs", FILES)
+
+    class StopsAfterTheLateLog(LogIngest):
+        def handle_batch(self, listing, batch_id):
+            super().handle_batch(listing, batch_id)
+            if batch_id:
+                raise Crash("the late log has landed")
+            write_tree(tmp_path / "new", {"_1-2019-04-01T00-00-00-0.csv.gz": log("2019-04-01T00:00:00Z,,,,,1,")})
+            (tmp_path / "new").rename(f"{tree}/.yard")
+
+    job = StopsAfterTheLateLog(spark, str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="has landed"):
+        job.watch(tree, interval="1 second")
+    assert job.read().count() == 6
