@@ -91,5 +91,5 @@ def _mutual_choices(charges: DataFrame, max_gap_us: int) -> DataFrame:
 
     blocks = starts.withColumn("block", F.explode(F.sequence(block(-max_gap_us), block(max_gap_us))))
     chosen = blocks.withColumns({f"nearest_{key}": nearest(key) for key in keys}).where(F.col("block") == block(0))
-    choices = chosen.select(F.stack(F.lit(2), keys[0], f"nearest_{keys[1]}", f"nearest_{keys[0]}", keys[1]).alias(*keys))
-    return choices.dropna().groupBy(*keys).count().where("count = 2").drop("count")
+    choice = F.stack(F.lit(2), "transaction_id", "nearest_session_uid", "nearest_transaction_id", "session_uid")
+    return chosen.select(choice.alias(*keys)).dropna().groupBy(*keys).count().where("count = 2").drop("count")

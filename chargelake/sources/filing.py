@@ -11,7 +11,7 @@ from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.sources import filesystem, parquet
@@ -40,7 +40,8 @@ class Filing:
         start_days = {day: days for day, (stamp, days) in known.items() if stamps.get(day) == stamp}
         if changed := stamps.keys() - start_days.keys():
             start_days |= dict.fromkeys(changed, []) | cls.scan(rows.where(in_partitions(_DATE, changed))).start_days
-            filesystem.write_text(spark, index_path, json.dumps({day: (stamps[day], start_days[day]) for day in stamps}))
+            index = {day: (stamp, start_days[day]) for day, stamp in stamps.items()}
+            filesystem.write_text(spark, index_path, json.dumps(index))
         return cls(start_days)
 
     def days_in(self, dates: Collection[str] | None = None) -> set[str]:
@@ -67,7 +68,7 @@ def recall(spark: SparkSession, path: str) -> dict:
     return {}
 
 
-def _start_day() -> F.Column:
+def _start_day() -> Column:
     """Starts that name no real day all count as one, which keeps the index as small as the calendar."""
     day = F.substring(F.col("session_start_ts").cast("string"), 1, len("yyyy-MM-dd"))
     return F.when(day.try_cast("date").isNotNull(), day).otherwise("")

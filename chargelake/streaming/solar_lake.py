@@ -86,5 +86,6 @@ def _report(landed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame
         .agg(F.max(utc_month("loaded_at")).alias("load_month"), F.count(F.lit(1)).alias("rows_landed"))
         .join(changes, _DATE)
         .join(energy, _DATE, "left")
-        .select("load_month", _DATE, "rows_landed", *changes.columns[1:], F.zeroifnull("energy_kwh").alias("energy_kwh"))
+        .fillna({"energy_kwh": 0.0})
+        .select("load_month", _DATE, "rows_landed", "readings_added", "readings_corrected", "energy_kwh")
     )

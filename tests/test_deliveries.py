@@ -113,7 +113,8 @@ def test_compaction_changes_no_row_and_survives_a_crash(spark, lake, scattered,
     monkeypatch.setattr(compaction, "PARTITIONS_PER_STEP", 2)
     lone = {item for item in data_files(lake.bronze_dir).items() if "2024-03-02" in item[0]}
     three_files = 3 * max(Path(lake.bronze_dir, name).stat().st_size for name in data_files(lake.bronze_dir))
-    report = rows_of(compaction.compact_bronze(spark, lake.bronze_dir, three_files).select("files_before", "files_after"))
+    partitions = compaction.compact_bronze(spark, lake.bronze_dir, three_files)
+    report = rows_of(partitions.select("files_before", "files_after"))
     assert sorted(before for before, _ in report) == [1, 4, 4, 4] and all(after <= 2 for _, after in report)
 
     scattered.where("site = ''").write.parquet(lake.bronze_dir, "append", bronze.PARTITION)

@@ -158,7 +158,8 @@ def test_names_that_look_hidden_land_like_any_other(spark, tmp_path, lake, monke
     files = {f"{start}-2024-01-05T16-02-11-4.csv.gz": log(*[LINE] * 2**n) for n, start in enumerate(starts)}
     landed = bronze.land_logs(spark, write_tree(tmp_path / "_logs", files), lake.bronze_dir, strict=True)
 
-    catalog = landing.file_catalog(landing.chunk_texts(table(spark, "file_path string, file_text string", files.items())))
+    texts = table(spark, "file_path string, file_text string", files.items())
+    catalog = landing.file_catalog(landing.chunk_texts(texts))
     promised = dict(rows_of(catalog.where("file_status = 'ok'").groupBy("site").sum("n_lines")))
     assert landed.stored_rows == promised == {"s": 23, "_t": 8, ".u": 32}
 

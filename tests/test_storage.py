@@ -28,10 +28,11 @@ def totals(spark, tmp_path):
     return stored
 
 
-def add(totals, rows, batch_id):
-    def add_up(both):
-        return both.groupBy("part").agg(F.sum("total").alias("total"))
+def add_up(rows):
+    return rows.groupBy("part").agg(F.sum("total").alias("total"))
+
 
+def add(totals, rows, batch_id):
     return totals.merge(table(totals.spark, SCHEMA, rows), add_up, batch_id)
 
 
@@ -81,9 +82,7 @@ def test_a_swap_that_stops_between_two_folders_is_seen_whole_and_can_be_finished
 
 def test_layers_count_once_and_are_folded_into_new_generations(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layered, "LAYERS_PER_GENERATION", 2)
-    totals = layered.LayeredTable(
-        spark, str(tmp_path), StructType.fromDDL(SCHEMA), lambda rows: rows.groupBy("part").agg(F.expr("sum(total) total"))
-    )
+    totals = layered.LayeredTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), add_up)
     (tmp_path / "00000001" / "0000000002-unfinished").mkdir(parents=True)
     for batch_id in (0, 0, 1, 2, 2, 3):
         totals.add(table(spark, SCHEMA, [(9, 1), (batch_id, 5)]), batch_id)

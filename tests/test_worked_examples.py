@@ -1,6 +1,7 @@
 """Queries on a few rows at the edges of their rules, against results that were worked out by hand."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -32,8 +33,7 @@ def key(station, start=at()):
 
 def series(measure, *samples, station="1", start=at(), **more):
     """One session's readings, from pairs of seconds after its start and a value."""
-    times = [start + (at(seconds=second) - at()) for second, _ in samples]
-    return [reading(station, start, time, **{measure: value}, **more) for time, (_, value) in zip(times, samples)]
+    return [reading(station, start, start + timedelta(seconds=s), **{measure: value}, **more) for s, value in samples]
 
 
 def charge(station, kwh, start=at(), seconds=0, **more):
@@ -49,8 +49,8 @@ def sample(system, time, kw, sunlight=None):
 
 
 def requests(*wishes):
-    payloads = [f'{{"sessionUid": "{key(station)}", "userInputs": [{{"kwhRequested": {kwh}}}]}}' for station, kwh in wishes]
-    return [{"doc_id": number, "payload": payload} for number, payload in enumerate([*payloads, "{}", "{}"])]
+    documents = [{"sessionUid": key(station), "userInputs": [{"kwhRequested": kwh}]} for station, kwh in wishes]
+    return list(enumerate(map(json.dumps, [*documents, {}, {}])))
 
 
 def test_values_are_missing_numeric_or_junk(ask):
@@ -133,13 +133,14 @@ def test_the_local_clock_follows_summer_time(ask):
 
 def test_a_small_sag_shows_once_the_large_one_is_gone(ask):
     rows = series("voltage_v", *enumerate([229, 231] * 10 + [220, 0]))
-    assert_same_rows(ask("voltage_baseline_clipping", meter_readings=rows), [("depot", "1", 22, 2, 230.0, 229.0, 231.0)])
+    found = ask("voltage_baseline_clipping", meter_readings=rows)
+    assert_same_rows(found, [("depot", "1", 22, 2, 230.0, 229.0, 231.0)])
 
 
 def test_solar_yields_are_set_against_capacity_and_peers(ask):
     feeds = {
         "pv_systems": [{"system_id": n, "site": "depot", "dc_capacity_kw": "10"} for n in (1, 2)],
-        "pv_readings": [sample(n, at(days=day), kw * day) for n, kw in ((1, 16.0), (2, 48.0), (3, 4.0)) for day in (1, 5)],
+        "pv_readings": [sample(n, at(days=day), kw * day) for n, kw in ((1, 16), (2, 48), (3, 4)) for day in (1, 5)],
     }
     expected = [(1, MARCH, 2, 24.0, 0.05), (2, MARCH, 2, 72.0, 0.15), (3, MARCH, 2, 6.0, None)]
     assert_same_rows(ask("solar_capacity_factor", **feeds), expected)
@@ -152,7 +153,8 @@ def test_the_error_of_a_nearly_exact_fit_is_not_lost(ask):
     rows = [sample(1, at(minutes=n), *values) for n, values in enumerate(zip(power, sunlight))]
     line = np.polyfit(sunlight / 1000, power, 1)
     rmse = np.sqrt(np.mean((np.polyval(line, sunlight / 1000) - power) ** 2))
-    assert rows_of(ask("solar_expected_power_fit", pv_readings=rows)) == [pytest.approx((1, 200, *line, rmse), abs=1e-8)]
+    (fit,) = rows_of(ask("solar_expected_power_fit", pv_readings=rows))
+    assert fit == pytest.approx((1, 200, *line, rmse), abs=1e-8)
 
 
 def test_charging_is_repriced_at_the_earliest_solar_peak(ask):
@@ -216,9 +218,8 @@ def test_an_empty_key_is_not_a_null_one(ask):
 
 
 def test_the_calendar_spans_both_facts_across_a_new_year(ask):
-    found = ask("date_dimension", meter_readings=charge("1", 1, at(days=303)), pv_readings=[sample(1, at(days=306), 0.0)])
     assert_same_rows(
-        found,
+        ask("date_dimension", meter_readings=charge("1", 1, at(days=303)), pv_readings=[sample(1, at(days=306), 0)]),
         [
             (date(2024, 12, 29), 2024, 4, 12, 29, 2024, 52, 7, True),
             (date(2024, 12, 30), 2024, 4, 12, 30, 2025, 1, 1, False),
@@ -237,7 +238,8 @@ def test_every_row_is_accounted_for_in_each_layer(ask):
 
 def test_a_transaction_and_a_session_match_only_if_each_is_the_others_nearest(ask):
     logged = {"edge": [0], "late": [0], "tie": [100, 300], "rivals": [0], "chain": [0, 110]}
-    live = [("edge", -300), ("late", 300.5), ("tie", 200), ("rivals", 9), ("rivals", -9), ("chain", 100), ("chain", 115)]
+    live = [("edge", -300), ("late", 300.5), ("tie", 200), ("rivals", 9), ("rivals", -9)]
+    live += [("chain", 100), ("chain", 115)]
     starts = [
         (number, "depot", station, "StartTransaction", number, at(seconds=second), at(), None, None)
         for number, (station, second) in enumerate(live)
