@@ -30,7 +30,8 @@ _REFRESH_TARGET = r"""(?i)\scontent\s*=\s*["']?\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a verdict, a host and a path, as the table that :func:`judge_pages` takes."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<verdict string, host string, path string>>")))
+    named = rows.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(named))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Give each of ``pages`` (``page_id``, ``url``, ``html``) a verdict under ``rules`` (``verdict``, ``host``, ``path``).
+    """Judge ``pages`` (``page_id``, ``url``, ``html``) by ``rules`` (``verdict``, ``host``, ``path``).
 
     A rule fits its host and all subdomains if the address's path starts with its own. The longest rule wins; of
     equally long ones an allow, then that with the longer host. Addresses that canonical links, refresh redirects or
@@ -70,7 +71,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         sources = store(blocked.groupBy("component").agg(F.min("node").alias("blocked_alias")))
         tainted = materialize(aliases.join(sources, "component").select("node", "blocked_alias"), "blocked-aliases")
 
-    located = pages.select("page_id", "url").withColumns(_host_and_path(F.col("url")) | {"node": _address(F.col("url"))})
+    url = F.col("url")
+    located = pages.select("page_id", url).withColumns(_host_and_path(url) | {"node": _address(url)})
     fitting = materialize(_fitting_rules(located, rules), "fitting-rules")
     judged = located.join(fitting, ["host", "path"], "left").join(tainted, "node", "left")
     passed_on = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
