@@ -120,4 +120,6 @@ def data_files(spark: SparkSession, path: str, *partition_columns: str) -> DataF
     """
     filesystem.require(spark, path, "table")
     columns = ", ".join(["path string, modificationTime timestamp, length long, content binary", *partition_columns])
+    if not filesystem.children(spark, path):
+        return empty_table(spark, StructType.fromDDL(columns)).drop("content")
     return spark.read.load(path, "binaryFile", columns).drop("content")
