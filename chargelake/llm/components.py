@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargelake.sources.scratch import Store
@@ -12,36 +12,30 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """Return each ``node`` that has an edge to another, with the smallest node that it can reach as ``component``.
 
     The two columns of ``edges`` may be of any type that has an order. Direction, repeats, loops and edges with a
-    null end do not count. Each pass is a large-star and a small-star step (Kiveris et al., 2014): it never adds
-    edges, about halves long chains, and needs only the minimum of a node's neighbours, never all of them at once.
+    null end do not count. In each pass a node's parent is its lowest neighbour. The link to a parent moves on to the
+    grandparent, and any other link to the parents of its ends (as in Liu and Tarjan, 2019). That never adds edges,
+    about halves long chains, and needs only the minimum of a node's neighbours, never all of them at once.
     """
+    links = store(_downward(edges))
+    while True:
+        progress = Observation()
+        # Joined from a table, the parents leave Spark free to split the links of a hub over many tasks.
+        parents = store(_parents(links).observe(progress, F.count_if(F.col("degree") > 1).alias("n_unsettled")))
+        if not progress.get["n_unsettled"]:
+            roots = links.select(F.col("to").alias("node"), "to").distinct()
+            return links.unionByName(roots).withColumnRenamed("to", "component")
+        moved = links.join(parents, "node").join(parents.selectExpr("node AS to", "parent AS onward"), "to", "left")
+        links = store(_downward(moved.selectExpr("if(to = parent, node, parent) AS a", "coalesce(onward, to) AS b")))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its higher ``node`` ``to`` its lower one."""
     one, other = (F.col(name) for name in edges.columns)
-    downward = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to"))
-    links = store(downward.distinct())
-    while not _only_stars(links):
-        links = store(_small_star(_large_star(links)))
-    roots = links.select(F.col("to").alias("node"), "to").distinct()
-    return links.unionByName(roots).withColumnRenamed("to", "component")
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("to")
+    return edges.where(one != other).select(*ends).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether each node that links down to another has no further link at all."""
-    ends = links.select(F.posexplode(F.array("node", "to")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
-    return degrees.where("end = 0 AND degree > 1").count() == 0
-
-
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("to").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link on to the lowest neighbour of its lower end."""
-    onward = _lowest(links).withColumnRenamed("node", "to")
-    return links.join(onward, "to", "left").select("node", F.coalesce("lowest", "to").alias("to"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and all its lower neighbours to the lowest of them."""
-    upper = F.when(F.col("to") == F.col("lowest"), F.col("node")).otherwise(F.col("to"))
-    return links.join(_lowest(links), "node").select(upper.alias("node"), F.col("lowest").alias("to")).distinct()
+def _parents(links: DataFrame) -> DataFrame:
+    """Each node that has a lower neighbour. Once none of them has a second link, only stars are left."""
+    ends = links.select(F.explode(F.array("node", "to")).alias("node"), "to")
+    return ends.groupBy("node").agg(F.min("to").alias("parent"), F.count("*").alias("degree")).where("parent < node")

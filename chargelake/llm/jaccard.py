@@ -147,10 +147,10 @@ def _join_regions(members: DataFrame, join: _Join, store: Store) -> Iterator[Dat
         is_stuck |= F.lit(level == MAX_LEVELS)
         stuck, large = (sized.where(~is_small & wanted) for wanted in (is_stuck, ~is_stuck))
         if not stuck.isEmpty():
-            yield store(_join_in_tasks(tiles(store(stuck), join.max_weight), join, level))
+            yield store(_join_in_tasks(tiles(store(stuck), join.max_weight, store), join, level))
         if large.isEmpty():
             return
-        members = store(_split_across_tasks(large, join, level))
+        members = store(_split_across_tasks(large, join, level, store))
         yield members.where("root IS NOT NULL").selectExpr("node", "root", "0L partners")
 
 
@@ -166,7 +166,7 @@ def _join_in_tasks(members: DataFrame, join: _Join, level: int) -> DataFrame:
     return map_regions(members, join_region, "node long, root long, partners long")
 
 
-def _split_across_tasks(members: DataFrame, join: _Join, level: int) -> DataFrame:
+def _split_across_tasks(members: DataFrame, join: _Join, level: int, store: Store) -> DataFrame:
     """Split large regions in shares of one task each. Every share gets the region's sample, and so the same pivots."""
 
     def split_share(share: list) -> Iterator[tuple]:
@@ -182,7 +182,7 @@ def _split_across_tasks(members: DataFrame, join: _Join, level: int) -> DataFram
     draw = F.xxhash64("node", F.lit(level))
     dealt = members.withColumn("share", F.pmod(draw, F.ceil(F.col("region_weight") / join.max_weight)))
     rank = F.row_number().over(Window.partitionBy("region").orderBy(draw, "node"))
-    sample = members.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_SIZE).drop("rank")
+    sample = store(members.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_SIZE).drop("rank"))
     samples = dealt.select("region", "share").distinct().join(sample, "region")
     shares = dealt.withColumn("in_sample", F.lit(False)).unionByName(samples.withColumn("in_sample", F.lit(True)))
     return map_regions(shares, split_share, f"{_MEMBER_COLUMNS}, root long", keys=("region", "share"))

@@ -13,11 +13,13 @@ from itertools import groupby, islice
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chargelake.sources.scratch import Store
+
 # The two highest bits of a mask are reserved for the sides of a tile.
 _SIDE_BITS = (1 << 62, 1 << 61)
 _OUTPUT_BATCH = 2000
@@ -31,18 +33,18 @@ def open_regions(members: DataFrame) -> DataFrame:
     return totals.where("common = 0 AND n > 1").select("region", "region_weight")
 
 
-def tiles(members: DataFrame, max_weight: int) -> DataFrame:
+def tiles(members: DataFrame, max_weight: int, store: Store) -> DataFrame:
     """Cut regions into ones of about ``max_weight``, so that each pair that needs comparing is open in exactly one.
 
     This is the exact way out for a region that nothing else can split. Members with equal masks are dealt into
     blocks, and a tile is two blocks whose masks leave something to compare.
     """
-    kinds = members.groupBy("region", "mask").agg(F.ceil(2 * F.sum("weight") / max_weight).alias("n_blocks"))
+    kinds = store(members.groupBy("region", "mask").agg(F.ceil(2 * F.sum("weight") / max_weight).alias("n_blocks")))
     blocks = kinds.select("region", "mask", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("number"))
     first, second = (blocks.select("region", F.struct("mask", "number").alias(name)) for name in ("a", "b"))
     pairs = first.join(second, "region").where("a <= b AND a.mask & b.mask = 0")
 
-    def side(block: str, bit: int) -> F.Column:
+    def side(block: str, bit: int) -> Column:
         return F.struct(f"{block}.mask", f"{block}.number", F.lit(bit).cast("long").alias("bit"))
 
     sides = F.when(F.col("a") == F.col("b"), F.array(side("a", 0))).otherwise(F.array(*map(side, "ab", _SIDE_BITS)))

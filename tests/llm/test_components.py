@@ -25,7 +25,9 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark):
 def test_tiles_are_small_and_leave_each_open_pair_open_once(spark):
     masks = [0, 1, 2, 3] * 20
     members = [("hot", node, 1, mask) for node, mask in enumerate(masks)]
-    tiled = sorted(rows_of(tiles(table(spark, "region string, node long, weight long, mask long", members), 10)))
+    region = table(spark, "region string, node long, weight long, mask long", members)
+    with workspace(spark, "test") as store:
+        tiled = sorted(rows_of(tiles(region, 10, store)))
 
     def open_pairs(rows):
         return Counter((one[1], other[1]) for one, other in combinations(rows, 2) if not one[3] & other[3])
