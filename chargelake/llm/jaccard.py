@@ -24,6 +24,7 @@ from chargelake.llm.regions import map_regions, open_regions, tiles
 from chargelake.llm.shingles import part_signatures, shingle_sets
 from chargelake.llm.texts import TEXT_INDEX, binary_slices, map_texts, segment_digests
 from chargelake.llm.voronoi import MAX_CELL_SHARE, MAX_LEVELS, SAMPLE_SIZE, Space
+from chargelake.session import using_settings
 from chargelake.sources.scratch import Store, materialize, workspace
 
 SHINGLE_WORDS = 5
@@ -33,6 +34,10 @@ MAX_REGION_DOCS = 2000
 # A document with more shingles counts as several, so that long ones cannot exhaust a task's memory.
 _SHINGLES_PER_WEIGHT = 2000
 
+# Few texts are in a neighbourhood. Where their ids come from a filtered table of a size that it has checked, Spark can
+# drop the other texts with a Bloom filter before they are shuffled.
+_FILTER_BEFORE_SHUFFLE = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+
 _MEMBER_COLUMNS = "region string, node long, copies long, shingles binary, weight long, mask long, parent_weight long"
 
 
@@ -67,14 +72,11 @@ def similar_documents(
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("node").isNotNull())
 
     with workspace(docs.sparkSession, "jaccard") as store:
-        profiles = store(_profiles(texts, join))
-        sets = store(profiles.where("is_own").select("node", "n_shingles", "digest").distinct())
-        filled = sets.where("n_shingles > 0")
-        originals = store(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-
-        neighbourhoods = connected_components(_possible_links(profiles, originals, store), store)
-        members = _members(texts, neighbourhoods.join(originals.drop("digest"), "node"), join)
-        found = reduce(DataFrame.unionByName, _join_regions(store(members), join, store))
+        sets, originals, possible_links = _first_pass(texts, join, store)
+        neighbourhoods = store(connected_components(possible_links, store).join(originals.drop("digest"), "node"))
+        with using_settings(docs.sparkSession, _FILTER_BEFORE_SHUFFLE):
+            members = store(_members(texts, neighbourhoods.where("copies > 0"), join))
+        found = reduce(DataFrame.unionByName, _join_regions(members, join, store))
         groups = originals.join(connected_components(found.select("node", "root"), store), "node", "left")
 
         columns = [F.coalesce("component", "node", "doc_id").alias("component_id")]
@@ -93,6 +95,21 @@ def drop_similar_documents(
     return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
 
+def _first_pass(texts: DataFrame, join: _Join, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's set, the first document with each set, and the edges of the neighbourhoods.
+
+    The signatures are the largest tables of the join, so each goes as soon as it has been used.
+    """
+    with workspace(texts.sparkSession, "signatures") as store_signatures:
+        with workspace(texts.sparkSession, "profiles") as store_profiles:
+            profiles = store_profiles(_profiles(texts, join))
+            sets = store(profiles.where("is_own").select("node", "n_shingles", "digest").distinct())
+            filled = sets.where("n_shingles > 0")
+            originals = store(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
+            signatures = store_signatures(profiles.drop("digest").join(originals, "node", "left_semi"))
+        return sets, originals, store(_possible_links(signatures, store_signatures))
+
+
 def _profiles(texts: DataFrame, join: _Join) -> DataFrame:
     """The size, the digest and the signatures of each set. The sets themselves are far larger and stay behind."""
 
@@ -102,22 +119,21 @@ def _profiles(texts: DataFrame, join: _Join) -> DataFrame:
         digests = segment_digests(hashes, bounds).take(sets)
         return {TEXT_INDEX: sets, "n_shingles": np.diff(bounds)[sets], "digest": digests, **columns}
 
-    return map_texts(texts, profile, "n_shingles long, digest binary, is_own boolean, spare int, signatures array<long>")
+    columns = "n_shingles long, digest binary, is_own boolean, spare int, signatures array<long>"
+    return map_texts(texts, profile, columns)
 
 
-def _possible_links(profiles: DataFrame, originals: DataFrame, store: Store) -> DataFrame:
+def _possible_links(signatures: DataFrame, store: Store) -> DataFrame:
     """Edges that connect every two different sets that may link: from each set to the first holder of a signature.
 
     A set spares its commonest signatures, so a passage that many documents share does not bring them together.
     """
-    held = profiles.join(originals, "node", "left_semi").select(
-        "node", "is_own", "spare", F.explode("signatures").alias("signature")
-    )
+    held = signatures.select("node", "is_own", "spare", F.explode("signatures").alias("signature"))
     holders = held.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("node").alias("first_holder"))
     shared = held.join(store(holders.where("n_holders > 1")), "signature")
     commonest_first = Window.partitionBy("node", "is_own").orderBy(F.desc("n_holders"), "signature")
     ranked = shared.withColumn("rank", F.dense_rank().over(commonest_first))
-    return ranked.where("rank > spare").select("node", "first_holder")
+    return ranked.where("rank > spare").select("node", "first_holder").distinct()
 
 
 def _members(texts: DataFrame, neighbourhoods: DataFrame, join: _Join) -> DataFrame:
