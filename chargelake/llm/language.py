@@ -8,11 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.recurrent import PADDING, Network, train
 from chargelake.llm.texts import bounds_of, map_texts, owners, places, text_bytes
+from chargelake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 8000
@@ -44,17 +45,7 @@ def fit_language_model(
     documents. They are chosen by the hash of their text and evenly from all languages, so the same rows give the
     same model in any order. Eight units in each direction tell a handful of languages apart; take more for more.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = docs.where(F.col("lang").isNotNull() & has_letter("text")).select(
-        "lang", draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(EXCERPT_CHARS)).alias("excerpt")
-    )
-    # Ranks of up to 1,000 are cut in each task before the shuffle, so each language is ranked in several lanes.
-    n_lanes = -(-max_docs // 250)
-    lane = F.pmod("draw", F.lit(n_lanes))
-    rank = F.row_number().over(Window.partitionBy("lang", lane).orderBy("draw", "excerpt"))
-    ranked = excerpts.withColumn("rank", rank).where(F.col("rank") <= -(-max_docs // n_lanes))
-    sample = ranked.orderBy("rank", "draw", "lang").limit(max_docs).select("lang", "excerpt").toArrow()
+    sample = _excerpts(docs.select("text", "lang"), max_docs, seed).toArrow()
     if not len(sample):
         return LanguageModel((), None)
 
@@ -98,6 +89,17 @@ def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
+def _excerpts(docs: DataFrame, max_docs: int, seed: int) -> DataFrame:
+    """A text's hash, scaled by the size of its language, stands in for its rank there, so no language is sorted."""
+    sizes = materialize(docs.groupBy("lang").count(), "language-sizes")
+    draw = F.xxhash64("text", F.lit(seed))
+    ranked = docs.join(sizes, "lang").withColumn("rank", (draw / 2.0**64 + 0.5) * F.col("count"))
+    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
+    excerpt = F.col("text").substr(start.cast("int"), F.lit(EXCERPT_CHARS)).alias("excerpt")
+    drawn = ranked.where((F.col("rank") <= max_docs) & has_letter("text")).select("rank", "lang", excerpt)
+    return drawn.distinct().orderBy("rank", "lang").limit(max_docs)
+
+
 def _with_language(rows: DataFrame, model: LanguageModel) -> DataFrame:
     names, network = np.array([*model.languages, UNDETERMINED], object), model.network
 
