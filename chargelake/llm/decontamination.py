@@ -19,8 +19,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers that questions spell out.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten
+    eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+    twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
 
 # Units of length, mass, volume, time, money, energy and other measures.
 UNITS = """mm cm km meter meters metre metres centimeters kilometer kilometers kilometres inch inches foot feet yard
@@ -69,7 +70,7 @@ def benchmark_matches(
         index = F.broadcast(index)
 
     windows = _windows(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), window)
-    hits = windows.join(index, "hash").where((F.col("words") == F.col("item_words")) | F.expr("template = item_template"))
+    hits = windows.join(index, "hash").where("words = item_words OR template = item_template")
     places = F.sequence("item_at", F.col("item_at") + window - 1)
     pairs = F.arrays_zip(places, F.col("item_template").alias("kind"), "item_words", "words")
     slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
@@ -141,7 +142,7 @@ def _tokens(text: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The first occurrence of each window in each item. A template that is mostly slots says nothing and is left out."""
+    """The first occurrence of each window in each item. Templates that are mostly slots are left out."""
     items = benchmark.groupBy(F.md5(F.array_join(_tokens("text"), " ")).alias("item_key")).agg(
         F.min("item_id").alias("item_id"), F.min("text").alias("text")
     )
