@@ -16,6 +16,7 @@ from chargelake.errors import DataQualityError, MissingInputError
 from chargelake.operators import landing, quality
 from chargelake.operators.readings import has_valid_times
 from chargelake.schemas import BRONZE_READINGS
+from chargelake.session import using_settings
 from chargelake.sources import filesystem, parquet, session_logs
 from chargelake.sources.filing import Filing
 from chargelake.sources.scratch import materialize
@@ -135,7 +136,8 @@ def land_logs(
         refused = _land(listing, path, allow_drift)
     else:
         path, chunks = f"{bronze_dir.rstrip('/')}_sample", read_chunks(listing)
-        parquet.replace_table(sample_rows(chunks, max_rows, allow_drift), path, PARTITION)
+        with using_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max(max_rows, 0))}):
+            parquet.replace_table(sample_rows(chunks, max_rows, allow_drift), path, PARTITION)
         refused = landing.refused_files(chunks, allow_drift)
     return Landing(path, stored_rows(spark, path, sites), refused)
 

@@ -57,6 +57,8 @@ def _load_changed_dates(warehouse: Warehouse, table: str, rows: DataFrame, sourc
     """The note of what is loaded lies inside the raw table, so a full load takes it away with the old files."""
     spark, note = warehouse.spark, f"{warehouse.path(RAW, table)}/_loaded.json"
     stamps, loaded = date_stamps(spark, source_path), recall(spark, note)
+    if loaded and loaded == stamps:
+        return warehouse.read(RAW, table)
     if loaded:
         dates = {day for day, _ in stamps.items() ^ loaded.items()}
         stored = warehouse.replace_partitions(RAW, table, rows.where(in_partitions(_DATE, dates)), _DATE, dates)
