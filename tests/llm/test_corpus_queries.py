@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chargelake.llm import language, licenses, queries, repetition, secret_scan
+from chargelake.llm.__main__ import main
 from chargelake.llm.tables import read_corpus_table
 from chargelake.llm.tokenizing import Vocabulary
 from tests.compare import assert_same_rows, rows_of
@@ -88,8 +89,10 @@ def test_held_out_languages_are_right(spark, corpus_dir, docs):
     assert sum(is_right) >= 0.95 * len(is_right)
 
 
-def test_every_page_gets_a_verdict(spark, corpus_dir):
-    verdicts = rows_of(queries.page_verdicts(spark, corpus_dir).select("verdict"))
+def test_the_command_stores_a_verdict_for_every_page(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("chargelake.llm.__main__.get_spark", lambda name: spark)
+    main(["page_verdicts", corpus_dir, str(tmp_path / "verdicts")])
+    verdicts = rows_of(spark.read.parquet(str(tmp_path / "verdicts")).select("verdict"))
     assert len(verdicts) == read_corpus_table(spark, corpus_dir, "pages").count()
     assert set(verdicts) == {("allow",), ("block",)}
 
