@@ -27,8 +27,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A partitioned write spends its time on creating files, so even a little data is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A listing job has one task for each folder, which costs more than listing a year of dates directly.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
 }
 
 # These cannot be changed once Spark has started.
