@@ -66,7 +66,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter, and any text under a model without languages are ``und`` with a score and
     a share of 0. Each input row gives one row, also a repeated one or one with a null id.
     """
-    return _with_language(docs.select("doc_id", "text"), model)
+    return _with_language(docs.select("doc_id", "text"), model, "lang_pred string, score double, byte_share double")
 
 
 def filter_languages(
@@ -79,9 +79,11 @@ def filter_languages(
     """
     if not model.languages:
         return docs.where(has_letter("text"))
-    judged = _with_language(docs.select(F.struct("*").alias("row"), "text"), model)
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
+    judged = _with_language(rows, model, "text string, lang_pred string, score double")
     accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
-    return judged.where(accepted & (F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+    kept = judged.where(accepted & (F.col("score") > 0) & (F.col("score") >= min_score))
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def has_letter(text: str) -> Column:
@@ -100,19 +102,19 @@ def _excerpts(docs: DataFrame, max_docs: int, seed: int) -> DataFrame:
     return drawn.distinct().orderBy("rank", "lang").limit(max_docs)
 
 
-def _with_language(rows: DataFrame, model: LanguageModel) -> DataFrame:
+def _with_language(rows: DataFrame, model: LanguageModel, columns: str) -> DataFrame:
     names, network = np.array([*model.languages, UNDETERMINED], object), model.network
 
-    def identify(texts: pa.LargeStringArray) -> dict[str, np.ndarray]:
+    def identify(texts: pa.LargeStringArray) -> dict[str, object]:
         best, score, share = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
         if network and len(lettered):
             means, shares = _pooled(network, texts.take(lettered))
             best[lettered], score[lettered] = means.argmax(axis=1), np.minimum(means.max(axis=1), 1)
             share[lettered] = shares[np.arange(len(lettered)), best[lettered]]
-        return {"lang_pred": names[best], "score": score, "byte_share": share}
+        return {"text": texts, "lang_pred": names[best], "score": score, "byte_share": share}
 
-    return map_texts(rows, identify, "lang_pred string, score double, byte_share double", chunk_bytes=_CHUNK_BYTES)
+    return map_texts(rows, identify, columns, chunk_bytes=_CHUNK_BYTES)
 
 
 def _pooled(network: Network, texts: pa.LargeStringArray) -> np.ndarray:

@@ -39,6 +39,7 @@ def map_texts(
     added = StructType.fromDDL(columns)
     carried_names, added_fields = carried.names, to_arrow_schema(added)
 
+    # A worker outlives its task, so it hands back the memory that a chunk has freed.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = None
         for batch in batches:
@@ -51,6 +52,7 @@ def map_texts(
                     kept = [column.take(found[TEXT_INDEX]) for column in kept]
                 made = [pa.array(found[field.name], field.type) for field in added_fields]
                 yield pa.record_batch(kept + made, names=carried_names + added_fields.names)
+                pa.default_memory_pool().release_unused()
 
     filled = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     return filled.mapInArrow(run, StructType(carried.fields + added.fields))

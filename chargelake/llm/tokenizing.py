@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from itertools import filterfalse
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -24,8 +26,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKEN_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 1 << 22
-_CACHE_BYTES = 1 << 27
-_CACHE_ENTRY_BYTES = 120
+_CACHE_BYTES = 1 << 25
 _WORDS_PER_CALL = 512
 
 
@@ -64,7 +65,7 @@ def count_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(texts: pa.LargeStringArray, encoder: _Encoder) -> dict[str, np.ndarray]:
         return {"n_tokens": np.diff(encoder.encode(texts)[1]), "n_bytes": np.diff(text_bytes(texts)[1])}
 
-    return map_texts(rows, count, "n_tokens long, n_bytes long", _Encoder(vocabulary).open, _CHUNK_BYTES)
+    return _map_encoded(rows, vocabulary, count, "n_tokens long, n_bytes long")
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, end_id: int) -> DataFrame:
@@ -86,28 +87,30 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, end_i
         return {TEXT_INDEX: text, "piece": piece, "start": starts, "length": ends - starts, "token_ids": token_ids}
 
     columns = "piece int, start long, length long, token_ids binary"
-    return map_texts(docs.select("doc_id", "text"), cut, columns, _Encoder(vocabulary).open, _CHUNK_BYTES)
+    return _map_encoded(docs.select("doc_id", "text"), vocabulary, cut, columns)
+
+
+def _map_encoded(rows: DataFrame, vocabulary: Vocabulary, compute: Callable, columns: str) -> DataFrame:
+    """Each task makes its own encoder, so that the words it has learnt are freed when the task ends."""
+    new_encoder = partial(_Encoder, vocabulary.definition, vocabulary.splits_at_spaces())
+    return map_texts(rows, compute, columns, new_encoder, _CHUNK_BYTES)
 
 
 class _Encoder:
     """Encodes each distinct word once per task where the vocabulary allows that, and each distinct text otherwise."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._definition, self._by_word = vocabulary.definition, vocabulary.splits_at_spaces()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def open(self) -> _Encoder:
-        """Load the tokenizer in the task, which has one core."""
+    def __init__(self, definition: str, by_word: bool) -> None:
+        self._by_word = by_word
+        self._known = _encodings([], [])
+        # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._token_sizes = np.zeros(max(sizes) + 1, np.int64)
         self._token_sizes[list(sizes)] = list(sizes.values())
-        return self
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and the bounds of each text among them."""
@@ -116,32 +119,36 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_slices(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        raw, bounds = text_bytes(encoded.take(coded.indices))
+        raw, bounds = text_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return raw.view(TOKEN_TYPE), bounds[np.searchsorted(cuts, offsets)] // TOKEN_TYPE.itemsize
 
-    def _look_up(self, parts: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+    def _look_up(self, parts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        old = self._known.filter(pc.is_in(self._known["part"], parts))
+        new = self._encode_anew(parts.filter(pc.invert(pc.is_in(parts, old["part"]))).to_numpy(False))
+        both = pa.concat_tables([old, new])
+        self._known = both if self._known.nbytes > _CACHE_BYTES else pa.concat_tables([self._known, new])
+        return both["ids"].take(pc.index_in(parts, both["part"])).combine_chunks()
+
+    def _encode_anew(self, parts: Iterable[bytes]) -> pa.Table:
         words, others = [], []
-        for part in filterfalse(self._known.__contains__, parts):
+        for part in parts:
             (words if self._by_word and part[0] == 0x20 < part[-1] < 0x7F else others).append(part)
-        self._remember(others, [self._ids(part).tobytes() for part in others])
+        encoded = [self._ids(part).tobytes() for part in others]
         # A call costs as much as a word. So words are encoded in a row, and told apart by their tokens' sizes.
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             ids = self._ids(b"".join(some))
             bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(list(map(len, some))))
-            self._remember(some, binary_slices(ids, bounds).to_numpy(False).tolist())
-        return list(map(self._known.__getitem__, parts))
+            encoded.extend(binary_slices(ids, bounds).to_numpy(False))
+        return _encodings(others + words, encoded)
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_TYPE)
 
-    def _remember(self, parts: list[bytes], ids: list[bytes]) -> None:
-        self._known.update(zip(parts, ids))
-        self._known_bytes += sum(map(len, parts + ids)) + _CACHE_ENTRY_BYTES * len(parts)
+
+def _encodings(parts: list[bytes], ids: list[bytes]) -> pa.Table:
+    return pa.table({"part": pa.array(parts, pa.large_binary()), "ids": pa.array(ids, pa.large_binary())})
 
 
 def _after_words(data: np.ndarray) -> np.ndarray:
