@@ -132,9 +132,8 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 
     hashed = starts.withColumns({"plain": window_hash("words"), "general": window_hash("template")})
     hashes = F.when(F.expr("plain = general"), F.array("plain")).otherwise(F.array("plain", "general"))
-    return hashed.select(*keys, "at", "words", "template", F.posexplode(hashes).alias("is_general", "hash")).withColumns(
-        {column: F.slice(column, F.col("at") + 1, window) for column in ("words", "template")}
-    )
+    windows = hashed.select(*keys, "at", "words", "template", F.posexplode(hashes).alias("is_general", "hash"))
+    return windows.withColumns({column: F.slice(column, F.col("at") + 1, window) for column in ("words", "template")})
 
 
 def _tokens(text: str) -> Column:
