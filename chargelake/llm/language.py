@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.recurrent import PADDING, Network, train
-from chargelake.llm.texts import bounds_of, map_texts, owners, places, text_bytes
+from chargelake.llm.texts import bounds_of, map_texts, owners, places, text_bytes, use_small_batches
 from chargelake.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -45,6 +45,7 @@ def fit_language_model(
     documents. They are chosen by the hash of their text and evenly from all languages, so the same rows give the
     same model in any order. Eight units in each direction tell a handful of languages apart; take more for more.
     """
+    use_small_batches(docs.sparkSession)
     sample = _excerpts(docs.select("text", "lang"), max_docs, seed).toArrow()
     if not len(sample):
         return LanguageModel((), None)

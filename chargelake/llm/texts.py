@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,19 @@ TEXT_INDEX = "text_index"
 
 ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+# Spark sizes its batches for short rows. With texts, each would take tens of megabytes in several buffers at once.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session hand over texts a few megabytes at a time, unless somebody has chosen its batch sizes."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def map_texts(
     rows: DataFrame,
@@ -35,11 +48,12 @@ def map_texts(
     If there is a ``prepare``, it runs once per task and its result is the second argument. A chunk holds at
     most ``chunk_bytes``, or else a single text, so memory follows the longest text and not the partition.
     """
+    use_small_batches(rows.sparkSession)
     carried = rows.drop("text").schema
     added = StructType.fromDDL(columns)
     carried_names, added_fields = carried.names, to_arrow_schema(added)
 
-    # A worker outlives its task, so it hands back the memory that a chunk has freed.
+    # A worker outlives its task, so it hands back the memory that each chunk, and then the task, has freed.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = None
         for batch in batches:
@@ -53,6 +67,9 @@ def map_texts(
                 made = [pa.array(found[field.name], field.type) for field in added_fields]
                 yield pa.record_batch(kept + made, names=carried_names + added_fields.names)
                 pa.default_memory_pool().release_unused()
+        del prepared
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     filled = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     return filled.mapInArrow(run, StructType(carried.fields + added.fields))
