@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from chargelake.llm.tokenizing import Vocabulary, count_tokens
 from chargelake.sources import filesystem
 from chargelake.sources.scratch import workspace
+from chargelake.streaming.batches import StreamJob
 
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
@@ -116,6 +117,33 @@ class TokenLedger:
         return self._spark.read.schema(schema).parquet(*paths)
 
 
+class TokenTotalsJob(StreamJob):
+    """Keeps a :class:`TokenLedger` current from a stream of changes to documents.
+
+    A change has ``doc_id``, ``source``, ``lang``, ``text``, ``is_deleted`` (null counts as false) and a ``revision``
+    number. Batches apply in their order of arrival. Inside one, the highest revision of a document counts, a null one
+    being the lowest, and ties go as in :meth:`TokenLedger.commit`. Texts are counted before anything is shuffled.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, vocabulary: Vocabulary) -> None:
+        super().__init__(spark, output_dir)
+        self.ledger, self._vocabulary = TokenLedger(spark, f"{output_dir}/ledger"), vocabulary
+
+    def handle_batch(self, changes: DataFrame, batch_id: int) -> None:
+        revision = F.coalesce(F.col("revision").cast("long"), F.lit(-(1 << 63))).alias("revision")
+        is_deleted = F.coalesce("is_deleted", F.lit(False)).alias("is_deleted")
+        version = F.lit(self._vocabulary.version).alias("tokenizer_version")
+        changes = changes.select("doc_id", "source", "lang", version, revision, is_deleted, "text")
+        with workspace(self.spark, "token-changes") as store:
+            counted = store(count_tokens(changes, self._vocabulary))
+            highest = counted.groupBy("doc_id").agg(F.max("revision").alias("revision"))
+            newest = counted.join(highest, ["doc_id", "revision"], "left_semi")
+            self.ledger.commit(f"stream-{batch_id}", newest.where(~F.col("is_deleted")), newest.where("is_deleted"))
+
+    def read(self) -> DataFrame:
+        return self.ledger.totals()
+
+
 def _entries(counts: DataFrame) -> DataFrame:
     amounts = [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in ("n_tokens", "n_bytes")]
     entry = F.struct(*amounts, *(F.col(name).cast("string").alias(name) for name in ("source", "lang")))

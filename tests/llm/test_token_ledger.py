@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargelake.llm.token_ledger import TokenLedger, count_documents
+from chargelake.llm.token_ledger import TokenLedger, TokenTotalsJob, count_documents
 from chargelake.llm.tokenizing import Vocabulary
 from chargelake.sources import filesystem
 from tests.builders import table
@@ -53,3 +53,22 @@ def test_changes_count_once_across_a_crash_a_replay_and_compaction(spark, ledger
     assert_same_rows(ledger.totals(), after)
     commit("third", [], deletes=[1])
     assert rows_of(ledger.totals()) == after[2:] and rows_of(ledger.documents()) == [(2, *after[2])]
+
+
+def test_a_stream_of_changes_counts_once_across_a_restart_and_a_replay(spark, tmp_path):
+    columns = "doc_id long, revision long, is_deleted boolean, source string, lang string, text string"
+    feed, vocabulary = str(tmp_path / "changes"), Vocabulary.load()
+
+    def deliver(*changes):
+        table(spark, columns, changes).coalesce(1).write.mode("append").parquet(feed)
+        job = TokenTotalsJob(spark, str(tmp_path / "totals"), vocabulary)
+        job.catch_up(spark.readStream.schema(columns).parquet(feed))
+        return job
+
+    first = [(1, 1, False, "web", "en", "one two"), (2, None, None, "web", "en", "one"), (3, 1, None, None, None, None)]
+    assert_same_rows(deliver(*first).read().drop("tokenizer_version"), [("web", "en", 2, 3, 10), (None, None, 1, 0, 0)])
+
+    restored = [(1, 2, True, None, None, None), (1, 3, False, "web", "fr", "un"), (1, None, False, "web", "en", "a b")]
+    job = deliver(*restored, (3, 2, True, None, None, None), (3, 2, False, "web", "en", "tie"))
+    job.handle_batch(table(spark, columns, first).coalesce(1), 0)
+    assert_same_rows(job.read().drop("tokenizer_version"), [("web", "en", 1, 1, 3), ("web", "fr", 1, 1, 2)])
