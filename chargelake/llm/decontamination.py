@@ -19,9 +19,11 @@ MAX_BROADCAST_BYTES = 64 << 20
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers that questions spell out.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten
-    eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
-    twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_COMPOUNDS = [f"{tens} {ones}" for tens in _TENS for ones in _ONES]
+NUMBER_WORDS = ["zero", *_ONES, *_TEENS, *_TENS, *_COMPOUNDS, "hundred", "thousand", "million"]
 
 # Units of length, mass, volume, time, money, energy and other measures.
 UNITS = """mm cm km meter meters metre metres centimeters kilometer kilometers kilometres inch inches foot feet yard
@@ -39,7 +41,9 @@ SENTENCE_OPENERS = """a after all an and as at before but by calculate compute d
 # A changed name takes its pronouns with it.
 PRONOUNS = "he she him her his hers".split()
 
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}|[$€£¥%]"
+# A number is one token also where it has several parts, as in twenty-five, 1,200.5, 3/4 and 10:30.
+_ONES_AFTER_TENS = rf"(?i:(?<=y)(?<=\b(?:{'|'.join(_TENS)}))[\s-](?:{'|'.join(_ONES)})(?![\p{{L}}\p{{M}}]))"
+_TOKEN = r"\p{L}[\p{L}\p{M}]*+" + _ONES_AFTER_TENS + r"?+|\p{N}++(?:[.,/:]\p{N}++){0,8}|[$€£¥%]"
 
 
 def benchmark_matches(
@@ -53,9 +57,9 @@ def benchmark_matches(
 
     A template is a text's words in lower case, with a typed placeholder for each number, unit and name. Every run of
     ``window`` words is hashed and joined, once as its template and once as it stands, since a change of case hides
-    names. Windows that place the item at the same spot of the document form an alignment. It counts only if its slots
-    are consistent: one value of the item is always replaced by the same value, and different names by different
-    names. ``min_consistency`` is the share of the slots that must be.
+    names. Windows that place the item at the same spot of the document form an alignment. Its verbatim windows always
+    count. Those with changed values count only if its slots are consistent: one value of the item is always replaced
+    by the same value, and different names by different names. ``min_consistency`` is the share of slots that must be.
 
     Returns ``doc_id``, ``item_id``, the item's different windows that were found (``n_windows``) and their share
     (``coverage``), and ``n_changed_slots``, the most values that one alignment has replaced.
@@ -77,12 +81,17 @@ def benchmark_matches(
 
     item = ["doc_id", "item_key", "item_id", "item_windows"]
     alignments = hits.groupBy(*item, F.col("at") - F.col("item_at")).agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")
+        F.collect_set("item_at").alias("found"),
+        F.collect_set(F.when(F.expr("words = item_words"), F.col("item_at"))).alias("verbatim"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
     )
-    consistent = alignments.where(_conflicts(F.col("slots")) <= F.size("slots") * (1 - min_consistency) + 1e-9)
-    matches = consistent.groupBy(*item).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array("found"))))).cast("long").alias("n_windows"),
-        F.max(F.size(F.filter("slots", lambda slot: slot["item_words"] != slot["words"]))).alias("n_changed_slots"),
+    is_consistent = _conflicts(F.col("slots")) <= F.size("slots") * (1 - min_consistency) + 1e-9
+    n_changed = F.size(F.filter("slots", lambda slot: slot["item_words"] != slot["words"]))
+    counted = alignments.withColumn("is_consistent", is_consistent).where("is_consistent OR size(verbatim) > 0")
+    found = F.sort_array(F.expr("if(is_consistent, found, verbatim)"))
+    matches = counted.groupBy(*item).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set(found)))).cast("long").alias("n_windows"),
+        F.max(F.when(F.col("is_consistent"), n_changed).otherwise(0)).alias("n_changed_slots"),
     )
     coverage = F.least(F.col("n_windows") / F.col("item_windows"), F.lit(1.0))
     return matches.select("doc_id", "item_id", "n_windows", coverage.alias("coverage"), "n_changed_slots")
@@ -122,7 +131,7 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
     keys = [name for name in rows.columns if name != "text"]
     # Each array comes from a generator, so that it is worked out once per text and not once per use.
     tokens = rows.select(*keys, F.explode(F.array(_tokens("text"))).alias("tokens")).where(F.size("tokens") >= window)
-    lowered = F.split(F.lower(F.array_join("tokens", " ")), " ")
+    lowered = F.split(F.regexp_replace(F.lower(F.array_join("tokens", ";")), r"[\s-]", " "), ";")
     words = tokens.withColumn("words", F.explode(F.array(lowered)))
     texts = words.withColumn("template", F.explode(F.array(F.zip_with("tokens", "words", _placeholder))))
     starts = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - window)))

@@ -66,3 +66,16 @@ def test_only_documents_with_a_passage_go(spark):
 
     assert_same_rows(decontamination.drop_contaminated(docs, benchmark), docs.where("doc_id >= 0"))
     assert decontamination.drop_contaminated(docs, benchmark_of(spark)).count() == docs.count()
+
+
+def test_inconsistent_slots_do_not_hide_a_verbatim_passage(spark):
+    story = "A baker has {} trays and {} ovens. " + " ".join(prose(random.Random(15), 20, "xyz"))
+    docs, benchmark = documents(spark, [story.format(4, 7)]), benchmark_of(spark, story.format(3, 3))
+    assert rows_of(decontamination.find_leaks(docs, benchmark)) == [(0, 0, 14, 14 / 21, 0)]
+
+
+def test_a_number_of_several_parts_is_one_slot(spark):
+    numbers = ["twenty-five", "Ninety one", "3/4", "10:30"]
+    texts = [QUESTION.format("Tom", number, "miles", "Ann", number, "Tom", number, "Ann", "he") for number in numbers]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark_of(spark, ITEM))
+    assert_same_rows(found.drop("n_windows"), [(doc_id, 0, 1.0, 3) for doc_id in range(len(numbers))])
