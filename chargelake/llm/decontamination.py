@@ -41,9 +41,19 @@ SENTENCE_OPENERS = """a after all an and as at before but by calculate compute d
 # A changed name takes its pronouns with it.
 PRONOUNS = "he she him her his hers".split()
 
-# A number is one token also where it has several parts, as in twenty-five, 1,200.5, 3/4 and 10:30.
-_ONES_AFTER_TENS = rf"(?i:(?<=y)(?<=\b(?:{'|'.join(_TENS)}))[\s-](?:{'|'.join(_ONES)})(?![\p{{L}}\p{{M}}]))"
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+" + _ONES_AFTER_TENS + r"?+|\p{N}++(?:[.,/:]\p{N}++){0,8}|[$€£¥%]"
+# A value is one token also where it has several parts, as in Mary Ann, twenty-five, 1,200.5, 3/4 and 10:30.
+_WORD_END = r"(?![\p{L}\p{M}])"
+_NO_NAMES = "|".join(SENTENCE_OPENERS + _ONES + _TEENS + _TENS)
+_NAME_PART = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}})(?!(?i:{_NO_NAMES}){_WORD_END})[\p{{L}}\p{{M}}]++"
+_ONES_AFTER_TENS = rf"(?i:(?<=y)(?<=\b(?:{'|'.join(_TENS)}))[\s-](?:{'|'.join(_ONES)}){_WORD_END})"
+_TOKEN = "|".join(
+    [
+        rf"(?=\p{{Lu}}[\p{{L}}\p{{M}}]++[ -]\p{{Lu}}){_NAME_PART}(?:[ -]{_NAME_PART}){{1,3}}",
+        rf"\p{{L}}[\p{{L}}\p{{M}}]*+{_ONES_AFTER_TENS}?+",
+        r"\p{N}++(?:[.,/:]\p{N}++){0,8}",
+        "[$€£¥%]",
+    ]
+)
 
 
 def benchmark_matches(
@@ -55,14 +65,15 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that share a template window.
 
-    A template is a text's words in lower case, with a typed placeholder for each number, unit and name. Every run of
-    ``window`` words is hashed and joined, once as its template and once as it stands, since a change of case hides
-    names. Windows that place the item at the same spot of the document form an alignment. Its verbatim windows always
-    count. Those with changed values count only if its slots are consistent: one value of the item is always replaced
-    by the same value, and different names by different names. ``min_consistency`` is the share of slots that must be.
+    A template is a text's words in lower case, with a typed placeholder for each number, unit and name. Each text is
+    read in two views, as its template and word for word, and every run of ``window`` words is hashed and joined.
+    Windows of one view that place the item at the same spot of the document form an alignment. It counts only if its
+    slots are consistent: one value of the item is always replaced by the same value, and different names by different
+    names. ``min_consistency`` is the share of the slots that must be. The word-for-word view has no slots, so a
+    verbatim passage counts in any case of letters, and whatever was changed around it.
 
-    Returns ``doc_id``, ``item_id``, the item's different windows that were found (``n_windows``) and their share
-    (``coverage``), and ``n_changed_slots``, the most values that one alignment has replaced.
+    Returns ``doc_id``, ``item_id``, the item's different windows that the better view found (``n_windows``) and their
+    share (``coverage``), and ``n_changed_slots``, the most values that one alignment has replaced.
 
     A null text, a text shorter than ``window`` and a row with a null ``doc_id`` match nothing. Repeated rows count
     once, and items with the same words count as that with the smallest id. The items' windows are broadcast if they
@@ -74,24 +85,23 @@ def benchmark_matches(
         index = F.broadcast(index)
 
     windows = _windows(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), window)
-    hits = windows.join(index, "hash").where("words = item_words OR template = item_template")
+    hits = windows.join(index, "hash").where("template = item_template")
     places = F.sequence("item_at", F.col("item_at") + window - 1)
     pairs = F.arrays_zip(places, F.col("item_template").alias("kind"), "item_words", "words")
     slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
 
     item = ["doc_id", "item_key", "item_id", "item_windows"]
-    alignments = hits.groupBy(*item, F.col("at") - F.col("item_at")).agg(
-        F.collect_set("item_at").alias("found"),
-        F.collect_set(F.when(F.expr("words = item_words"), F.col("item_at"))).alias("verbatim"),
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
+    alignments = hits.groupBy(*item, "is_general", F.col("at") - F.col("item_at")).agg(
+        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")
     )
-    is_consistent = _conflicts(F.col("slots")) <= F.size("slots") * (1 - min_consistency) + 1e-9
-    n_changed = F.size(F.filter("slots", lambda slot: slot["item_words"] != slot["words"]))
-    counted = alignments.withColumn("is_consistent", is_consistent).where("is_consistent OR size(verbatim) > 0")
-    found = F.sort_array(F.expr("if(is_consistent, found, verbatim)"))
-    matches = counted.groupBy(*item).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(found)))).cast("long").alias("n_windows"),
-        F.max(F.when(F.col("is_consistent"), n_changed).otherwise(0)).alias("n_changed_slots"),
+    consistent = alignments.where(_conflicts(F.col("slots")) <= F.size("slots") * (1 - min_consistency) + 1e-9)
+
+    def n_found(in_view: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(F.when(in_view, F.sort_array("found"))))))
+
+    matches = consistent.groupBy(*item).agg(
+        F.greatest(n_found(F.col("is_general")), n_found(~F.col("is_general"))).cast("long").alias("n_windows"),
+        F.max(F.size(F.filter("slots", lambda slot: slot["item_words"] != slot["words"]))).alias("n_changed_slots"),
     )
     coverage = F.least(F.col("n_windows") / F.col("item_windows"), F.lit(1.0))
     return matches.select("doc_id", "item_id", "n_windows", coverage.alias("coverage"), "n_changed_slots")
@@ -127,21 +137,27 @@ def _placeholder(token: Column, word: Column) -> Column:
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:
-    """Replace ``text`` by a row for each hash of each window: its place ``at``, its ``words`` and its ``template``."""
+    """Replace ``text`` by a row for each window of each view, with its ``hash``, ``at``, ``words`` and ``template``."""
     keys = [name for name in rows.columns if name != "text"]
-    # Each array comes from a generator, so that it is worked out once per text and not once per use.
-    tokens = rows.select(*keys, F.explode(F.array(_tokens("text"))).alias("tokens")).where(F.size("tokens") >= window)
-    lowered = F.split(F.regexp_replace(F.lower(F.array_join("tokens", ";")), r"[\s-]", " "), ";")
-    words = tokens.withColumn("words", F.explode(F.array(lowered)))
-    texts = words.withColumn("template", F.explode(F.array(F.zip_with("tokens", "words", _placeholder))))
-    starts = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-
-    def window_hash(column: str) -> Column:
-        return F.xxhash64(*(F.col(column)[F.col("at") + step] for step in range(window)))
-
-    hashed = starts.withColumns({"plain": window_hash("words"), "general": window_hash("template")})
-    hashes = F.when(F.expr("plain = general"), F.array("plain")).otherwise(F.array("plain", "general"))
-    windows = hashed.select(*keys, "at", "words", "template", F.posexplode(hashes).alias("is_general", "hash"))
+
+    def once(value: Column) -> Column:
+        """Coming from a generator, a value is worked out once per text and not once per use."""
+        return F.explode(F.array(value))
+
+    def view(is_general: bool, words: str, template: Column) -> Column:
+        return F.struct(F.lit(is_general).alias("is_general"), F.col(words).alias("words"), template.alias("template"))
+
+    texts = (
+        rows.select(*keys, once(_tokens("text")).alias("tokens"))
+        .withColumn("lowered", once(F.regexp_replace(F.lower(F.array_join("tokens", ";")), r"[\s-]", " ")))
+        .withColumn("values", once(F.split("lowered", ";")))
+        .withColumn("plain", once(F.expr("if(contains(lowered, ' '), split(replace(lowered, ' ', ';'), ';'), values)")))
+    )
+    views = view(False, "plain", F.col("plain")), view(True, "values", F.zip_with("tokens", "values", _placeholder))
+    viewed = texts.select(*keys, F.inline(F.array(*views))).where(F.size("words") >= window)
+    starts = viewed.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+    content = (F.col("template")[F.col("at") + step] for step in range(window))
+    windows = starts.withColumn("hash", F.xxhash64("is_general", *content))
     return windows.withColumns({column: F.slice(column, F.col("at") + 1, window) for column in ("words", "template")})
 
 
@@ -155,7 +171,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.min("item_id").alias("item_id"), F.min("text").alias("text")
     )
     n_slots = F.size(F.filter("template", lambda word: word.isin(NUMBER, NAME, UNIT)))
-    telling = _windows(items, window).where((F.col("is_general") == 0) | (4 * n_slots < 3 * window))
+    telling = _windows(items, window).where(~F.col("is_general") | (4 * n_slots < 3 * window))
     occurrence = F.row_number().over(Window.partitionBy("item_key", "hash").orderBy("at"))
     return (
         telling.withColumn("occurrence", occurrence)
@@ -164,7 +180,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             "hash",
             "item_key",
             "item_id",
-            F.count_if(F.col("is_general") == 0).over(Window.partitionBy("item_key")).alias("item_windows"),
+            F.count_if(~F.col("is_general")).over(Window.partitionBy("item_key")).alias("item_windows"),
             *(F.col(name).alias(f"item_{name}") for name in ("at", "words", "template")),
         )
     )

@@ -79,3 +79,15 @@ def test_a_number_of_several_parts_is_one_slot(spark):
     texts = [QUESTION.format("Tom", number, "miles", "Ann", number, "Tom", number, "Ann", "he") for number in numbers]
     found = decontamination.find_leaks(documents(spark, texts), benchmark_of(spark, ITEM))
     assert_same_rows(found.drop("n_windows"), [(doc_id, 0, 1.0, 3) for doc_id in range(len(numbers))])
+
+
+def test_a_name_of_several_words_is_one_slot(spark):
+    texts = [
+        QUESTION.format(first, 3, "miles", second, 12, first, "five", second, "he") + " Next Question"
+        for first, second in [("Mary Ann", "Jean-Luc"), ("Ana Sofía Ruiz", "Lee")]
+    ]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark_of(spark, ITEM))
+    assert_same_rows(found.drop("n_windows"), [(0, 0, 1.0, 4), (1, 0, 1.0, 4)])
+
+    found = decontamination.find_leaks(documents(spark, [ITEM, texts[0].lower()]), benchmark_of(spark, texts[0]))
+    assert_same_rows(found.select("doc_id", "n_changed_slots"), [(0, 4), (1, 0)])
