@@ -85,7 +85,8 @@ def benchmark_matches(
         index = F.broadcast(index)
 
     windows = _windows(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), window)
-    hits = windows.join(index, "hash").where("template = item_template")
+    # A bare equality would become a join key, and every window would be cut out of its text to be looked up.
+    hits = windows.join(index, "hash").where("coalesce(template = item_template, false)")
     places = F.sequence("item_at", F.col("item_at") + window - 1)
     pairs = F.arrays_zip(places, F.col("item_template").alias("kind"), "item_words", "words")
     slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))

@@ -34,7 +34,9 @@ def test_changed_values_are_caught_if_the_slots_are_consistent(spark, max_broadc
     found = decontamination.benchmark_matches(
         documents(spark, texts), benchmark_of(spark, ITEM, ITEM, None, "Tom"), max_broadcast_bytes=max_broadcast_bytes
     )
-    assert not re.search("Python|Pandas|InArrow", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|InArrow", plan)
+    assert re.search(r"Join \[hash#\w+\], \[hash#\w+\]", plan), "windows must be joined by their hash alone"
     expected = [(doc_id, 0, 1.0, n_changed) for doc_id, n_changed in enumerate([0, 0, 0, 8, 8])]
     assert_same_rows(found.drop("n_windows"), expected)
 
