@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.llm.recurrent import PADDING, Network, train
-from chargelake.llm.texts import bounds_of, map_texts, owners, places, text_bytes, use_small_batches
+from chargelake.llm.texts import TEXT_INDEX, bounds_of, map_texts, owners, places, text_bytes, use_small_batches
+from chargelake.sources import filesystem
 from chargelake.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -22,6 +24,10 @@ EXCERPT_CHARS = 2000
 # A text is read in windows of this many bytes, many side by side, so that a long one holds up no other.
 WINDOW_BYTES = 128
 
+# A span may begin at every so many bytes, and is labelled by the bytes this far around each such step.
+SPAN_STEP_BYTES = 16
+SPAN_CONTEXT_BYTES = 64
+
 _WINDOWS_AT_ONCE = 1024
 _CHUNK_BYTES = 1 << 22
 _TRAINING_WINDOW_BYTES = 40
@@ -35,6 +41,21 @@ class LanguageModel:
     languages: Sequence[str]
     network: Network | None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one new JSON file, so that corpora without labels can be judged by it."""
+        if filesystem.exists(spark, path):
+            raise FileExistsError(path)
+        weights = {name: part.tolist() for name, part in self.network._asdict().items()} if self.network else {}
+        filesystem.write_text(spark, path, json.dumps({"languages": list(self.languages), "weights": weights}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a saved model. It gives exactly the results of the one that was saved."""
+        filesystem.require(spark, path, "language model")
+        saved = json.loads(filesystem.read_text(spark, path))
+        weights = {name: np.array(part, np.float32) for name, part in saved["weights"].items()}
+        return cls(tuple(saved["languages"]), Network(**weights) if weights else None)
+
 
 def fit_language_model(
     docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, n_units: int = 8, n_steps: int = 400, seed: int = 0
@@ -70,6 +91,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return _with_language(docs.select("doc_id", "text"), model, "lang_pred string, score double, byte_share double")
 
 
+def language_spans(docs: DataFrame, model: LanguageModel, context_bytes: int = SPAN_CONTEXT_BYTES) -> DataFrame:
+    """Cut each whole text into stretches of one language: ``doc_id``, ``start``, ``end``, ``lang_pred``, ``score``.
+
+    Each step of :data:`SPAN_STEP_BYTES` takes the likeliest language of the bytes within ``context_bytes`` of it (of
+    tied ones the first in the alphabet), so a borrowed word makes no span. Places are code points, end exclusive, and
+    a text's spans cover it without a gap. The score is the mean probability of a span's bytes.
+
+    A null text, a text without a letter, and any text under a model without languages have no span. Repeated rows
+    and null ids are cut like any other.
+    """
+    if context_bytes < 0:
+        raise ValueError("the context cannot be negative")
+    names, network = np.array(model.languages, object), model.network
+
+    def cut(texts: pa.LargeStringArray) -> dict[str, np.ndarray]:
+        spans = _spans(network, texts, context_bytes // SPAN_STEP_BYTES)
+        return spans | {"lang_pred": names[spans["label"]]}
+
+    lettered = docs.select("doc_id", "text").where(has_letter("text") & F.lit(network is not None))
+    spans = map_texts(lettered, cut, "start long, end long, lang_pred string, score double")
+    return spans.where(F.col("end") > F.col("start"))
+
+
 def filter_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Sequence[str] | None = None
 ) -> DataFrame:
@@ -121,19 +165,54 @@ def _with_language(rows: DataFrame, model: LanguageModel, columns: str) -> DataF
 def _pooled(network: Network, texts: pa.LargeStringArray) -> np.ndarray:
     """By text and language: the mean probability of the text's bytes, and the share of them with that label."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    sizes = np.diff(offsets)
-    bounds = bounds_of(-(-sizes // WINDOW_BYTES))
+    totals = np.zeros((2, len(texts), len(network.bias)))
+    for text_of, is_byte, probabilities in _labelled_windows(network, data, offsets):
+        labels = probabilities == probabilities.max(axis=1, keepdims=True)
+        for total, values in zip(totals, (probabilities, labels)):
+            np.add.at(total, text_of, (values * is_byte[:, None]).sum(axis=0, dtype=np.float32).T)
+    return totals / np.diff(offsets)[:, None]
+
+
+def _spans(network: Network, texts: pa.LargeStringArray, reach: int) -> dict[str, np.ndarray]:
+    """The runs of steps that have one ``label`` when each is pooled with ``reach`` steps on either side."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    votes = np.concatenate(list(_step_votes(network, data, offsets)))
+    bounds = bounds_of(-(-np.diff(offsets) // SPAN_STEP_BYTES))
+    text_of, place, step = owners(bounds), places(bounds), np.arange(len(votes))
+
+    before = np.pad(votes, ((1, 0), (0, 0))).cumsum(axis=0, dtype=np.float64)
+    low, high = np.maximum(step - reach, bounds[text_of]), np.minimum(step + reach + 1, bounds[text_of + 1])
+    labels = (before[high] - before[low]).argmax(axis=1)
+    firsts = np.flatnonzero((np.diff(labels, prepend=-1) != 0) | (place == 0))
+
+    text_starts = offsets[text_of[firsts]]
+    cuts = np.append(text_starts + place[firsts] * SPAN_STEP_BYTES, len(data))
+    chars_before = bounds_of((data & 0xC0) != 0x80)
+    return {
+        TEXT_INDEX: text_of[firsts],
+        "start": chars_before[cuts[:-1]] - chars_before[text_starts],
+        "end": chars_before[cuts[1:]] - chars_before[text_starts],
+        "label": labels[firsts],
+        "score": np.minimum(np.add.reduceat(votes[step, labels], firsts, dtype=np.float64) / np.diff(cuts), 1),
+    }
+
+
+def _step_votes(network: Network, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """By step and language, in the order of the bytes: the summed probabilities."""
+    for _, is_byte, probabilities in _labelled_windows(network, data, offsets):
+        sums = np.add.reduceat(probabilities * is_byte[:, None], np.arange(0, WINDOW_BYTES, SPAN_STEP_BYTES))
+        yield sums.transpose(2, 0, 1)[is_byte[::SPAN_STEP_BYTES].T]
+
+
+def _labelled_windows(network: Network, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some windows at a time: the text of each, which positions hold a byte, and their probabilities."""
+    bounds = bounds_of(-(-np.diff(offsets) // WINDOW_BYTES))
     text_of = owners(bounds)
     starts = offsets[text_of] + places(bounds) * WINDOW_BYTES
-    totals = np.zeros((2, len(texts), len(network.bias)))
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)
         windows = _windows(data, starts[some], offsets[text_of[some] + 1], WINDOW_BYTES)
-        probabilities = network.probabilities(windows)
-        labels = probabilities == probabilities.max(axis=1, keepdims=True)
-        for total, values in zip(totals, (probabilities, labels)):
-            np.add.at(total, text_of[some], (values * (windows != PADDING)[:, None]).sum(axis=0, dtype=np.float32).T)
-    return totals / sizes[:, None]
+        yield text_of[some], windows != PADDING, network.probabilities(windows)
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:

@@ -65,3 +65,32 @@ def test_the_filter_keeps_clear_texts_with_all_their_columns(spark, model, label
     untrained = language.fit_language_model(labelled.where("lang IS NULL"))
     assert rows_of(language.filter_languages(docs, untrained)) == rows_of(docs)[:3]
     assert {row.lang_pred for row in language.identify_languages(docs, untrained).collect()} == {"und"}
+
+
+def test_spans_follow_the_changes_of_language(spark, model):
+    parts = {lang: text_in(lang, n_words) + " " for lang, n_words in [("greek", 60), ("up", 20_000), ("down", 30)]}
+    borrowing = f"{text_in('up', 30)} αβγ {text_in('up', 30)}"
+    docs = documents(spark, ["".join(parts.values()), borrowing, "α", "α", None, "", "12"], [0, 1, None, None, 4, 5, 6])
+    spans = language.language_spans(docs, model).collect()
+
+    mixed = [span for span in spans if span.doc_id == 0]
+    ends = np.cumsum([len(part) for part in parts.values()])
+    assert [span.lang_pred for span in mixed] == list(parts) and min(span.score for span in mixed) > 0.8
+    assert [span.end for span in mixed] == pytest.approx(ends, abs=language.SPAN_STEP_BYTES)
+    assert [0, *(span.end for span in mixed)] == [*(span.start for span in mixed), ends[-1]]
+    assert [span[:4] for span in spans[3:]] == [(1, 0, len(borrowing), "up"), *[(None, 0, 1, "greek")] * 2]
+
+    assert language.language_spans(docs.limit(0), model).isEmpty()
+    assert language.language_spans(docs, language.LanguageModel((), None)).isEmpty()
+
+
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    trained, untrained = str(tmp_path / "trained.json"), str(tmp_path / "untrained.json")
+    model.save(spark, trained)
+    loaded = language.LanguageModel.load(spark, trained)
+    assert loaded.languages == model.languages and all(map(np.array_equal, loaded.network, model.network))
+
+    language.LanguageModel((), None).save(spark, untrained)
+    assert language.LanguageModel.load(spark, untrained) == language.LanguageModel((), None)
+    with pytest.raises(FileExistsError):
+        model.save(spark, untrained)
