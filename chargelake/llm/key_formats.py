@@ -5,11 +5,20 @@ from __future__ import annotations
 import base64
 import json
 import re
+from contextlib import suppress
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
 _MAX_NESTING = 16
 _OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
+# The first byte of an OpenPGP secret-key packet, and the tags of the packets that may belong to it (RFC 4880).
+_OPENPGP_HEADERS = (0x94, 0x95, 0x96, 0xC5)
+_OPENPGP_KEY_PARTS = (2, 7, 12, 13, 14, 17)
+
+# The public fields of each OpenPGP algorithm: a number (n), or a curve or key derivation with a one-byte length (s).
+_OPENPGP_FIELDS = {1: "nn", 2: "nn", 3: "nn", 16: "nnn", 17: "nnnn", 18: "sns", 19: "sn", 22: "sn"}
+_OPENPGP_PROTECTIONS = (0, 253, 254, 255)
+
 # The bytes that a signature has under each JSON Web Signature algorithm (RFC 7518 and RFC 8037).
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -28,11 +37,18 @@ def decode_base64(digits: str) -> bytes:
     return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
 
 
+def decode_hex(digits: str) -> bytes:
+    """The whole bytes in hex digits."""
+    return bytes.fromhex(digits[: len(digits) // 2 * 2])
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and the size of the private key that ``data`` begins with. Public keys and certificates are none."""
     try:
-        return _openssh_key(data) if data.startswith(_OPENSSH_MAGIC) else _der_key(data)
-    except ValueError:
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_key(data)
+        return _openpgp_key(data) if data[0] in _OPENPGP_HEADERS else _der_key(data)
+    except (ValueError, IndexError):
         return None
 
 
@@ -100,3 +116,38 @@ def _openssh_key(data: bytes) -> tuple[str, int] | None:
     at = skip_strings(len(_OPENSSH_MAGIC), 3)
     n_keys = int.from_bytes(data[at : at + 4], "big")
     return ("openssh_key", skip_strings(at + 4, n_keys + 1)) if n_keys else None
+
+
+def _openpgp_key(data: bytes) -> tuple[str, int] | None:
+    """A version 4 secret key, with the names, signatures and secret subkeys that follow it."""
+    _, body, end = _openpgp_packet(data, 0)
+    if body[0] != 4 or body[5] not in _OPENPGP_FIELDS:
+        return None
+    at = 6
+    for field in _OPENPGP_FIELDS[body[5]]:
+        at += 1 + body[at] if field == "s" else 2 + (int.from_bytes(body[at : at + 2], "big") + 7) // 8
+    if body[at] not in _OPENPGP_PROTECTIONS:
+        return None
+    with suppress(ValueError, IndexError):
+        while (packet := _openpgp_packet(data, end))[0] in _OPENPGP_KEY_PARTS:
+            end = packet[2]
+    return "openpgp_key", end
+
+
+def _openpgp_packet(data: bytes, at: int) -> tuple[int, bytes, int]:
+    """The tag, the content and the end of the packet at ``at``, whose header is of the old or the new format."""
+    header, first = data[at : at + 2]
+    if not header & 0x80:
+        raise ValueError("no packet begins like this")
+    if not header & 0x40:
+        tag, start = header >> 2 & 0x0F, at + 1 + (1 << (header & 3))
+        size = int.from_bytes(data[at + 1 : start], "big")
+    elif first < 192:
+        tag, start, size = header & 0x3F, at + 2, first
+    elif first < 224:
+        tag, start, size = header & 0x3F, at + 3, ((first - 192) << 8) + data[at + 2] + 192
+    else:
+        tag, start, size = header & 0x3F, at + 6, int.from_bytes(data[at + 2 : at + 6], "big")
+    if start + size > len(data):
+        raise ValueError("a packet is longer than the key")
+    return tag, data[start : start + size], start + size

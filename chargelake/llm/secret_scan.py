@@ -11,12 +11,14 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargelake.llm.key_formats import decode_base64, is_signed_token, private_key
+from chargelake.llm.key_formats import decode_base64, decode_hex, is_signed_token, private_key
 from chargelake.llm.texts import map_texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MIN_VALUE_CHARS = 6
+MASK = "<secret>"
 
 _ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", re.I | re.A)
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -29,6 +31,10 @@ _SUSPICIOUS = r"(?i:passw|secret|token|api_?key)|AKIA|[\w+/-]{24}"
 # A long key is wrapped into lines, whose breaks may be escaped as in a JSON string.
 _WRAP = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 
+# Text taken from a web page has spaces for line breaks. PEM, OpenSSH and MIME wrap at these widths.
+_FLATTENED_LINE = re.compile(r"(?<![\w+/-])([\w+/-]{64}|[\w+/-]{70}|[\w+/-]{76}) ", re.A)
+_ARMOR = "-----"
+
 # No format has a key that takes more digits: 16,384-bit RSA takes about 19,000 in hex.
 _LONGEST_KEY_DIGITS = 1 << 15
 
@@ -40,10 +46,10 @@ class _Encoding(NamedTuple):
     decode: Callable[[str], bytes]
 
 
-# A DER sequence and an OpenSSH key begin with these digits.
+# A DER sequence, an OpenSSH key and an OpenPGP secret key begin with these digits.
 _ENCODINGS = (
-    _Encoding("[A-Za-z0-9+/_-]", 6, ("M", "b3Bl"), decode_base64),
-    _Encoding("[0-9A-Fa-f]", 4, ("30", "6f70", "6F70"), lambda digits: bytes.fromhex(digits[: len(digits) // 2 * 2])),
+    _Encoding("[A-Za-z0-9+/_-]", 6, ("M", "b3Bl", "l", "x"), decode_base64),
+    _Encoding("[0-9A-Fa-f]", 4, ("30", "6f70", "6F70", "94", "95", "96", "c5", "C5"), decode_hex),
 )
 
 Span = tuple[str, int, int]
@@ -57,8 +63,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     (a cloud access key id) and ``hex`` (24 or more lower-case hex digits).
 
     The others are ``confirmed``: a run of base64 or hex is reported only if it decodes to a private key whose nested
-    lengths all add up (``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``openssh_key``), to
-    a token whose header names the algorithm of its signature (``signed_token``), or to a text that holds one of these.
+    lengths all add up (``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``openssh_key``,
+    ``openpgp_key``), to a token whose header names the algorithm of its signature (``signed_token``), or to a text that
+    holds one of these. A key's line breaks may be escaped, turned into spaces or gone.
 
     Places are code points, end exclusive; spans come by start, then in the order above. Each input row gives one
     row, also a repeated one or one with a null id. A null or empty text has no secrets.
@@ -67,10 +74,39 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), _scan, columns)
 
 
+def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
+    """Put ``mask`` in place of each span of :func:`find_secrets`; spans that overlap or touch get one mask together.
+
+    Every row stays, also a repeated one, and so do its other columns. A null text stays null. Nothing is shuffled.
+    """
+
+    def redact(texts: pa.LargeStringArray) -> dict[str, pa.Array]:
+        secrets = _scan(texts)["secrets"]
+        masked = [_masked(_decoded_text(texts[index]), spans, mask) for index, spans in enumerate(secrets) if spans]
+        return {"text": pc.replace_with_mask(texts, pa.array(map(bool, secrets)), pa.array(masked, texts.type))}
+
+    rows = docs.select(F.struct("*").withField("text", F.left("text", F.lit(0))).alias("row"), "text")
+    row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("text")))
+    return map_texts(rows, redact, "text string").select(row.alias("row")).select("row.*")
+
+
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
+    kept, hidden_until = [], 0
+    for _, start, end, _ in spans:
+        if start > hidden_until or not kept:
+            kept.append(text[hidden_until:start])
+        hidden_until = max(hidden_until, end)
+    return mask.join([*kept, text[hidden_until:]])
+
+
+def _decoded_text(text: pa.LargeStringScalar) -> str:
+    return text.as_buffer().to_pybytes().decode(errors="replace")
+
+
 def _scan(texts: pa.LargeStringArray) -> dict[str, list]:
     secrets: list[list[tuple]] = [[] for _ in range(len(texts))]
     for index in pc.indices_nonzero(pc.match_substring_regex(texts, _SUSPICIOUS)).to_pylist():
-        text = texts[index].as_buffer().to_pybytes().decode(errors="replace")
+        text = _decoded_text(texts[index])
         found = [(*span, False) for span in _by_pattern(text)] + [(*span, True) for span in _by_structure(text)]
         secrets[index] = sorted(found, key=lambda span: span[1])
     return {"secrets": secrets}
@@ -86,6 +122,8 @@ def _by_structure(text: str) -> Iterator[Span]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[1], match[2]):
             yield "signed_token", match.start(), match.end(2)
+    # Neither change moves a character. Dashes are digits too, so the armor would otherwise run into its key.
+    text = _FLATTENED_LINE.sub("\\1\n", text.replace(_ARMOR, "#" * len(_ARMOR)))
     for encoding in _ENCODINGS:
         line_pattern = re.compile(rf"({encoding.digit}+)(?:{_WRAP})?")
         for run in re.finditer(rf"{encoding.digit}{{32,}}(?:{_WRAP}{encoding.digit}+)*", text):

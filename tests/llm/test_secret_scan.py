@@ -6,6 +6,7 @@ import random
 import re
 
 from chargelake.llm import secret_scan
+from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents
 
 RNG = random.Random(5)
@@ -87,3 +88,52 @@ def test_look_alikes_are_not_confirmed(spark):
     blobs = public_key, der(0x30, *NUMBERS[:2]), KEYS["rsa_key"][:-3], wrong_inner_length, b"\x30" + RNG.randbytes(99)
     texts = [*map(digits, blobs), token("HS256", 33), token("none", 32), token(["HS256"], 32)]
     assert not any(span.confirmed for spans in secrets_in(spark, texts) for span in spans)
+
+
+def confirmed_in(spark, texts):
+    return [
+        [(span.kind, text[span.start : span.end]) for span in spans if span.confirmed]
+        for text, spans in zip(texts, secrets_in(spark, texts))
+    ]
+
+
+def test_a_key_is_found_after_its_line_breaks_were_lost(spark):
+    keys = [(kind, wrapped(digits(key), gap), gap) for kind, key in KEYS.items() for gap in (" ", "")]
+    texts = [f"é -----BEGIN PRIVATE KEY-----{gap}{body}{gap}-----END PRIVATE KEY----- more" for _, body, gap in keys]
+    assert confirmed_in(spark, texts) == [[(kind, body)] for kind, body, _ in keys]
+
+
+def test_an_openpgp_key_is_found_with_its_subkeys(spark):
+    def number(n_bytes):
+        return (8 * n_bytes).to_bytes(2, "big") + RNG.randbytes(n_bytes)
+
+    def old_packet(tag, body):
+        return bytes([0x81 | tag << 2]) + len(body).to_bytes(2, "big") + body
+
+    public = b"\x04time\x01" + number(256) + number(3)
+    secret = public + b"\0" + number(256) + b"ok"
+    curve = b"\x04time\x16\x03oid" + number(33) + b"\xfe" + RNG.randbytes(70)
+    keys = [
+        old_packet(5, secret) + old_packet(13, b"Nobody") + old_packet(2, RNG.randbytes(90)) + old_packet(7, secret),
+        b"\xc5" + (len(secret) - 192 + (192 << 8)).to_bytes(2, "big") + secret,
+        b"\xc5\xff" + len(secret).to_bytes(4, "big") + secret,
+        b"\xc5" + bytes([len(curve)]) + curve,
+        b"\x94" + bytes([len(curve)]) + curve,
+    ]
+    others = [old_packet(6, public), old_packet(5, public), old_packet(5, secret)[:-1], old_packet(5, secret[1:])]
+    bodies = [wrapped(digits(data)) for data in keys + others]
+    found = confirmed_in(spark, [f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{body}\n=AAAA\n" for body in bodies])
+    assert found == [[("openpgp_key", body)] for body in bodies[: len(keys)]] + [[]] * len(others)
+
+
+def test_redaction_hides_every_span_and_nothing_else(spark):
+    texts = {
+        "é password = hunter22, then": "é <secret>, then",
+        f"token={'a1' * 16}.{'b2' * 16} and AKIA{'X' * 16}": "<secret> and <secret>",
+        f"{'word ' * 300_000}({wrapped(digits(KEYS['rsa_key']))})": f"{'word ' * 300_000}(<secret>)",
+        **{text: text for text in ["the secret is out", *ODD_TEXTS]},
+    }
+    ids = [None, *range(len(texts) - 1)] * 2
+    docs = documents(spark, [*texts] * 2, ids)
+    assert rows_of(secret_scan.redact_secrets(docs)) == rows_of(documents(spark, [*texts.values()] * 2, ids))
+    assert secret_scan.redact_secrets(docs.limit(0)).isEmpty()
