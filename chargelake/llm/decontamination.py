@@ -41,6 +41,8 @@ SENTENCE_OPENERS = """a after all an and as at before but by calculate compute d
 # A changed name takes its pronouns with it.
 PRONOUNS = "he she him her his hers".split()
 
+_AFTER_DIGITS = chr(ord("9") + 1)
+
 # A value is one token also where it has several parts, as in Mary Ann, twenty-five, 1,200.5, 3/4 and 10:30.
 _WORD_END = r"(?![\p{L}\p{M}])"
 _NO_NAMES = "|".join(SENTENCE_OPENERS + _ONES + _TEENS + _TENS)
@@ -81,12 +83,15 @@ def benchmark_matches(
     """
     index = materialize(_item_windows(benchmark, window), "benchmark-windows")
     row_bytes = 64 + 48 * window + 2 * F.octet_length(F.array_join("item_words", ""))
+    windows = _windows(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), window)
+    # Looked up in place, only the windows that match are cut out of their text. A shuffle needs all cut beforehand.
     if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
-        index = F.broadcast(index)
+        hits = _cut_out(windows.join(F.broadcast(index), "hash"), window)
+    else:
+        hits = _cut_out(windows, window).join(index, "hash")
 
-    windows = _windows(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), window)
-    # A bare equality would become a join key, and every window would be cut out of its text to be looked up.
-    hits = windows.join(index, "hash").where("coalesce(template = item_template, false)")
+    # A bare equality would become a second join key.
+    hits = hits.where("coalesce(template = item_template, false)")
     places = F.sequence("item_at", F.col("item_at") + window - 1)
     pairs = F.arrays_zip(places, F.col("item_template").alias("kind"), "item_words", "words")
     slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
@@ -131,14 +136,14 @@ def _placeholder(token: Column, word: Column) -> Column:
     listed = F.when(word.isin(NUMBER_WORDS), NUMBER).when(word.isin(UNITS), UNIT).otherwise("<pronoun>")
     return (
         F.when(word.isin(NUMBER_WORDS + UNITS + PRONOUNS), listed)
-        .when(F.ascii(word).between(ord("0"), ord("9")), NUMBER)
+        .when((word < _AFTER_DIGITS) & (word >= "0"), NUMBER)
         .when(is_name, NAME)
         .otherwise(word)
     )
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:
-    """Replace ``text`` by a row for each window of each view, with its ``hash``, ``at``, ``words`` and ``template``."""
+    """Replace ``text`` by the ``hash`` and ``at`` of each window, with its whole view's ``words`` and ``template``."""
     keys = [name for name in rows.columns if name != "text"]
 
     def once(value: Column) -> Column:
@@ -158,7 +163,10 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
     viewed = texts.select(*keys, F.inline(F.array(*views))).where(F.size("words") >= window)
     starts = viewed.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
     content = (F.col("template")[F.col("at") + step] for step in range(window))
-    windows = starts.withColumn("hash", F.xxhash64("is_general", *content))
+    return starts.withColumn("hash", F.xxhash64("is_general", *content))
+
+
+def _cut_out(windows: DataFrame, window: int) -> DataFrame:
     return windows.withColumns({column: F.slice(column, F.col("at") + 1, window) for column in ("words", "template")})
 
 
@@ -172,7 +180,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.min("item_id").alias("item_id"), F.min("text").alias("text")
     )
     n_slots = F.size(F.filter("template", lambda word: word.isin(NUMBER, NAME, UNIT)))
-    telling = _windows(items, window).where(~F.col("is_general") | (4 * n_slots < 3 * window))
+    telling = _cut_out(_windows(items, window), window).where(~F.col("is_general") | (4 * n_slots < 3 * window))
     occurrence = F.row_number().over(Window.partitionBy("item_key", "hash").orderBy("at"))
     return (
         telling.withColumn("occurrence", occurrence)

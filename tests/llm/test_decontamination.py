@@ -37,6 +37,8 @@ def test_changed_values_are_caught_if_the_slots_are_consistent(spark, max_broadc
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)
     assert re.search(r"Join \[hash#\w+\], \[hash#\w+\]", plan), "windows must be joined by their hash alone"
+    below_join = plan[plan.index("Join [hash#") :].partition("\n")[2]
+    assert ("slice(" in below_join) == (max_broadcast_bytes == 0), "windows are cut out early only for a shuffle"
     expected = [(doc_id, 0, 1.0, n_changed) for doc_id, n_changed in enumerate([0, 0, 0, 8, 8])]
     assert_same_rows(found.drop("n_windows"), expected)
 
