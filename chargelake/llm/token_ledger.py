@@ -17,6 +17,7 @@ from chargelake.streaming.batches import StreamJob
 
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
+MERGE_FACTOR = 8
 
 _KEY = ("doc_id", "tokenizer_version")
 _TOTAL_COLUMNS = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long, n_bytes long"
@@ -45,10 +46,15 @@ class TokenLedger:
     A batch takes back the current count of each document that it touches and enters the new one. The totals are the
     old totals plus these deltas, so no text is ever counted again. All of a batch is written to new folders, and
     becomes visible when one small commit file is renamed into place. A batch that failed has changed nothing.
+
+    Every ``merge_factor`` tables of deltas are netted into one, and as many of those in turn. So the tables that a
+    batch reads, and the times that a row is rewritten, grow only with the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, merge_factor: int = MERGE_FACTOR) -> None:
+        if merge_factor < 2:
+            raise ValueError("a merge needs at least two tables")
+        self._spark, self._folder, self._merge_factor = spark, folder.rstrip("/"), merge_factor
 
     def totals(self) -> DataFrame:
         """Documents, tokens and bytes of each group that has a document. A null source or language is a group too."""
@@ -82,14 +88,22 @@ class TokenLedger:
             deltas = self._write(_net(entered.unionByName(taken_back), "doc_id", *GROUP).sortWithinPartitions("doc_id"))
         changes = self._read([deltas], _TOTAL_COLUMNS)
         totals = self._write(_net(self._read(latest.totals, _TOTAL_COLUMNS).unionByName(changes), *GROUP))
-        self._publish(_Commit(latest.number + 1, [*latest.batches, str(batch_id)], [*latest.deltas, deltas], [totals]))
+        batches = [*latest.batches, str(batch_id)]
+        tables = self._merged([*latest.deltas, deltas], _digit_sum(len(batches), self._merge_factor))
+        self._publish(_Commit(latest.number + 1, batches, tables, [totals]))
         return True
 
     def compact(self) -> None:
         """Net all deltas into one row per document, so that later batches read less. No total changes."""
         latest = self._latest()
-        netted = self._write(self.documents().sort("doc_id"))
-        self._publish(replace(latest, number=latest.number + 1, deltas=[netted]))
+        self._publish(replace(latest, number=latest.number + 1, deltas=self._merged(latest.deltas, 1)))
+
+    def _merged(self, tables: list[str], n_left: int) -> list[str]:
+        """Net the newest tables of deltas into one, so that at most ``n_left`` remain."""
+        if len(tables) <= n_left:
+            return tables
+        netted = _net(self._read(tables[n_left - 1 :], _DELTA_COLUMNS), "doc_id", *GROUP)
+        return [*tables[: n_left - 1], self._write(netted.sort("doc_id"))]
 
     def _latest(self) -> _Commit:
         names = filesystem.children(self._spark, f"{self._folder}/commits", "*.json")
@@ -152,6 +166,11 @@ def _entries(counts: DataFrame) -> DataFrame:
     return chosen.select(*_KEY, F.lit(1).cast("long").alias("n_docs"), "entry.*")
 
 
+def _digit_sum(number: int, base: int) -> int:
+    """Tables merge as the digits of a counter carry, so this many are left after ``number`` batches."""
+    return number % base + _digit_sum(number // base, base) if number else 0
+
+
 def _net(rows: DataFrame, *keys: str) -> DataFrame:
     sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
     return sums.where(" OR ".join(f"{name} != 0" for name in MEASURES))

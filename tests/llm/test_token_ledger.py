@@ -72,3 +72,15 @@ def test_a_stream_of_changes_counts_once_across_a_restart_and_a_replay(spark, tm
     job = deliver(*restored, (3, 2, True, None, None, None), (3, 2, False, "web", "en", "tie"))
     job.handle_batch(table(spark, columns, first).coalesce(1), 0)
     assert_same_rows(job.read().drop("tokenizer_version"), [("web", "en", 1, 1, 3), ("web", "fr", 1, 1, 2)])
+
+
+def test_deltas_are_merged_as_batches_add_up(spark, tmp_path):
+    columns = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long, n_bytes long"
+    ledger, n_tables = TokenLedger(spark, str(tmp_path), merge_factor=2), []
+    for batch in range(1, 7):
+        ledger.commit(f"batch-{batch}", table(spark, columns, [(batch % 3, "web", "en", "v1", batch, 1)]).coalesce(1))
+        n_tables.append(len({file.rpartition("/")[0] for file in ledger.documents().inputFiles()}))
+
+    assert n_tables == [1, 1, 2, 1, 2, 2]
+    assert_same_rows(ledger.documents().select("doc_id", "n_docs", "n_tokens"), [(0, 1, 6), (1, 1, 4), (2, 1, 5)])
+    assert rows_of(ledger.totals()) == [("web", "en", "v1", 3, 15, 3)]
