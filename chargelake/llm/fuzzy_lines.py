@@ -1,9 +1,10 @@
-"""Normalised lines, their SimHash fingerprints, and their edit similarity."""
+"""Normalised lines, keys of which any two similar lines share one, and their edit similarity."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from functools import reduce
 from operator import ne
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from chargelake.llm.texts import (
     ROLLING_BASE,
     binary_slices,
+    bounds_of,
     owners,
     places,
     scramble,
@@ -21,13 +23,14 @@ from chargelake.llm.texts import (
     split_words,
 )
 
-N_BLOCKS = 8
-BLOCK_BITS = 32
+_GRAM_WORDS = 3
+_SLOT_BITS = 22
+_TOP_LEVEL = 31
 
-_BITS = N_BLOCKS * BLOCK_BITS
-_VOTES_PER_BLOCK = 3
-_FEATURE_BITS = 16
-_LINES_AT_ONCE = 128
+# A key is 7 bits of commonness and 49 of hash. The 8 bits above it tell apart the lines that are sorted together.
+_HASH_BITS = 49
+_KEY_BITS = 56
+_LINES_AT_ONCE = 1 << 64 - _KEY_BITS
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
@@ -49,6 +52,12 @@ class Lines(NamedTuple):
         """The word hashes of each line, as bytes."""
         return binary_slices(self.hashes, self.bounds)
 
+    def distinct(self) -> Lines:
+        """Of the lines with the same words, the first."""
+        sizes, kept = np.diff(self.bounds), np.zeros(len(self.numbers), np.bool_)
+        kept[np.unique(self.digests().dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+        return Lines(self.texts[kept], self.numbers[kept], self.hashes[np.repeat(kept, sizes)], bounds_of(sizes[kept]))
+
 
 def normalised_lines(texts: pa.LargeStringArray) -> Lines:
     """Split at line feeds, and keep of each line only its runs of letters and digits, in lower case."""
@@ -59,41 +68,88 @@ def normalised_lines(texts: pa.LargeStringArray) -> Lines:
     return Lines(owners(line_bounds)[worded], places(line_bounds)[worded], words.hashes(), bounds)
 
 
-class SimHasher:
-    """Fingerprints in which each bit is the sign of the votes of a line's distinct words.
+class PrefixFilter:
+    """Gives each line keys, so that any two different lines of ``min_similarity`` or more have one in common.
+
+    A gram is a run of three words, in a line that is padded at both ends. An edit spoils at most three grams. So in
+    any fixed order of all grams, the first that two similar lines share is among the first 3 * edits + 1 of each, and
+    those are the keys (Chaudhuri, Ganti and Kaushik, 2006). Under a similarity of 2/3, edits could spoil every gram
+    of a line, and grams are shorter.
 
-    A word votes on only a few bits of each block, and with heavy-tailed weights (sparse sign stable projections).
-    A changed word then seldom overturns a bit, while unrelated lines still agree on a block only by chance.
+    Rare grams come first, so that unrelated lines seldom meet. What counts as rare changes only how many do.
     """
 
-    def __init__(self) -> None:
-        draws = scramble(np.arange(N_BLOCKS * _VOTES_PER_BLOCK << _FEATURE_BITS)).reshape(1 << _FEATURE_BITS, -1)
-        draws = (draws >> np.uint64(1)).view(np.int64)
-        block = np.repeat(np.arange(N_BLOCKS), _VOTES_PER_BLOCK)
-        self._bits = (block * BLOCK_BITS + draws % BLOCK_BITS).astype(np.uint8)
-        # Whole numbers, whose sums are exact and so the same on every machine.
-        signs, sizes = (draws >> 8 & 1) * 2 - 1, (1 << 34) // ((draws >> 16 & 0xFFF) + 1) ** 2
-        self._weights = (signs * sizes).astype(np.float32)
-
-    def fingerprints(self, lines: Lines) -> np.ndarray:
-        """The blocks of each line, as 32-bit numbers."""
-        n_lines = len(lines.numbers)
-        features = (lines.hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
-        features |= (owners(lines.bounds) % _LINES_AT_ONCE << _FEATURE_BITS).astype(np.int32)
-        signs = np.empty((n_lines, _BITS), np.bool_)
-        for first in range(0, n_lines, _LINES_AT_ONCE):
-            end = min(first + _LINES_AT_ONCE, n_lines)
-            some = np.sort(features[lines.bounds[first] : lines.bounds[end]])
-            line, feature = np.divmod(some[np.diff(some, prepend=-1) != 0].astype(np.intp), 1 << _FEATURE_BITS)
-            bits = self._bits.take(feature, axis=0) + line[:, None] * _BITS
-            votes = np.bincount(bits.ravel(), self._weights.take(feature, axis=0).ravel(), (end - first) * _BITS)
-            signs[first:end] = votes.reshape(-1, _BITS) > 0
-        return np.packbits(signs, axis=1).view("<i4")
+    def __init__(self, min_similarity: float) -> None:
+        if not 0 < min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+        self._min_similarity = min_similarity
+        self._width = max(width for width in range(1, _GRAM_WORDS + 1) if width * (1 - min_similarity) <= 1)
+        self._levels = np.zeros(1 << _SLOT_BITS, np.uint8)
+
+    def tally(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words and the grams of these lines, and how often each occurs."""
+        grams = self._grams(self._windows(lines.hashes, lines.bounds, 0))
+        return np.unique(np.concatenate([lines.hashes, grams]).view(np.int64), return_counts=True)
+
+    def learn(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Take these words and grams for common ones. Keys from before and after do not go together."""
+        levels = np.minimum(np.log2(counts), _TOP_LEVEL).astype(np.uint8)
+        np.maximum.at(self._levels, _slots(hashes.view(np.uint64)), levels)
+
+    def keys(self, lines: Lines) -> pa.ListArray:
+        """The keys of each line. One that is too short to be similar to any other has none."""
+        sizes = np.diff(lines.bounds)
+        bounds = bounds_of(sizes + self._width - 1)
+        owner = owners(bounds)
+        ranked = self._ranks(lines) | owner.view(np.uint64) << np.uint64(_KEY_BITS)
+        for some in np.split(ranked, bounds[_LINES_AT_ONCE::_LINES_AT_ONCE]):
+            some.sort()
+        chosen = places(bounds) < self._n_keys(sizes)[owner]
+        chosen[1:] &= ranked[1:] != ranked[:-1]
+        offsets = bounds_of(np.bincount(owner[chosen], minlength=len(sizes))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ranked[chosen].view(np.int64) & (1 << _KEY_BITS) - 1)
+
+    def _n_keys(self, sizes: np.ndarray) -> np.ndarray:
+        """One more than the grams that a line can lose to a similar one.
+
+        A longer partner may allow more edits, but each word that it has more is an insertion, which spoils one gram
+        fewer. From a gram's width on, that outweighs the further edits.
+        """
+        n_keys = np.zeros_like(sizes)
+        for longer in range(self._width + 1):
+            edits = _edit_allowance(sizes + longer, self._min_similarity).astype(np.int64)
+            n_keys = np.maximum(n_keys, (edits >= max(longer, 1)) * (self._width * edits - longer + 1))
+        return n_keys
+
+    def _ranks(self, lines: Lines) -> np.ndarray:
+        """Each gram as a key. Grams that are known to be common come last, and the others go by their words."""
+        grams = self._grams(self._windows(lines.hashes, lines.bounds, 0))
+        by_words = sum(self._windows(self._levels[_slots(lines.hashes)], lines.bounds, _TOP_LEVEL))
+        level = self._levels[_slots(grams)]
+        commonness = np.where(level > 0, level + _GRAM_WORDS * _TOP_LEVEL, by_words).astype(np.uint64)
+        return commonness << np.uint64(_HASH_BITS) | grams >> np.uint64(64 - _HASH_BITS)
+
+    def _windows(self, values: np.ndarray, bounds: np.ndarray, padding: int) -> list[np.ndarray]:
+        """Given a value for each word, those of the first word of every gram, of the second, and so on."""
+        padded = np.insert(values, np.repeat(bounds, self._width - 1), padding)
+        return [padded[shift : len(padded) - self._width + 1 + shift] for shift in range(self._width)]
+
+    @staticmethod
+    def _grams(windows: list[np.ndarray]) -> np.ndarray:
+        return scramble(reduce(lambda gram, word: gram * ROLLING_BASE + word, windows))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+def _edit_allowance(n_words: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
+    return n_words * (1 - min_similarity) + 1e-9
 
 
 def are_similar(one: Sequence[Hashable], other: Sequence[Hashable], min_similarity: float) -> bool:
     """Whether 1 - edit distance / length of the longer sequence is at least ``min_similarity``."""
-    allowed = int(max(len(one), len(other)) * (1 - min_similarity) + 1e-9)
+    allowed = int(_edit_allowance(max(len(one), len(other)), min_similarity))
     if abs(len(one) - len(other)) > allowed or len(set(one).difference(other)) > allowed:
         return False
     substitutions = sum(map(ne, one, other)) + abs(len(one) - len(other))
