@@ -42,10 +42,10 @@ def decode_hex(digits: str) -> bytes:
     return bytes.fromhex(digits[: len(digits) // 2 * 2])
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: memoryview) -> tuple[str, int] | None:
     """The kind and the size of the private key that ``data`` begins with. Public keys and certificates are none."""
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return _openssh_key(data)
         return _openpgp_key(data) if data[0] in _OPENPGP_HEADERS else _der_key(data)
     except (ValueError, IndexError):
@@ -60,7 +60,7 @@ def is_signed_token(header: str, signature: str) -> bool:
         return False
 
 
-def _der_key(data: bytes) -> tuple[str, int] | None:
+def _der_key(data: memoryview) -> tuple[str, int] | None:
     tag, body, size = _der_value(data, 0)
     fields = _der_fields(body) if tag == _SEQUENCE else []
     tags = [tag for tag, _ in fields]
@@ -79,7 +79,7 @@ def _der_key(data: bytes) -> tuple[str, int] | None:
     return None
 
 
-def _der_value(data: bytes, at: int) -> tuple[int, bytes, int]:
+def _der_value(data: memoryview, at: int) -> tuple[int, memoryview, int]:
     """The tag, the content and the end of the DER value at ``at``."""
     tag, size = data[at : at + 2]
     at += 2
@@ -91,7 +91,7 @@ def _der_value(data: bytes, at: int) -> tuple[int, bytes, int]:
     return tag, data[at : at + size], at + size
 
 
-def _der_fields(body: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
+def _der_fields(body: memoryview, depth: int = 0) -> list[tuple[int, memoryview]]:
     """The values that fill ``body`` exactly, as do those inside each of them."""
     if depth > _MAX_NESTING:
         raise ValueError("no key is nested so deeply")
@@ -104,7 +104,7 @@ def _der_fields(body: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
     return fields
 
 
-def _openssh_key(data: bytes) -> tuple[str, int] | None:
+def _openssh_key(data: memoryview) -> tuple[str, int] | None:
     def skip_strings(at: int, count: int) -> int:
         for _ in range(count):
             at += 4 + int.from_bytes(data[at : at + 4], "big")
@@ -118,7 +118,7 @@ def _openssh_key(data: bytes) -> tuple[str, int] | None:
     return ("openssh_key", skip_strings(at + 4, n_keys + 1)) if n_keys else None
 
 
-def _openpgp_key(data: bytes) -> tuple[str, int] | None:
+def _openpgp_key(data: memoryview) -> tuple[str, int] | None:
     """A version 4 secret key, with the names, signatures and secret subkeys that follow it."""
     _, body, end = _openpgp_packet(data, 0)
     if body[0] != 4 or body[5] not in _OPENPGP_FIELDS:
@@ -134,7 +134,7 @@ def _openpgp_key(data: bytes) -> tuple[str, int] | None:
     return "openpgp_key", end
 
 
-def _openpgp_packet(data: bytes, at: int) -> tuple[int, bytes, int]:
+def _openpgp_packet(data: memoryview, at: int) -> tuple[int, memoryview, int]:
     """The tag, the content and the end of the packet at ``at``, whose header is of the old or the new format."""
     header, first = data[at : at + 2]
     if not header & 0x80:

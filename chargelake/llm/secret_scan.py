@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -35,9 +36,6 @@ _WRAP = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _FLATTENED_LINE = re.compile(r"(?<![\w+/-])([\w+/-]{64}|[\w+/-]{70}|[\w+/-]{76}) ", re.A)
 _ARMOR = "-----"
 
-# No format has a key that takes more digits: 16,384-bit RSA takes about 19,000 in hex.
-_LONGEST_KEY_DIGITS = 1 << 15
-
 
 class _Encoding(NamedTuple):
     digit: str
@@ -134,12 +132,18 @@ def _decoded(lines: list[re.Match], encoding: _Encoding) -> Iterator[Span]:
     """The secrets in consecutive lines of digits. A key may begin on any line, and says itself where it ends."""
     digits = "".join(line[1] for line in lines)
     before = [0, *accumulate(len(line[1]) for line in lines)]
+
+    # Four digits are whole bytes, so a run is decoded at most four times, however many of its lines may begin a key.
+    @cache
+    def decoded_from(first: int) -> bytes:
+        return encoding.decode(digits[first:])
+
     for line, at in zip(lines, before):
         if digits.startswith(encoding.key_starts, at):
-            if key := private_key(encoding.decode(digits[at : at + _LONGEST_KEY_DIGITS])):
+            if key := private_key(memoryview(decoded_from(at % 4))[(at - at % 4) * encoding.bits // 8 :]):
                 kind, size = key
                 end = at + (8 * size + encoding.bits - 1) // encoding.bits
                 last = bisect_left(before, end) - 1
                 yield kind, line.start(), lines[last].start() + end - before[last]
-    for kind in sorted({kind for kind, _, _ in _by_structure(encoding.decode(digits).decode("latin-1"))}):
+    for kind in sorted({kind for kind, _, _ in _by_structure(decoded_from(0).decode("latin-1"))}):
         yield kind, lines[0].start(), lines[-1].end(1)

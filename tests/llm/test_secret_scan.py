@@ -126,6 +126,29 @@ def test_an_openpgp_key_is_found_with_its_subkeys(spark):
     assert found == [[("openpgp_key", body)] for body in bodies[: len(keys)]] + [[]] * len(others)
 
 
+def test_a_key_of_any_length_is_found_and_hidden_to_its_end(spark):
+    def packet(tag, body):
+        return bytes([0xC0 | tag, 0xFF]) + len(body).to_bytes(4, "big") + body
+
+    # The keys and the photo are random bytes, made up for the test.
+    rng = random.Random(6)
+    secret = b"\x04time\x16\x03oid\x01\x00" + rng.randbytes(32) + b"\xfe" + rng.randbytes(70)
+    keys = {
+        "openpgp_key": packet(5, secret) + packet(17, rng.randbytes(100_000)) + packet(7, secret),
+        "pkcs8_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, rng.randbytes(40_000))),
+    }
+    cases = [
+        (kind, f"{'A' * n_before}\n", wrapped(form))
+        for kind, key in keys.items()
+        for form in (digits(key), key.hex())
+        for n_before in (0, 33, 34, 35)
+    ]
+    texts = [f"{before}{body}, then" for _, before, body in cases]
+    assert confirmed_in(spark, texts) == [[(kind, body)] for kind, _, body in cases]
+    redacted = secret_scan.redact_secrets(documents(spark, texts)).select("text")
+    assert rows_of(redacted) == [(f"{before}<secret>, then",) for _, before, _ in cases]
+
+
 def test_redaction_hides_every_span_and_nothing_else(spark):
     texts = {
         "é password = hunter22, then": "é <secret>, then",
