@@ -16,17 +16,25 @@ from chargelake.llm.texts import (
     ROLLING_BASE,
     binary_slices,
     bounds_of,
+    hash_words,
     owners,
     places,
     scramble,
     segment_digests,
-    split_words,
+    text_bytes,
 )
 
 _GRAM_WORDS = 3
-_SLOT_BITS = 22
 _TOP_LEVEL = 31
 
+# Words are counted in the first half of a table of this size, and grams in the second.
+_SLOT_BITS = 20
+N_SLOTS = 2 << _SLOT_BITS
+
+# Two similar lines of this many words or more have several keys in common, which chance seldom gives them.
+_LONG_LINE_WORDS = 80
+LONG_LINE_MATCHES = 6
+
 # A key is 7 bits of commonness and 49 of hash. The 8 bits above it tell apart the lines that are sorted together.
 _HASH_BITS = 49
 _KEY_BITS = 56
@@ -52,20 +60,31 @@ class Lines(NamedTuple):
         """The word hashes of each line, as bytes."""
         return binary_slices(self.hashes, self.bounds)
 
-    def distinct(self) -> Lines:
-        """Of the lines with the same words, the first."""
-        sizes, kept = np.diff(self.bounds), np.zeros(len(self.numbers), np.bool_)
-        kept[np.unique(self.digests().dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
-        return Lines(self.texts[kept], self.numbers[kept], self.hashes[np.repeat(kept, sizes)], bounds_of(sizes[kept]))
+    def codes(self) -> pa.LargeBinaryArray:
+        """Each line with two bytes for a word. Lines are at least as similar in this form as they really are."""
+        return binary_slices(self.hashes.astype(np.uint16), self.bounds)
+
+    def sketches(self) -> np.ndarray:
+        """Three numbers for each line. A word flips one of the 128 bits of the first two, and one bit of the third."""
+        bits, more_bits = (np.uint64(1) << (self.hashes >> np.uint64(shift) & np.uint64(63)) for shift in (1, 7))
+        first_bits = bits * (self.hashes & np.uint64(1))
+        flips = first_bits, bits ^ first_bits, more_bits
+        return np.column_stack([np.bitwise_xor.reduceat(flipped, self.bounds[:-1]) for flipped in flips])
 
 
 def normalised_lines(texts: pa.LargeStringArray) -> Lines:
     """Split at line feeds, and keep of each line only its runs of letters and digits, in lower case."""
     split = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), "\n")
-    words, line_bounds = split_words(split.flatten(), _ASCII_SEPARATORS), split.offsets.to_numpy()
-    worded = np.flatnonzero(np.diff(words.bounds))
-    bounds = np.append(words.bounds[worded], words.bounds[-1])
-    return Lines(owners(line_bounds)[worded], places(line_bounds)[worded], words.hashes(), bounds)
+    hashes, word_bounds = hash_words(split.flatten(), _ASCII_SEPARATORS)
+    worded, line_bounds = np.flatnonzero(np.diff(word_bounds)), split.offsets.to_numpy()
+    bounds = np.append(word_bounds[worded], word_bounds[-1])
+    return Lines(owners(line_bounds)[worded], places(line_bounds)[worded], hashes, bounds)
+
+
+def coded_lines(doc_ids: np.ndarray, numbers: np.ndarray, codes: pa.Array) -> Lines:
+    """The lines that :meth:`Lines.codes` has shortened."""
+    data, bounds = text_bytes(codes.cast(pa.large_binary()))
+    return Lines(doc_ids, numbers, scramble(data.view(np.uint16)), bounds // 2)
 
 
 class PrefixFilter:
@@ -84,17 +103,24 @@ class PrefixFilter:
             raise ValueError("min_similarity must be above 0 and at most 1")
         self._min_similarity = min_similarity
         self._width = max(width for width in range(1, _GRAM_WORDS + 1) if width * (1 - min_similarity) <= 1)
-        self._levels = np.zeros(1 << _SLOT_BITS, np.uint8)
+        self._word_levels, self._gram_levels = np.zeros((2, 1 << _SLOT_BITS), np.uint8)
 
     def tally(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the words and the grams of these lines, and how often each occurs."""
+        """The slots that the words and the grams of these lines fall into, and how many fall into each."""
         grams = self._grams(self._windows(lines.hashes, lines.bounds, 0))
-        return np.unique(np.concatenate([lines.hashes, grams]).view(np.int64), return_counts=True)
+        counts = np.bincount(np.concatenate([_slots(lines.hashes), _slots(grams) + N_SLOTS // 2]))
+        slots = np.flatnonzero(counts)
+        return slots, counts[slots]
+
+    def learn(self, slots: np.ndarray, counts: np.ndarray) -> None:
+        """Take these counts for those of the corpus. Keys from before and after do not go together.
 
-    def learn(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Take these words and grams for common ones. Keys from before and after do not go together."""
-        levels = np.minimum(np.log2(counts), _TOP_LEVEL).astype(np.uint8)
-        np.maximum.at(self._levels, _slots(hashes.view(np.uint64)), levels)
+        Rare grams fill all slots about evenly, so a gram is common only if its slot stands out.
+        """
+        words, grams = np.bincount(slots, counts, N_SLOTS).reshape(2, -1)
+        usual = np.median(grams)
+        counted = np.stack([words, np.where(grams > 2 * usual + 8, grams - usual, 0)])
+        self._word_levels, self._gram_levels = np.log2(counted.clip(1, 1 << _TOP_LEVEL)).astype(np.uint8)
 
     def keys(self, lines: Lines) -> pa.ListArray:
         """The keys of each line. One that is too short to be similar to any other has none."""
@@ -104,10 +130,27 @@ class PrefixFilter:
         ranked = self._ranks(lines) | owner.view(np.uint64) << np.uint64(_KEY_BITS)
         for some in np.split(ranked, bounds[_LINES_AT_ONCE::_LINES_AT_ONCE]):
             some.sort()
-        chosen = places(bounds) < self._n_keys(sizes)[owner]
-        chosen[1:] &= ranked[1:] != ranked[:-1]
-        offsets = bounds_of(np.bincount(owner[chosen], minlength=len(sizes))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ranked[chosen].view(np.int64) & (1 << _KEY_BITS) - 1)
+        n_keys = np.minimum(self._n_keys(sizes) + (LONG_LINE_MATCHES - 1) * self.is_long(sizes), np.diff(bounds))
+        offsets = bounds_of(n_keys)
+        chosen = ranked[np.repeat(bounds[:-1], n_keys) + places(offsets)]
+
+        # A gram that a line repeats is another key each time, so that it counts as often as it is shared.
+        is_new = np.ones(len(chosen) + 1, np.bool_)
+        is_new[1:-1] = chosen[1:] != chosen[:-1]
+        is_new[offsets] = True
+        repeat = places(np.flatnonzero(is_new)).view(np.uint64)
+        keys = scramble((chosen & np.uint64((1 << _KEY_BITS) - 1)) + repeat * ROLLING_BASE)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), keys.view(np.int64))
+
+    def is_long(self, sizes: np.ndarray) -> np.ndarray:
+        """Whether a line shares :data:`LONG_LINE_MATCHES` keys with any similar line that is long too."""
+        return (sizes >= _LONG_LINE_WORDS) & (self._n_keys(sizes) + LONG_LINE_MATCHES <= sizes + self._width)
+
+    def most_unshared(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """How many words can be in just one of two similar lines, or -1 if their sizes are too far apart."""
+        edits = _edit_allowance(np.maximum(sizes, other_sizes), self._min_similarity).astype(np.int32)
+        gap = np.abs(sizes - other_sizes)
+        return np.where(gap <= edits, 2 * edits - gap, -1)
 
     def _n_keys(self, sizes: np.ndarray) -> np.ndarray:
         """One more than the grams that a line can lose to a similar one.
@@ -124,8 +167,8 @@ class PrefixFilter:
     def _ranks(self, lines: Lines) -> np.ndarray:
         """Each gram as a key. Grams that are known to be common come last, and the others go by their words."""
         grams = self._grams(self._windows(lines.hashes, lines.bounds, 0))
-        by_words = sum(self._windows(self._levels[_slots(lines.hashes)], lines.bounds, _TOP_LEVEL))
-        level = self._levels[_slots(grams)]
+        by_words = sum(self._windows(self._word_levels[_slots(lines.hashes)], lines.bounds, _TOP_LEVEL))
+        level = self._gram_levels[_slots(grams)]
         commonness = np.where(level > 0, level + _GRAM_WORDS * _TOP_LEVEL, by_words).astype(np.uint64)
         return commonness << np.uint64(_HASH_BITS) | grams >> np.uint64(64 - _HASH_BITS)
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.components import connected_components
-from chargelake.llm.fuzzy_lines import PrefixFilter, are_similar, normalised_lines
+from chargelake.llm.fuzzy_lines import are_similar, normalised_lines
+from chargelake.llm.line_search import candidate_pairs, key_lines
 from chargelake.llm.regions import map_regions, open_regions, tiles
 from chargelake.llm.texts import TEXT_INDEX, map_texts
 from chargelake.sources.scratch import Store, materialize, workspace
@@ -21,10 +22,6 @@ MAX_BUCKET_LINES = 500
 # A line with more words counts as several, so that long ones cannot exhaust a task's memory.
 _WORDS_PER_WEIGHT = 1000
 
-# Which words and grams are common is learned from about this many words. That saves comparisons and changes no result.
-_SAMPLE_WORDS = 2_000_000
-_MIN_COMMON_COUNT = 3
-
 _LINE = "struct<doc_id long, line int>"
 
 
@@ -43,13 +40,8 @@ def duplicate_lines(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "lines") as store:
-        lines = store(_digests(texts)).withColumn("node", F.struct("doc_id", "line"))
-        wordings = lines.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-        repeats = lines.join(store(wordings.where("n > 1")), "digest").where("node != first")
-        repeats = store(repeats.select("node", "first"))
-
-        keys = _keys(texts, _fitted_filter(texts, lines.agg(F.sum("n_words")).first()[0] or 0, min_similarity))
-        members = store(_with_words(_shared_buckets(keys, repeats, store), texts))
+        repeats, pairs = _repeats_and_candidates(texts, min_similarity, store)
+        members = store(_with_words(_buckets(pairs), texts))
         groups = connected_components(_links(members, min_similarity, max_bucket_lines, store), store)
 
         repeats = repeats.join(groups.withColumnRenamed("node", "first"), "first", "left")
@@ -76,69 +68,43 @@ def remove_lines(docs: DataFrame, lines: DataFrame, report_as: str | None = None
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _digests(texts: DataFrame) -> DataFrame:
-    """Each line with its ``digest`` and ``n_words``."""
-
-    def digest(chunk: pa.LargeStringArray) -> dict[str, object]:
-        lines = normalised_lines(chunk)
-        sizes = np.diff(lines.bounds)
-        return {TEXT_INDEX: lines.texts, "line": lines.numbers, "digest": lines.digests(), "n_words": sizes}
-
-    return map_texts(texts, digest, "line int, digest binary, n_words long")
-
-
-def _fitted_filter(texts: DataFrame, n_words: int, min_similarity: float) -> PrefixFilter:
-    """A filter that knows the common words and grams of these texts."""
-    prefixes = PrefixFilter(min_similarity)
+def _repeats_and_candidates(texts: DataFrame, min_similarity: float, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with the words of an earlier one, its ``first``, and the candidate pairs among all other lines.
 
-    def tally(chunk: pa.LargeStringArray) -> dict[str, object]:
-        return dict(zip(("hash", "n"), PrefixFilter(min_similarity).tally(normalised_lines(chunk).distinct())))
+    The coded words and the keys are the largest tables of the job, so each goes as soon as it has been used.
+    """
+    with workspace(texts.sparkSession, "line-keys") as store_keys:
+        with workspace(texts.sparkSession, "line-codes") as store_codes:
+            lines = store_codes(_coded(texts)).withColumn("node", F.struct("doc_id", "line"))
+            wordings = lines.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+            repeats = lines.join(store_codes(wordings.where("n > 1")), "digest").where("node != first")
+            repeats = store(repeats.select("node", "first"))
 
-    sample = texts.where(F.xxhash64("doc_id") % (n_words // _SAMPLE_WORDS + 1) == 0).select("text")
-    counts = map_texts(sample, tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= _MIN_COMMON_COUNT).toArrow()
-    prefixes.learn(common["hash"].to_numpy(), common["n"].to_numpy())
-    return prefixes
+            firsts = lines.join(repeats.select("node.*"), ["doc_id", "line"], "left_anti").drop("node", "digest")
+            keyed = key_lines(store_codes(firsts), min_similarity, store_keys)
+        return repeats, store(candidate_pairs(keyed, store_keys))
 
 
-def _keys(texts: DataFrame, prefixes: PrefixFilter) -> DataFrame:
-    """Each ``key`` of each line. A line that a chunk holds many times is there once, and so floods no task."""
+def _coded(texts: DataFrame) -> DataFrame:
+    """Each line with its ``digest``, its ``n_words`` and their ``codes``."""
 
-    def keys(chunk: pa.LargeStringArray) -> dict[str, object]:
-        lines = normalised_lines(chunk).distinct()
-        return {TEXT_INDEX: lines.texts, "line": lines.numbers, "keys": prefixes.keys(lines)}
+    def code(chunk: pa.LargeStringArray) -> dict[str, object]:
+        lines = normalised_lines(chunk)
+        words = {"digest": lines.digests(), "n_words": np.diff(lines.bounds), "codes": lines.codes()}
+        return {TEXT_INDEX: lines.texts, "line": lines.numbers, **words}
 
-    return map_texts(texts, keys, "line int, keys array<long>").selectExpr("explode(keys) AS key", "doc_id", "line")
+    return map_texts(texts, code, "line int, digest binary, n_words long, codes binary")
 
 
-def _shared_buckets(keys: DataFrame, repeats: DataFrame, store: Store) -> DataFrame:
-    """The different lines of each ``bucket`` that has several. Any two that share a key are together in a bucket.
+def _buckets(pairs: DataFrame) -> DataFrame:
+    """The lines of each ``bucket``, which is all pairs with the same first line.
 
-    All keys with the same first line make one bucket. Variants of a line share most of their many keys, and so meet
-    in a few buckets and not once for each key.
+    Variants of a line share most of their many keys, and so meet in a few buckets and not once for each key.
     """
-    ordered = keys.repartition("key").sortWithinPartitions("key", "doc_id", "line")
-    met = ordered.mapInArrow(_later_holders, "first_id long, first_line int, doc_id long, line int").distinct()
-    held = store(met).selectExpr(
+    return pairs.selectExpr(
         "concat(first_id, ':', first_line) AS bucket",
-        "explode(array(struct(first_id AS doc_id, first_line AS line), struct(doc_id, line))) AS node",
-    )
-    held = held.distinct().join(repeats, "node", "left").selectExpr("bucket", "coalesce(first, node) AS node")
-    held = store(held.select("bucket", "node.*").distinct())
-    return held.join(store(held.groupBy("bucket").count().where("count > 1").select("bucket")), "bucket")
-
-
-def _later_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in the order of their keys, pair each line with the first one that has its key."""
-    carried: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*carried, batch])
-        is_first = np.diff(rows["key"].to_numpy(), prepend=-1) != 0
-        firsts, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-        sides = firsts[np.searchsorted(firsts, later) - 1], later
-        columns = [rows[name].take(side) for side in sides for name in ("doc_id", "line")]
-        yield pa.record_batch(columns, names=["first_id", "first_line", "doc_id", "line"])
-        carried = [rows.take(firsts[-1:])]
+        "inline(array(struct(first_id AS doc_id, first_line AS line), struct(doc_id, line)))",
+    ).distinct()
 
 
 def _with_words(held: DataFrame, texts: DataFrame) -> DataFrame:

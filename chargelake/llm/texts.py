@@ -21,6 +21,8 @@ TEXT_INDEX = "text_index"
 
 ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
 # Spark sizes its batches for short rows. With texts, each would take tens of megabytes in several buffers at once.
 _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
@@ -156,9 +158,29 @@ def split_words(texts: pa.LargeStringArray, separators: bytes = WHITESPACE) -> W
     """Find the longest runs of bytes that are not ``separators``."""
     data, offsets = text_bytes(texts)
     inside = ~among(data, separators)
-    joined = np.zeros(len(data) + 1, np.bool_)
+    starts, sizes = _runs(inside, offsets)
+    coded = binary_slices(data[inside], bounds_of(sizes)).dictionary_encode()
+    return Words(starts, np.searchsorted(starts, offsets), coded.indices.to_numpy(), coded.dictionary)
+
+
+def hash_words(texts: pa.LargeStringArray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word and the bounds of each text, without a vocabulary. A zero byte separates too."""
+    data, offsets = text_bytes(texts)
+    starts, sizes = _runs(~among(data, separators + b"\0"), offsets)
+    padded = data.tobytes() + bytes(16)
+    # Nearly every word fits into two numbers of eight bytes, which are read where they stand.
+    numbers = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    head, tail = (numbers[starts + skipped] & _LOW_BYTES.take(sizes - skipped, mode="clip") for skipped in (0, 8))
+    hashes, long = scramble(scramble(head) ^ tail), np.flatnonzero(sizes > 16)
+    spans = zip(starts[long].tolist(), sizes[long].tolist())
+    hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(padded[at : at + size]) for at, size in spans), np.uint64)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the size of each run of marked bytes. None reaches across an offset."""
+    joined = np.zeros(len(inside) + 1, np.bool_)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    coded = binary_slices(data[inside], bounds_of(lasts + 1 - starts)).dictionary_encode()
-    return Words(starts, np.searchsorted(starts, offsets), coded.indices.to_numpy(), coded.dictionary)
+    return starts, lasts + 1 - starts
