@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from functools import reduce
 from operator import ne
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from chargelake.llm.texts import (
 
 _GRAM_WORDS = 3
 _TOP_LEVEL = 31
+_BAG_BINS = 256
 
 # Words are counted in the first half of a table of this size, and grams in the second.
 _SLOT_BITS = 20
@@ -190,6 +191,16 @@ def _edit_allowance(n_words: int | np.ndarray, min_similarity: float) -> float |
     return n_words * (1 - min_similarity) + 1e-9
 
 
+def possible_partners(lines: Sequence[bytes], min_similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each line of :meth:`Lines.words` but the first, the earlier ones that may have enough of its words."""
+    bags = np.array([np.bincount(np.frombuffer(line, np.int64) % _BAG_BINS, minlength=_BAG_BINS) for line in lines])
+    bags, sizes = bags.astype(np.int32), bags.sum(axis=1)
+    needed = sizes - _edit_allowance(sizes, min_similarity)
+    for one in range(1, len(lines)):
+        shared = np.minimum(bags[:one], bags[one]).sum(axis=1, dtype=np.int32)
+        yield one, np.flatnonzero(shared >= np.maximum(needed[:one], needed[one]))
+
+
 def are_similar(one: Sequence[Hashable], other: Sequence[Hashable], min_similarity: float) -> bool:
     """Whether 1 - edit distance / length of the longer sequence is at least ``min_similarity``."""
     allowed = int(_edit_allowance(max(len(one), len(other)), min_similarity))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.components import connected_components
-from chargelake.llm.fuzzy_lines import are_similar, normalised_lines
+from chargelake.llm.fuzzy_lines import are_similar, normalised_lines, possible_partners
 from chargelake.llm.line_search import candidate_pairs, key_lines
 from chargelake.llm.regions import map_regions, open_regions, tiles
 from chargelake.llm.texts import TEXT_INDEX, map_texts
@@ -153,19 +153,16 @@ def _links(members: DataFrame, min_similarity: float, max_weight: int, store: St
 
 def _verify(members: DataFrame, min_similarity: float) -> DataFrame:
     def spanning_links(bucket: list) -> Iterator[tuple]:
-        groups: list[list[tuple]] = []
-        for _, node, packed, mask in bucket:
-            words = _unpacked(packed)
-            joined, apart = [], []
-            for group in groups:
-                for other, other_words, other_mask in group:
-                    if not mask & other_mask and are_similar(words, other_words, min_similarity):
-                        yield node, other
-                        joined += group
-                        break
-                else:
-                    apart.append(group)
-            groups = [joined + [(node, words, mask)], *apart]
+        _, nodes, lines, masks = zip(*bucket)
+        groups, masks = np.arange(len(bucket)), np.array(masks)
+        for one, others in possible_partners(lines, min_similarity):
+            others = others[masks[others] & masks[one] == 0]
+            while len(others):
+                other, others = others[0], others[1:]
+                if are_similar(_unpacked(lines[one]), _unpacked(lines[other]), min_similarity):
+                    yield nodes[one], nodes[other]
+                    groups[groups == groups[one]] = groups[other]
+                    others = others[groups[others] != groups[one]]
 
     members = members.select("region", "node", "words", "mask")
     return map_regions(members, spanning_links, f"node {_LINE}, other {_LINE}")

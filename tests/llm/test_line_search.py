@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from chargelake.llm import line_dedup, line_search, line_sketches
-from chargelake.llm.fuzzy_lines import LONG_LINE_MATCHES, PrefixFilter, are_similar, normalised_lines
+from chargelake.llm.fuzzy_lines import LONG_LINE_MATCHES, PrefixFilter, are_similar, normalised_lines, possible_partners
 from chargelake.llm.texts import owners
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, prose
@@ -58,6 +58,12 @@ def test_lines_that_share_only_a_phrase_are_no_candidates(n_words):
     assert not buckets_of(lines)
 
 
+def test_lines_of_the_same_few_words_in_other_amounts_are_not_compared():
+    texts = ["a " * 30 + "b " * 10, "a " * 10 + "b " * 30, "a " * 22 + "b " * 18]
+    lines = normalised_lines(pa.array(texts, pa.large_string())).words().to_pylist()
+    assert {one: others.tolist() for one, others in possible_partners(lines, 0.8)} == {1: [], 2: [0]}
+
+
 def test_words_are_told_apart_by_every_byte():
     words = sorted({"a" * before + "b" + "a" * after for before in range(20) for after in range(20)})
     hashes = normalised_lines(pa.array([" ".join(words), ", ".join(words).upper()], pa.large_string())).hashes
