@@ -39,16 +39,27 @@ def list_sites(spark: SparkSession, root: str) -> list[str]:
 def list_logs(
     spark: SparkSession, root: str, sites: Sequence[str] | None = None, store: Store | None = None
 ) -> DataFrame:
-    """The :data:`LISTING` of every log of ``sites``, or of the whole tree. A missing folder is an error.
+    """The :data:`LISTING` of every log of ``sites``, or of the whole tree, as :func:`list_files` makes it."""
+    return list_files(spark, root, [""] if sites is None else list(dict.fromkeys(sites)), LOG_SUFFIX, store)
+
+
+def list_files(
+    spark: SparkSession,
+    root: str,
+    folders: list[str],
+    suffix: str,
+    store: Store | None = None,
+    hidden: re.Pattern | None = None,
+) -> DataFrame:
+    """The :data:`LISTING` of the files below ``folders``, without ``hidden`` names. A missing folder is an error.
 
     Each folder is listed once. A task walks a bounded number of them, and the next pass spreads out the rest.
     The listing is kept by ``store``, or else for as long as the application runs.
     """
-    folders = [""] if sites is None else list(dict.fromkeys(sites))
     for folder in folders:
         filesystem.require(spark, f"{root}/{folder}", "source folder")
     root_uri = re.sub(r"^s3[an]:", "s3:", filesystem.uri(spark, root))
-    walk = partial(tree_tasks.walk, root_uri, LOG_SUFFIX)
+    walk = partial(tree_tasks.walk, root_uri, suffix, hidden=hidden)
     store = store or partial(materialize, label="listing")
 
     found = []
@@ -84,12 +95,17 @@ def read_logs(listing: DataFrame) -> DataFrame:
 def note_new_logs(spark: SparkSession, root: str, index_dir: str, max_files: int = FILES_PER_BATCH) -> None:
     """Add the logs that it does not hold yet to the listing kept in ``index_dir``, ``max_files`` to a batch."""
     with workspace(spark, "listing") as store:
-        listing = list_logs(spark, root, store=store)
-        if filesystem.exists(spark, index_dir):
-            listing = store(listing.join(spark.read.schema(LISTING).parquet(index_dir), "file_path", "left_anti"))
-            if listing.isEmpty():
-                return
-        listing.hint("rebalance").write.mode("append").option("maxRecordsPerFile", max_files).parquet(index_dir)
+        note_new_files(list_logs(spark, root, store=store), index_dir, store, max_files)
+
+
+def note_new_files(listing: DataFrame, index_dir: str, store: Store, max_files: int = 0) -> None:
+    """Add the rows of ``listing`` that ``index_dir`` lacks, ``max_files`` to a file, or any number if that is 0."""
+    spark = listing.sparkSession
+    if filesystem.exists(spark, index_dir):
+        listing = store(listing.join(spark.read.schema(LISTING).parquet(index_dir), "file_path", "left_anti"))
+        if listing.isEmpty():
+            return
+    listing.hint("rebalance").write.mode("append").option("maxRecordsPerFile", max_files).parquet(index_dir)
 
 
 def stream_listing(spark: SparkSession, index_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""What an executor does to a tree of meter logs: list some folders, or unpack some logs."""
+"""What an executor does to a tree of files: list some folders, unpack some logs, or read some small tables."""
 
 from __future__ import annotations
 
 import gzip
+import re
 import sys
 import zlib
 from collections import deque
@@ -12,6 +13,7 @@ from itertools import repeat
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -20,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLDERS_PER_WALK = 256
 PIECE_BYTES = 1024 * 1024
+_BATCH_ROWS = 20_000
 
 PIECE_COLUMNS = (
     "file_path string, header binary, n_lines long, is_rectangular boolean, "
@@ -27,7 +30,9 @@ PIECE_COLUMNS = (
 )
 
 
-def walk(root_uri: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def walk(
+    root_uri: str, suffix: str, batches: Iterator[pa.RecordBatch], hidden: re.Pattern | None = None
+) -> Iterator[pa.RecordBatch]:
     """From relative folder paths to the files below them with their sizes, and the folders left over without one."""
     system, root = fs.FileSystem.from_uri(root_uri)
     for start in (folder for batch in batches for folder in batch.column(0).to_pylist()):
@@ -35,7 +40,10 @@ def walk(root_uri: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Itera
         for _ in range(FOLDERS_PER_WALK):
             folder = waiting.popleft()
             for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}")):
-                path = f"{folder}/{entry.base_name}".lstrip("/")
+                name = entry.base_name
+                if hidden and hidden.search(name):
+                    continue
+                path = f"{folder}/{name}".lstrip("/")
                 if entry.type == fs.FileType.Directory:
                     waiting.append(path)
                 elif entry.is_file and path.endswith(suffix):
@@ -68,6 +76,38 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
 
 
+def read_tables(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of a root URI, a relative path and a ``label`` to the rows of those Parquet files, with that label."""
+    connect, parts, labels = cache(fs.FileSystem.from_uri), [], []
+    for root_uri, path, label in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+        system, root = connect(root_uri)
+        for part in _table_parts(system, f"{root}/{path}"):
+            if parts and (len(labels) >= _BATCH_ROWS or part.schema != parts[0].schema):
+                yield _conformed(parts, labels, schema)
+                parts, labels = [], []
+            parts.append(part)
+            labels += [label] * len(part)
+    if parts:
+        yield _conformed(parts, labels, schema)
+
+
+def _table_parts(system: fs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
+    try:
+        with system.open_input_file(path) as file:
+            table = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+            yield from table.iter_batches(_BATCH_ROWS, use_threads=False)
+    except (OSError, pa.ArrowInvalid) as error:
+        raise OSError(f"cannot read {path}: {error}") from error
+
+
+def _conformed(parts: list[pa.RecordBatch], labels: list[str], schema: pa.Schema) -> pa.RecordBatch:
+    """Columns are matched by name in any case, and one that the files lack is null."""
+    rows = pa.concat_batches(parts)
+    found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
+    columns = [found.get(field.name.lower(), pa.nulls(len(rows))).cast(field.type) for field in schema]
+    return pa.record_batch([*columns, pa.array(labels, pa.string())], [*schema.names, "label"])
+
+
 def _pieces(log: BinaryIO) -> Iterator[tuple]:
     """A log is judged whole before any of it is handed on, so all but its first block of lines is read twice."""
     header = log.readline().replace(b"\r\n", b"\n").removesuffix(b"\n")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from chargelake.errors import MissingInputError
 from chargelake.functions.clock import utc_date, utc_month
 from chargelake.operators import solar
 from chargelake.schemas import PV_READINGS, SOLAR_READINGS
 from chargelake.session import run_together
-from chargelake.sources import parquet
-from chargelake.sources.feeds import stream_table
+from chargelake.sources import filesystem, parquet, small_files
 from chargelake.sources.upsert import UpsertTable, cached, partitions_of
 from chargelake.streaming import batches
 
@@ -23,7 +22,8 @@ class SolarLakeIngest(batches.StreamJob):
     """Lands each file of the lake once, and carries new and corrected readings into silver and the hourly fact.
 
     ``output_dir`` gets the tables ``bronze``, which keeps every row as it came, ``readings``, ``hourly_production``
-    and ``deliveries``. A delivery rewrites only the dates that it has rows for.
+    and ``deliveries``, and ``seen_files``, the listing that is streamed. A delivery rewrites only the dates that it has
+    rows for.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -38,8 +38,11 @@ class SolarLakeIngest(batches.StreamJob):
 
     def ingest(self, lake_dir: str) -> DataFrame:
         """Take the files that have appeared since the last call as one delivery, and return :meth:`read`."""
-        schema = StructType([*PV_READINGS, *StructType.fromDDL("year int, month int, day int")])
-        return self.catch_up(stream_table(self.spark, lake_dir, schema).select(*PV_READINGS.names))
+        spark, index_dir = self.spark, f"{self.output_dir}/seen_files"
+        if filesystem.existing(spark, self.output_dir, ["checkpoint", "seen_files"]) == ["checkpoint"]:
+            raise MissingInputError(f"without {index_dir}, files would land twice; ingest the lake into a new folder")
+        small_files.note_arrivals(spark, lake_dir, index_dir)
+        return self.catch_up(small_files.stream_rows(spark, index_dir, PV_READINGS, "system_id"))
 
     def handle_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Land a delivery, and work out its dates again from all that bronze holds for them."""
