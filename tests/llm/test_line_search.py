@@ -92,3 +92,25 @@ def test_the_pipeline_moves_the_words_of_few_lines_that_meet_by_chance(spark, mo
     docs = spark.createDataFrame([(*row, 0) for row in enumerate(texts)], "doc_id long, text string, n_chars long")
     assert corpus_pipeline.drop_repeated_lines(spark, docs, "").count() == len(texts)
     assert n_fetched[0] <= len(texts) // 10
+
+
+@pytest.fixture
+def counted_words(monkeypatch):
+    learn, totals = PrefixFilter.learn, []
+
+    def noted_learn(prefixes, slots, counts):
+        totals.append(counts[slots < line_search.N_SLOTS // 2].sum())
+        learn(prefixes, slots, counts)
+
+    monkeypatch.setattr(PrefixFilter, "learn", noted_learn)
+    return totals
+
+
+def numbered_documents(spark, n_docs, n_words):
+    text = f"array_join(sequence(id * {n_words}, (id + 1) * {n_words} - 1), ' ')"
+    return spark.range(0, n_docs, 1, 3).selectExpr("id AS doc_id", f"{text} AS text", "0L AS n_chars")
+
+
+def test_every_word_of_a_large_corpus_is_counted(spark, counted_words):
+    assert line_dedup.duplicate_lines(numbered_documents(spark, 2100, 1000)).isEmpty()
+    assert counted_words == [2_100_000]
