@@ -114,3 +114,8 @@ def numbered_documents(spark, n_docs, n_words):
 def test_every_word_of_a_large_corpus_is_counted(spark, counted_words):
     assert line_dedup.duplicate_lines(numbered_documents(spark, 2100, 1000)).isEmpty()
     assert counted_words == [2_100_000]
+
+
+def test_the_pipeline_counts_every_word_too(spark, counted_words):
+    assert corpus_pipeline.drop_repeated_lines(spark, numbered_documents(spark, 2100, 1000), "").count() == 2100
+    assert counted_words == [2_100_000]
