@@ -16,6 +16,7 @@ from chargelake.operators.sessions import sessions_of_bronze
 from chargelake.plans import silver
 from chargelake.plans.bronze import read_bronze
 from chargelake.plans.rebuild import Lake
+from chargelake.session import use_small_tasks
 from chargelake.sources import filesystem
 from chargelake.sources.feeds import feed_path, read_feed
 from chargelake.sources.scratch import scratch_folder
@@ -45,6 +46,7 @@ def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver readings."""
+    use_small_tasks(spark)
     return _silver_table(spark, data_dir, silver.READINGS, typed_readings)
 
 
@@ -80,6 +82,7 @@ def billed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean solar readings."""
+    use_small_tasks(spark)
     return solar.clean_readings(read_feed(spark, data_dir, "pv_readings"))
 
 

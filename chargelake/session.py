@@ -29,6 +29,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# A reading takes under ten bytes in Parquet and over a hundred in a sort or a hash table. Spark's usual 128 MB of
+# files for a task, or 64 MB of a shuffle, would therefore come to gigabytes.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": RECOMMENDED_SETTINGS["spark.sql.files.openCostInBytes"],
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 # These cannot be changed once Spark has started.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
 
@@ -42,7 +50,19 @@ def get_spark(app_name: str = "chargelake", settings: Mapping[str, str] | None =
 
 def use_recommended_settings(spark: SparkSession) -> None:
     """Give a running session, such as a notebook's, each recommended setting that nobody has chosen a value for."""
-    for name, value in RECOMMENDED_SETTINGS.items():
+    _use_unless_chosen(spark, RECOMMENDED_SETTINGS)
+
+
+def use_small_tasks(spark: SparkSession) -> None:
+    """Make more readings mean more tasks and not larger ones, unless somebody has chosen the sizes of tasks.
+
+    This lasts for the session, since Spark cuts a table into tasks only when a result is asked for.
+    """
+    _use_unless_chosen(spark, _SMALL_TASKS)
+
+
+def _use_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
