@@ -43,6 +43,7 @@ def test_a_chosen_task_size_stays(one_core, three_million_values, tmp_path):
     "name",
     [
         "power_resample",
+        "site_peak_demand",
     ],
 )
 def test_a_task_reads_a_bounded_share(one_core, three_million_values, tmp_path, name):
