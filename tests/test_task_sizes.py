@@ -46,6 +46,7 @@ def test_a_chosen_task_size_stays(one_core, three_million_values, tmp_path):
         "site_peak_demand",
         "charging_curve_anomalies",
         "suspect_chargers",
+        "duplicate_reading_audit",
     ],
 )
 def test_a_task_reads_a_bounded_share(one_core, three_million_values, tmp_path, name):
