@@ -49,6 +49,7 @@ def test_a_chosen_task_size_stays(one_core, three_million_values, tmp_path):
         "duplicate_reading_audit",
         "solar_hourly_production",
         "headline_energy_totals",
+        "solar_capacity_factor",
     ],
 )
 def test_a_task_reads_a_bounded_share(one_core, three_million_values, tmp_path, name):
