@@ -51,6 +51,7 @@ def test_a_chosen_task_size_stays(one_core, three_million_values, tmp_path):
         "headline_energy_totals",
         "solar_capacity_factor",
         "solar_peer_factors",
+        "counter_reset_audit",
     ],
 )
 def test_a_task_reads_a_bounded_share(one_core, three_million_values, tmp_path, name):
