@@ -52,6 +52,7 @@ def test_a_chosen_task_size_stays(one_core, three_million_values, tmp_path):
         "solar_capacity_factor",
         "solar_peer_factors",
         "counter_reset_audit",
+        "session_charging_time",
     ],
 )
 def test_a_task_reads_a_bounded_share(one_core, three_million_values, tmp_path, name):
