@@ -59,7 +59,9 @@ def _rewrite(partitions: DataFrame, swap: PartitionSwap) -> None:
     # A row's place in its file stays the same if a task runs again, and it tells copies apart.
     placed = old.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     dealt = placed.join(partitions, PARTITION).repartition(*PARTITION, F.pmod("_place", "_allowance"))
-    in_order = dealt.sortWithinPartitions(*PARTITION, "session_id", "session_start_ts", "reading_ts_raw")
+    # One number brings a session's rows together, and is far quicker to sort by than the texts that it stands for.
+    session = F.shiftleft(F.xxhash64(*PARTITION), 44).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*bronze.SESSION), 20))
+    in_order = dealt.withColumn("_session", session).sortWithinPartitions("_session", "reading_ts_raw")
     stage = swap.stage(in_order.select(*old.columns))
 
     new = bronze.read_bronze(swap.spark, swap.staged_path(stage))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 # Unless this is on, a cached result keeps one task for every shuffle partition, however few rows it has.
 SHRINK_CACHED_RESULTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # These settings only affect speed and display: results are the same in any session.
 RECOMMENDED_SETTINGS = {
@@ -24,7 +25,7 @@ RECOMMENDED_SETTINGS = {
     # A site-date is often a small file; the default cost would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A task that holds only a few partitions can then write them without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # A partitioned write spends its time on creating files, so even a little data is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
@@ -61,6 +62,15 @@ def use_small_tasks(spark: SparkSession) -> None:
     _use_unless_chosen(spark, _SMALL_TASKS)
 
 
+def use_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task write a few partitions side by side, unless somebody has chosen how many it may.
+
+    Otherwise it first sorts its rows by partition, which for readings means spilling them to disk. This lasts for the
+    session, since taking it back would break a write that another thread has planned without the sort.
+    """
+    _use_unless_chosen(spark, {_OPEN_FILES: RECOMMENDED_SETTINGS[_OPEN_FILES]})
+
+
 def _use_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
