@@ -16,7 +16,7 @@ from chargelake.errors import DataQualityError, MissingInputError
 from chargelake.operators import landing, quality
 from chargelake.operators.readings import has_valid_times
 from chargelake.schemas import BRONZE_READINGS
-from chargelake.session import using_settings
+from chargelake.session import use_unsorted_writes, using_settings
 from chargelake.sources import filesystem, parquet, session_logs
 from chargelake.sources.filing import Filing
 from chargelake.sources.scratch import materialize
@@ -55,6 +55,7 @@ def is_partitioned(spark: SparkSession, bronze_dir: str) -> bool:
 
 def open_store(spark: SparkSession, bronze_dir: str) -> PartitionSwap:
     """Finish any merge or compaction that stopped half-way, and return the means to make another."""
+    use_unsorted_writes(spark)
     swap = PartitionSwap(spark, bronze_dir, PARTITION)
     swap.settle()
     return swap

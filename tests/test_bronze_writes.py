@@ -3,6 +3,7 @@
 from chargelake.plans import bronze, compaction
 from chargelake.sources.swap import PartitionSwap
 from tests.builders import at, bronze_table, reading
+from tests.compare import assert_same_rows
 
 
 def three_sessions(spark):
@@ -20,3 +21,11 @@ def test_compaction_orders_sessions_by_a_number_and_their_rows_by_time(spark, la
     stored = bronze.read_bronze(spark, lake.bronze_dir).select("session_id", "reading_ts_raw").collect()
     stations = [station for station, _ in stored]
     assert len(stored) == 12 and stored == sorted(stored, key=lambda row: (stations.index(row[0]), row[1]))
+
+
+def test_a_lake_is_written_without_sorting_in_any_session(spark, lake):
+    setting, rows = "spark.sql.maxConcurrentOutputFileWriters", three_sessions(spark)
+    spark.conf.unset(setting)
+    bronze.write_bronze(rows, lake.bronze_dir)
+    assert int(spark.conf.get(setting)) > 1
+    assert_same_rows(bronze.read_bronze(spark, lake.bronze_dir), rows)
