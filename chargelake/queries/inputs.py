@@ -46,7 +46,6 @@ def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver readings."""
-    use_small_tasks(spark)
     return _silver_table(spark, data_dir, silver.READINGS, typed_readings)
 
 
@@ -111,5 +110,9 @@ def _silver_table(
 ) -> DataFrame:
     silver_dir = Lake(spark, data_dir).silver_dir
     if silver.has_silver(spark, silver_dir, table):
-        return silver.read_silver(spark, silver_dir, table)
-    return from_bronze(bronze(spark, data_dir))
+        rows, path = silver.read_silver(spark, silver_dir, table), f"{silver_dir}/{table}"
+    else:
+        rows, path = from_bronze(bronze(spark, data_dir)), bronze_path(spark, data_dir)
+    if table == silver.READINGS:
+        use_small_tasks(spark, filesystem.total_bytes(spark, path))
+    return rows

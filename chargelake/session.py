@@ -38,6 +38,13 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# Spark merges small shuffle partitions, but never splits one for an aggregate or a window. So a shuffle has to start
+# with enough of them. The second setting tells a number that was worked out here from one that somebody has chosen.
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_INITIAL_PARTITIONS = "chargelake.initialPartitionNum"
+_FILE_BYTES_PER_PARTITION = 4 << 20
+_MAX_INITIAL_PARTITIONS = 20_000
+
 # These cannot be changed once Spark has started.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
 
@@ -54,12 +61,20 @@ def use_recommended_settings(spark: SparkSession) -> None:
     _use_unless_chosen(spark, RECOMMENDED_SETTINGS)
 
 
-def use_small_tasks(spark: SparkSession) -> None:
+def use_small_tasks(spark: SparkSession, table_bytes: int = 0) -> None:
     """Make more readings mean more tasks and not larger ones, unless somebody has chosen the sizes of tasks.
 
+    Shuffles start with enough partitions for a table of ``table_bytes`` in files, and never with fewer than before.
     This lasts for the session, since Spark cuts a table into tasks only when a result is asked for.
     """
     _use_unless_chosen(spark, _SMALL_TASKS)
+    present, usual = spark.conf.get(_INITIAL_PARTITIONS, None), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if present not in (None, spark.conf.get(_OWN_INITIAL_PARTITIONS, None)):
+        return
+    needed = min(-(-table_bytes // _FILE_BYTES_PER_PARTITION), _MAX_INITIAL_PARTITIONS)
+    if present or needed > usual:
+        for name in (_OWN_INITIAL_PARTITIONS, _INITIAL_PARTITIONS):
+            spark.conf.set(name, str(max(needed, usual, int(present or 0))))
 
 
 def use_unsorted_writes(spark: SparkSession) -> None:

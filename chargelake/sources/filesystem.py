@@ -31,6 +31,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found: {path}")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below that folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names directly inside ``folder`` that match ``pattern``, without those that Spark treats as hidden."""
     system, location = _resolve(spark, folder)

@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chargelake import session
 from chargelake.queries.registry import all_queries
 from tests.awkward_feeds import write_empty_feeds
 
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_BYTES = 200
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,45 @@ def test_a_chosen_task_size_stays(one_core, three_million_values, tmp_path):
 def test_a_task_reads_a_bounded_share(one_core, three_million_values, tmp_path, name):
     all_queries()[name](one_core, str(write_empty_feeds(tmp_path / "feeds")))
     assert largest_task(one_core, three_million_values) <= 1_100_000
+
+
+@pytest.fixture
+def one_partition(spark, monkeypatch):
+    """A session with a single shuffle partition, to which a file of a few kilobytes is a large table."""
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_PARTITION", _PARTITION_BYTES, raising=False)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield spark
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    spark.conf.unset(_INITIAL_PARTITIONS)
+
+
+def tasks_after_a_shuffle(spark):
+    """The most tasks that Spark can give a shuffle, however large it is."""
+    with session.using_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionNum": "1000"}):
+        rows = spark.range(500_000).select(F.xxhash64("id").alias("key")).repartition("key")
+        return rows.groupBy(F.spark_partition_id()).agg(F.max("key")).count()
+
+
+def test_a_smaller_table_leaves_a_larger_one_its_partitions(one_partition):
+    for n_partitions, expected in ((3, 3), (7, 7), (2, 7)):
+        session.use_small_tasks(one_partition, n_partitions * _PARTITION_BYTES)
+        assert tasks_after_a_shuffle(one_partition) == expected
+
+
+def test_a_chosen_number_of_initial_partitions_stays(one_partition):
+    one_partition.conf.set(_INITIAL_PARTITIONS, "2")
+    session.use_small_tasks(one_partition, 9 * _PARTITION_BYTES)
+    assert tasks_after_a_shuffle(one_partition) == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"),
+    [
+        ("site_peak_demand", "meter_readings"),
+    ],
+)
+def test_shuffle_partitions_follow_the_size_of_the_table(one_partition, tmp_path, name, feed):
+    all_queries()[name](one_partition, str(write_empty_feeds(tmp_path / "feeds")))
+    n_bytes = (tmp_path / "feeds" / f"{feed}.parquet").stat().st_size
+    assert tasks_after_a_shuffle(one_partition) == -(-n_bytes // _PARTITION_BYTES) > 1
