@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chargelake import schemas
 from chargelake.operators import costs, dates, metadata, solar
 from chargelake.session import use_small_tasks
-from chargelake.sources import feeds, parquet
+from chargelake.sources import feeds, filesystem, parquet
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,8 @@ def ingest_session_metadata(payloads: DataFrame, bronze_path: str, typed_path: s
 
 def build_solar_silver(spark: SparkSession, telemetry_path: str, path: str) -> SolarBuild:
     """Clean the solar telemetry into a table partitioned by date."""
-    use_small_tasks(spark)
     telemetry = parquet.read_table(spark, telemetry_path, schemas.PV_READINGS)
+    use_small_tasks(spark, filesystem.total_bytes(spark, telemetry_path))
     readings = parquet.gather_partitions(solar.clean_readings(telemetry), ["measured_dt"])
     written = Observation()
     parquet.overwrite_table(readings.observe(written, F.count(F.lit(1)).alias("n_rows")), path, ["measured_dt"])

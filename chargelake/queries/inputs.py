@@ -81,8 +81,9 @@ def billed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean solar readings."""
-    use_small_tasks(spark)
-    return solar.clean_readings(read_feed(spark, data_dir, "pv_readings"))
+    telemetry = read_feed(spark, data_dir, "pv_readings")
+    use_small_tasks(spark, filesystem.total_bytes(spark, feed_path(data_dir, "pv_readings")))
+    return solar.clean_readings(telemetry)
 
 
 def solar_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,8 @@ def test_a_chosen_number_of_initial_partitions_stays(one_partition):
         ("charging_curve_anomalies", "meter_readings"),
         ("suspect_chargers", "meter_readings"),
         ("duplicate_reading_audit", "meter_readings"),
+        ("solar_hourly_production", "pv_readings"),
+        ("solar_silver_build", "pv_readings"),
     ],
 )
 def test_shuffle_partitions_follow_the_size_of_the_table(one_partition, tmp_path, name, feed):
