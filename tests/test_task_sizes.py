@@ -105,6 +105,7 @@ def test_a_chosen_number_of_initial_partitions_stays(one_partition):
         ("headline_energy_totals", "meter_readings"),
         ("solar_capacity_factor", "pv_readings"),
         ("solar_peer_factors", "pv_readings"),
+        ("counter_reset_audit", "meter_readings"),
     ],
 )
 def test_shuffle_partitions_follow_the_size_of_the_table(one_partition, tmp_path, name, feed):
