@@ -106,6 +106,7 @@ def test_a_chosen_number_of_initial_partitions_stays(one_partition):
         ("solar_capacity_factor", "pv_readings"),
         ("solar_peer_factors", "pv_readings"),
         ("counter_reset_audit", "meter_readings"),
+        ("session_charging_time", "meter_readings"),
     ],
 )
 def test_shuffle_partitions_follow_the_size_of_the_table(one_partition, tmp_path, name, feed):
