@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from functools import reduce
@@ -21,7 +22,6 @@ from chargelake.llm.texts import (
     places,
     scramble,
     segment_digests,
-    text_bytes,
 )
 
 _GRAM_WORDS = 3
@@ -82,10 +82,9 @@ def normalised_lines(texts: pa.LargeStringArray) -> Lines:
     return Lines(owners(line_bounds)[worded], places(line_bounds)[worded], hashes, bounds)
 
 
-def coded_lines(doc_ids: np.ndarray, numbers: np.ndarray, codes: pa.Array) -> Lines:
+def coded_lines(doc_ids: np.ndarray, numbers: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> Lines:
     """The lines that :meth:`Lines.codes` has shortened."""
-    data, bounds = text_bytes(codes.cast(pa.large_binary()))
-    return Lines(doc_ids, numbers, scramble(data.view(np.uint16)), bounds // 2)
+    return Lines(doc_ids, numbers, scramble(codes), bounds_of(sizes))
 
 
 class PrefixFilter:
@@ -107,11 +106,10 @@ class PrefixFilter:
         self._word_levels, self._gram_levels = np.zeros((2, 1 << _SLOT_BITS), np.uint8)
 
     def tally(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        """The slots that the words and the grams of these lines fall into, and how many fall into each."""
+        """The slot that each word and each gram of these lines falls into, and the count that it adds there."""
         grams = self._grams(self._windows(lines.hashes, lines.bounds, 0))
-        counts = np.bincount(np.concatenate([_slots(lines.hashes), _slots(grams) + N_SLOTS // 2]))
-        slots = np.flatnonzero(counts)
-        return slots, counts[slots]
+        slots = np.concatenate([_slots(lines.hashes), _slots(grams) + N_SLOTS // 2])
+        return slots, np.ones(len(slots), np.uint32)
 
     def learn(self, slots: np.ndarray, counts: np.ndarray) -> None:
         """Take these counts for those of the corpus. Keys from before and after do not go together.
@@ -192,22 +190,37 @@ def _edit_allowance(n_words: int | np.ndarray, min_similarity: float) -> float |
 
 
 def possible_partners(lines: Sequence[bytes], min_similarity: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each line of :meth:`Lines.words` but the first, the earlier ones that may have enough of its words."""
+    """For each line of :meth:`Lines.words` but the first, the earlier ones that may have enough of its words.
+
+    Those with the most to spare come first, since one match settles all others of the same group.
+    """
     bags = np.array([np.bincount(np.frombuffer(line, np.int64) % _BAG_BINS, minlength=_BAG_BINS) for line in lines])
     bags, sizes = bags.astype(np.int32), bags.sum(axis=1)
     needed = sizes - _edit_allowance(sizes, min_similarity)
     for one in range(1, len(lines)):
         shared = np.minimum(bags[:one], bags[one]).sum(axis=1, dtype=np.int32)
-        yield one, np.flatnonzero(shared >= np.maximum(needed[:one], needed[one]))
+        lacking = np.maximum(needed[:one], needed[one]) - shared
+        others = np.flatnonzero(lacking <= 0)
+        yield one, others[lacking[others].argsort()]
 
 
 def are_similar(one: Sequence[Hashable], other: Sequence[Hashable], min_similarity: float) -> bool:
     """Whether 1 - edit distance / length of the longer sequence is at least ``min_similarity``."""
     allowed = int(_edit_allowance(max(len(one), len(other)), min_similarity))
-    if abs(len(one) - len(other)) > allowed or len(set(one).difference(other)) > allowed:
+    if abs(len(one) - len(other)) > allowed:
         return False
-    substitutions = sum(map(ne, one, other)) + abs(len(one) - len(other))
-    return substitutions <= allowed or edit_distance(one, other) <= allowed
+    one, other = _differing_middles(one, other)
+    if sum(map(ne, one, other)) + abs(len(one) - len(other)) <= allowed:
+        return True
+    return len(set(one).difference(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
+def _differing_middles(one: Sequence[Hashable], other: Sequence[Hashable]) -> tuple[list, list]:
+    """Both sequences, the longer first, without their common start and end. Their edit distance stays the same."""
+    short, long = sorted((one, other), key=len)
+    start = bisect_left(range(len(short)), True, key=lambda at: short[: at + 1] != long[: at + 1])
+    end = bisect_left(range(len(short) - start), True, key=lambda at: short[-at - 1 :] != long[-at - 1 :])
+    return list(long[start : len(long) - end]), list(short[start : len(short) - end])
 
 
 def edit_distance(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
@@ -220,6 +233,6 @@ def edit_distance(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
     for item in other:
         equal = found_at[item] | falls
         unchanged = (((equal & rises) + rises) ^ rises) | equal
-        gains = (falls | ~(unchanged | rises)) << 1 | 1
-        rises, falls = ((rises & unchanged) << 1 | ~(unchanged | gains)) & column, gains & unchanged & column
+        gains = (falls | (unchanged | rises) ^ column) << 1 | 1
+        rises, falls = ((rises & unchanged) << 1 | (unchanged | gains) ^ column) & column, gains & unchanged & column
     return len(other) + rises.bit_count() - falls.bit_count()

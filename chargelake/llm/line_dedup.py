@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from chargelake.llm.components import connected_components
 from chargelake.llm.fuzzy_lines import are_similar, normalised_lines, possible_partners
 from chargelake.llm.line_search import candidate_pairs, key_lines
+from chargelake.llm.line_wordings import different_lines
 from chargelake.llm.regions import map_regions, open_regions, tiles
 from chargelake.llm.texts import TEXT_INDEX, map_texts
 from chargelake.sources.scratch import Store, materialize, workspace
@@ -75,36 +77,20 @@ def _repeats_and_candidates(texts: DataFrame, min_similarity: float, store: Stor
     """
     with workspace(texts.sparkSession, "line-keys") as store_keys:
         with workspace(texts.sparkSession, "line-codes") as store_codes:
-            lines = store_codes(_coded(texts)).withColumn("node", F.struct("doc_id", "line"))
-            wordings = lines.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-            repeats = lines.join(store_codes(wordings.where("n > 1")), "digest").where("node != first")
-            repeats = store(repeats.select("node", "first"))
-
-            firsts = lines.join(repeats.select("node.*"), ["doc_id", "line"], "left_anti").drop("node", "digest")
-            keyed = key_lines(store_codes(firsts), min_similarity, store_keys)
-        return repeats, store(candidate_pairs(keyed, store_keys))
-
-
-def _coded(texts: DataFrame) -> DataFrame:
-    """Each line with its ``digest``, its ``n_words`` and their ``codes``."""
-
-    def code(chunk: pa.LargeStringArray) -> dict[str, object]:
-        lines = normalised_lines(chunk)
-        words = {"digest": lines.digests(), "n_words": np.diff(lines.bounds), "codes": lines.codes()}
-        return {TEXT_INDEX: lines.texts, "line": lines.numbers, **words}
-
-    return map_texts(texts, code, "line int, digest binary, n_words long, codes binary")
+            blocks, repeats = different_lines(texts, store_codes)
+            repeats, keyed = store(repeats), key_lines(blocks, min_similarity, store_keys)
+        return repeats, candidate_pairs(keyed, store)
 
 
 def _buckets(pairs: DataFrame) -> DataFrame:
-    """The lines of each ``bucket``, which is all pairs with the same first line.
+    """The lines of each ``bucket``, which is all pairs with the same first line. That one comes once for each pair.
 
     Variants of a line share most of their many keys, and so meet in a few buckets and not once for each key.
     """
     return pairs.selectExpr(
         "concat(first_id, ':', first_line) AS bucket",
         "inline(array(struct(first_id AS doc_id, first_line AS line), struct(doc_id, line)))",
-    ).distinct()
+    )
 
 
 def _with_words(held: DataFrame, texts: DataFrame) -> DataFrame:
@@ -115,7 +101,7 @@ def _with_words(held: DataFrame, texts: DataFrame) -> DataFrame:
         weights = -(-np.diff(lines.bounds) // _WORDS_PER_WEIGHT)
         return {TEXT_INDEX: lines.texts, "words": lines.words(), "weight": weights}
 
-    wanted = held.groupBy("doc_id", "line").agg(F.collect_list("bucket").alias("buckets"))
+    wanted = held.groupBy("doc_id", "line").agg(F.collect_set("bucket").alias("buckets"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "buckets")).alias("wanted"))
     split = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
     lines = split.select("doc_id", "lines", F.inline("wanted")).select(
@@ -132,41 +118,48 @@ def _links(members: DataFrame, min_similarity: float, max_weight: int, store: St
     A crowded bucket is mostly variants of one line. Each of its lines is first held against one leader, and those
     that match need no comparing with each other. The pairs that remain open are compared in tiles.
     """
-    regions = store(open_regions(members))
-    is_crowded = F.col("region_weight") > max_weight
-    links = _verify(members.join(regions.where(~is_crowded), "region"), min_similarity)
-    if regions.where(is_crowded).isEmpty():
-        return links
+    # Crowded buckets are few. With just those in a table, Spark can pick out their lines without a shuffle.
+    crowds = store(open_regions(members).where(F.col("region_weight") > max_weight))
+    if crowds.isEmpty():
+        return _verify(members, min_similarity)
 
     @F.arrow_udf("boolean")
     def follows(lines: pa.Array, leaders: pa.Array) -> pa.Array:
         pairs = zip(map(_unpacked, lines.to_pylist()), map(_unpacked, leaders.to_pylist()))
         return pa.array([are_similar(line, leader, min_similarity) for line, leader in pairs], pa.bool_())
 
-    crowded = members.join(regions.where(is_crowded), "region")
+    crowded, uncrowded = (members.join(crowds, "region", how) for how in ("left_semi", "left_anti"))
     leaders = store(crowded.groupBy("region").agg(F.min(F.struct("node", "words")).alias("leader")))
-    led = crowded.join(leaders, "region").withColumn("mask", follows("words", "leader.words").cast("long"))
+    led = members.join(leaders, "region").withColumn("mask", follows("words", "leader.words").cast("long"))
     led = store(led.withColumn("leader", F.col("leader.node")))
     followers = led.where("mask = 1").select("node", "leader")
-    return links.union(followers).union(_verify(tiles(led, max_weight, store), min_similarity))
+    return followers.union(_verify(uncrowded.unionByName(tiles(led.drop("leader"), max_weight, store)), min_similarity))
 
 
 def _verify(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each line to the first that it is connected with in its region, so that no long chains are left."""
+
     def spanning_links(bucket: list) -> Iterator[tuple]:
         _, nodes, lines, masks = zip(*bucket)
+        words = list(map(_unpacked, lines))
+        if len(bucket) == 2:
+            if not masks[0] & masks[1] and are_similar(*words, min_similarity):
+                yield nodes
+            return
         groups, masks = np.arange(len(bucket)), np.array(masks)
         for one, others in possible_partners(lines, min_similarity):
             others = others[masks[others] & masks[one] == 0]
             while len(others):
                 other, others = others[0], others[1:]
-                if are_similar(_unpacked(lines[one]), _unpacked(lines[other]), min_similarity):
-                    yield nodes[one], nodes[other]
-                    groups[groups == groups[one]] = groups[other]
-                    others = others[groups[others] != groups[one]]
+                if are_similar(words[one], words[other], min_similarity):
+                    first, later = sorted((groups[one], groups[other]))
+                    groups[groups == later] = first
+                    others = others[groups[others] != first]
+        yield from ((nodes[one], nodes[first]) for one, first in enumerate(groups.tolist()) if one != first)
 
     members = members.select("region", "node", "words", "mask")
     return map_regions(members, spanning_links, f"node {_LINE}, other {_LINE}")
 
 
-def _unpacked(words: bytes) -> list[int]:
-    return memoryview(words).cast("q").tolist()
+def _unpacked(words: bytes) -> array:
+    return array("q", words)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.llm.fuzzy_lines import LONG_LINE_MATCHES, N_SLOTS, Lines, PrefixFilter, coded_lines
-from chargelake.llm.line_sketches import HOLDER, PAIR_COLUMNS, pairs_by_key
-from chargelake.llm.texts import binary_slices, bounds_of, owners, segment_sums, text_bytes
+from chargelake.llm.fuzzy_lines import LONG_LINE_MATCHES, N_SLOTS, PrefixFilter
+from chargelake.llm.line_sketches import PAIR_COLUMNS, narrow_holder, pairs_by_key
+from chargelake.llm.line_wordings import BLOCK_WORDS, lines_of_blocks
+from chargelake.llm.texts import bounds_of, packed, run_bounds, unpacked
 from chargelake.sources.scratch import Store
 
 # Keys are shuffled in up to this many shares, one after the other, so that only one share is on disk at a time.
@@ -36,31 +37,38 @@ _TALLY_BLOCKS = 256
 
 
 class KeyedLines(NamedTuple):
-    """A table with each line's ``holder`` record and a column of its keys for each of the ``shares``."""
+    """Blocks of lines, with their ``holders`` of type ``holder``, and two columns for each of the ``shares``.
+
+    The first has the number of keys that each line has in that share, and the second has those keys.
+    """
 
     rows: DataFrame
-    shares: list[str]
+    holder: np.dtype
+    shares: list[tuple[str, str]]
     n_slices: int
     min_similarity: float
 
 
-def key_lines(lines: DataFrame, min_similarity: float, store: Store) -> KeyedLines:
-    """Store the keys and the sketch of each of ``lines``: ``doc_id``, ``line``, ``n_words`` and ``codes``."""
-    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
-    shares = [f"keys_{number}" for number in range(min(n_words // _MIN_SHARE_WORDS + 1, _MAX_SHARES))]
+def key_lines(blocks: DataFrame, min_similarity: float, store: Store) -> KeyedLines:
+    """Store the keys and the sketch of each line in the blocks of :func:`.line_wordings.different_lines`."""
+    tops = {name: F.max(f"top_{name}") for name in ("size", "doc_id", "line")}
+    n_words, *found = blocks.agg(*map(F.zeroifnull, (F.sum("n_words"), *tops.values()))).first()
+    holder = narrow_holder(**dict(zip(tops, found)))
+    n_shares = min(n_words // _MIN_SHARE_WORDS + 1, _MAX_SHARES)
+    shares = [(f"n_keys_{number}", f"keys_{number}") for number in range(n_shares)]
+    names, lines = ["holders", *chain(*shares)], blocks.select("lines", "codes")
     prefixes = fitted_filter(lines, min_similarity)
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _decoded(batches):
-            holders = np.zeros(len(some.numbers), HOLDER)
+        for some in lines_of_blocks(batches):
+            holders, bounds = np.zeros(len(some.numbers), holder), run_bounds(some.bounds[1:] // BLOCK_WORDS)
             holders["doc_id"], holders["line"] = some.texts, some.numbers
             holders["size"], holders["sketch"] = np.diff(some.bounds), some.sketches()
-            records = binary_slices(holders, np.arange(len(holders) + 1))
-            columns = [records, *_key_shares(prefixes.keys(some), len(shares))]
-            yield pa.record_batch([column.cast(pa.binary()) for column in columns], names=["holder", *shares])
+            columns = [packed(holders, bounds), *_key_shares(prefixes.keys(some), n_shares, bounds)]
+            yield pa.record_batch(columns, names=names)
 
-    rows = store(lines.mapInArrow(add_keys, ", ".join(f"{name} binary" for name in ("holder", *shares))))
-    return KeyedLines(rows, shares, min(n_words // (len(shares) * _SLICE_WORDS) + 1, _MAX_SLICES), min_similarity)
+    rows = store(lines.mapInArrow(add_keys, ", ".join(f"{name} binary" for name in names)))
+    return KeyedLines(rows, holder, shares, min(n_words // (n_shares * _SLICE_WORDS) + 1, _MAX_SLICES), min_similarity)
 
 
 def candidate_pairs(keyed: KeyedLines, store: Store) -> DataFrame:
@@ -70,10 +78,10 @@ def candidate_pairs(keyed: KeyedLines, store: Store) -> DataFrame:
     """
     found = []
     for share in keyed.shares:
-        rows = keyed.rows.select("holder", share)
-        dealt = rows.mapInArrow(partial(_deal, keyed.n_slices), "slice int, holders binary")
+        rows = keyed.rows.select("holders", *share)
+        dealt = rows.mapInArrow(partial(_deal, keyed.holder, keyed.n_slices), "slice int, holders binary")
         ordered = dealt.repartition("slice").sortWithinPartitions("slice")
-        found.append(store(ordered.mapInArrow(partial(_meet, keyed.min_similarity), PAIR_COLUMNS)))
+        found.append(store(ordered.mapInArrow(partial(_meet, keyed.holder, keyed.min_similarity), PAIR_COLUMNS)))
     pairs = reduce(DataFrame.union, found).groupBy("first_id", "first_line", "doc_id", "line")
     return pairs.agg(F.sum("matches").alias("matches")).where(F.col("matches") >= LONG_LINE_MATCHES).drop("matches")
 
@@ -82,14 +90,14 @@ def fitted_filter(lines: DataFrame, min_similarity: float) -> PrefixFilter:
     """A filter that knows the common words and grams, from counting all of them in a table of fixed size."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, unfitted = np.zeros(N_SLOTS, np.int64), PrefixFilter(min_similarity)
-        for slots, counts in map(unfitted.tally, _decoded(batches)):
-            totals[slots] += counts
+        totals, unfitted = np.zeros(N_SLOTS, np.uint32), PrefixFilter(min_similarity)
+        for slots, counts in map(unfitted.tally, lines_of_blocks(batches)):
+            np.add.at(totals, slots, counts)
         blocks = [block.tobytes() for block in np.split(totals, _TALLY_BLOCKS)]
         yield pa.record_batch({"block": np.arange(_TALLY_BLOCKS), "counts": blocks})
 
     def add_up(block: pa.Table) -> pa.Table:
-        totals = sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in block["counts"])
+        totals = sum(np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64) for counts in block["counts"])
         return pa.table({"block": block["block"][:1], "counts": [totals.tobytes()]})
 
     columns = "block long, counts binary"
@@ -99,40 +107,35 @@ def fitted_filter(lines: DataFrame, min_similarity: float) -> PrefixFilter:
     return prefixes
 
 
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Lines]:
-    for batch in filter(len, batches):
-        yield coded_lines(batch["doc_id"].to_numpy(), batch["line"].to_numpy(), batch["codes"])
-
-
-def _key_shares(keys: pa.ListArray, n_shares: int) -> Iterator[pa.LargeBinaryArray]:
-    """Of a key's four 16-bit parts, one chooses its share and the others are stored."""
-    parts, bounds = keys.values.to_numpy().view(np.uint16).reshape(-1, 4), keys.offsets.to_numpy()
-    share = parts[:, 3] % n_shares
+def _key_shares(keys: pa.ListArray, n_shares: int, blocks: np.ndarray) -> Iterator[pa.BinaryArray]:
+    """The two columns of each share. Of a key's four 16-bit parts, one chooses its share and the others are stored."""
+    parts = keys.values.to_numpy().view([("stored", f"V{_KEY.itemsize}"), ("share", "<u2")])
+    stored, share = parts["stored"].copy(), parts["share"] % n_shares
     for number in range(n_shares):
-        inside = share == number
-        yield binary_slices(parts.compress(inside, axis=0)[:, :3].ravel(), 3 * bounds_of(segment_sums(inside, bounds)))
+        inside = np.flatnonzero(share == number)
+        bounds = np.searchsorted(inside, keys.offsets.to_numpy())
+        yield packed(np.diff(bounds).astype(np.int32), blocks)
+        yield packed(stored.take(inside), bounds[blocks])
 
 
-def _deal(n_slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(holder: np.dtype, n_slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each line's record for each of its keys, and pack those of one slice into a row."""
     for batch in _gathered(batches):
-        records, (data, bounds) = (text_bytes(column.cast(pa.large_binary())) for column in batch.columns)
-        keys = data.view(_KEY)
+        records, n_keys, keys = map(unpacked, batch.columns, (holder, np.int32, _KEY))
         slices = keys["slice"] % np.uint16(n_slices)
         order, sizes = np.argsort(slices, kind="stable"), np.bincount(slices)
-        holders = records[0].view(HOLDER).take(owners(bounds // _KEY.itemsize)[order])
-        holders["key"] = keys["key"][order]
-        packed = binary_slices(holders, bounds_of(sizes[sizes > 0])).cast(pa.binary())
-        yield pa.record_batch({"slice": np.flatnonzero(sizes).astype(np.int32), "holders": packed})
+        holders = records.take(np.repeat(np.arange(len(records), dtype=np.int32), n_keys).take(order))
+        holders["key"] = keys["key"].take(order)
+        filled = np.flatnonzero(sizes)
+        yield pa.record_batch({"slice": filled.astype(np.int32), "holders": packed(holders, bounds_of(sizes[filled]))})
 
 
-def _meet(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(holder: np.dtype, min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows in the order of their slices to the pairs that meet in each."""
     prefixes = PrefixFilter(min_similarity)
     for _, pieces in groupby(_by_slice(batches), itemgetter(0)):
-        packed = _gathered(map(itemgetter(1), pieces), HOLDER.itemsize)
-        parts = (text_bytes(batch["holders"].cast(pa.large_binary()))[0].view(HOLDER) for batch in packed)
-        yield from pairs_by_key(parts, prefixes)
+        parts = _gathered(map(itemgetter(1), pieces), holder.itemsize)
+        yield from pairs_by_key((unpacked(part["holders"], holder) for part in parts), prefixes)
 
 
 def _by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from chargelake.llm.fuzzy_lines import LONG_LINE_MATCHES, PrefixFilter
-from chargelake.llm.texts import bounds_of, owners
+from chargelake.llm.texts import bounds_of, owners, places, run_bounds
 
 HOLDER = np.dtype([("key", "<u4"), ("size", "<i4"), ("doc_id", "<i8"), ("line", "<i4"), ("sketch", "<u8", 3)])
 PAIR_COLUMNS = "first_id long, first_line int, doc_id long, line int, matches int"
@@ -23,24 +23,41 @@ MAX_KEY_LINES = 50_000
 _TELLING_BITS = 40
 _MAX_DOUBTS = 8
 
+_PAIRS_AT_ONCE = 1 << 15
+
+
+def narrow_holder(**tops: int) -> np.dtype:
+    """A :data:`HOLDER` whose named fields are just wide enough for values up to their ``tops``."""
+    narrow = {name: np.min_scalar_type(~top) for name, top in tops.items()}
+    return np.dtype([(name, narrow.get(name, HOLDER[name])) for name in HOLDER.names])
+
 
 def pairs_by_key(parts: Iterable[np.ndarray], prefixes: PrefixFilter) -> Iterator[pa.RecordBatch]:
     """From all holders of some keys, in parts of bounded size, to rows of :data:`PAIR_COLUMNS`."""
     held = leaders = np.empty(0, HOLDER)
     for part in parts:
         held = np.concatenate([held, part]) if len(held) else part
-        keys, sizes = np.unique(held["key"], return_counts=True)
-        for key in np.setdiff1d(keys[sizes > MAX_KEY_LINES], leaders["key"]):
-            crowd = held[held["key"] == key]
+        for key in np.setdiff1d(_crowded_keys(held["key"]), leaders["key"]):
+            crowd = held[held["key"] == key].astype(HOLDER)
             leaders = np.append(leaders, crowd[np.lexsort((crowd["line"], crowd["doc_id"]))[:1]])
         for number, key in enumerate(leaders["key"]):
-            crowd, held = held[held["key"] == key], held[held["key"] != key]
+            crowd, held = held[held["key"] == key].astype(HOLDER), held[held["key"] != key]
             yield _pairs(leaders.take(np.full(len(crowd), number)), crowd, LONG_LINE_MATCHES)
 
-    order = np.argsort(held["key"])
-    sizes = np.unique(held["key"], return_counts=True)[1]
+    # Sorting each key with its place in one number is several times faster than asking for the order of the keys.
+    placed = np.sort(held["key"].astype(np.int64) << 32 | np.arange(len(held)))
+    sizes = np.diff(run_bounds(placed >> 32))
     if (sizes > 1).any():
-        yield from _compare(held.take(order[np.repeat(sizes > 1, sizes)]), bounds_of(sizes[sizes > 1]), prefixes)
+        shared = held.take(placed[np.repeat(sizes > 1, sizes)] & 0xFFFFFFFF).astype(HOLDER)
+        yield from _compare(shared, bounds_of(sizes[sizes > 1]), prefixes)
+
+
+def _crowded_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys with more than :data:`MAX_KEY_LINES` holders. Mostly their last bytes show that there is none."""
+    if np.bincount(keys.astype(np.uint8)).max(initial=0) <= MAX_KEY_LINES:
+        return keys[:0]
+    keys, sizes = np.unique(keys, return_counts=True)
+    return keys[sizes > MAX_KEY_LINES]
 
 
 def _compare(held: np.ndarray, bounds: np.ndarray, prefixes: PrefixFilter) -> Iterator[pa.RecordBatch]:
@@ -52,33 +69,51 @@ def _compare(held: np.ndarray, bounds: np.ndarray, prefixes: PrefixFilter) -> It
     key = owners(bounds)
     follows = _Sketches(held, prefixes).judge(np.arange(len(held)), bounds[key])[1]
     follows[bounds[:-1]] = True
-    order = np.lexsort((follows, key))
+    order = np.argsort(2 * key + follows, kind="stable")
     held, follows, ends = held.take(order), follows[order], bounds[key + 1]
     sketches, is_long = _Sketches(held, prefixes), prefixes.is_long(held["size"])
-    roots, n_doubts = np.where(follows, ends - 1, np.arange(len(held))), np.zeros(len(held), np.int64)
-
-    ones, step, doubts, links, n_links = np.flatnonzero(~follows), 1, [], [], 0
-    while len(ones := ones[ones + step < ends[ones]]):
-        is_possible, is_close = sketches.judge(ones, ones + step)
-        if len(one := ones[is_possible]):
-            pairs, is_apart = np.stack([one, one + step]), roots[one] != roots[one + step]
-            in_doubt = is_apart & ~is_close[is_possible] & is_long[pairs].all(axis=0) & (n_doubts[one] < _MAX_DOUBTS)
-            n_doubts[one] += in_doubt
+    roots, doubts = np.where(follows, ends - 1, np.arange(len(held))), []
+
+    for ones, others in _with_later_lines(np.flatnonzero(~follows), ends):
+        is_apart = roots[ones] != roots[others]
+        ones, others = ones[is_apart], others[is_apart]
+        is_possible, is_close = sketches.judge(ones, others)
+        if is_possible.any():
+            pairs = np.stack([ones[is_possible], others[is_possible]])
+            in_doubt = np.flatnonzero(~is_close[is_possible] & is_long[pairs].all(axis=0))
+            in_doubt = in_doubt[places(run_bounds(pairs[0, in_doubt])) < _MAX_DOUBTS]
             doubts.append(pairs[:, in_doubt])
-            links.append(pairs[:, is_apart & ~in_doubt])
-            n_links += links[-1].shape[1]
-            if n_links > len(held):
-                roots, links, n_links = _connected(roots, np.hstack(links)), [], 0
-        step += 1
-    if links:
-        roots = _connected(roots, np.hstack(links))
-
-    in_order = np.lexsort((held["line"], held["doc_id"]))
-    rank, first_rank = np.argsort(in_order), np.full(len(held), len(held))
-    np.minimum.at(first_rank, roots, rank)
-    yield _pairs(held.take(in_order[first_rank[roots]]), held, LONG_LINE_MATCHES)
+            roots = _connected(roots, np.delete(pairs, in_doubt, axis=1))
+
+    linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
+    yield _pairs(held.take(_earliest(held, linked, roots)), held.take(linked), LONG_LINE_MATCHES)
     if doubts:
-        yield _pairs(*held.take(in_order[np.sort(rank[np.hstack(doubts)], axis=0)]), 1)
+        pairs = np.hstack(doubts)
+        pairs = pairs.compress(roots[pairs[0]] != roots[pairs[1]], axis=1)
+        (one_id, other_id), (one_line, other_line) = held["doc_id"][pairs], held["line"][pairs]
+        in_order = (one_id < other_id) | (one_id == other_id) & (one_line < other_line)
+        yield _pairs(*held.take(np.where(in_order, pairs, pairs[::-1])), 1)
+
+
+def _with_later_lines(ones: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each of ``ones`` with every later line of its key, a bounded number of pairs at a time."""
+    n_later = ends[ones] - ones - 1
+    cuts = run_bounds(np.cumsum(n_later) // _PAIRS_AT_ONCE)[1:-1]
+    for some, counts in zip(np.split(ones, cuts), np.split(n_later, cuts)):
+        bounds = bounds_of(counts)
+        yield np.repeat(some, counts), np.repeat(some + 1 - bounds[:-1], counts) + np.arange(bounds[-1])
+
+
+def _earliest(held: np.ndarray, members: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """For each of ``members``, the one with the same root that has the smallest id, and then the earliest line."""
+    best = members
+    for name in ("doc_id", "line"):
+        values, least = held[name][best].astype(np.int64), np.full(len(held), np.iinfo(np.int64).max)
+        np.minimum.at(least, roots[best], values)
+        best = best[values == least[roots[best]]]
+    by_root = np.zeros(len(held), np.int64)
+    by_root[roots[best]] = best
+    return by_root[roots[members]]
 
 
 class _Sketches:
@@ -96,8 +131,8 @@ class _Sketches:
 
 
 def _connected(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
-    while (links := roots[links][:, roots[links[0]] != roots[links[1]]]).size:
-        np.maximum.at(roots, links.min(axis=0), links.max(axis=0))
+    while (links := roots[links].compress(roots[links[0]] != roots[links[1]], axis=1)).size:
+        np.maximum.at(roots, np.minimum(*links), np.maximum(*links))
         while ((onward := roots[roots]) != roots).any():
             roots = onward
     return roots

@@ -61,7 +61,7 @@ def map_texts(
         for batch in batches:
             prepared = prepared or ([prepare()] if prepare else [])
             texts = batch.column("text").cast(pa.large_string())
-            for first, count in _chunks(text_bytes(texts)[1], chunk_bytes):
+            for first, count in chunks(text_bytes(texts)[1], chunk_bytes):
                 found = compute(texts.slice(first, count), *prepared)
                 kept = [batch.column(name).slice(first, count) for name in carried_names]
                 if TEXT_INDEX in found:
@@ -77,7 +77,8 @@ def map_texts(
     return filled.mapInArrow(run, StructType(carried.fields + added.fields))
 
 
-def _chunks(offsets: np.ndarray, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+def chunks(offsets: np.ndarray, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+    """The first text and the number of texts of each chunk, which is at most ``chunk_bytes`` or a single text."""
     first = 0
     while first < len(offsets) - 1:
         count = max(1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, "right")) - 1 - first)
@@ -98,6 +99,16 @@ def binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """:func:`binary_slices` as a binary column of Spark."""
+    return binary_slices(values, bounds).cast(pa.binary())
+
+
+def unpacked(column: pa.Array, dtype: np.dtype | type) -> np.ndarray:
+    """The values of all rows of a :func:`packed` column, without copying them."""
+    return text_bytes(column.cast(pa.large_binary()))[0].view(dtype)
+
+
 def among(data: np.ndarray, members: bytes) -> np.ndarray:
     """Whether each byte of ``data`` is one of ``members``."""
     return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), np.bool_)
@@ -108,6 +119,13 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    is_new = np.ones(len(values) + 1, np.bool_)
+    is_new[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_new)
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each element, the number of its segment."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -170,8 +188,9 @@ def hash_words(texts: pa.LargeStringArray, separators: bytes) -> tuple[np.ndarra
     padded = data.tobytes() + bytes(16)
     # Nearly every word fits into two numbers of eight bytes, which are read where they stand.
     numbers = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    head, tail = (numbers[starts + skipped] & _LOW_BYTES.take(sizes - skipped, mode="clip") for skipped in (0, 8))
-    hashes, long = scramble(scramble(head) ^ tail), np.flatnonzero(sizes > 16)
+    hashes, longer = scramble(numbers[starts] & _LOW_BYTES.take(sizes, mode="clip")), np.flatnonzero(sizes > 8)
+    tails = numbers[starts[longer] + 8] & _LOW_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer], long = scramble(hashes[longer] ^ tails), longer[sizes[longer] > 16]
     spans = zip(starts[long].tolist(), sizes[long].tolist())
     hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(padded[at : at + size]) for at, size in spans), np.uint64)
     return hashes, np.searchsorted(starts, offsets)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chargelake.llm import line_dedup
+from chargelake.llm import fuzzy_lines, line_dedup
 from chargelake.llm.fuzzy_lines import PrefixFilter, are_similar, edit_distance, normalised_lines
 from chargelake.session import using_settings
 from tests.compare import assert_same_rows, rows_of
@@ -31,6 +31,26 @@ def test_edit_distance_equals_the_table(shared, head, tail):
     assert are_similar(one, other, 0.8) == (5 * distance <= max(len(one), len(other)))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("ab", max_size=20), st.text("ab", max_size=20), st.text("abc", max_size=12), st.text("abc", max_size=12))
+def test_a_common_start_and_end_change_no_verdict(start, end, middle, other_middle):
+    one, other = start + middle + end, start + other_middle + end
+    assert are_similar(one, other, 0.8) == (5 * slow_edit_distance(one, other) <= max(len(one), len(other)))
+
+
+def test_a_passage_at_either_end_of_two_lines_is_not_aligned(monkeypatch):
+    aligned = []
+
+    def noted_distance(one, other):
+        aligned.append((len(one), len(other)))
+        return edit_distance(one, other)
+
+    monkeypatch.setattr(fuzzy_lines, "edit_distance", noted_distance)
+    start, middle, end = (list(range(first, first + 100)) for first in (0, 100, 200))
+    assert are_similar([*start, -1, *middle, *end], [*start, *middle, -2, *end], 0.8)
+    assert aligned == [(101, 101)]
+
+
 @pytest.mark.parametrize(
     ("n_words", "n_edits"), [(5, 1), (10, 1), (10, 2), (20, 1), (60, 1), (60, 3), (60, 6), (60, 9), (60, 12)]
 )
@@ -87,6 +107,15 @@ def test_groups_equal_brute_force_however_small_the_tasks(spark, max_bucket_line
     assert_same_rows(line_dedup.duplicate_lines(documents(spark, texts), max_bucket_lines=max_bucket_lines), expected)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_equal_lines_find_their_first_across_batches_and_with_ids_of_any_size(spark, batch_rows):
+    ids = [2**63 - 1, 300, 5, 300, 70_000, 2**40, -(2**63), 5]
+    docs = documents(spark, [f"menu\na b c d {doc_id % 1000}\nMenu!" for doc_id in ids], ids)
+    lines = {(doc_id, line, min(ids), line % 2) for doc_id in ids for line in range(3)}
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        assert_same_rows(line_dedup.duplicate_lines(docs), [row for row in lines if row[:2] != row[2:]])
+
+
 def test_texts_lose_only_their_repeated_lines(spark):
     rng = random.Random(11)
     long = prose(rng, 30_000)

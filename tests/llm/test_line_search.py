@@ -58,6 +58,22 @@ def test_lines_that_share_only_a_phrase_are_no_candidates(n_words):
     assert not buckets_of(lines)
 
 
+def test_sketches_of_lines_that_are_connected_already_are_not_compared(monkeypatch):
+    judge, n_pairs = line_sketches._Sketches.judge, []
+
+    def counted_judge(sketches, ones, others):
+        n_pairs.append(len(ones))
+        return judge(sketches, ones, others)
+
+    monkeypatch.setattr(line_sketches._Sketches, "judge", counted_judge)
+    held = np.zeros(2000, line_sketches.HOLDER)
+    held["size"], held["doc_id"] = 1000, np.arange(2000)[::-1]
+    held["sketch"] = np.random.default_rng(23).integers(0, 1 << 64, (2000, 3), np.uint64)
+    found = pa.Table.from_batches(line_sketches.pairs_by_key([held], PrefixFilter(0.8)))
+    assert sum(n_pairs) < 50_000
+    assert sorted(zip(*found.to_pydict().values())) == [(0, 0, other, 0, LONG_LINE_MATCHES) for other in range(1, 2000)]
+
+
 def test_lines_of_the_same_few_words_in_other_amounts_are_not_compared():
     texts = ["a " * 30 + "b " * 10, "a " * 10 + "b " * 30, "a " * 22 + "b " * 18]
     lines = normalised_lines(pa.array(texts, pa.large_string())).words().to_pylist()
