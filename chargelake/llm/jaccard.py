@@ -90,9 +90,18 @@ def similar_documents(
 def drop_similar_documents(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each group of :func:`similar_documents`: that with the smallest id."""
-    firsts = similar_documents(docs, shingle_words, min_similarity).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    """Keep one row, with all its columns, of each group of :func:`similar_documents`: that with the smallest id.
+
+    The texts are joined with the ids that lose a row and not with all that stay, so while those are few no text moves.
+    """
+    docs = docs.where(F.col("doc_id").cast("long").isNotNull())
+    n_rows = docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    ids = n_rows.join(similar_documents(docs, shingle_words, min_similarity), "doc_id")
+    ids = ids.where("doc_id != component_id OR n_rows > 1").selectExpr("doc_id", "doc_id = component_id AS is_first")
+    losing = materialize(ids.hint("rebalance"), "losing-ids")
+    repeated = materialize(losing.where("is_first").select("doc_id"), "repeated-ids")
+    kept_once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(losing.select("doc_id"), "doc_id", "left_anti").union(kept_once).to(docs.schema)
 
 
 def _first_pass(texts: DataFrame, join: _Join, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,7 +115,9 @@ def _first_pass(texts: DataFrame, join: _Join, store: Store) -> tuple[DataFrame,
             sets = store(profiles.where("is_own").select("node", "n_shingles", "digest").distinct())
             filled = sets.where("n_shingles > 0")
             originals = store(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-            signatures = store_signatures(profiles.drop("digest").join(originals, "node", "left_semi"))
+            # Copies are the fewer, and Spark can leave out a few without shuffling the signatures.
+            copies = store_profiles(filled.join(originals, "node", "left_anti").select("node"))
+            signatures = store_signatures(profiles.drop("digest").join(copies, "node", "left_anti"))
         return sets, originals, store(_possible_links(signatures, store_signatures))
 
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chargelake.llm import jaccard
 from chargelake.llm.shingles import part_signatures, shingle_sets
@@ -78,3 +79,9 @@ def test_one_row_stays_of_ties_long_copies_and_repeated_rows(spark):
     kept = jaccard.drop_similar_documents(docs)
     assert kept.columns == docs.columns
     assert sorted(rows_of(kept.select("doc_id"))) == list(zip([0, 2, 3, 4, 6, 7, 8]))
+
+
+def test_texts_that_stay_are_not_shuffled_to_drop_a_few(spark, many_tasks):
+    texts = spark.range(0, 300, 1, 3).selectExpr("id AS doc_id", "concat('text number ', id % 298) AS text")
+    kept = jaccard.drop_similar_documents(texts).select("doc_id", "text", F.spark_partition_id().alias("task"))
+    assert_same_rows(kept, [(doc_id, f"text number {doc_id}", doc_id // 100) for doc_id in range(298)])
