@@ -32,19 +32,25 @@ RECOMMENDED_SETTINGS = {
 
 # A reading takes under ten bytes in Parquet and over a hundred in a sort or a hash table. Spark's usual 128 MB of
 # files for a task, or 64 MB of a shuffle, would therefore come to gigabytes.
+_SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SMALL_TASKS = {
-    "spark.sql.files.maxPartitionBytes": "8m",
+    _SCAN_SIZE: "8m",
     "spark.sql.files.openCostInBytes": RECOMMENDED_SETTINGS["spark.sql.files.openCostInBytes"],
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    _SHUFFLE_SIZE: "16m",
 }
 
 # Spark merges small shuffle partitions, but never splits one for an aggregate or a window. So a shuffle has to start
-# with enough of them. The second setting tells a number that was worked out here from one that somebody has chosen.
+# with enough of them.
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_OWN_INITIAL_PARTITIONS = "chargelake.initialPartitionNum"
 _FILE_BYTES_PER_PARTITION = 4 << 20
 _MAX_INITIAL_PARTITIONS = 20_000
 
+# A size that a cluster sets for all its jobs is only an upper limit. A least number of tasks keeps them below it.
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_MIN_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+_FILE_BYTES_PER_SCAN_TASK = 8 << 20
+
 # These cannot be changed once Spark has started.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
 
@@ -62,19 +68,20 @@ def use_recommended_settings(spark: SparkSession) -> None:
 
 
 def use_small_tasks(spark: SparkSession, table_bytes: int = 0) -> None:
-    """Make more readings mean more tasks and not larger ones, unless somebody has chosen the sizes of tasks.
+    """Make more readings mean more tasks and not larger ones, for a table of ``table_bytes`` in files.
 
-    Shuffles start with enough partitions for a table of ``table_bytes`` in files, and never with fewer than before.
+    Sizes of tasks that somebody has chosen stay as upper limits, and chosen numbers of tasks stay as they are.
     This lasts for the session, since Spark cuts a table into tasks only when a result is asked for.
     """
     _use_unless_chosen(spark, _SMALL_TASKS)
-    present, usual = spark.conf.get(_INITIAL_PARTITIONS, None), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if present not in (None, spark.conf.get(_OWN_INITIAL_PARTITIONS, None)):
-        return
-    needed = min(-(-table_bytes // _FILE_BYTES_PER_PARTITION), _MAX_INITIAL_PARTITIONS)
-    if present or needed > usual:
-        for name in (_OWN_INITIAL_PARTITIONS, _INITIAL_PARTITIONS):
-            spark.conf.set(name, str(max(needed, usual, int(present or 0))))
+    n_partitions = min(-(-table_bytes // _FILE_BYTES_PER_PARTITION), _MAX_INITIAL_PARTITIONS)
+    _raise_unless_chosen(spark, _INITIAL_PARTITIONS, n_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get(_SCAN_SIZE) != _SMALL_TASKS[_SCAN_SIZE]:
+        usual = int(spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or n_cores)
+        _raise_unless_chosen(spark, _MIN_SCAN_TASKS, -(-table_bytes // _FILE_BYTES_PER_SCAN_TASK), usual)
+    if spark.conf.get(_SHUFFLE_SIZE) != _SMALL_TASKS[_SHUFFLE_SIZE]:
+        _raise_unless_chosen(spark, _MIN_SHUFFLE_TASKS, n_partitions, n_cores)
 
 
 def use_unsorted_writes(spark: SparkSession) -> None:
@@ -92,6 +99,18 @@ def _use_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None
             spark.conf.set(name, value)
 
 
+def _raise_unless_chosen(spark: SparkSession, name: str, needed: int, usual: int) -> None:
+    """Raise a number of tasks to ``needed``. It never falls, since a larger table may still be waiting to be read."""
+    # This second setting tells a number that was worked out here from one that somebody has chosen.
+    own = f"chargelake.{name}"
+    present = spark.conf.get(name, None)
+    if present not in (None, spark.conf.get(own, None)):
+        return
+    if present or needed > usual:
+        for setting in (own, name):
+            spark.conf.set(setting, str(max(needed, usual, int(present or 0))))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, give the session those of ``settings`` that nobody has chosen a value for."""

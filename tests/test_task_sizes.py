@@ -1,5 +1,7 @@
 """More readings must mean more tasks, not larger ones, however few cores there are."""
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from chargelake import session
 from chargelake.queries.registry import all_queries
 from tests.awkward_feeds import write_empty_feeds
+from tests.builders import START, at, reading, write_feed
 
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _PARTITION_BYTES = 200
+_N_FILES = 6
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +117,67 @@ def test_shuffle_partitions_follow_the_size_of_the_table(one_partition, tmp_path
     all_queries()[name](one_partition, str(write_empty_feeds(tmp_path / "feeds")))
     n_bytes = (tmp_path / "feeds" / f"{feed}.parquet").stat().st_size
     assert tasks_after_a_shuffle(one_partition) == -(-n_bytes // _PARTITION_BYTES) > 1
+
+
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory):
+    """Feeds with a file for each station and for each solar system."""
+    folder, generator = tmp_path_factory.mktemp("many_files"), np.random.default_rng(2)
+    for number in range(_N_FILES):
+        meter = [
+            reading(str(number), at(days=day), at(days=day, minutes=n // 2), power_kw=kw, energy_delivered_kwh=n % 9)
+            for day in range(5)
+            for n, kw in enumerate(generator.uniform(1, 7, 40))
+        ]
+        solar = [
+            {"system_id": number, "measured_at": at(hours=n), "ac_power_kw": 1.0 + number, "loaded_at": START}
+            for n in range(40)
+        ]
+        system = [{"system_id": number, "site": "depot", "dc_capacity_kw": "5"}]
+        for feed, rows in (("meter_readings", meter), ("pv_readings", solar), ("pv_systems", system)):
+            write_feed(folder / f"{feed}.parquet" / f"{number}.parquet", feed, rows)
+    return str(folder)
+
+
+@pytest.fixture
+def large_tasks(spark, monkeypatch):
+    """A session whose cluster has chosen large tasks, and to which a file of a few kilobytes is a large table."""
+    for name in ("_FILE_BYTES_PER_PARTITION", "_FILE_BYTES_PER_SCAN_TASK"):
+        monkeypatch.setattr(session, name, 1000, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    chosen = spark.newSession()
+    chosen.conf.set(_SIZES[0], "128m")
+    chosen.conf.set(_SIZES[1], "64m")
+    chosen.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    chosen.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return chosen
+
+
+def tasks_by_stage(spark, name, data_dir):
+    """The number of tasks in each stage of a query, in the order in which the stages were started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert all_queries()[name](spark, data_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = sorted(max(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+    return [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "charging_curve_anomalies",
+    ],
+)
+def test_a_large_chosen_size_does_not_gather_the_readings_in_one_task(large_tasks, many_files, name):
+    assert tasks_by_stage(large_tasks, name, many_files)[0] == _N_FILES
+    assert large_tasks.conf.get(_SIZES[0]) == "128m"
+
+
+def test_a_chosen_number_of_scan_tasks_stays(large_tasks, many_files):
+    large_tasks.conf.set("spark.sql.files.minPartitionNum", "1")
+    assert tasks_by_stage(large_tasks, "duplicate_reading_audit", many_files)[0] == 1
