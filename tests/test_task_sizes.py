@@ -171,6 +171,7 @@ def tasks_by_stage(spark, name, data_dir):
     "name",
     [
         "charging_curve_anomalies",
+        "suspect_chargers",
     ],
 )
 def test_a_large_chosen_size_does_not_gather_the_readings_in_one_task(large_tasks, many_files, name):
