@@ -185,7 +185,7 @@ def test_a_chosen_number_of_scan_tasks_stays(large_tasks, many_files):
     assert tasks_by_stage(large_tasks, "duplicate_reading_audit", many_files)[0] == 1
 
 
-@pytest.mark.parametrize("name", ["solar_capacity_factor"])
+@pytest.mark.parametrize("name", ["solar_capacity_factor", "solar_peer_factors"])
 def test_a_large_chosen_size_does_not_merge_a_shuffle_into_one_task(large_tasks, many_files, name):
     large_tasks.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     assert max(tasks_by_stage(large_tasks, name, many_files)) > _N_FILES
