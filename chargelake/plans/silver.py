@@ -47,10 +47,10 @@ def has_silver(spark: SparkSession, silver_dir: str, table: str) -> bool:
     return filesystem.exists(spark, f"{silver_dir}/{table}/{parquet.COMPLETE_MARKER}")
 
 
-def read_silver(spark: SparkSession, silver_dir: str, table: str) -> DataFrame:
+def read_silver(spark: SparkSession, silver_dir: str, table: str, *, sliced: bool = False) -> DataFrame:
     """Read a silver table. One that is missing, or whose build did not finish, is an error."""
     filesystem.require(spark, f"{silver_dir}/{table}/{parquet.COMPLETE_MARKER}", f"silver table {table}")
-    return _table(spark, silver_dir, table).read()
+    return _table(spark, silver_dir, table).read(sliced=sliced)
 
 
 def register_views(readings: DataFrame, sessions: DataFrame) -> None:

@@ -19,6 +19,7 @@ from chargelake.plans.rebuild import Lake
 from chargelake.session import use_small_tasks
 from chargelake.sources import filesystem
 from chargelake.sources.feeds import feed_path, read_feed
+from chargelake.sources.parquet import in_slices
 from chargelake.sources.scratch import scratch_folder
 
 
@@ -49,6 +50,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_table(spark, data_dir, silver.READINGS, typed_readings)
 
 
+def sliced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver readings, for a query that holds most of a task's readings in memory. This counts them at once."""
+    return _silver_table(spark, data_dir, silver.READINGS, typed_readings, sliced=True)
+
+
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sessions."""
     return _silver_table(spark, data_dir, silver.SESSIONS, sessions_of_bronze)
@@ -107,12 +113,17 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_table(
-    spark: SparkSession, data_dir: str, table: str, from_bronze: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    from_bronze: Callable[[DataFrame], DataFrame],
+    *,
+    sliced: bool = False,
 ) -> DataFrame:
     silver_dir = Lake(spark, data_dir).silver_dir
     if silver.has_silver(spark, silver_dir, table):
-        rows, path = silver.read_silver(spark, silver_dir, table), f"{silver_dir}/{table}"
-    else:
-        rows, path = from_bronze(bronze(spark, data_dir)), bronze_path(spark, data_dir)
-    use_small_tasks(spark, filesystem.total_bytes(spark, path))
-    return rows
+        use_small_tasks(spark, filesystem.total_bytes(spark, f"{silver_dir}/{table}"))
+        return silver.read_silver(spark, silver_dir, table, sliced=sliced)
+    stored = bronze(spark, data_dir)
+    use_small_tasks(spark, filesystem.total_bytes(spark, bronze_path(spark, data_dir)))
+    return from_bronze(in_slices(stored) if sliced else stored)

@@ -49,7 +49,7 @@ def usage_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charging_curve_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charging session ranked by how far its power curve departs from the usual shapes."""
-    return curve_anomalies.rank_sessions(curve_anomalies.power_curves(inputs.readings(spark, data_dir)))
+    return curve_anomalies.rank_sessions(curve_anomalies.power_curves(inputs.sliced_readings(spark, data_dir)))
 
 
 def suspect_chargers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _HOT_SHARE = 0.05
 _HOT_SLICES = 64
 
+# So many readings come to about 400 MB in a hash table.
+_ROWS_PER_TASK = 1 << 21
+
+# Neighbouring rows stay together, so that they can still be totalled before a shuffle.
+_ROWS_PER_RUN = 1024
+
+# Every slice decodes the whole table. Where this many are too few, it is cheaper to let the tasks spill.
+_MAX_SLICES = 32
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
@@ -33,6 +43,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def in_slices(stored: DataFrame) -> DataFrame:
+    """All rows of a table from :func:`read_table`, in tasks that are small enough to group or sort them.
+
+    Spark gives a whole row group to one task, and a row group of the usual 128 MB holds tens of millions of readings.
+    So the rows of each task are counted first, which reads no column. If there are too many, several tasks read the
+    same row group and each keeps a slice of it. A shuffle would not do: its writer gathers the task's rows as well.
+    """
+    tasks = stored.groupBy(F.spark_partition_id()).count()
+    (largest,) = tasks.agg(F.zeroifnull(F.max("count"))).first()
+    n_slices = min(-(-largest // _ROWS_PER_TASK), _MAX_SLICES)
+    if n_slices <= 1:
+        return stored
+    slice_no = F.floor(F.col("_metadata.row_index") / _ROWS_PER_RUN) % n_slices
+    return reduce(DataFrame.union, (stored.where(slice_no == number) for number in range(n_slices)))
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table and return it as stored."""
     overwrite_table(gather_partitions(rows, partition_by) if partition_by else rows, path, partition_by)

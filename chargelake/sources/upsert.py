@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,13 @@ class UpsertTable:
     schema: StructType
     partition_column: str
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions. A write that stopped half-way is seen as completed."""
-        plan = self._swap.pending()
-        if plan is None:
-            return self._read(self.path, partitions)
-        staged_path = self._swap.staged_path(plan.stage)
-        outdated = {folder.partition("=")[2] for folder in set(plan.outgoing) - set(plan.incoming)}
-        outdated.update(parquet.stored_partitions(self.spark, staged_path, self.partition_column))
-        return self._read(self.path, partitions, outdated).unionByName(self._read(staged_path, partitions))
+    def read(self, partitions: Collection[str] | None = None, *, sliced: bool = False) -> DataFrame:
+        """The table, or some of its partitions. A write that stopped half-way is seen as completed.
+
+        With ``sliced``, large row groups are shared by several tasks, as in :func:`parquet.in_slices`.
+        """
+        scans = self._scans(partitions)
+        return reduce(DataFrame.unionByName, map(parquet.in_slices, scans) if sliced else scans)
 
     def merge(self, rows: DataFrame, combine: Change, batch_id: int | None = None) -> list[str]:
         """Merge ``rows`` into the partitions they fall into, and return those partitions.
@@ -95,6 +94,15 @@ class UpsertTable:
     def _swap(self) -> PartitionSwap:
         return PartitionSwap(self.spark, self.path, [self.partition_column])
 
+    def _scans(self, partitions: Collection[str] | None) -> list[DataFrame]:
+        plan = self._swap.pending()
+        if plan is None:
+            return [self._read(self.path, partitions)]
+        staged_path = self._swap.staged_path(plan.stage)
+        outdated = {folder.partition("=")[2] for folder in set(plan.outgoing) - set(plan.incoming)}
+        outdated.update(parquet.stored_partitions(self.spark, staged_path, self.partition_column))
+        return [self._read(self.path, partitions, outdated), self._read(staged_path, partitions)]
+
     def _read(self, path: str, partitions: Collection[str] | None, without: Collection[str] = ()) -> DataFrame:
         if partitions is None:
             partitions = parquet.stored_partitions(self.spark, path, self.partition_column)
