@@ -15,7 +15,7 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charging_state_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's readings compressed into spells of one charging state."""
-    return timelines.state_spells(inputs.readings(spark, data_dir))
+    return timelines.state_spells(inputs.sliced_readings(spark, data_dir))
 
 
 def session_charging_time(spark: SparkSession, data_dir: str) -> DataFrame:

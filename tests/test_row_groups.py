@@ -52,6 +52,8 @@ def task_sizes(rows):
     [
         "suspect_chargers",
         "charging_curve_anomalies",
+        "duplicate_reading_audit",
+        "charging_state_spells",
     ],
 )
 def test_a_large_row_group_is_shared_by_tasks_with_the_same_result(spark, one_row_group, monkeypatch, name):
