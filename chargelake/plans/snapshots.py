@@ -32,7 +32,7 @@ def build_solar_silver(spark: SparkSession, telemetry_path: str, path: str) -> S
     """Clean the solar telemetry into a table partitioned by date."""
     telemetry = parquet.read_table(spark, telemetry_path, schemas.PV_READINGS)
     use_small_tasks(spark, filesystem.total_bytes(spark, telemetry_path))
-    readings = parquet.gather_partitions(solar.clean_readings(telemetry), ["measured_dt"])
+    readings = parquet.gather_partitions(solar.clean_readings(parquet.in_slices(telemetry)), ["measured_dt"])
     written = Observation()
     parquet.overwrite_table(readings.observe(written, F.count(F.lit(1)).alias("n_rows")), path, ["measured_dt"])
     return SolarBuild(parquet.read_table(spark, path, schemas.SOLAR_READINGS), telemetry.count(), written.get["n_rows"])

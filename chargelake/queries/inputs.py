@@ -86,10 +86,10 @@ def billed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean solar readings."""
+    """The clean solar readings. This counts the telemetry at once, since cleaning sorts all of a task's rows."""
     telemetry = read_feed(spark, data_dir, "pv_readings")
     use_small_tasks(spark, filesystem.total_bytes(spark, feed_path(data_dir, "pv_readings")))
-    return solar.clean_readings(telemetry)
+    return solar.clean_readings(in_slices(telemetry))
 
 
 def solar_hours(spark: SparkSession, data_dir: str) -> DataFrame:

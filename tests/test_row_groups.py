@@ -20,7 +20,7 @@ _N_SLICES = 11
 
 @pytest.fixture(scope="module")
 def one_row_group(tmp_path_factory):
-    """Made-up feeds of one row group each, with repeated instants and counters that fall back."""
+    """Made-up feeds of one row group each, with repeated instants, counters that fall back and reloads."""
     folder, generator = tmp_path_factory.mktemp("one_row_group"), np.random.default_rng(3)
     meter = [
         reading(
@@ -34,7 +34,13 @@ def one_row_group(tmp_path_factory):
         for day in range(_N_ROWS // 40)
         for n, kw in enumerate(generator.uniform(1, 7, 40))
     ]
-    write_feed(folder / "meter_readings.parquet", "meter_readings", meter)
+    solar = [
+        {"system_id": n // 440, "measured_at": at(hours=n % 440 // 2), "ac_power_kw": kw, "loaded_at": at(days=n % 2)}
+        for n, kw in enumerate(generator.uniform(1, 5, _N_ROWS))
+    ]
+    systems = [{"system_id": number, "site": "depot", "dc_capacity_kw": "5"} for number in range(3)]
+    for feed, rows in (("meter_readings", meter), ("pv_readings", solar), ("pv_systems", systems)):
+        write_feed(folder / f"{feed}.parquet", feed, rows)
     return str(folder)
 
 
@@ -54,6 +60,8 @@ def task_sizes(rows):
         "charging_curve_anomalies",
         "duplicate_reading_audit",
         "charging_state_spells",
+        "solar_capacity_factor",
+        "solar_silver_build",
     ],
 )
 def test_a_large_row_group_is_shared_by_tasks_with_the_same_result(spark, one_row_group, monkeypatch, name):
