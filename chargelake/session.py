@@ -46,6 +46,9 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _FILE_BYTES_PER_PARTITION = 4 << 20
 _MAX_INITIAL_PARTITIONS = 20_000
 
+# Readings that compress better than this take no less memory for it.
+_MIN_FILE_BYTES_PER_ROW = 8
+
 # A size that a cluster sets for all its jobs is only an upper limit. A least number of tasks keeps them below it.
 _MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _MIN_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
@@ -67,13 +70,14 @@ def use_recommended_settings(spark: SparkSession) -> None:
     _use_unless_chosen(spark, RECOMMENDED_SETTINGS)
 
 
-def use_small_tasks(spark: SparkSession, table_bytes: int = 0) -> None:
-    """Make more readings mean more tasks and not larger ones, for a table of ``table_bytes`` in files.
+def use_small_tasks(spark: SparkSession, table_bytes: int = 0, n_rows: int = 0) -> None:
+    """Make more readings mean more tasks and not larger ones, for a table of ``table_bytes`` in files or ``n_rows``.
 
     Sizes of tasks that somebody has chosen stay as upper limits, and chosen numbers of tasks stay as they are.
     This lasts for the session, since Spark cuts a table into tasks only when a result is asked for.
     """
     _use_unless_chosen(spark, _SMALL_TASKS)
+    table_bytes = max(table_bytes, n_rows * _MIN_FILE_BYTES_PER_ROW)
     n_partitions = min(-(-table_bytes // _FILE_BYTES_PER_PARTITION), _MAX_INITIAL_PARTITIONS)
     _raise_unless_chosen(spark, _INITIAL_PARTITIONS, n_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_cores = spark.sparkContext.defaultParallelism

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargelake.session import use_small_tasks
 from chargelake.sources import filesystem
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -49,9 +50,11 @@ def in_slices(stored: DataFrame) -> DataFrame:
     Spark gives a whole row group to one task, and a row group of the usual 128 MB holds tens of millions of readings.
     So the rows of each task are counted first, which reads no column. If there are too many, several tasks read the
     same row group and each keeps a slice of it. A shuffle would not do: its writer gathers the task's rows as well.
+    The count also sizes the session's shuffles, which the bytes of a well-compressed table would leave too few tasks.
     """
     tasks = stored.groupBy(F.spark_partition_id()).count()
-    (largest,) = tasks.agg(F.zeroifnull(F.max("count"))).first()
+    n_rows, largest = tasks.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    use_small_tasks(stored.sparkSession, n_rows=n_rows)
     n_slices = min(-(-largest // _ROWS_PER_TASK), _MAX_SLICES)
     if n_slices <= 1:
         return stored

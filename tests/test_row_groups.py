@@ -1,6 +1,8 @@
 """A task's share of the readings must stay small, however the files are laid out."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from chargelake.sources.upsert import UpsertTable
 from tests.builders import at, reading, write_feed
 from tests.compare import assert_same_rows
 from tests.failures import crash_at
-from tests.test_task_sizes import tasks_by_stage
+from tests.test_task_sizes import tasks_after_a_shuffle, tasks_by_stage
 
 _N_ROWS = 1320
 _N_SLICES = 11
@@ -62,6 +64,7 @@ def task_sizes(rows):
         "charging_state_spells",
         "solar_capacity_factor",
         "solar_silver_build",
+        "solar_peer_factors",
     ],
 )
 def test_a_large_row_group_is_shared_by_tasks_with_the_same_result(spark, one_row_group, monkeypatch, name):
@@ -111,3 +114,27 @@ def test_a_write_that_stopped_half_way_is_sliced_whole(spark, tmp_path, monkeypa
     sliced = stored.read(sliced=True)
     assert task_sizes(sliced) == [6] * 4
     assert_same_rows(sliced, rows)
+
+
+def test_shuffles_follow_the_rows_of_a_well_compressed_table(spark, tmp_path):
+    # Made-up telemetry, so regular that over a million readings take less than a byte each.
+    number, instant = np.arange(1_200_000), pa.timestamp("us", "UTC")
+    telemetry = {
+        "system_id": number // 600_000,
+        "measured_at": pa.array(number % 600_000 * 1_000_000, instant),
+        "ac_power_kw": 1.0 + 2 * (number // 600_000),
+        "loaded_at": pa.array(np.zeros_like(number), instant),
+    }
+    pq.write_table(
+        pa.table(telemetry),
+        tmp_path / "pv_readings.parquet",
+        use_dictionary=["system_id", "ac_power_kw", "loaded_at"],
+        column_encoding={"measured_at": "DELTA_BINARY_PACKED"},
+    )
+    systems = [{"system_id": system, "site": "depot", "dc_capacity_kw": "5"} for system in range(2)]
+    write_feed(tmp_path / "pv_systems.parquet", "pv_systems", systems)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    factors = all_queries()["solar_peer_factors"](own, str(tmp_path))
+    assert_same_rows(factors, [(0, "depot", 7, 0.5), (1, "depot", 7, 1.5)])
+    assert tasks_after_a_shuffle(own) == 3
