@@ -72,7 +72,7 @@ def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy of each session in each hour."""
-    return demand.hourly_gains(readings(spark, data_dir))
+    return demand.hourly_gains(sliced_readings(spark, data_dir))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def duplicate_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_reset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions whose energy counter fell back, with the energy that its maximum misses."""
-    return audits.counter_resets(inputs.readings(spark, data_dir))
+    return audits.counter_resets(inputs.sliced_readings(spark, data_dir))
 
 
 def pilot_violations(spark: SparkSession, data_dir: str) -> DataFrame:

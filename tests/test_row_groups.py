@@ -65,6 +65,8 @@ def task_sizes(rows):
         "solar_capacity_factor",
         "solar_silver_build",
         "solar_peer_factors",
+        "counter_reset_audit",
+        "hourly_ev_demand",
     ],
 )
 def test_a_large_row_group_is_shared_by_tasks_with_the_same_result(spark, one_row_group, monkeypatch, name):
