@@ -10,7 +10,7 @@ from chargelake.queries import inputs
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than half an hour in a session's meter log."""
-    return timelines.reading_gaps(inputs.readings(spark, data_dir))
+    return timelines.reading_gaps(inputs.sliced_readings(spark, data_dir))
 
 
 def charging_state_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +20,12 @@ def charging_state_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_charging_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's time spent charging and blocking the station afterwards, with time-weighted power."""
-    return timelines.charging_time(inputs.readings(spark, data_dir))
+    return timelines.charging_time(inputs.sliced_readings(spark, data_dir))
 
 
 def power_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session power on the quarter-hour grid that solar and tariff data use."""
-    return timelines.resample_power(inputs.readings(spark, data_dir))
+    return timelines.resample_power(inputs.sliced_readings(spark, data_dir))
 
 
 def site_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:

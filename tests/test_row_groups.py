@@ -67,6 +67,9 @@ def task_sizes(rows):
         "solar_peer_factors",
         "counter_reset_audit",
         "hourly_ev_demand",
+        "session_charging_time",
+        "power_resample",
+        "reading_gaps",
     ],
 )
 def test_a_large_row_group_is_shared_by_tasks_with_the_same_result(spark, one_row_group, monkeypatch, name):
